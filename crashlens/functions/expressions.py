@@ -1,0 +1,50 @@
+"""Builders for SQL expressions. As always in SQL, a null value passes none of the tests."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+
+def literal(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(values: Iterable[str]) -> str:
+    """``values`` as a SQL array."""
+    return f"array({', '.join(map(literal, values))})"
+
+
+def one_of(column: str, values: Iterable[str]) -> str:
+    """The column holds one of ``values``."""
+    return f"{column} IN ({', '.join(map(literal, values))})"
+
+
+def none_of(column: str, values: Iterable[str]) -> str:
+    """The column holds a value, and it isn't among ``values``."""
+    return f"NOT ({one_of(column, values)})"
+
+
+def contains(column: str, text: str) -> str:
+    """The column holds ``text`` anywhere, in the same case."""
+    return f"contains({column}, {literal(text)})"
+
+
+def all_of(*conditions: str) -> str:
+    """Every condition holds."""
+    return "(" + " AND ".join(f"({condition})" for condition in conditions) + ")"
+
+
+def any_of(*conditions: str) -> str:
+    """Some condition holds, even if the others are null."""
+    return "(" + " OR ".join(f"({condition})" for condition in conditions) + ")"
+
+
+def any_row(condition: str) -> str:
+    """Aggregate: some row of the group meets the condition. Never null."""
+    return f"coalesce(bool_or({condition}), false)"
+
+
+def commonest(value: str, count: str) -> str:
+    """Aggregate: the non-null ``value`` with the highest ``count``, the smallest one on a tie."""
+    return f"min_by({value}, struct(-{count}, {value})) FILTER (WHERE {value} IS NOT NULL)"
