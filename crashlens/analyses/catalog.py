@@ -119,6 +119,12 @@ def folder_name(analysis_name: str) -> str:
     return analysis_name.replace("_", "").capitalize()
 
 
+def run_analysis(tables: CrashTables, name: str, output_dir: str) -> SavedAnswer:
+    """Answer the analysis called ``name`` and save it below ``output_dir``."""
+    analysis = find_analysis(name)
+    return save_answer(analysis, analysis.answer(tables), output_dir)
+
+
 def save_answer(analysis: Analysis, answer: DataFrame, output_dir: str) -> SavedAnswer:
     """Overwrite the analysis's CSV folder with ``answer`` and log its row count and headline.
 

@@ -9,88 +9,79 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.analyses import standard, strict
-from crashlens.analyses.catalog import find_analysis, save_answer
+from crashlens.analyses.catalog import run_analysis
 from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import new_folder
 
 
-def run_analysis(
-    spark: SparkSession, data_dir: str, name: str, output_dir: str | None = None
-) -> DataFrame:
-    """Answer the standard analysis called ``name`` and save it."""
-    analysis = find_analysis(name)
-    answer = analysis.answer(CrashTables.read(spark, data_dir))
-    return save_answer(analysis, answer, output_dir or new_folder(spark, "answers")).rows
-
-
 def crashes_over_two_males_killed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """In which crashes were more than two males killed? Logs how many there are."""
-    return run_analysis(spark, data_dir, "analysis_1", output_dir)
+    return _answer_and_save(spark, data_dir, "analysis_1", output_dir)
 
 
 def two_wheeler_vins(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Which two-wheelers were booked for crashes? Logs how many different ones there are."""
-    return run_analysis(spark, data_dir, "analysis_2", output_dir)
+    return _answer_and_save(spark, data_dir, "analysis_2", output_dir)
 
 
 def top_makes_driver_killed_no_airbag(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Which five makes have most cars whose driver died while the airbag didn't deploy?"""
-    return run_analysis(spark, data_dir, "analysis_3", output_dir)
+    return _answer_and_save(spark, data_dir, "analysis_3", output_dir)
 
 
 def licensed_hit_and_run_vehicles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """How many vehicles fled a crash with a validly licensed person at the wheel?"""
-    return run_analysis(spark, data_dir, "analysis_4", output_dir)
+    return _answer_and_save(spark, data_dir, "analysis_4", output_dir)
 
 
 def top_state_crashes_with_males(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Which plate state has most crashes that involve a male? Logs the state."""
-    return run_analysis(spark, data_dir, "analysis_5", output_dir)
+    return _answer_and_save(spark, data_dir, "analysis_5", output_dir)
 
 
 def makes_third_to_fifth_by_injuries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Which makes rank third to fifth by people injured or killed?"""
-    return run_analysis(spark, data_dir, "analysis_6", output_dir)
+    return _answer_and_save(spark, data_dir, "analysis_6", output_dir)
 
 
 def top_ethnicity_per_body_style(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Which ethnic group uses each body style most?"""
-    return run_analysis(spark, data_dir, "analysis_7", output_dir)
+    return _answer_and_save(spark, data_dir, "analysis_7", output_dir)
 
 
 def top_zips_alcohol_positive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Which five home zips have most car crashes involving a positive alcohol test?"""
-    return run_analysis(spark, data_dir, "analysis_8", output_dir)
+    return _answer_and_save(spark, data_dir, "analysis_8", output_dir)
 
 
 def insured_wrecks_marked_no_damage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Which crashes wrecked an insured car and have a "NO DAMAGE" entry? Logs how many."""
-    return run_analysis(spark, data_dir, "analysis_9", output_dir)
+    return _answer_and_save(spark, data_dir, "analysis_9", output_dir)
 
 
 def top_makes_speeding(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Which five makes have most speeding offences, in the commonest colours and plate states?"""
-    return run_analysis(spark, data_dir, "analysis_10", output_dir)
+    return _answer_and_save(spark, data_dir, "analysis_10", output_dir)
 
 
 def headline_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +117,10 @@ def insured_wrecks_without_property_damage(spark: SparkSession, data_dir: str) -
 def top_makes_speeding_by_offence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which five makes have most speeding charges, each counted once, in the most charged states?"""
     return strict.makes_by_speeding_charges(CrashTables.read(spark, data_dir))
+
+
+def _answer_and_save(
+    spark: SparkSession, data_dir: str, name: str, output_dir: str | None
+) -> DataFrame:
+    tables = CrashTables.read(spark, data_dir)
+    return run_analysis(tables, name, output_dir or new_folder(spark, "answers")).rows

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.expressions import any_of, contains, one_of
 from crashlens.functions.text import plain_words, trigrams
 from crashlens.operators.grouping import aggregate
-from crashlens.operators.joins import lookup_join
+from crashlens.operators.joins import salted_join
 from crashlens.operators.ranking import top_k
 from crashlens.sources.tables import CrashTables, small_table
 from crashlens.sources.workspace import materialize
@@ -47,7 +47,7 @@ def entries_with_kind(tables: CrashTables) -> DataFrame:
     entries = materialize(tables.damages.selectExpr("*", f"{words} AS words"))
     wordings = materialize(aggregate(entries, ["words"], entries="count(*)"))
     matches = best_kinds(wordings, discover_kinds(wordings))
-    return lookup_join(entries, matches, ["words"], "left").selectExpr(
+    return salted_join(entries, matches, ["words"], "left").selectExpr(
         "crash_id",
         "damaged_property",
         f"coalesce(topic_nbr, IF({_SAYS_NOTHING}, 0, -1)) AS topic_nbr",

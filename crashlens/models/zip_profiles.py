@@ -53,7 +53,8 @@ def rates_by_zip(tables: CrashTables) -> DataFrame:
 def with_profile(rates: DataFrame) -> DataFrame:
     """The rows of :func:`rates_by_zip` with a ``cluster_nbr`` from k-means on the unscaled rates."""
     points = materialize(rates.withColumn("features", array_to_vector(F.array(*RATES))))
-    if points.isEmpty():
+    # MLlib's k-means fails unless there are two different points.
+    if points.select(*RATES).distinct().count() < 2:
         return points.drop("features").selectExpr("*", "0 AS cluster_nbr")
     starts = [
         KMeans(k=PROFILES, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster_nbr")

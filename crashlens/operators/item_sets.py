@@ -1,4 +1,4 @@
-"""Frequent sets of items, grown one item at a time from the sets already known to be frequent."""
+"""Frequent sets of items of any size, counted exactly."""
 
 from __future__ import annotations
 
@@ -7,53 +7,77 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from crashlens.operators.grouping import add_up, aggregate, stack
+from crashlens.functions.expressions import one_of
+from crashlens.operators.grouping import add_up, aggregate, named
 from crashlens.operators.joins import lookup_join
+from crashlens.operators.ranking import top_k
 from crashlens.sources.workspace import materialize
 
+# Up to this many frequent items are fetched, to drop the others before baskets are formed.
+MAX_FETCHED_ITEMS = 10_000
 
-def frequent_sets(items: DataFrame, min_baskets: int, min_share: Fraction) -> DataFrame:
+# All subsets still possible are listed at once when there are no more than this.
+MAX_LISTED_SUBSETS = 2_000_000
+
+
+def frequent_sets(
+    items: DataFrame,
+    min_baskets: int,
+    min_share: Fraction,
+    max_listed_subsets: int = MAX_LISTED_SUBSETS,
+) -> DataFrame:
     """The sets held by at least ``min_baskets`` baskets and ``min_share`` of those with any item.
 
-    ``items`` has ``basket``, ``item`` and ``marked``. A basket is marked if any of its rows is,
-    even one whose item is null. Gives the sorted ``items``, ``baskets`` and ``marked_baskets``;
+    ``items`` has ``basket``, the text ``item`` and ``marked``. A basket is marked if any of its rows
+    is, even one whose item is null. Gives the sorted ``items``, ``baskets`` and ``marked_baskets``;
     the second count is why MLlib's FP-growth won't do.
 
-    A basket with many items never has its subsets listed, as only frequent sets are extended.
+    Equal baskets are counted together first. While their subsets are too many to list, sets grow by
+    one item per pass and only the frequent ones go on.
     """
-    relevant = items.where("item IS NOT NULL OR marked")
-    held = materialize(aggregate(relevant, ["basket", "item"], marked="bool_or(marked)"))
-    basket_count = held.where("item IS NOT NULL").select("basket").distinct().count()
-    is_frequent = f"baskets >= {max(min_baskets, math.ceil(min_share * basket_count))}"
-
-    levels = []
-    open_sets = _distinct_baskets(held, is_frequent)
-    while True:
-        extended = materialize(_extend(open_sets))
-        frequent = add_up([extended.drop("rest")], ["items"]).where(is_frequent)
-        levels.append(extended.drop("rest"))
-        open_sets = lookup_join(extended.where("size(rest) > 0"), frequent, ["items"], "left_semi")
-        if extended.where("size(rest) > 0").isEmpty():
-            return add_up([stack(levels)], ["items"]).where(is_frequent)
-
-
-def _distinct_baskets(held: DataFrame, is_frequent: str) -> DataFrame:
-    """Baskets cut down to their frequent items, equal ones counted together, as the empty set."""
-    kept = held.selectExpr("*", "struct(item) AS item_key")
-    counts = aggregate(kept, ["item_key"], baskets="count(*)")
-    wanted = counts.where(f"{is_frequent} OR item_key.item IS NULL")
+    threshold, may_be_frequent = _screen_items(items, min_baskets, min_share)
+    is_frequent = f"baskets >= {threshold}"
+
+    # A row is a set of ``items`` and the ``rest``, later in order, that some baskets hold with it.
+    open_sets = materialize(_distinct_baskets(items, may_be_frequent))
+    found = []
+    while _subset_count(open_sets) > max_listed_subsets:
+        longer = materialize(_with_one_more(open_sets))
+        frequent = add_up([longer.drop("rest")], ["items"]).where(is_frequent)
+        found.append(frequent)
+        open_sets = materialize(lookup_join(longer, frequent, ["items"], "left_semi"))
+    return add_up([*found, _with_any_more(open_sets)], ["items"]).where(is_frequent)
+
+
+def _screen_items(items: DataFrame, min_baskets: int, min_share: Fraction) -> tuple[int, str]:
+    """The baskets that make a set frequent, and a condition that every frequent item meets."""
+    held = items.where("item IS NOT NULL")
+    counts = held.rollup("item").agg(*named(baskets="count(DISTINCT basket)"))
+    # The rollup's total has a null item and comes first.
+    leaders = dict(top_k(counts, "baskets", 1 + MAX_FETCHED_ITEMS, tie="item").collect())
+    threshold = max(min_baskets, math.ceil(min_share * leaders.pop(None, 0)))
+    frequent = [item for item, baskets in leaders.items() if baskets >= threshold]
+    if len(frequent) == MAX_FETCHED_ITEMS:
+        return threshold, "true"
+    return threshold, one_of("item", frequent) if frequent else "false"
+
+
+def _distinct_baskets(items: DataFrame, keep_item: str) -> DataFrame:
     baskets = aggregate(
-        lookup_join(kept, wanted, ["item_key"], "left_semi"),
+        items.where(f"marked OR {keep_item}"),
         ["basket"],
-        rest="sort_array(collect_list(item))",
+        rest=f"sort_array(collect_set(item) FILTER (WHERE {keep_item}))",
         marked="bool_or(marked)",
     )
     alike = aggregate(baskets, ["rest"], baskets="count(*)", marked_baskets="count_if(marked)")
-    return alike.selectExpr("*", "slice(rest, 1, 0) AS items")
+    return alike.selectExpr("*", "CAST(array() AS ARRAY<STRING>) AS items")
+
 
+def _subset_count(open_sets: DataFrame) -> float:
+    return open_sets.selectExpr("coalesce(sum(pow(2, size(rest)) - 1), 0)").first()[0]
 
-def _extend(open_sets: DataFrame) -> DataFrame:
-    """Each set plus one item from the ``rest`` that its baskets hold beyond its last item."""
+
+def _with_one_more(open_sets: DataFrame) -> DataFrame:
     steps = open_sets.selectExpr("*", "posexplode(rest) AS (index, item)").selectExpr(
         "array_append(items, item) AS items",
         "slice(rest, index + 2, size(rest)) AS rest",
@@ -61,3 +85,14 @@ def _extend(open_sets: DataFrame) -> DataFrame:
         "marked_baskets",
     )
     return add_up([steps], ["items", "rest"])
+
+
+def _with_any_more(open_sets: DataFrame) -> DataFrame:
+    choices = open_sets.where("size(rest) > 0").selectExpr(
+        "*", "explode(sequence(1, shiftleft(1, size(rest)) - 1)) AS choice"
+    )
+    return choices.selectExpr(
+        "concat(items, filter(rest, (item, index) -> getbit(choice, index) = 1)) AS items",
+        "baskets",
+        "marked_baskets",
+    )

@@ -54,6 +54,7 @@ def run_stop_and_rerun(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    *,
     runs: tuple[tuple[str, ...], ...] = RECOVERY_DRILL,
 ) -> DataFrame:
     """Run lists of analyses one after the other into one folder, and report on every name.

@@ -1,7 +1,7 @@
 """The delivery log: every line of every delivered CSV file, and the typed rows in those lines.
 
 Line 1 of a file is its header. The other lines hold the declared columns of the file's dataset in
-order, whatever the header says. All of this works on streams as well as on stored lines.
+order, whatever the header says. Parsing works on streams as well as on stored lines.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.functions.csv_fields import field_value, is_integer, split_fields
 from crashlens.functions.expressions import all_of, literal, one_of
+from crashlens.operators.grouping import aggregate
 from crashlens.sources.schemas import COLUMNS, DATASETS, DELIVERY_LOG
 from crashlens.sources.tables import read_table
+from crashlens.sources.workspace import materialize
 
 HEADER_LINE = "line_nbr = 1"
 DATA_LINE = "line_nbr > 1"
@@ -27,6 +29,30 @@ def read_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, DELIVERY_LOG)
 
 
+def read_delivered_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    """The CSV files at ``path`` as rows for the delivery log, dated by their modification time.
+
+    A large file is read in blocks by several tasks. Only the line count of each block is needed to
+    number the lines, so no file passes through one task.
+    """
+    lines = materialize(
+        spark.read.text(path).selectExpr(
+            "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS position",
+            f"{literal(dataset)} AS dataset",
+            "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS delivered_at",
+            "value AS line_text",
+        )
+    )
+    blocks = aggregate(lines, ["file_id", "block"], last="max(position)", size="count(*)")
+    ends = blocks.selectExpr("*", "sum(size) OVER (PARTITION BY file_id ORDER BY block) AS last_nbr")
+    numbered = lines.join(ends, ["file_id", "block"]).selectExpr(
+        "*", "CAST(last_nbr - (last - position) AS INT) AS line_nbr"
+    )
+    return numbered.select(*COLUMNS[DELIVERY_LOG])
+
+
 def with_fields(lines: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFrame:
     """The lines of ``datasets`` with the array ``fields``."""
     # Behind a generator, a line is split once rather than once per condition on its fields.

@@ -7,6 +7,7 @@ jobs keep it small by filtering and projecting first.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_start_lock = threading.Lock()
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema as a stream, to which every new file adds rows."""
@@ -82,7 +85,7 @@ class StreamStore:
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = files.join(self.folder, "checkpoints", name)
-        with _defaults(spark, STATE_SETTINGS):
+        with _start_lock, _defaults(spark, STATE_SETTINGS):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
