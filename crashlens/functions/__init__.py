@@ -1 +1 @@
-"""Column expressions, written as Spark SQL text so that they can be module constants."""
+"""Column expressions: conditions on crash records, aggregates, and the parsing of text."""

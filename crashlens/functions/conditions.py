@@ -1,57 +1,180 @@
 """What words such as "car", "licensed" or "speeding" mean, defined once for all jobs.
 
-Text is compared exactly, in case and spaces.
+Text is compared exactly, in case and spaces. As always in SQL, a null value meets no condition.
 """
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from crashlens.functions import codes
-from crashlens.functions.expressions import all_of, any_of, contains, none_of, one_of
+
+
+def is_known(column: str, markers: Sequence[str] = codes.MISSING_MARKERS) -> Column:
+    """The column is neither null nor one of the ``markers`` for a missing value."""
+    return ~F.col(column).isin(*markers)
+
+
+def has_unit_nbr() -> Column:
+    return F.isnotnull("unit_nbr")
+
 
 # On primary_person.
-DRIVER = contains("prsn_type_id", "DRIVER")
-MALE = "prsn_gndr_id = 'MALE'"
-FEMALE = "prsn_gndr_id = 'FEMALE'"
-KILLED = "death_cnt = 1"
-CASUALTY = one_of("prsn_injry_sev_id", codes.CASUALTY_SEVERITIES)
-AIRBAG_NOT_DEPLOYED = "prsn_airbag_id = 'NOT DEPLOYED'"
-UNBELTED = "prsn_rest_id = 'NONE'"
-ALCOHOL_POSITIVE = "prsn_alc_rslt_id = 'Positive'"
-ALCOHOL_TESTED = one_of("prsn_alc_rslt_id", ["Positive", "Negative"])
-VALID_LICENCE_CLASS = one_of("drvr_lic_cls_id", codes.VALID_LICENCE_CLASSES)
-VALID_LICENCE_TYPE = one_of("drvr_lic_type_id", codes.VALID_LICENCE_TYPES)
-HAS_ZIP = "drvr_zip IS NOT NULL"
-HAS_AGE = "prsn_age BETWEEN 0 AND 120"
+
+
+def is_driver() -> Column:
+    """Riders of two-wheelers are drivers too."""
+    return F.col("prsn_type_id").contains("DRIVER")
+
+
+def is_male() -> Column:
+    return F.col("prsn_gndr_id") == "MALE"
+
+
+def is_female() -> Column:
+    return F.col("prsn_gndr_id") == "FEMALE"
+
+
+def has_age() -> Column:
+    """The age is a real one, not a filler such as 999."""
+    return F.col("prsn_age").between(0, 120)
+
+
+def is_killed() -> Column:
+    """Goes by the person's death count, whatever the injury severity says."""
+    return F.col("death_cnt") == 1
+
+
+def has_severity() -> Column:
+    return F.col("prsn_injry_sev_id").isin(*codes.SEVERITIES)
+
+
+def is_casualty() -> Column:
+    """Injured to any degree, or killed."""
+    return F.col("prsn_injry_sev_id").isin(*codes.CASUALTY_SEVERITIES)
+
+
+def is_seriously_hurt() -> Column:
+    """Incapacitated or killed."""
+    return F.col("prsn_injry_sev_id").isin(*codes.SERIOUS_SEVERITIES)
+
+
+def airbag_not_deployed() -> Column:
+    return F.col("prsn_airbag_id") == "NOT DEPLOYED"
+
+
+def is_belted() -> Column:
+    return F.col("prsn_rest_id") == "BELTED"
+
+
+def is_unbelted() -> Column:
+    return F.col("prsn_rest_id") == "NONE"
+
+
+def was_tested() -> Column:
+    """An alcohol test gave a result."""
+    return F.col("prsn_alc_rslt_id").isin("Positive", "Negative")
+
+
+def tested_positive() -> Column:
+    return F.col("prsn_alc_rslt_id") == "Positive"
+
+
+def has_valid_licence_class() -> Column:
+    return F.col("drvr_lic_cls_id").isin(*codes.VALID_LICENCE_CLASSES)
+
+
+def has_valid_licence_type() -> Column:
+    return F.col("drvr_lic_type_id").isin(*codes.VALID_LICENCE_TYPES)
+
+
+def has_zip() -> Column:
+    """Some zip is noted, if only a filler."""
+    return F.isnotnull("drvr_zip")
+
+
+def has_real_zip() -> Column:
+    """The zip is exactly five digits."""
+    return F.col("drvr_zip").rlike(r"\A[0-9]{5}\z")
+
 
 # On units.
-TWO_WHEELER = one_of("veh_body_styl_id", codes.TWO_WHEELER_STYLES)
-CAR = one_of("veh_body_styl_id", codes.CAR_STYLES)
-STYLE_SAYS_CAR = contains("veh_body_styl_id", "CAR")
-HAS_STYLE = none_of("veh_body_styl_id", codes.NOT_RECORDED)
-HAS_MAKE = none_of("veh_make_id", codes.NOT_APPLICABLE)
-HAS_STATE = none_of("veh_lic_state_id", codes.NOT_APPLICABLE)
-FULL_VIN = f"length(vin) = {codes.VIN_LENGTH}"
-HIT_AND_RUN = "veh_hnr_fl = 'Y'"
-FATAL_UNIT = "death_cnt > 0"
-INSURED = none_of("fin_resp_type_id", codes.NOT_APPLICABLE)
-HEAVY_DAMAGE = any_of(
-    one_of("veh_dmag_scl_1_id", codes.HEAVY_DAMAGE_SCALES),
-    one_of("veh_dmag_scl_2_id", codes.HEAVY_DAMAGE_SCALES),
-)
-INSURED_WRECK = all_of(
-    HEAVY_DAMAGE, INSURED, one_of("veh_body_styl_id", codes.CAR_AND_PICKUP_STYLES)
-)
-ALCOHOL_FACTOR = any_of(
-    contains("contrib_factr_1_id", "ALCOHOL"), contains("contrib_factr_2_id", "ALCOHOL")
-)
-SPEED_FACTOR = any_of(
-    contains("contrib_factr_1_id", "SPEED"), contains("contrib_factr_2_id", "SPEED")
-)
+
+
+def is_two_wheeler() -> Column:
+    return F.col("veh_body_styl_id").isin(*codes.TWO_WHEELER_STYLES)
+
+
+def is_car() -> Column:
+    return F.col("veh_body_styl_id").isin(*codes.CAR_STYLES)
+
+
+def style_says_car() -> Column:
+    """The letters CAR occur in the body style, even inside a word as in CARGO HAULER."""
+    return F.col("veh_body_styl_id").contains("CAR")
+
+
+def has_style() -> Column:
+    return is_known("veh_body_styl_id", codes.NOT_RECORDED)
+
+
+def has_make() -> Column:
+    return is_known("veh_make_id", codes.NOT_APPLICABLE)
+
+
+def has_state() -> Column:
+    return is_known("veh_lic_state_id", codes.NOT_APPLICABLE)
+
+
+def has_full_vin() -> Column:
+    return F.length("vin") == codes.VIN_LENGTH
+
+
+def fled() -> Column:
+    """The unit is marked as hit and run."""
+    return F.col("veh_hnr_fl") == "Y"
+
+
+def is_fatal_unit() -> Column:
+    return F.col("death_cnt") > 0
+
+
+def is_heavily_damaged() -> Column:
+    """Either spot is damaged above step 4 of the scale; the other may be null."""
+    heavy = codes.HEAVY_DAMAGE_SCALES
+    return F.col("veh_dmag_scl_1_id").isin(*heavy) | F.col("veh_dmag_scl_2_id").isin(*heavy)
+
+
+def is_insured_wreck() -> Column:
+    """A heavily damaged car or pickup with any kind of insurance noted."""
+    return (
+        is_heavily_damaged()
+        & is_known("fin_resp_type_id", codes.NOT_APPLICABLE)
+        & F.col("veh_body_styl_id").isin(*codes.CAR_AND_PICKUP_STYLES)
+    )
+
+
+def factor_mentions(word: str) -> Column:
+    """Either contributing factor contains ``word``; the other may be null."""
+    return F.col("contrib_factr_1_id").contains(word) | F.col("contrib_factr_2_id").contains(word)
+
 
 # On charges.
-SPEEDING = contains("charge", "SPEED")
+
+
+def is_speeding() -> Column:
+    return F.col("charge").contains("SPEED")
+
 
 # On damages.
-SAYS_NO_DAMAGE = contains("damaged_property", "NO DAMAGE")
-REPORTS_DAMAGE = all_of("damaged_property <> 'NONE'", f"NOT {SAYS_NO_DAMAGE}")
 
-# On every table that names a unit.
-HAS_UNIT_NBR = "unit_nbr IS NOT NULL"
+
+def says_no_damage() -> Column:
+    return F.col("damaged_property").contains("NO DAMAGE")
+
+
+def reports_damage() -> Column:
+    return (F.col("damaged_property") != "NONE") & ~says_no_damage()

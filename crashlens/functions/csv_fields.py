@@ -1,4 +1,4 @@
-r"""Expressions that take a delivered CSV line apart.
+r"""Expressions that check a delivered CSV line and take it apart.
 
 Fields are split by commas. A field may stand in double quotes, inside which a comma is text and
 ``\"`` is a quote. An empty field, quoted or not, is null, and nothing is trimmed.
@@ -9,35 +9,83 @@ job even in permissive mode, and one that starts with a byte order mark loses it
 
 from __future__ import annotations
 
-from crashlens.functions.expressions import literal
+from collections.abc import Iterable
 
-# A field and its closing comma; the group is the text without the quotes around it. The
-# quantifiers are possessive, so that a long field neither backtracks nor overflows the stack.
-_QUOTED_TEXT = r'(?<=")(?:[^"\\]++|\\"?+)*+(?=",)'
-_PLAIN_TEXT = r'(?<!")[^,]*+'
-_FIELD = f'"?({_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+INTEGER_BITS = {"int": 32, "bigint": 64}
 
+# The quantifiers are possessive, so that a long field neither backtracks nor overflows the stack.
+_IN_QUOTES = r'(?:[^"\\]++|\\"?+)*+'
+_ANY_FIELD = f'(?:"{_IN_QUOTES}"|(?!")[^,]*+)'
+_FIELD_TEXT_AND_COMMA = f'"?+((?<="){_IN_QUOTES}|[^,]*+)"?,'
+_DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-def split_fields(line: str) -> str:
-    """The array of a line's fields. An empty line has one, and a trailing comma adds one."""
-    return f"regexp_extract_all(concat({line}, ','), {literal(_FIELD)}, 1)"
 
+def fits_types(line: Column, sql_types: Iterable[str]) -> Column:
+    """The line has one field per type, and each integer field is empty or fits its type.
 
-def field_value(field: str, sql_type: str) -> str:
-    """The value that a field stands for in a column of ``sql_type``."""
+    This is a single match, so a line can be judged without being split.
+    """
+    return _matches_whole(line, ",".join(map(_field_pattern, sql_types)))
+
+
+def has_field_count(line: Column, count: int) -> Column:
+    """The line has ``count`` fields. An empty line has one, and a trailing comma adds one."""
+    return fits_types(line, ["string"] * count)
+
+
+def starts_with_empty_field(line: Column) -> Column:
+    return line.startswith(",") | line.startswith('"",')
+
+
+def split_fields(line: Column) -> Column:
+    """The array of a well-formed line's fields, without the quotes around them."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_TEXT_AND_COMMA))
+
+
+def field_value(field: Column, sql_type: str) -> Column:
+    """The value that one of :func:`split_fields` stands for in a column of ``sql_type``."""
     if sql_type == "string":
-        return rf"""nullif(replace({field}, '\\"', '"'), '')"""
-    return f"try_cast(nullif({field}, '') AS {sql_type})"
+        return F.nullif(F.replace(field, F.lit('\\"'), F.lit('"')), F.lit(""))
+    return F.nullif(field, F.lit("")).try_cast(sql_type)
 
 
-def is_integer(text: str, sql_type: str) -> str:
+def is_integer(text: Column, sql_type: str) -> Column:
     """The text is an optional sign and digits that fit ``sql_type``, with no spaces around."""
-    return f"({text} RLIKE {literal(_INTEGER)} AND try_cast({text} AS {sql_type}) IS NOT NULL)"
+    return _matches_whole(text, _integer_pattern(sql_type))
 
 
-def is_decimal(text: str) -> str:
+def is_decimal(text: Column) -> Column:
     """The text is a decimal number, with or without point and exponent."""
-    return f"{text} RLIKE {literal(_DECIMAL)}"
+    return _matches_whole(text, _DECIMAL)
+
+
+def _matches_whole(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
+
+
+def _field_pattern(sql_type: str) -> str:
+    if sql_type == "string":
+        return _ANY_FIELD
+    number = _integer_pattern(sql_type)
+    return f'(?:"{number}?"|{number}?)'
+
+
+def _integer_pattern(sql_type: str) -> str:
+    limit = 2 ** (INTEGER_BITS[sql_type] - 1)
+    # Atomic, so that a fault later in the line doesn't have every number matched again.
+    return rf"(?>(?:\+?{_digits_up_to(limit - 1)}|-{_digits_up_to(limit)})(?![0-9]))"
+
+
+def _digits_up_to(limit: int) -> str:
+    """Matches the numbers from 0 to ``limit``: those that are shorter, lower at a digit, or equal."""
+    digits = str(limit)
+    lower = [
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    shorter = f"[0-9]{{1,{len(digits) - 1}}}+"
+    return f"0*(?:{'|'.join([shorter, *lower, digits])})"

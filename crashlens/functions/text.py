@@ -4,31 +4,29 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from crashlens.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_NOT_LETTERS = literal(r"\P{L}+")
 
-
-def ascii_lower(text: str) -> str:
+def ascii_lower(text: Column | str) -> Column:
     """The text with A to Z, and no other letter, in lower case."""
-    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
-
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
-def ascii_upper(text: str) -> str:
-    """The text with a to z, and no other letter, in upper case."""
-    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
 
-
-def letters_only(text: str) -> str:
+def letters_only(text: Column | str) -> Column:
     """Just the letters A to Z of the text, in upper case."""
-    return ascii_upper(f"regexp_replace({text}, '[^A-Za-z]+', '')")
+    return F.upper(F.regexp_replace(text, "[^A-Za-z]+", ""))
+
 
+def plain_words(text: Column | str) -> Column:
+    """The text's words in lower case, one space apart, without digits or punctuation.
 
-def plain_words(text: str) -> str:
-    """The text's words in lower case, one space apart, without digits or punctuation."""
-    return f"trim(regexp_replace(lower({text}), {_NOT_LETTERS}, ' '))"
+    Null has no words, and so gives empty text.
+    """
+    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\P{L}+", " "))
 
 
-def trigrams(words: str) -> str:
-    """The distinct runs of three characters in ``words``. A typing slip spoils only a few of them."""
-    return f"array_distinct(regexp_extract_all(concat(' ', {words}, ' '), '(?=(...))', 1))"
+def trigrams(words: Column | str) -> Column:
+    """The distinct runs of three characters in ``words``. A typing slip spoils only a few."""
+    padded = F.concat(F.lit(" "), words, F.lit(" "))
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(...))")))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from crashlens.operators import local_components
 from crashlens.operators.joins import salted_join
@@ -25,35 +26,35 @@ cloudpickle.register_pickle_by_value(local_components)
 
 
 def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
-    """From edges between the non-null bigints ``a`` and ``b``, each ``node`` with its ``component``.
+    """Each ``node`` with its ``component``, from edges between non-null bigints ``a`` and ``b``.
 
     A component is named after one of its nodes. Chains may have any length and nodes any degree.
     """
+    is_tie = F.col("root") != F.col("parent")
     levels = []
     while True:
         roots = materialize(_contract(edges, len(levels), batches_per_chunk))
-        levels.append(roots.where("root = parent").select("node", "parent"))
-        ties = roots.where("root <> parent")
+        levels.append(roots.where(~is_tie).select("node", "parent"))
+        ties = roots.where(is_tie)
         if ties.isEmpty():
             break
-        edges = ties.selectExpr("root AS a", "parent AS b").distinct()
+        edges = ties.select(F.col("root").alias("a"), F.col("parent").alias("b")).distinct()
 
     labels = levels.pop().toDF("node", "component")
     for level in reversed(levels):
         resolved = salted_join(level, labels.toDF("parent", "component"), ["parent"], "left")
-        labels = materialize(
-            resolved.selectExpr("node", "coalesce(component, parent) AS component")
-        )
+        component = F.coalesce("component", "parent").alias("component")
+        labels = materialize(resolved.select("node", component))
     return labels
 
 
 def _contract(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
-    """Each ``node`` with every ``root`` that it got in some task, and the least of them as ``parent``."""
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    """Each ``node`` with every ``root`` that some task gave it, and the least as ``parent``."""
+    both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
     # Ranges keep a node's edges together, yet spread those of a hub over as many tasks as it needs.
     neighbourhoods = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a")
     merge = partial(local_components.local_roots, seed=seed, batches_per_chunk=batches_per_chunk)
     roots = neighbourhoods.mapInPandas(merge, "node bigint, root bigint")
     # A node has at most one row per chunk here, whatever its degree.
     distinct_roots = roots.repartition("node").distinct()
-    return distinct_roots.selectExpr("*", "min(root) OVER (PARTITION BY node) AS parent")
+    return distinct_roots.withColumn("parent", F.min("root").over(Window.partitionBy("node")))

@@ -1,28 +1,19 @@
-"""Grouping. Spark combines a group's rows in each task first, so that a hot key does no harm."""
+"""Bringing the rows of several tables together by a union and one grouping, instead of by joins.
+
+Spark combines a group's rows in each task before the shuffle, so a hot key does no harm.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-def named(**expressions: str) -> list[Column]:
-    """SQL expressions as columns, each under its keyword."""
-    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+from pyspark.sql import DataFrame
 
-
-def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """One row per value of ``keys``, null included, with the given SQL aggregates.
-
-    Without keys there is always exactly one row.
-    """
-    return rows.groupBy(*keys).agg(*named(**measures))
+from crashlens.functions.aggregates import total
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts. A column that a part lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
@@ -30,8 +21,8 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 def add_up(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """One row per key found in any part, with the sum of every other column, 0 if none has it.
 
-    This lines up counts from several tables as full outer joins would, in a single shuffle.
+    This lines up counts as full outer joins would, in a single shuffle. Null is a key too.
     """
-    rows = stack(parts)
-    sums = {name: f"coalesce(sum({name}), 0)" for name in rows.columns if name not in keys}
-    return aggregate(rows, keys, **sums)
+    rows = union_all(parts)
+    sums = [total(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*sums)

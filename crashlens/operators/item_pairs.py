@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.grouping import aggregate, stack
+from crashlens.operators.grouping import add_up, union_all
 from crashlens.operators.joins import lookup_join, salted_join
 from crashlens.sources.workspace import materialize
 
 # A basket of up to this many items has its pairs listed. Larger ones are searched instead.
 MAX_LISTED_ITEMS = 64
 
-# An entry is an item together with the number of baskets that hold it.
-_ENTRIES = ["a", "b"]
-
 
 def frequent_pairs(items: DataFrame, max_listed_items: int = MAX_LISTED_ITEMS) -> DataFrame:
     """From non-null ``basket`` and ``item``, the pairs of items that two or more baskets hold.
@@ -23,36 +20,47 @@ def frequent_pairs(items: DataFrame, max_listed_items: int = MAX_LISTED_ITEMS) -
     found in a single basket, which most free texts are, can't be in such a pair and go first.
     """
     held = materialize(items.select("basket", "item").distinct())
-    recurring = aggregate(held, ["item"], baskets="count(*)").where("baskets > 1")
+    # An entry is an item together with the number of baskets that hold it.
+    entry = F.struct("item", F.col("count").alias("baskets")).alias("entry")
     entries = materialize(
-        salted_join(held, recurring, ["item"]).selectExpr("basket", "struct(item, baskets) AS entry")
+        salted_join(held, _recurring(held, "item"), ["item"]).select("basket", entry)
     )
-    sizes = aggregate(entries, ["basket"], size="count(*)").where("size > 1")
-    small, large = (sizes.where(f"size {test} {max_listed_items}") for test in ("<=", ">"))
-
-    counts = _listed_pairs(lookup_join(entries, small, ["basket"], "left_semi"))
-    if not large.isEmpty():
-        large_entries = materialize(salted_join(entries, large, ["basket"], "left_semi"))
-        counts = _add_large_baskets(materialize(counts), large_entries)
-
-    pairs = counts.where("baskets_both > 1").selectExpr(
-        "a.item AS item_a",
-        "b.item AS item_b",
+    sizes = _recurring(entries, "basket")
+    is_small = F.col("count") <= max_listed_items
+
+    counts = _listed_pairs(lookup_join(entries, sizes.where(is_small), ["basket"], "left_semi"))
+    if not sizes.where(~is_small).isEmpty():
+        large_entries = salted_join(entries, sizes.where(~is_small), ["basket"], "left_semi")
+        counts = _add_large_baskets(materialize(counts), materialize(large_entries))
+
+    all_baskets = held.select(F.count_distinct("basket").cast("double")).scalar()
+    by_chance = F.col("a.baskets").cast("double") * F.col("b.baskets")
+    return counts.where(F.col("baskets_both") > 1).select(
+        F.col("a.item").alias("item_a"),
+        F.col("b.item").alias("item_b"),
         "baskets_both",
-        "a.baskets AS baskets_a",
-        "b.baskets AS baskets_b",
+        F.col("a.baskets").alias("baskets_a"),
+        F.col("b.baskets").alias("baskets_b"),
+        (F.col("baskets_both") * all_baskets / by_chance).alias("lift"),
     )
-    all_baskets = held.selectExpr("double(count(DISTINCT basket))").scalar()
-    by_chance = F.expr("double(baskets_a) * baskets_b")
-    return pairs.withColumn("lift", F.expr("baskets_both") * all_baskets / by_chance)
+
+
+def _recurring(rows: DataFrame, column: str) -> DataFrame:
+    """The values of ``column`` that are on several rows, with their ``count``."""
+    return rows.groupBy(column).count().where(F.col("count") > 1)
 
 
 def _listed_pairs(small_entries: DataFrame) -> DataFrame:
-    """The number of small baskets that hold each pair."""
-    lists = aggregate(small_entries, ["basket"], entries="sort_array(collect_list(entry))")
-    firsts = lists.selectExpr("entries", "posexplode(entries) AS (index, a)")
-    pairs = firsts.selectExpr("a", "explode(slice(entries, index + 2, size(entries))) AS b")
-    return aggregate(pairs, _ENTRIES, baskets_both="count(*)")
+    """The number of small baskets that hold each pair of entries ``a`` and ``b``."""
+    later_entries = F.slice("entries", F.col("index") + 2, F.size("entries"))
+    return (
+        small_entries.groupBy("basket")
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .select("entries", F.posexplode("entries").alias("index", "a"))
+        .select("a", F.explode(later_entries).alias("b"))
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("baskets_both"))
+    )
 
 
 def _add_large_baskets(counts: DataFrame, large_entries: DataFrame) -> DataFrame:
@@ -63,15 +71,14 @@ def _add_large_baskets(counts: DataFrame, large_entries: DataFrame) -> DataFrame
     """
 
     def as_side(entries: DataFrame, side: str) -> DataFrame:
-        return entries.selectExpr("basket", f"entry AS {side}")
+        return entries.select("basket", F.col("entry").alias(side))
 
-    with_first = salted_join(counts.select(*_ENTRIES), as_side(large_entries, "a"), ["a"])
+    with_first = salted_join(counts.select("a", "b"), as_side(large_entries, "a"), ["a"])
     looked_up = lookup_join(with_first, as_side(large_entries, "b"), ["basket", "b"], "left_semi")
 
-    shared = aggregate(large_entries, ["entry"], holders="count(*)").where("holders > 1")
+    shared = _recurring(large_entries, "entry")
     overlap = materialize(lookup_join(large_entries, shared, ["entry"], "left_semi"))
     among_large = salted_join(as_side(overlap, "a"), as_side(overlap, "b"), ["basket"])
 
-    found = stack([looked_up, among_large.where("a < b")]).distinct()
-    both = stack([counts, found.selectExpr(*_ENTRIES, "1L AS baskets_both")])
-    return aggregate(both, _ENTRIES, baskets_both="sum(baskets_both)")
+    found = union_all([looked_up, among_large.where(F.col("a") < F.col("b"))]).distinct()
+    return add_up([counts, found.select("a", "b", F.lit(1).alias("baskets_both"))], ["a", "b"])

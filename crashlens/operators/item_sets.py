@@ -5,20 +5,24 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from crashlens.functions.expressions import one_of
-from crashlens.operators.grouping import add_up, aggregate, named
+from crashlens.functions.aggregates import total
+from crashlens.operators.grouping import add_up
 from crashlens.operators.joins import lookup_join
 from crashlens.operators.ranking import top_k
 from crashlens.sources.workspace import materialize
 
-# Up to this many frequent items are fetched, to drop the others before baskets are formed.
+# Up to this many frequent items are fetched, to drop the others before baskets are formed. With
+# more than that, no item is dropped early.
 MAX_FETCHED_ITEMS = 10_000
 
 # All subsets still possible are listed at once when there are no more than this.
 MAX_LISTED_SUBSETS = 2_000_000
 
+_COUNTS = ("baskets", "marked_baskets")
+
 
 def frequent_sets(
     items: DataFrame,
@@ -28,15 +32,15 @@ def frequent_sets(
 ) -> DataFrame:
     """The sets held by at least ``min_baskets`` baskets and ``min_share`` of those with any item.
 
-    ``items`` has ``basket``, the text ``item`` and ``marked``. A basket is marked if any of its rows
-    is, even one whose item is null. Gives the sorted ``items``, ``baskets`` and ``marked_baskets``;
-    the second count is why MLlib's FP-growth won't do.
+    ``items`` has ``basket``, the text ``item`` and ``marked``. A basket is marked if any of its
+    rows is, even one whose item is null. Gives the sorted ``items``, ``baskets`` and
+    ``marked_baskets``; the second count is why MLlib's FP-growth won't do.
 
     Equal baskets are counted together first. While their subsets are too many to list, sets grow by
     one item per pass and only the frequent ones go on.
     """
     threshold, may_be_frequent = _screen_items(items, min_baskets, min_share)
-    is_frequent = f"baskets >= {threshold}"
+    is_frequent = F.col("baskets") >= threshold
 
     # A row is a set of ``items`` and the ``rest``, later in order, that some baskets hold with it.
     open_sets = materialize(_distinct_baskets(items, may_be_frequent))
@@ -49,50 +53,52 @@ def frequent_sets(
     return add_up([*found, _with_any_more(open_sets)], ["items"]).where(is_frequent)
 
 
-def _screen_items(items: DataFrame, min_baskets: int, min_share: Fraction) -> tuple[int, str]:
+def _screen_items(items: DataFrame, min_baskets: int, min_share: Fraction) -> tuple[int, Column]:
     """The baskets that make a set frequent, and a condition that every frequent item meets."""
-    held = items.where("item IS NOT NULL")
-    counts = held.rollup("item").agg(*named(baskets="count(DISTINCT basket)"))
+    held = items.where(F.isnotnull("item"))
+    counts = held.rollup("item").agg(F.count_distinct("basket").alias("baskets"))
     # The rollup's total has a null item and comes first.
     leaders = dict(top_k(counts, "baskets", 1 + MAX_FETCHED_ITEMS, tie="item").collect())
     threshold = max(min_baskets, math.ceil(min_share * leaders.pop(None, 0)))
     frequent = [item for item, baskets in leaders.items() if baskets >= threshold]
     if len(frequent) == MAX_FETCHED_ITEMS:
-        return threshold, "true"
-    return threshold, one_of("item", frequent) if frequent else "false"
-
-
-def _distinct_baskets(items: DataFrame, keep_item: str) -> DataFrame:
-    baskets = aggregate(
-        items.where(f"marked OR {keep_item}"),
-        ["basket"],
-        rest=f"sort_array(collect_set(item) FILTER (WHERE {keep_item}))",
-        marked="bool_or(marked)",
+        return threshold, F.lit(True)
+    return threshold, F.col("item").isin(frequent)
+
+
+def _distinct_baskets(items: DataFrame, keep_item: Column) -> DataFrame:
+    return (
+        items.where(F.col("marked") | keep_item)
+        .groupBy("basket")
+        .agg(
+            F.sort_array(F.collect_set(F.when(keep_item, F.col("item")))).alias("rest"),
+            F.bool_or("marked").alias("marked"),
+        )
+        .groupBy("rest")
+        .agg(F.count("*").alias("baskets"), F.count_if("marked").alias("marked_baskets"))
+        .withColumn("items", F.array().cast("array<string>"))
     )
-    alike = aggregate(baskets, ["rest"], baskets="count(*)", marked_baskets="count_if(marked)")
-    return alike.selectExpr("*", "CAST(array() AS ARRAY<STRING>) AS items")
 
 
 def _subset_count(open_sets: DataFrame) -> float:
-    return open_sets.selectExpr("coalesce(sum(pow(2, size(rest)) - 1), 0)").first()[0]
+    return open_sets.select(total(F.pow(F.lit(2), F.size("rest")) - 1)).first()[0]
 
 
 def _with_one_more(open_sets: DataFrame) -> DataFrame:
-    steps = open_sets.selectExpr("*", "posexplode(rest) AS (index, item)").selectExpr(
-        "array_append(items, item) AS items",
-        "slice(rest, index + 2, size(rest)) AS rest",
-        "baskets",
-        "marked_baskets",
+    steps = open_sets.select("*", F.posexplode("rest").alias("index", "item")).select(
+        F.array_append("items", F.col("item")).alias("items"),
+        F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
+        *_COUNTS,
     )
     return add_up([steps], ["items", "rest"])
 
 
 def _with_any_more(open_sets: DataFrame) -> DataFrame:
-    choices = open_sets.where("size(rest) > 0").selectExpr(
-        "*", "explode(sequence(1, shiftleft(1, size(rest)) - 1)) AS choice"
-    )
-    return choices.selectExpr(
-        "concat(items, filter(rest, (item, index) -> getbit(choice, index) = 1)) AS items",
-        "baskets",
-        "marked_baskets",
+    """Each set with every choice from its rest. The bits of ``choice`` say which items it takes."""
+    choices = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("rest")).cast("int") - 1)
+    chosen = F.filter("rest", lambda _, index: F.getbit("choice", index) == 1)
+    return (
+        open_sets.where(F.size("rest") > 0)
+        .withColumn("choice", F.explode(choices))
+        .select(F.concat("items", chosen).alias("items"), *_COUNTS)
     )

@@ -2,24 +2,26 @@
 
 :func:`lookup_join` is for keys that are normally well spread, and leaves the odd hot one to
 adaptive execution. :func:`salted_join` is for keys that are expected to be hot, and pays a counting
-pass to split them itself. Neither forces a broadcast; Spark picks one when a side is small.
+pass to split them itself. Neither forces a broadcast; Spark picks one when a side is small. Where
+both sides are already reduced to a few rows per key, a plain join needs neither.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.grouping import aggregate, stack
+from crashlens.operators.hot_keys import salts_by_bucket, salts_by_key
 
-# Keys are counted in this many hash buckets, which bounds what the counting pass brings back.
-LOAD_BUCKETS = 4096
+# The most rows of numeric keys that are broadcast; their hash table takes about 200 MB.
+MAX_BROADCAST_KEYS = 2_000_000
 
-# Fewer rows than this are never worth splitting.
-MIN_ROWS_PER_SALT = 500
+
+def broadcast_if_few(numeric_keys: DataFrame, row_count: int) -> DataFrame:
+    """Mark keys for broadcast if their counted rows allow it. More are left to a shuffle."""
+    return F.broadcast(numeric_keys) if row_count <= MAX_BROADCAST_KEYS else numeric_keys
 
 
 def lookup_join(
@@ -31,19 +33,19 @@ def lookup_join(
     lookup that was just grouped by ``keys`` wouldn't be shuffled again. Joining on the hash of the
     keys as well makes it so.
     """
-    key_hash = f"hash({', '.join(keys)}) AS _key_hash"
-    left, right = rows.selectExpr("*", key_hash), lookup.selectExpr("*", key_hash)
+    key_hash = F.hash(*keys)
+    left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def with_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
-    return lookup_join(rows, other.selectExpr(*keys).distinct(), keys, "left_semi")
+    return lookup_join(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
 def without_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in ``other``."""
-    return lookup_join(rows, other.selectExpr(*keys).distinct(), keys, "left_anti")
+    return lookup_join(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
 def salted_join(
@@ -58,16 +60,20 @@ def salted_join(
     Only the lookup rows in hot buckets are copied. The keys are counted right away, in ``rows`` or
     in ``gauge``, a table that is cheaper to read and has about the same share of each key.
     """
-    salts = _salts_per_key(rows if gauge is None else gauge, keys)
-    return _join_with_salts(rows, lookup, keys, how, salts)
+    salts = salts_by_bucket(rows if gauge is None else gauge, keys)
+    if salts is None:
+        return lookup_join(rows, lookup, keys, how)
+    dealt = rows.withColumn("_salt", _one_salt(salts))
+    copied = lookup.withColumn("_salt", _every_salt(salts))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Each row with aggregates over its group. Unlike a window, no group has to fit in one task.
 
     ``rows`` is read three times, so it should be stored.
     """
-    return salted_join(rows, aggregate(rows, keys, **measures), keys)
+    return salted_join(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
 
 def full_outer_join(
@@ -76,61 +82,47 @@ def full_outer_join(
     keys: Sequence[str],
     gauges: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """Every matching pair, and the unmatched rows of both sides.
+    """Every matching pair, and the unmatched rows of both sides; ``gauges`` as in a salted join.
 
-    Spark can't split a hot key of a full outer join. If either side has one, the pairs and the
-    two kinds of unmatched rows are found by three salted joins instead.
+    Spark can't split a hot key of a full outer join. So the side on which a key is hot is dealt
+    out, and the other side's rows of that key are copied to meet it. Those rows are known to have
+    partners, so a copy that happens to find none under its salt is dropped.
     """
-    left_salts, right_salts = (_salts_per_key(side, keys) for side in gauges or (left, right))
-    if not left_salts and not right_salts:
+    left_salts, right_salts = (salts_by_key(side, keys) for side in gauges or (left, right))
+    if left_salts is None and right_salts is None:
         return left.join(right, list(keys), "full")
-    pairs = _join_with_salts(
-        _copied(left, right_salts or "1", "_right_salt"),
-        _dealt(right, right_salts or "1", "_right_salt"),
-        [*keys, "_right_salt"],
-        "inner",
-        left_salts,
-    )
-    left_keys, right_keys = (side.selectExpr(*keys).distinct() for side in (left, right))
-    return stack(
-        [
-            pairs.drop("_right_salt"),
-            _join_with_salts(left, right_keys, keys, "left_anti", left_salts),
-            _join_with_salts(right, left_keys, keys, "left_anti", right_salts),
-        ]
-    )
+
+    dealt_left = _deal_and_copy(left, keys, "left", left_salts, "right", right_salts)
+    dealt_right = _deal_and_copy(right, keys, "right", right_salts, "left", left_salts)
+    joined = dealt_left.join(dealt_right, [*keys, "_left_salt", "_right_salt"], "full")
+    is_pair = F.isnotnull("_left_copies") & F.isnotnull("_right_copies")
+    was_not_copied = F.coalesce("_left_copies", "_right_copies") == 1
+    helpers = ["_left_salt", "_right_salt", "_left_copies", "_right_copies"]
+    return joined.where(is_pair | was_not_copied).drop(*helpers)
 
 
-def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """An expression for the number of tasks that a row's key needs; None if one does for all."""
-    bucket = f"pmod(xxhash64({', '.join(keys)}), {LOAD_BUCKETS})"
-    load = dict(rows.groupBy(F.expr(bucket)).count().collect())
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # With at most half as many pieces as buckets, the copies at most double the lookup.
-    pieces = min(4 * partitions, LOAD_BUCKETS // 2)
-    piece_rows = max(sum(load.values()) / pieces, MIN_ROWS_PER_SALT)
-    cases = [
-        f"WHEN {number} THEN {math.ceil(count / piece_rows)}"
-        for number, count in sorted(load.items())
-        if count > piece_rows
-    ]
-    return f"CASE {bucket} {' '.join(cases)} ELSE 1 END" if cases else None
-
-
-def _join_with_salts(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salts: str | None
+def _deal_and_copy(
+    rows: DataFrame,
+    keys: Sequence[str],
+    side: str,
+    salts: Column | None,
+    other_side: str,
+    other_salts: Column | None,
 ) -> DataFrame:
-    if salts is None:
-        return lookup_join(rows, lookup, keys, how)
-    left, right = _dealt(rows, salts, "_salt"), _copied(lookup, salts, "_salt")
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    """One side of a full outer join: dealt over its own salts, copied over the other side's."""
+    salts, other_salts = (F.lit(1) if each is None else each for each in (salts, other_salts))
+    has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    return (
+        rows.withColumn(f"_{side}_salt", _one_salt(salts))
+        .withColumn(f"_{side}_copies", F.when(has_null_key, 1).otherwise(other_salts))
+        .withColumn(f"_{other_side}_salt", _every_salt(F.col(f"_{side}_copies")))
+    )
 
 
-def _dealt(rows: DataFrame, salts: str, name: str) -> DataFrame:
-    """Each row with one salt. It comes from the row's values, so a retried task picks the same."""
-    return rows.selectExpr("*", f"CAST(pmod(xxhash64(*), {salts}) AS INT) AS {name}")
+def _one_salt(salts: Column) -> Column:
+    """One of a key's salts. It comes from the row's values, so a retried task picks the same."""
+    return F.when(salts > 1, F.pmod(F.xxhash64("*"), salts).cast("int")).otherwise(0)
 
 
-def _copied(rows: DataFrame, salts: str, name: str) -> DataFrame:
-    """Each row once for every salt of its key."""
-    return rows.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS {name}")
+def _every_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))

@@ -1,12 +1,12 @@
-"""Texts that are one slip of the finger apart, found by equi-joins rather than by comparing pairs."""
+"""Texts that are one slip of the finger apart, found by shared keys and not by comparing pairs."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from crashlens.operators.grouping import aggregate
 from crashlens.operators.joins import lookup_join
 
 # Codes are first compared with one of this many stretches blanked out.
@@ -23,51 +23,59 @@ def one_character_apart(codes: DataFrame, column: str, length: int) -> DataFrame
     ``position`` from 1. Codes meet only if they are equal but for that position, so a group is no
     larger than the alphabet, and every pair that is formed belongs to the result.
     """
+    text = F.col("code")[column]
     width = math.ceil(length / STRETCHES)
-    stretches = codes.selectExpr(
-        "struct(*) AS code", f"explode(sequence(1, {length}, {width})) AS start"
-    ).selectExpr("*", f"xxhash64(start, overlay(code.{column}, '', start, {width})) AS outside")
+    starts = F.lit(list(range(1, length + 1, width)))
+    stretches = codes.select(F.struct("*").alias("code"), F.explode(starts).alias("start"))
+    outside = F.xxhash64("start", F.overlay(text, F.lit(""), "start", width))
+    stretches = stretches.withColumn("outside", outside)
+
     # Most codes have no partner that agrees outside a stretch, and need no key per position in it.
-    shared = aggregate(stretches, ["outside"], codes="count(*)").where("codes > 1")
-    positions = f"explode(sequence(start, least(start + {width - 1}, {length}))) AS position"
-    blanked = (
+    shared = stretches.groupBy("outside").count().where(F.col("count") > 1)
+    positions = F.sequence("start", F.least(F.col("start") + (width - 1), F.lit(length)))
+    groups = (
         lookup_join(stretches, shared, ["outside"], "left_semi")
-        .selectExpr("code", positions)
-        .selectExpr("*", f"overlay(code.{column}, '', position, 1) AS others")
+        .withColumn("position", F.explode(positions))
+        .groupBy("position", F.overlay(text, F.lit(""), "position", 1).alias("others"))
+        .agg(F.collect_list("code").alias("codes"))
+        .where(F.size("codes") > 1)
     )
-    groups = aggregate(blanked, ["position", "others"], codes="collect_list(code)")
-    firsts = groups.where("size(codes) > 1").selectExpr("position", "codes", "explode(codes) AS a")
-    pairs = firsts.selectExpr("a", "explode(codes) AS b", "position")
-    return pairs.where(f"a.{column} < b.{column}")
+    pairs = groups.withColumn("a", F.explode("codes")).withColumn("b", F.explode("codes"))
+    return pairs.where(F.col("a")[column] < F.col("b")[column]).select("a", "b", "position")
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Edges ``a``-``b`` between the ``id`` of distinct ``text`` values that are one edit apart.
 
     Two texts are that close if they become equal when each gets one gap, either in place of a
-    character or between two. All texts with the same gapped form are linked to one of them, which
-    connects what listing every pair would.
+    character or between two. All texts with the same gapped form, at most one more than the
+    alphabet has letters, are linked to one of them. That connects what listing every pair would.
+    """
+    # The empty mark after the last character makes room for a gap at the very end.
+    letters = F.array_append(F.split("text", ""), "")
+    characters = texts.repartition("id").select(
+        "id", F.posexplode(letters).alias("position", "letter")
+    )
+    replaced, inserted = zip(*map(_gapped_form_hashes, _SEEDS), strict=True)
+    hashes = characters.withColumn("forms", F.array(F.struct(*replaced), F.struct(*inserted)))
+    forms = hashes.select("id", F.inline("forms").alias("high", "low"))
+    first = F.min("id").over(Window.partitionBy("high", "low"))
+    links = forms.select(first.alias("a"), F.col("id").alias("b"))
+    return links.where(F.col("a") != F.col("b")).distinct()
+
+
+def _gapped_form_hashes(seed: int) -> tuple[Column, Column]:
+    """The hashes of a text with a gap in place of this row's letter, and with a gap before it.
 
     The hash of a form is the XOR of a hash per character and position. Running XORs then give all
     forms of a text in time linear in its length, without building any of them.
     """
-    # The empty mark after the last character makes room for a gap at the very end.
-    characters = texts.repartition("id").selectExpr(
-        "id", "posexplode(array_append(split(text, ''), '')) AS (position, letter)"
-    )
-    whole_text = "(PARTITION BY id)"
-    from_here_on = "(PARTITION BY id ORDER BY position DESC ROWS UNBOUNDED PRECEDING)"
-    replaced, inserted = [], []
-    for seed in _SEEDS:
-        here, moved = (f"xxhash64({seed}, position + {shift}, letter)" for shift in (0, 1))
-        whole = f"bit_xor({here}) OVER {whole_text}"
-        replaced.append(f"{whole} ^ {here}")
-        inserted.append(f"{whole} ^ bit_xor({here} ^ {moved}) OVER {from_here_on}")
-    hashes = characters.selectExpr(
-        "id",
-        f"struct({', '.join(replaced)}) AS replaced",
-        f"struct({', '.join(inserted)}) AS inserted",
+    whole_text = Window.partitionBy("id")
+    from_here_on = whole_text.orderBy(F.desc("position")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    forms = hashes.selectExpr("id", "inline(array(replaced, inserted)) AS (high, low)")
-    links = forms.selectExpr("min(id) OVER (PARTITION BY high, low) AS a", "id AS b")
-    return links.where("a <> b").distinct()
+    here = F.xxhash64(F.lit(seed), "position", "letter")
+    moved = F.xxhash64(F.lit(seed), F.col("position") + 1, "letter")
+    whole = F.bit_xor(here).over(whole_text)
+    shift = F.bit_xor(here.bitwiseXOR(moved)).over(from_here_on)
+    return whole.bitwiseXOR(here), whole.bitwiseXOR(shift)

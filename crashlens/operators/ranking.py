@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.operators.grouping import aggregate
 from crashlens.operators.joins import lookup_join
 
 
@@ -20,8 +19,8 @@ def top_k_per_group(
     rows: DataFrame, group: Sequence[str], score: str, k: int, tie: str
 ) -> DataFrame:
     """The ``k`` best rows of each group, numbered from 1 in ``place``; ties as in :func:`top_k`."""
-    place = f"row_number() OVER ({_partition_by(group)} ORDER BY {score} DESC, {tie})"
-    return rows.selectExpr("*", f"{place} AS place").where(f"place <= {k}")
+    best_first = Window.partitionBy(*group).orderBy(F.desc(score), tie)
+    return rows.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= k)
 
 
 def rank_band(
@@ -32,8 +31,9 @@ def rank_band(
     All ties stay. Each task passes on only its own first ``last`` ranks, so little is shuffled
     even without a group.
     """
-    rank = f"dense_rank() OVER ({_partition_by(group)} ORDER BY {score} DESC)"
-    return rows.selectExpr("*", f"{rank} AS rank").where(f"rank >= {first} AND rank <= {last}")
+    best_first = Window.partitionBy(*group).orderBy(F.desc(score))
+    ranked = rows.withColumn("rank", F.dense_rank().over(best_first))
+    return ranked.where(F.col("rank").between(first, last))
 
 
 def with_dense_rank(rows: DataFrame, count: str) -> DataFrame:
@@ -42,18 +42,17 @@ def with_dense_rank(rows: DataFrame, count: str) -> DataFrame:
     Only the distinct counts are sorted in one place. Counts that add up to n take at most
     sqrt(2n) different values, some 1.4 million for a trillion rows.
     """
-    rank = f"dense_rank() OVER (ORDER BY {count} DESC) AS rank"
-    return lookup_join(rows, rows.select(count).distinct().selectExpr(count, rank), [count])
+    rank = F.dense_rank().over(Window.orderBy(F.desc(count)))
+    return lookup_join(rows, rows.select(count).distinct().withColumn("rank", rank), [count])
 
 
-def commonest_values(rows: DataFrame, column: str, k: int, count_as: str) -> DataFrame:
-    """The ``k`` values of ``column`` on most rows, null included, marked for broadcast.
+def leading_values(
+    rows: DataFrame, column: str, k: int, count_as: str, weight: str | None = None
+) -> DataFrame:
+    """The ``k`` values of ``column``, null included, on most rows or with the most ``weight``.
 
-    An inner join with them keeps the rows that have one of these values.
+    They are marked for broadcast. An inner join with them keeps the rows that have such a value.
     """
-    counts = aggregate(rows, [column], **{count_as: "count(*)"})
+    count = F.sum(weight) if weight else F.count("*")
+    counts = rows.groupBy(column).agg(count.alias(count_as))
     return F.broadcast(top_k(counts, count_as, k, tie=column))
-
-
-def _partition_by(group: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(group)}" if group else ""
