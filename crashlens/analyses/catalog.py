@@ -7,6 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crashlens.analyses import standard
 from crashlens.sources import files
@@ -131,7 +132,7 @@ def save_answer(analysis: Analysis, answer: DataFrame, output_dir: str) -> Saved
     The answer is computed once, by the write. Whatever follows reads the saved files.
     """
     folder = files.join(output_dir, analysis.folder)
-    counted, observation = observed(answer, row_count="count(*)")
+    counted, observation = observed(answer, F.count("*").alias("row_count"))
     write_csv_folder(counted.toDF(*analysis.header.split(",")), folder)
     row_count = observation.get["row_count"]
     log.info("%s: saved %d rows in %s", analysis.name, row_count, folder)
@@ -145,9 +146,9 @@ def save_answer(analysis: Analysis, answer: DataFrame, output_dir: str) -> Saved
 
 def as_text(analysis: Analysis, answer: DataFrame) -> DataFrame:
     """An answer as ``folder``, ``value_1`` and ``value_2``, a shape that all ten can share."""
-    first, second = [*answer.columns, "NULL"][:2]
-    return answer.selectExpr(
-        f"'{analysis.folder}' AS folder",
-        f"CAST({first} AS STRING) AS value_1",
-        f"CAST({second} AS STRING) AS value_2",
+    first, second = [*map(F.col, answer.columns), F.lit(None)][:2]
+    return answer.select(
+        F.lit(analysis.folder).alias("folder"),
+        first.cast("string").alias("value_1"),
+        second.cast("string").alias("value_2"),
     )

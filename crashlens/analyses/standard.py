@@ -7,13 +7,13 @@ At every cut-off, ties go to null and then to the smallest value.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crashlens.functions import conditions as cond
-from crashlens.functions.expressions import all_of
-from crashlens.operators.grouping import aggregate, stack
+from crashlens.operators.grouping import union_all
 from crashlens.operators.joins import lookup_join, with_match
-from crashlens.operators.ranking import commonest_values, rank_band, top_k
-from crashlens.sources.schemas import CRASH, UNIT
+from crashlens.operators.ranking import leading_values, rank_band, top_k
+from crashlens.sources.schemas import UNIT
 from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import materialize
 
@@ -22,46 +22,51 @@ PLACES = 5
 TOP_STATES = 25
 TOP_COLORS = 10
 
+STATE_AND_COLOR = ("veh_lic_state_id", "veh_color_id")
+
 
 def male_fatality_crashes(tables: CrashTables) -> DataFrame:
     """Analysis 1: the crashes in which more than two males were killed, with their number."""
-    killed = tables.persons.where(all_of(cond.MALE, cond.KILLED))
-    counts = aggregate(killed, CRASH, no_of_males_killed="count(*)")
-    return counts.where(f"no_of_males_killed > {MALE_DEATH_LIMIT}")
+    return (
+        tables.distinct("primary_person", "crash_id", where=cond.is_male() & cond.is_killed())
+        .groupBy("crash_id")
+        .agg(F.count("*").alias("no_of_males_killed"))
+        .where(F.col("no_of_males_killed") > MALE_DEATH_LIMIT)
+    )
 
 
 def two_wheelers(tables: CrashTables) -> DataFrame:
     """Analysis 2: the vehicle number on every record of a two-wheeler, so a number may recur."""
-    return tables.units.where(all_of(cond.TWO_WHEELER, "vin IS NOT NULL")).select("vin")
+    return tables.distinct("units", "vin", where=cond.is_two_wheeler() & F.isnotnull("vin"))
 
 
 def makes_by_airbag_deaths(tables: CrashTables) -> DataFrame:
     """Analysis 3: the five makes with most cars whose driver died with the airbag undeployed."""
-    victims = tables.persons.where(all_of(cond.DRIVER, cond.KILLED, cond.AIRBAG_NOT_DEPLOYED))
-    cars = tables.units.where(cond.STYLE_SAYS_CAR).select(*UNIT, "veh_make_id", "vin").distinct()
-    deadly = with_match(cars, victims, UNIT)
-    counts = aggregate(deadly, ["veh_make_id"], count_vehicles="count(DISTINCT vin)")
+    victims = tables.persons.where(cond.is_driver() & cond.is_killed() & cond.airbag_not_deployed())
+    cars = _distinct_in_units(tables.stored("units").where(cond.style_says_car()), victims)
+    counts = cars.groupBy("veh_make_id").agg(F.count_distinct("vin").alias("count_vehicles"))
     return top_k(counts, "count_vehicles", PLACES, tie="veh_make_id")
 
 
 def licensed_hit_and_runs(tables: CrashTables) -> DataFrame:
     """Analysis 4: the number of hit-and-run vehicles whose driver has a valid licence class."""
-    licensed = tables.persons.where(all_of(cond.DRIVER, cond.VALID_LICENCE_CLASS))
-    fled = tables.units.where(cond.HIT_AND_RUN).select(*UNIT, "vin").distinct()
-    return aggregate(with_match(fled, licensed, UNIT), [], no_of_vehicles="count(DISTINCT vin)")
+    licensed = tables.persons.where(cond.is_driver() & cond.has_valid_licence_class())
+    fled = _distinct_in_units(tables.stored("units").where(cond.fled()), licensed)
+    return fled.agg(F.count_distinct("vin").alias("no_of_vehicles"))
 
 
 def state_by_crashes_with_males(tables: CrashTables) -> DataFrame:
     """Analysis 5: the plate state with most crashes that involve a male, in whichever unit."""
-    return leading_state(with_match(crash_states(tables), tables.persons.where(cond.MALE), CRASH))
+    with_males = crashes_of(tables.persons.where(cond.is_male()))
+    return leading_state(crash_states(tables).join(with_males, "crash_id", "left_semi"))
 
 
 def makes_third_to_fifth(tables: CrashTables) -> DataFrame:
     """Analysis 6: the makes in ranks three to five by people injured or killed, ties included."""
-    hurt = aggregate(tables.persons.where(cond.CASUALTY), UNIT, people="count(*)")
-    makes = tables.units.where(cond.HAS_MAKE).select(*UNIT, "veh_make_id")
-    counts = aggregate(lookup_join(makes, hurt, UNIT), ["veh_make_id"], casualties="sum(people)")
-    return rank_band(counts, "casualties", first=3, last=5).select("veh_make_id")
+    hurt = tables.distinct("primary_person", *UNIT, where=cond.is_casualty()).groupBy(*UNIT).count()
+    makes = tables.distinct("units", *UNIT, "veh_make_id", where=cond.has_make())
+    counts = lookup_join(makes, hurt, UNIT).groupBy("veh_make_id").agg(F.sum("count").alias("hurt"))
+    return rank_band(counts, "hurt", first=3, last=5).select("veh_make_id")
 
 
 def ethnicity_by_body_style(tables: CrashTables) -> DataFrame:
@@ -69,92 +74,122 @@ def ethnicity_by_body_style(tables: CrashTables) -> DataFrame:
 
     A unit without a person counts as one user whose group is null.
     """
-    users = aggregate(tables.persons, [*UNIT, "prsn_ethnicity_id"], people="count(*)")
-    styles = tables.units.where(cond.HAS_STYLE).select(*UNIT, "veh_body_styl_id")
-    pair = ["veh_body_styl_id", "prsn_ethnicity_id"]
-    counts = aggregate(
-        lookup_join(styles, users, UNIT, "left"), pair, users="sum(coalesce(people, 1))"
+    style, ethnicity = "veh_body_styl_id", "prsn_ethnicity_id"
+    users = tables.distinct("primary_person", *UNIT, ethnicity).groupBy(*UNIT, ethnicity).count()
+    units = tables.distinct("units", *UNIT, style, where=cond.has_style())
+    counts = (
+        lookup_join(units, users, UNIT, "left")
+        .groupBy(style, ethnicity)
+        .agg(F.sum(F.coalesce("count", F.lit(1))).alias("users"))
     )
-    return rank_band(counts, "users", first=1, last=1, group=["veh_body_styl_id"]).select(*pair)
+    return rank_band(counts, "users", first=1, last=1, group=[style]).select(style, ethnicity)
 
 
 def zips_by_positive_tests(tables: CrashTables) -> DataFrame:
     """Analysis 8: the five home zips with most car crashes involving a positive alcohol test."""
-    return leading_zips(tables.persons.where(cond.ALCOHOL_POSITIVE), tables.units.where(cond.CAR))
+    positives = tables.stored("primary_person").where(cond.tested_positive())
+    return leading_zips(positives, tables.units.where(cond.is_car()))
 
 
 def wrecks_marked_no_damage(tables: CrashTables) -> DataFrame:
     """Analysis 9: crashes with a heavily damaged, insured car and an entry saying "NO DAMAGE"."""
-    marked = tables.damages.where(cond.SAYS_NO_DAMAGE).select(*CRASH).distinct()
+    marked = crashes_of(tables.damages.where(cond.says_no_damage()))
     return insured_wreck_crashes(tables).join(marked, "crash_id", "left_semi")
 
 
 def makes_by_speeding(tables: CrashTables) -> DataFrame:
     """Analysis 10: the five makes with most speeding offences by licensed people.
 
-    Only units in the commonest colours and from the commonest plate states count. A unit has as
-    many offences as it has speeding charges times licensed people.
+    Only units in the commonest colours and from the commonest plate states count. One pass over the
+    units tallies both what ranks the states and colours and what ranks the makes.
     """
-    charged = tables.charges.where(cond.SPEEDING).selectExpr(*UNIT, "1 AS charge")
-    licensed = tables.persons.where(cond.VALID_LICENCE_TYPE).selectExpr(*UNIT, "1 AS person")
-    offences = aggregate(stack([charged, licensed]), UNIT, offences="count(charge) * count(person)")
-    common = common_units(tables, "veh_make_id")
-    offenders = lookup_join(common, offences.where("offences > 0"), UNIT)
-    counts = aggregate(offenders, ["veh_make_id"], total_offenses="sum(offences)")
+    units = tables.distinct("units", *UNIT, *STATE_AND_COLOR, "veh_make_id")
+    tally = materialize(
+        lookup_join(units, _speeding_offences(tables), UNIT, "left")
+        .groupBy(*STATE_AND_COLOR, "veh_make_id")
+        .agg(F.count("*").alias("count"), F.sum("offences").alias("offences"))
+    )
+    counts = (
+        _in_top_states_and_colors(tally.where(F.isnotnull("offences")), tally)
+        .groupBy("veh_make_id")
+        .agg(F.sum("offences").alias("total_offenses"))
+    )
     return top_k(counts, "total_offenses", PLACES, tie="veh_make_id")
 
 
 def headlines(tables: CrashTables) -> DataFrame:
     """The single answers to questions 1, 2, 5 and 9, always as exactly one row."""
     parts = [
-        male_fatality_crashes(tables).selectExpr("crash_id AS fatal_crash"),
-        two_wheelers(tables).distinct(),
+        male_fatality_crashes(tables).select(F.col("crash_id").alias("fatal_crash")),
+        tables.units.where(cond.is_two_wheeler()).select("vin").distinct(),
         state_by_crashes_with_males(tables).select("veh_lic_state_id"),
-        wrecks_marked_no_damage(tables).selectExpr("crash_id AS wreck_crash"),
+        wrecks_marked_no_damage(tables).toDF("wreck_crash"),
     ]
-    return aggregate(
-        stack(parts),
-        [],
-        male_fatality_crashes="count(fatal_crash)",
-        two_wheelers="count(vin)",
-        top_state="max(veh_lic_state_id)",
-        insured_wreck_crashes="count(wreck_crash)",
+    return union_all(parts).agg(
+        F.count("fatal_crash").alias("male_fatality_crashes"),
+        F.count("vin").alias("two_wheelers"),
+        F.max("veh_lic_state_id").alias("top_state"),
+        F.count("wreck_crash").alias("insured_wreck_crashes"),
     )
 
 
 def common_units(tables: CrashTables, *columns: str) -> DataFrame:
     """The units from the 25 commonest plate states and in the 10 commonest colours.
 
-    Each has its key, ``columns``, state, colour, and the counts that ranked those two. Null can
-    take one of the places, but then matches no unit.
+    Each has its key, ``columns``, state, colour, and the counts that ranked those two.
     """
-    kept = [*UNIT, *columns, "veh_lic_state_id", "veh_color_id"]
-    units = materialize(tables.units.select(*kept))
-    states = commonest_values(units, "veh_lic_state_id", TOP_STATES, "state_rows")
-    colors = commonest_values(units, "veh_color_id", TOP_COLORS, "color_rows")
-    common = units.join(states, "veh_lic_state_id").join(colors, "veh_color_id")
-    return common.select(*kept, "state_rows", "color_rows")
+    units = materialize(tables.distinct("units", *UNIT, *columns, *STATE_AND_COLOR))
+    common = _in_top_states_and_colors(units, units.groupBy(*STATE_AND_COLOR).count())
+    return common.select(*units.columns, "state_rows", "color_rows")
+
+
+def crashes_of(rows: DataFrame) -> DataFrame:
+    """The crashes that some rows belong to, each once."""
+    return rows.select("crash_id").distinct()
+
+
+def insured_wreck_crashes(tables: CrashTables) -> DataFrame:
+    """The crashes in which an insured car or pickup was damaged above step 4 of the scale."""
+    return crashes_of(tables.units.where(cond.is_insured_wreck()))
 
 
 def crash_states(tables: CrashTables) -> DataFrame:
-    """Each crash once with each plate state among its units."""
-    return tables.units.select(*CRASH, "veh_lic_state_id").distinct()
+    """Each crash once with each plate state among its units, so that no crash has many rows."""
+    return tables.units.select("crash_id", "veh_lic_state_id").distinct()
 
 
 def leading_state(states: DataFrame) -> DataFrame:
     """The state with most rows among some of :func:`crash_states`; no row if there are none."""
-    counts = aggregate(states, ["veh_lic_state_id"], crash_count="count(*)")
+    counts = states.groupBy("veh_lic_state_id").agg(F.count("*").alias("crash_count"))
     return top_k(counts, "crash_count", 1, tie="veh_lic_state_id")
 
 
-def leading_zips(persons: DataFrame, units: DataFrame) -> DataFrame:
-    """The five home zips with most crashes in which one of ``persons`` sat in one of ``units``."""
-    homes = persons.where(cond.HAS_ZIP).select(*UNIT, "drvr_zip").distinct()
-    involved = with_match(homes, units, UNIT)
-    counts = aggregate(involved, ["drvr_zip"], crash_count="count(DISTINCT crash_id)")
+def leading_zips(stored_persons: DataFrame, units: DataFrame) -> DataFrame:
+    """The five home zips with most crashes in which one of the persons sat in one of ``units``."""
+    involved = _distinct_in_units(stored_persons.where(cond.has_zip()), units)
+    counts = involved.groupBy("drvr_zip").agg(F.count_distinct("crash_id").alias("crash_count"))
     return top_k(counts, "crash_count", PLACES, tie="drvr_zip")
 
 
-def insured_wreck_crashes(tables: CrashTables) -> DataFrame:
-    """The crashes in which an insured car or pickup was damaged above step 4 of the scale."""
-    return tables.units.where(cond.INSURED_WRECK).select(*CRASH).distinct()
+def _distinct_in_units(stored_rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct rows whose unit occurs in ``other``. Joining first leaves few to compare."""
+    return with_match(stored_rows, other, UNIT).distinct()
+
+
+def _speeding_offences(tables: CrashTables) -> DataFrame:
+    """The units that have any ``offences``: their speeding charges times their licensed people."""
+    charges = tables.distinct("charges", *UNIT, where=cond.is_speeding())
+    licensed = tables.distinct("primary_person", *UNIT, where=cond.has_valid_licence_type())
+    both = [charges.withColumn("charge", F.lit(True)), licensed.withColumn("person", F.lit(True))]
+    offences = (F.count("charge") * F.count("person")).alias("offences")
+    return union_all(both).groupBy(*UNIT).agg(offences).where(F.col("offences") > 0)
+
+
+def _in_top_states_and_colors(rows: DataFrame, tally: DataFrame) -> DataFrame:
+    """The rows whose state and colour both lead by the ``count`` of units in ``tally``.
+
+    Null can take one of the places, but then matches no row.
+    """
+    states = leading_values(tally, "veh_lic_state_id", TOP_STATES, "state_rows", weight="count")
+    colors = leading_values(tally, "veh_color_id", TOP_COLORS, "color_rows", weight="count")
+    return rows.join(states, "veh_lic_state_id").join(colors, "veh_color_id")

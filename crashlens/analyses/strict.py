@@ -10,37 +10,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.analyses import standard
+from crashlens.analyses.standard import PLACES, STATE_AND_COLOR, TOP_COLORS, TOP_STATES
 from crashlens.functions import conditions as cond
-from crashlens.functions.expressions import all_of, any_row
-from crashlens.operators.grouping import add_up, aggregate, stack
-from crashlens.operators.joins import lookup_join, without_match
-from crashlens.operators.ranking import commonest_values, top_k, with_dense_rank
+from crashlens.functions.aggregates import total
+from crashlens.operators.grouping import add_up, union_all
+from crashlens.operators.joins import lookup_join
+from crashlens.operators.ranking import leading_values, top_k, with_dense_rank
 from crashlens.parallel import run_together
-from crashlens.sources.schemas import CRASH, PERSON, UNIT
+from crashlens.sources.schemas import PERSON, UNIT
 from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import materialize
 
 
 def state_by_crashes_without_females(tables: CrashTables) -> DataFrame:
     """Question 5: the plate state with most crashes in which nobody is recorded as female."""
-    females = tables.persons.where(cond.FEMALE)
-    return standard.leading_state(without_match(standard.crash_states(tables), females, CRASH))
+    with_females = standard.crashes_of(tables.persons.where(cond.is_female()))
+    states = standard.crash_states(tables).join(with_females, "crash_id", "left_anti")
+    return standard.leading_state(states)
 
 
 def makes_by_casualties(tables: CrashTables) -> DataFrame:
     """Question 6: every make's dense rank by the injuries and deaths that its units record."""
-    recorded = tables.units.where(cond.HAS_MAKE).selectExpr(
-        "veh_make_id", "tot_injry_cnt AS injuries", "death_cnt AS deaths"
+    totals = (
+        tables.distinct("units", "veh_make_id", "tot_injry_cnt", "death_cnt", where=cond.has_make())
+        .groupBy("veh_make_id")
+        .agg(total("tot_injry_cnt").alias("injuries"), total("death_cnt").alias("deaths"))
+        .withColumn("casualties", F.col("injuries") + F.col("deaths"))
     )
-    totals = add_up([recorded], ["veh_make_id"]).selectExpr("*", "injuries + deaths AS casualties")
     ranked = with_dense_rank(totals, "casualties")
-    return ranked.selectExpr(*totals.columns, "CAST(rank AS BIGINT) AS casualty_rank")
+    return ranked.select(*totals.columns, F.col("rank").cast("bigint").alias("casualty_rank"))
 
 
 def zips_by_alcohol_factor(tables: CrashTables) -> DataFrame:
     """Question 8: the five drivers' zips with most car crashes to which alcohol contributed."""
-    cars = tables.units.where(all_of(cond.CAR, cond.ALCOHOL_FACTOR))
-    return standard.leading_zips(tables.persons.where(cond.DRIVER), cars)
+    cars = tables.units.where(cond.is_car() & cond.factor_mentions("ALCOHOL"))
+    return standard.leading_zips(tables.stored("primary_person").where(cond.is_driver()), cars)
 
 
 def wrecks_without_property_damage(tables: CrashTables) -> DataFrame:
@@ -48,10 +52,13 @@ def wrecks_without_property_damage(tables: CrashTables) -> DataFrame:
 
     ``has_entry`` tells the crashes with an entry that reports none from those without any entry.
     """
-    entries = aggregate(tables.damages, CRASH, damaged=any_row(cond.REPORTS_DAMAGE))
-    wrecks = standard.insured_wreck_crashes(tables).join(entries, "crash_id", "left")
-    unharmed = wrecks.where("damaged IS NOT TRUE")
-    return unharmed.selectExpr("crash_id", "damaged IS NOT NULL AS has_entry")
+    reports = F.count_if(cond.reports_damage()).alias("reports")
+    return (
+        standard.insured_wreck_crashes(tables)
+        .join(tables.stored("damages").groupBy("crash_id").agg(reports), "crash_id", "left")
+        .where(F.zeroifnull("reports") == 0)
+        .select("crash_id", F.isnotnull("reports").alias("has_entry"))
+    )
 
 
 def makes_by_speeding_charges(tables: CrashTables) -> DataFrame:
@@ -60,36 +67,45 @@ def makes_by_speeding_charges(tables: CrashTables) -> DataFrame:
     Plate states are ranked by their charges of any kind, and each charge counts once for a state
     or make, however many versions of its unit there are.
     """
-    vehicles = tables.units.select(*UNIT, "veh_make_id", "veh_lic_state_id", "veh_color_id")
+    state, color = STATE_AND_COLOR
+    vehicles = tables.distinct("units", *UNIT, state, color, "veh_make_id")
     units, charges = run_together(
         vehicles.sparkSession,
         [lambda: materialize(vehicles), lambda: materialize(_charges_per_unit(tables))],
     )
-    plated = units.where("veh_lic_state_id IS NOT NULL")
-    states = _leaders(plated, "veh_lic_state_id", charges, "all_charges", standard.TOP_STATES)
-    painted = units.where("veh_color_id IS NOT NULL")
-    colors = commonest_values(painted, "veh_color_id", standard.TOP_COLORS, "color_rows")
-    common = units.join(F.broadcast(states), "veh_lic_state_id").join(colors, "veh_color_id")
-    return _leaders(common, "veh_make_id", charges, "total_offenses", standard.PLACES)
+    charged = lookup_join(units, charges, UNIT)
+
+    by_state = charged.where(F.isnotnull(state)).select(*UNIT, state, "charges").distinct()
+    states = leading_values(by_state, state, TOP_STATES, "state_charges", weight="charges")
+    colors = leading_values(units.where(F.isnotnull(color)), color, TOP_COLORS, "color_rows")
+    counts = (
+        charged.where(F.col("offences") > 0)
+        .join(states, state)
+        .join(colors, color)
+        .select(*UNIT, "veh_make_id", "offences")
+        .distinct()
+        .groupBy("veh_make_id")
+        .agg(F.sum("offences").alias("total_offenses"))
+    )
+    return top_k(counts, "total_offenses", PLACES, tie="veh_make_id")
 
 
 def _charges_per_unit(tables: CrashTables) -> DataFrame:
-    """For each charged unit, all its charges and those for speeding against a licensed person."""
-    charged = tables.charges.selectExpr(*PERSON, "1 AS charge", f"{cond.SPEEDING} AS speeding")
+    """Each charged unit's ``charges``, and as ``offences`` those for speeding with a licence."""
+    charges = tables.distinct("charges", *PERSON, cond.is_speeding().alias("speeding"))
     holders = tables.stored("primary_person").where(
-        all_of(cond.VALID_LICENCE_TYPE, "prsn_nbr IS NOT NULL")
+        cond.has_valid_licence_type() & F.isnotnull("prsn_nbr")
     )
-    per_person = aggregate(
-        stack([charged, holders.selectExpr(*PERSON, "true AS licensed")]),
-        PERSON,
-        all_charges="count(charge)",
-        total_offenses="IF(bool_or(licensed), count_if(speeding), 0)",
+    both = [
+        charges.withColumn("charge", F.lit(True)),
+        holders.select(*PERSON, F.lit(True).alias("licensed")),
+    ]
+    per_person = (
+        union_all(both)
+        .groupBy(*PERSON)
+        .agg(
+            F.count("charge").alias("charges"),
+            F.when(F.bool_or("licensed"), F.count_if("speeding")).alias("offences"),
+        )
     )
-    return add_up([per_person.where("all_charges > 0").drop("prsn_nbr")], UNIT)
-
-
-def _leaders(units: DataFrame, column: str, charges: DataFrame, count: str, k: int) -> DataFrame:
-    """The ``k`` values of a units column with the highest positive sum of a count of charges."""
-    values = units.select(*UNIT, column).distinct()
-    charged = lookup_join(values, charges.where(f"{count} > 0"), UNIT)
-    return top_k(aggregate(charged, [column], **{count: f"sum({count})"}), count, k, tie=column)
+    return add_up([per_person.where(F.col("charges") > 0).drop("prsn_nbr")], UNIT)

@@ -3,35 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crashlens.functions.codes import VIN_LENGTH
-from crashlens.functions.conditions import FULL_VIN
+from crashlens.functions.conditions import has_full_vin
 from crashlens.operators.components import connected_components
-from crashlens.operators.grouping import aggregate
 from crashlens.operators.joins import salted_join, with_group_totals
 from crashlens.operators.near_matches import one_character_apart
-from crashlens.sources.schemas import CRASH
 from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import materialize
 
-# A set of vehicles is recognised by 192 bits that don't depend on the order of its members.
-_FINGERPRINT = {f"fingerprint_{seed}": f"bit_xor(xxhash64({seed}, vin))" for seed in (1, 2, 3)}
+# A set of vehicles is recognised by three 64-bit hashes that don't depend on its order.
+_HASH_SEEDS = {"set_hash_1": 1, "set_hash_2": 2, "set_hash_3": 3}
 
 
 def sightings(tables: CrashTables) -> DataFrame:
     """Each complete vehicle number once with each of its crashes."""
-    return tables.units.where(FULL_VIN).select("vin", "crash_id").distinct()
+    return tables.units.where(has_full_vin()).select("vin", "crash_id").distinct()
 
 
 def mistyped_numbers(tables: CrashTables) -> DataFrame:
     """The pairs of vehicle numbers that differ in one character, with the crashes of each."""
-    vehicles = materialize(aggregate(sightings(tables), ["vin"], crashes="count(*)"))
-    return one_character_apart(vehicles, "vin", VIN_LENGTH).selectExpr(
-        "a.vin AS vin_a",
-        "b.vin AS vin_b",
-        "position AS differs_at",
-        "a.crashes AS crashes_a",
-        "b.crashes AS crashes_b",
+    vehicles = materialize(sightings(tables).groupBy("vin").agg(F.count("*").alias("crashes")))
+    return (
+        one_character_apart(vehicles, "vin", VIN_LENGTH)
+        .select("a.vin", "b.vin", "position", "a.crashes", "b.crashes")
+        .toDF("vin_a", "vin_b", "differs_at", "crashes_a", "crashes_b")
     )
 
 
@@ -41,9 +38,12 @@ def refiled_crashes(tables: CrashTables) -> DataFrame:
     Sets are compared by size and fingerprint. These add up task by task, so the vehicles of a
     crash are never gathered in one place.
     """
-    sets = aggregate(sightings(tables), CRASH, vehicles="count(*)", **_FINGERPRINT)
-    candidates = materialize(sets.where("vehicles > 1"))
-    repeats = _after_first_crash(candidates, ["vehicles", *_FINGERPRINT])
+    fingerprint = [
+        F.bit_xor(F.xxhash64(F.lit(seed), "vin")).alias(name) for name, seed in _HASH_SEEDS.items()
+    ]
+    sets = sightings(tables).groupBy("crash_id").agg(F.count("*").alias("vehicles"), *fingerprint)
+    candidates = materialize(sets.where(F.col("vehicles") > 1))
+    repeats = _after_first_crash(candidates, ["vehicles", *_HASH_SEEDS])
     return repeats.select("crash_id", "first_crash_id", "vehicles")
 
 
@@ -54,17 +54,24 @@ def crash_groups(tables: CrashTables) -> DataFrame:
     """
     # Tying each crash of a vehicle to its first connects them with one edge each.
     repeats = _after_first_crash(materialize(sightings(tables)), ["vin"])
-    edges = repeats.selectExpr("first_crash_id AS a", "crash_id AS b").distinct()
+    edges = repeats.select("first_crash_id", "crash_id").toDF("a", "b").distinct()
     members = connected_components(edges).withColumnRenamed("node", "crash_id")
-    linked = with_group_totals(members, ["component"], first="min(crash_id)", size="count(*)")
-    crashes = tables.units.select(*CRASH).distinct()
-    return crashes.join(linked, "crash_id", "left").selectExpr(
-        "crash_id", "coalesce(first, crash_id) AS group_id", "coalesce(size, 1) AS group_crashes"
+    linked = with_group_totals(
+        members, ["component"], F.min("crash_id").alias("first"), F.count("*").alias("size")
+    )
+    crashes = tables.units.select("crash_id").distinct()
+    return crashes.join(linked, "crash_id", "left").select(
+        "crash_id",
+        F.coalesce("first", "crash_id").alias("group_id"),
+        F.coalesce("size", F.lit(1)).alias("group_crashes"),
     )
 
 
 def _after_first_crash(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The rows whose key also occurs in a crash with a smaller id, with that ``first_crash_id``."""
-    firsts = aggregate(rows, keys, first_crash_id="min(crash_id)", crashes="count(*)")
-    recurring = salted_join(rows, firsts.where("crashes > 1"), keys)
-    return recurring.where("crash_id > first_crash_id")
+    recurring = (
+        rows.groupBy(*keys)
+        .agg(F.min("crash_id").alias("first_crash_id"), F.count("*").alias("crashes"))
+        .where(F.col("crashes") > 1)
+    )
+    return salted_join(rows, recurring, keys).where(F.col("crash_id") > F.col("first_crash_id"))

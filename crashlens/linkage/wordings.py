@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from crashlens.functions.expressions import commonest
+from crashlens.functions.aggregates import commonest
 from crashlens.functions.text import letters_only
 from crashlens.operators.components import connected_components
-from crashlens.operators.grouping import aggregate
 from crashlens.operators.joins import with_group_totals
 from crashlens.operators.near_matches import one_edit_links
 from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import materialize
 
-CHARGE_FORM = f"{letters_only('charge')} AS charge_form"
-
 
 def spelling_groups(tables: CrashTables) -> DataFrame:
     """Every form of a charge with the ``usual_form``, the commonest one, of its group.
@@ -22,17 +20,20 @@ def spelling_groups(tables: CrashTables) -> DataFrame:
     A form is a charge's letters A to Z in upper case. A group is all forms that a chain of
     one-letter insertions, deletions and replacements connects.
     """
-    spelled = tables.charges.selectExpr(CHARGE_FORM).where("charge_form <> ''")
-    counted = aggregate(spelled, ["charge_form"], row_count="count(*)")
     # The ids are stored before anything reads them, so a lost executor can't change them.
-    forms = materialize(counted.selectExpr("*", "monotonically_increasing_id() AS node"))
-    links = one_edit_links(forms.selectExpr("node AS id", "charge_form AS text"))
-    grouped = forms.join(connected_components(links), "node", "left").selectExpr(
-        "charge_form", "row_count", "coalesce(component, node) AS component"
+    forms = materialize(
+        tables.charges.groupBy(letters_only("charge").alias("charge_form"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("node", F.monotonically_increasing_id())
+        .where(F.col("charge_form") != "")
+    )
+    links = one_edit_links(forms.select("node", "charge_form").toDF("id", "text"))
+    grouped = forms.join(connected_components(links), "node", "left").select(
+        "charge_form", "row_count", F.coalesce("component", "node").alias("component")
     )
     return with_group_totals(
         materialize(grouped),
         ["component"],
-        usual_form=commonest("charge_form", "row_count"),
-        group_rows="sum(row_count)",
+        commonest("charge_form", "row_count").alias("usual_form"),
+        F.sum("row_count").alias("group_rows"),
     ).drop("component")

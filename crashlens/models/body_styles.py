@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.codes import MISSING_MARKERS
-from crashlens.functions.expressions import commonest, none_of
-from crashlens.models.holdout import held_out
-from crashlens.operators.grouping import aggregate
+from crashlens.functions.aggregates import commonest
+from crashlens.functions.conditions import is_known
+from crashlens.models.holdout import is_held_out
 from crashlens.operators.joins import lookup_join, salted_join
 from crashlens.sources.schemas import UNIT
 from crashlens.sources.tables import CrashTables
@@ -27,16 +26,14 @@ PEER_GROUPS = (
 # Votes for no style that every peer group gets, so that a few unanimous rows prove little.
 DOUBT = 5
 
-# In a struct, null equals null.
-_VEHICLE = f"struct({', '.join(INPUTS)}) AS vehicle"
-
 
 def with_predicted_style(tables: CrashTables) -> DataFrame:
     """Every units row with ``held_out`` and the style predicted from its make, model and year."""
+    held_out = is_held_out("crash_id").alias("held_out")
+    # In a struct, null equals null.
+    vehicle = F.struct(*INPUTS).alias("vehicle")
     units = materialize(
-        tables.units.selectExpr(
-            *UNIT, "vin", "veh_body_styl_id", f"{held_out('crash_id')} AS held_out", _VEHICLE
-        )
+        tables.distinct("units", *UNIT, "vin", "veh_body_styl_id", held_out, vehicle)
     )
     return salted_join(units, style_table(units), ["vehicle"]).drop("vehicle")
 
@@ -47,28 +44,32 @@ def style_table(units: DataFrame) -> DataFrame:
     Each of a vehicle's peer groups proposes its commonest style, and the most certain proposal
     wins. A vehicle without peers gets the commonest style of all.
     """
-    teaches = f"NOT held_out AND {none_of('veh_body_styl_id', MISSING_MARKERS)}"
-    examples = units.selectExpr("vehicle", f"IF({teaches}, veh_body_styl_id, NULL) AS style")
-    votes = materialize(aggregate(examples, ["vehicle", "style"], votes="count(style)"))
-
-    memberships = votes.selectExpr("*", f"explode({_peer_keys()}) AS peers")
-    proposals = aggregate(
-        aggregate(memberships, ["peers", "style"], votes="sum(votes)"),
-        ["peers"],
-        proposal=commonest("style", "votes"),
-        certainty=f"max(votes) / (sum(votes) + {DOUBT})",
+    style = F.when(~F.col("held_out") & is_known("veh_body_styl_id"), F.col("veh_body_styl_id"))
+    examples = units.select("vehicle", style.alias("style"))
+    votes = materialize(examples.groupBy("vehicle", "style").agg(F.count("style").alias("votes")))
+    all_votes, winner = F.sum("votes").alias("votes"), commonest("style", "votes").alias("proposal")
+
+    memberships = votes.withColumn("peers", F.explode(_peer_keys()))
+    proposals = (
+        memberships.groupBy("peers", "style")
+        .agg(all_votes)
+        .groupBy("peers")
+        .agg(winner, (F.max("votes") / (F.sum("votes") + DOUBT)).alias("certainty"))
     )
-    offered = lookup_join(memberships.select("vehicle", "peers"), proposals, ["peers"])
-    best = aggregate(offered, ["vehicle"], proposal=commonest("proposal", "certainty"))
-
-    overall = aggregate(votes, ["style"], votes="sum(votes)").selectExpr(commonest("style", "votes"))
-    return best.select("vehicle", F.coalesce("proposal", overall.scalar()).alias("predicted_style"))
+    best = (
+        lookup_join(memberships.select("vehicle", "peers"), proposals, ["peers"])
+        .groupBy("vehicle")
+        .agg(commonest("proposal", "certainty").alias("proposal"))
+    )
+    overall = votes.groupBy("style").agg(all_votes).select(winner).scalar()
+    return best.select("vehicle", F.coalesce("proposal", overall).alias("predicted_style"))
 
 
-def _peer_keys() -> str:
+def _peer_keys() -> Column:
     """A vehicle's key in each peer group: the group's number and the inputs that it compares."""
-    keys = []
-    for number, compared in enumerate(PEER_GROUPS):
-        values = ", ".join(f"IF({name in compared}, vehicle.{name}, NULL)" for name in INPUTS)
-        keys.append(f"struct({number}, {values})")
-    return f"array({', '.join(keys)})"
+
+    def key(number: int, compared: tuple[str, ...]) -> Column:
+        values = [F.col("vehicle")[name].cast("string") for name in compared]
+        return F.array(F.lit(str(number)), *values)
+
+    return F.array(*(key(number, compared) for number, compared in enumerate(PEER_GROUPS)))

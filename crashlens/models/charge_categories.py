@@ -6,11 +6,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from crashlens.functions.expressions import commonest
+from crashlens.functions.aggregates import commonest
 from crashlens.functions.text import plain_words, trigrams
-from crashlens.models.holdout import held_out
-from crashlens.operators.grouping import aggregate
+from crashlens.models.holdout import is_held_out
 from crashlens.sources.tables import CrashTables
 
 HASHED_TRIGRAMS = 2**13
@@ -18,13 +18,18 @@ SMOOTHING = 0.1
 
 
 def wordings(tables: CrashTables) -> DataFrame:
-    """Each distinct charge text with the clerks' usual category, its ``coded_rows`` and ``held_out``."""
-    charges = tables.charges.where("charge IS NOT NULL")
-    votes = aggregate(charges, ["charge", "charge_cat_id"], votes="count(charge_cat_id)")
-    texts = aggregate(
-        votes, ["charge"], clerk_category=commonest("charge_cat_id", "votes"), coded_rows="sum(votes)"
+    """Each charge text with the clerks' usual category, its ``coded_rows`` and ``held_out``."""
+    return (
+        tables.charges.where(F.isnotnull("charge"))
+        .groupBy("charge", "charge_cat_id")
+        .agg(F.count("charge_cat_id").alias("votes"))
+        .groupBy("charge")
+        .agg(
+            commonest("charge_cat_id", "votes").alias("clerk_category"),
+            F.sum("votes").alias("coded_rows"),
+        )
+        .withColumn("held_out", F.isnotnull("clerk_category") & is_held_out("charge"))
     )
-    return texts.selectExpr("*", f"coded_rows > 0 AND {held_out('charge')} AS held_out")
 
 
 def train(texts: DataFrame) -> PipelineModel | None:
@@ -33,7 +38,7 @@ def train(texts: DataFrame) -> PipelineModel | None:
     Its features are letter trigrams, most of which survive a typing slip or an abbreviation. It
     takes a single pass. A text weighs more the more often it was coded, but less than in proportion.
     """
-    coded = texts.where("coded_rows > 0 AND NOT held_out")
+    coded = texts.where(F.isnotnull("clerk_category") & ~F.col("held_out"))
     categories = StringIndexer(inputCol="clerk_category", outputCol="label").fit(coded)
     if not categories.labels:
         return None
@@ -46,17 +51,16 @@ def train(texts: DataFrame) -> PipelineModel | None:
             ),
         ]
     )
-    weighted = _with_trigrams(coded).selectExpr("*", "sqrt(coded_rows) AS weight")
+    weighted = _with_trigrams(coded).withColumn("weight", F.sqrt("coded_rows"))
     return pipeline.fit(categories.transform(weighted))
 
 
 def classify(model: PipelineModel | None, charges: DataFrame) -> DataFrame:
-    """Any rows that have a ``charge`` text, with its ``predicted_category``; null without a model."""
+    """Any rows that have a ``charge``, with its ``predicted_category``; null without a model."""
     if model is None:
-        return charges.selectExpr("*", "CAST(NULL AS STRING) AS predicted_category")
+        return charges.withColumn("predicted_category", F.lit(None).cast("string"))
     return model.transform(_with_trigrams(charges)).select(*charges.columns, "predicted_category")
 
 
 def _with_trigrams(charges: DataFrame) -> DataFrame:
-    words = plain_words("coalesce(charge, '')")
-    return charges.selectExpr("*", f"{trigrams(words)} AS trigrams")
+    return charges.withColumn("trigrams", trigrams(plain_words("charge")))

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crashlens.functions import conditions as cond
-from crashlens.functions.expressions import all_of, any_of
-from crashlens.operators.grouping import aggregate
+from crashlens.operators.grouping import merge_flags
 from crashlens.operators.joins import lookup_join
 from crashlens.sources.schemas import UNIT
 from crashlens.sources.tables import CrashTables, small_table
 
 PERSON_TERMS = {
-    "airbag_not_deployed": cond.AIRBAG_NOT_DEPLOYED,
-    "unbelted": cond.UNBELTED,
-    "alcohol": cond.ALCOHOL_POSITIVE,
-    "male": cond.MALE,
+    "airbag_not_deployed": cond.airbag_not_deployed,
+    "unbelted": cond.is_unbelted,
+    "alcohol": cond.tested_positive,
+    "male": cond.is_male,
 }
-UNIT_TERMS = {"heavy_damage": cond.HEAVY_DAMAGE, "two_wheeler": cond.TWO_WHEELER}
+UNIT_TERMS = {"heavy_damage": cond.is_heavily_damaged, "two_wheeler": cond.is_two_wheeler}
 TERMS = ("intercept", *PERSON_TERMS, *UNIT_TERMS)
 
 MAX_NEWTON_STEPS = 200
@@ -28,7 +28,7 @@ _RESULT = "term string, odds_ratio double, examples bigint"
 
 
 def odds_ratios(tables: CrashTables) -> DataFrame:
-    """Each term's ``odds_ratio`` and the ``examples`` that have it; no rows unless both outcomes occur.
+    """Each term's ``odds_ratio`` and its ``examples``; no rows unless both outcomes occur.
 
     The model is a logistic regression with a penalty of half the squared coefficients, the
     intercept's excepted. :func:`contingency_table` holds all that it needs, so one pass over the
@@ -46,18 +46,24 @@ def odds_ratios(tables: CrashTables) -> DataFrame:
 
 def contingency_table(tables: CrashTables) -> DataFrame:
     """The ``drivers`` and ``deaths`` for each combination of the terms: 64 rows at most."""
-    drivers = tables.persons.where(all_of(cond.DRIVER, "death_cnt IS NOT NULL")).selectExpr(
-        *UNIT, "death_cnt", *(f"{holds} AS {term}" for term, holds in PERSON_TERMS.items())
+    drivers = tables.distinct(
+        "primary_person",
+        *UNIT,
+        cond.is_killed().alias("died"),
+        *(holds().alias(term) for term, holds in PERSON_TERMS.items()),
+        where=cond.is_driver() & F.isnotnull("death_cnt"),
     )
-    units = aggregate(
-        tables.units.where(any_of(*UNIT_TERMS.values())),
-        UNIT,
-        **{term: f"bool_or({holds})" for term, holds in UNIT_TERMS.items()},
+    units = (
+        tables.stored("units")
+        .select(*UNIT, *(holds().alias(term) for term, holds in UNIT_TERMS.items()))
+        .where(F.greatest(*UNIT_TERMS))
     )
-    examples = lookup_join(drivers, units, UNIT, "left").selectExpr(
-        "death_cnt", "1 AS intercept", *(f"IF({term}, 1, 0) AS {term}" for term in TERMS[1:])
+    return (
+        lookup_join(drivers, merge_flags([units], UNIT), UNIT, "left")
+        .withColumn("intercept", F.lit(True))
+        .groupBy(*(F.when(F.col(term), 1).otherwise(0).alias(term) for term in TERMS))
+        .agg(F.count("*").alias("drivers"), F.count_if("died").alias("deaths"))
     )
-    return aggregate(examples, TERMS, drivers="count(*)", deaths=f"count_if({cond.KILLED})")
 
 
 def _fit(terms: np.ndarray, drivers: np.ndarray, deaths: np.ndarray) -> np.ndarray:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 FOLDS = 5
 
 
-def held_out(key: str) -> str:
+def is_held_out(key: str) -> Column:
     """True for one key in five. It depends on the key alone, so new data moves no key across."""
-    return f"(pmod(xxhash64('held out', {key}), {FOLDS}) = 0)"
+    return F.pmod(F.xxhash64(F.lit("held out"), key), F.lit(FOLDS)) == 0

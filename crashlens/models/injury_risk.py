@@ -4,98 +4,111 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import codes
 from crashlens.functions import conditions as cond
-from crashlens.functions.expressions import one_of
-from crashlens.models.holdout import held_out
-from crashlens.operators.grouping import aggregate, stack
+from crashlens.models.holdout import is_held_out
 from crashlens.operators.joins import lookup_join
 from crashlens.sources.schemas import PERSON, UNIT
 from crashlens.sources.tables import CrashTables, small_table
 from crashlens.sources.workspace import materialize
 
-# Circumstances that hold or don't. None is derived from the severity or from a casualty count.
-PERSON_FEATURES = {
-    "unbelted": cond.UNBELTED,
-    "airbag_deployed": "startswith(prsn_airbag_id, 'DEPLOYED')",
-    "passenger": "prsn_type_id = 'PASSENGER'",
-    "pedestrian": "prsn_type_id = 'PEDESTRIAN'",
-    "alcohol": cond.ALCOHOL_POSITIVE,
-    "male": cond.MALE,
-    "aged_45_or_more": f"{cond.HAS_AGE} AND prsn_age >= 45",
-    "aged_65_or_more": f"{cond.HAS_AGE} AND prsn_age >= 65",
-}
-UNIT_FEATURES = {
-    "two_wheeler": "contains(veh_body_styl_id, 'MOTORCYCLE')",
-    "speed_factor": cond.SPEED_FACTOR,
-    "alcohol_factor": cond.ALCOHOL_FACTOR,
-    "undamaged": "veh_dmag_scl_1_id = 'NO DAMAGE'",
-    **{f"damage_{step}": f"startswith(veh_dmag_scl_1_id, 'DAMAGED {step}')" for step in range(1, 8)},
-    "heavy_second_damage": one_of("veh_dmag_scl_2_id", codes.HEAVY_DAMAGE_SCALES),
-}
-FEATURES = (*PERSON_FEATURES, *UNIT_FEATURES)
-
 # The weight, in persons, of the made-up cases that keep every coefficient finite.
 PRIOR_WEIGHT = 0.1
 
 
+def person_features() -> dict[str, Column]:
+    """A person's circumstances. None is derived from the severity or from a casualty count."""
+    age = F.when(cond.has_age(), F.col("prsn_age"))
+    return {
+        "unbelted": cond.is_unbelted(),
+        "airbag_deployed": F.col("prsn_airbag_id").startswith("DEPLOYED"),
+        "passenger": F.col("prsn_type_id") == "PASSENGER",
+        "pedestrian": F.col("prsn_type_id") == "PEDESTRIAN",
+        "alcohol": cond.tested_positive(),
+        "male": cond.is_male(),
+        "aged_45_or_more": age >= 45,
+        "aged_65_or_more": age >= 65,
+    }
+
+
+def unit_features() -> dict[str, Column]:
+    """The circumstances of a person's unit, likewise."""
+    damage = F.col("veh_dmag_scl_1_id")
+    return {
+        "two_wheeler": F.col("veh_body_styl_id").contains("MOTORCYCLE"),
+        "speed_factor": cond.factor_mentions("SPEED"),
+        "alcohol_factor": cond.factor_mentions("ALCOHOL"),
+        "undamaged": damage == "NO DAMAGE",
+        **{f"damage_{step}": damage.startswith(f"DAMAGED {step}") for step in range(1, 8)},
+        "heavy_second_damage": F.col("veh_dmag_scl_2_id").isin(*codes.HEAVY_DAMAGE_SCALES),
+    }
+
+
+def feature_names() -> list[str]:
+    """The features in the order of the model's coefficients."""
+    return [*person_features(), *unit_features()]
+
+
 def examples(tables: CrashTables) -> DataFrame:
     """One row per numbered person, with ``held_out`` and one bit of ``circumstances`` per feature.
 
     A circumstance holds, and a person is ``serious``, if any version of the record says so.
     ``serious`` is null if no version has a known severity.
     """
-    severity = "prsn_injry_sev_id"
-    persons = aggregate(
-        tables.stored("primary_person").where(f"{cond.HAS_UNIT_NBR} AND prsn_nbr IS NOT NULL"),
-        PERSON,
-        serious=f"bool_or({one_of(severity, codes.SERIOUS_SEVERITIES)})"
-        f" FILTER (WHERE {one_of(severity, codes.SEVERITIES)})",
-        person_bits=_bits(PERSON_FEATURES),
+    personal = person_features()
+    serious = F.bool_or(F.when(cond.has_severity(), cond.is_seriously_hurt()))
+    persons = (
+        tables.stored("primary_person")
+        .where(cond.has_unit_nbr() & F.isnotnull("prsn_nbr"))
+        .groupBy(*PERSON)
+        .agg(serious.alias("serious"), _bits(personal, first_bit=0).alias("person_bits"))
     )
-    units = aggregate(tables.stored("units"), UNIT, unit_bits=_bits(UNIT_FEATURES))
-    return lookup_join(persons, units, UNIT, "left").selectExpr(
+    unit_bits = _bits(unit_features(), first_bit=len(personal)).alias("unit_bits")
+    units = tables.stored("units").groupBy(*UNIT).agg(unit_bits)
+    return lookup_join(persons, units, UNIT, "left").select(
         *PERSON,
         "serious",
-        f"{held_out('crash_id')} AS held_out",
-        "person_bits | coalesce(unit_bits, 0) AS circumstances",
+        is_held_out("crash_id").alias("held_out"),
+        (F.col("person_bits") + F.zeroifnull("unit_bits")).alias("circumstances"),
     )
 
 
 def train(persons: DataFrame) -> GeneralizedLinearRegressionModel:
     """Fit the model to those of :func:`examples` that have an outcome and aren't held out."""
-    training = persons.where("serious IS NOT NULL AND NOT held_out")
-    cases = aggregate(training, ["circumstances", "serious"], weight="double(count(*))")
+    cases = (
+        persons.where(F.isnotnull("serious") & ~F.col("held_out"))
+        .groupBy("circumstances", F.col("serious").cast("double").alias("label"))
+        .agg(F.count("*").cast("double").alias("weight"))
+    )
     # Both outcomes for each circumstance alone, for when one never varies or decides the outcome.
+    feature_count = len(feature_names())
+    single_bits = [0, *(1 << bit for bit in range(feature_count))]
     prior = small_table(
         persons.sparkSession,
-        [
-            (bits, serious, PRIOR_WEIGHT)
-            for bits in (0, *(1 << index for index in range(len(FEATURES))))
-            for serious in (False, True)
-        ],
-        "circumstances int, serious boolean, weight double",
+        [(bits, label, PRIOR_WEIGHT) for bits in single_bits for label in (0.0, 1.0)],
+        "circumstances int, label double, weight double",
     )
-    labelled = _with_features(stack([cases, prior]).selectExpr("*", "double(serious) AS label"))
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="weight", predictionCol="risk", tol=1e-2
     )
-    return regression.fit(materialize(labelled))
+    return regression.fit(materialize(_with_features(cases.unionByName(prior), feature_count)))
 
 
 def score(model: GeneralizedLinearRegressionModel, persons: DataFrame) -> DataFrame:
     """Some of :func:`examples` with their ``risk``, from a fresh or a loaded model."""
-    return model.transform(_with_features(persons)).drop("circumstances", "features")
+    scored = model.transform(_with_features(persons, model.numFeatures))
+    return scored.drop("circumstances", "features")
 
 
-def _bits(features: dict[str, str]) -> str:
-    bits = (f"IF({holds}, {1 << FEATURES.index(name)}, 0)" for name, holds in features.items())
-    return f"bit_or({' | '.join(bits)})"
+def _bits(features: dict[str, Column], first_bit: int) -> Column:
+    """A number with a bit set for each feature that some row of the group has."""
+    numbered = enumerate(features.values(), start=first_bit)
+    return F.bit_or(sum(F.when(holds, 1 << bit).otherwise(0) for bit, holds in numbered))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    values = ", ".join(f"double(getbit(circumstances, {index}))" for index in range(len(FEATURES)))
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+def _with_features(rows: DataFrame, feature_count: int) -> DataFrame:
+    bits = F.array(*(F.getbit("circumstances", F.lit(bit)) for bit in range(feature_count)))
+    return rows.withColumn("features", array_to_vector(bits.cast("array<double>")))

@@ -8,12 +8,10 @@ Word-mixture models such as LDA do poorly here, as the additions outnumber the w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from crashlens.functions.expressions import any_of, contains, one_of
 from crashlens.functions.text import plain_words, trigrams
-from crashlens.operators.grouping import aggregate
 from crashlens.operators.joins import salted_join
 from crashlens.operators.ranking import top_k
 from crashlens.sources.tables import CrashTables, small_table
@@ -34,8 +32,6 @@ MIN_MATCH = 0.6
 NO_PROPERTY = "(no property)"
 OTHER_PROPERTY = "(other)"
 
-_SAYS_NOTHING = any_of(one_of("words", ["", "na", "unknown", "none"]), contains("words", "no damage"))
-
 
 def entries_with_kind(tables: CrashTables) -> DataFrame:
     """Each distinct damage entry with its ``topic``, a ``topic_nbr`` and how well they ``match``.
@@ -43,28 +39,28 @@ def entries_with_kind(tables: CrashTables) -> DataFrame:
     Kinds are numbered from 1, the commonest first. An entry that names none is ``(no property)``
     (number 0) if it is missing or denies any damage, and else ``(other)`` (number -1).
     """
-    words = plain_words("coalesce(damaged_property, '')")
-    entries = materialize(tables.damages.selectExpr("*", f"{words} AS words"))
-    wordings = materialize(aggregate(entries, ["words"], entries="count(*)"))
+    entries = materialize(tables.damages.withColumn("words", plain_words("damaged_property")))
+    wordings = materialize(entries.groupBy("words").agg(F.count("*").alias("entries")))
     matches = best_kinds(wordings, discover_kinds(wordings))
-    return salted_join(entries, matches, ["words"], "left").selectExpr(
+    unmatched_nbr = F.when(_says_nothing(), 0).otherwise(-1)
+    unmatched = F.when(_says_nothing(), NO_PROPERTY).otherwise(OTHER_PROPERTY)
+    return salted_join(entries, matches, ["words"], "left").select(
         "crash_id",
         "damaged_property",
-        f"coalesce(topic_nbr, IF({_SAYS_NOTHING}, 0, -1)) AS topic_nbr",
-        f"coalesce(topic, IF({_SAYS_NOTHING}, '{NO_PROPERTY}', '{OTHER_PROPERTY}')) AS topic",
+        F.coalesce("topic_nbr", unmatched_nbr).alias("topic_nbr"),
+        F.coalesce("topic", unmatched).alias("topic"),
         "match",
     )
 
 
 def discover_kinds(wordings: DataFrame) -> list[str]:
     """The names of the kinds, from distinct ``words`` and their ``entries``; commonest first."""
-    enough = wordings.selectExpr(f"greatest(sum(entries) * {MIN_KIND_SHARE}, {MIN_KIND_ENTRIES})")
-    names = wordings.where(f"length(words) <= {MAX_KIND_LENGTH} AND NOT {_SAYS_NOTHING}")
+    enough = wordings.select(F.greatest(F.sum("entries") * MIN_KIND_SHARE, F.lit(MIN_KIND_ENTRIES)))
+    names = wordings.where((F.length("words") <= MAX_KIND_LENGTH) & ~_says_nothing())
     common = top_k(names.where(F.col("entries") >= enough.scalar()), "entries", MAX_KINDS, "words")
-    candidates = common.selectExpr("*", f"{trigrams('words')} AS trigrams").collect()
 
     kinds: list[Row] = []
-    for candidate in candidates:
+    for candidate in common.withColumn("trigrams", trigrams("words")).collect():
         own = set(candidate.trigrams)
         if all(len(own.intersection(k.trigrams)) < MIN_MATCH * len(k.trigrams) for k in kinds):
             # A bare name takes over from a longer form that happened to be more common.
@@ -74,16 +70,24 @@ def discover_kinds(wordings: DataFrame) -> list[str]:
 
 def best_kinds(wordings: DataFrame, kinds: list[str]) -> DataFrame:
     """For the ``words`` that name any kind, the one they match best; the commoner one on a tie."""
-    named = small_table(wordings.sparkSession, enumerate(kinds, 1), "topic_nbr int, topic string")
-    index = named.selectExpr(
-        "*", f"size({trigrams('topic')}) AS trigrams", f"explode({trigrams('topic')}) AS trigram"
+    index = (
+        small_table(wordings.sparkSession, enumerate(kinds, 1), "topic_nbr int, topic string")
+        .withColumn("trigrams", F.size(trigrams("topic")))
+        .withColumn("trigram", F.explode(trigrams("topic")))
     )
-    pieces = wordings.selectExpr("words", f"explode({trigrams('words')}) AS trigram")
-    matches = aggregate(
-        pieces.join(F.broadcast(index), "trigram"),
-        ["words", "topic_nbr", "topic"],
-        match="count(*) / max(trigrams)",
+    best = F.max_by(F.struct("topic_nbr", "topic", "match"), F.struct("match", -F.col("topic_nbr")))
+    return (
+        wordings.select("words", F.explode(trigrams("words")).alias("trigram"))
+        .join(F.broadcast(index), "trigram")
+        .groupBy("words", "topic_nbr", "topic")
+        .agg((F.count("*") / F.max("trigrams")).alias("match"))
+        .where(F.col("match") >= MIN_MATCH)
+        .groupBy("words")
+        .agg(best.alias("best"))
+        .select("words", "best.*")
     )
-    best = "max_by(struct(topic_nbr, topic, match), struct(match, -topic_nbr))"
-    chosen = aggregate(matches.where(f"match >= {MIN_MATCH}"), ["words"], best=best)
-    return chosen.select("words", "best.*")
+
+
+def _says_nothing() -> Column:
+    words = F.col("words")
+    return words.isin("", "na", "unknown", "none") | words.contains("no damage")

@@ -25,7 +25,7 @@ def serious_injury_model(
 ) -> DataFrame:
     """Learn what leads to death or incapacitating injury, and score everyone with a known outcome."""
     examples = injury_risk.examples(CrashTables.read(spark, data_dir))
-    persons = materialize(examples.where("serious IS NOT NULL"))
+    persons = materialize(examples.dropna(subset="serious"))
     model = injury_risk.train(persons)
     model.write().overwrite().save(model_dir or new_folder(spark, "injury_model"))
     return injury_risk.score(model, persons)

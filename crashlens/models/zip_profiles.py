@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import conditions as cond
-from crashlens.functions.expressions import all_of, literal
-from crashlens.operators.grouping import aggregate, stack
+from crashlens.functions.aggregates import share
+from crashlens.operators.grouping import merge_flags
 from crashlens.operators.joins import lookup_join
 from crashlens.parallel import run_together
 from crashlens.sources.schemas import UNIT
@@ -26,36 +26,37 @@ RATES = ("alcohol_rate", "speeding_rate", "fled_rate")
 SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 50
 
-_FIVE_DIGITS = literal(r"\A[0-9]{5}\z")
-
 
 def rates_by_zip(tables: CrashTables) -> DataFrame:
     """The three rates for each five-digit zip that has enough drivers to make them meaningful."""
-    drivers = tables.persons.where(all_of(cond.DRIVER, f"drvr_zip RLIKE {_FIVE_DIGITS}"))
-    events = stack(
-        [
-            tables.stored("charges").where(cond.SPEEDING).selectExpr(*UNIT, "true AS speeding"),
-            tables.stored("units").where(cond.HIT_AND_RUN).selectExpr(*UNIT, "true AS fled"),
-        ]
+    alcohol = cond.tested_positive().alias("alcohol")
+    drivers = tables.distinct(
+        "primary_person", *UNIT, "drvr_zip", alcohol, where=cond.is_driver() & cond.has_real_zip()
     )
-    units = aggregate(events, UNIT, speeding="bool_or(speeding)", fled="bool_or(fled)")
-    rates = aggregate(
-        lookup_join(drivers, units, UNIT, "left"),
-        ["drvr_zip"],
-        drivers="count(*)",
-        alcohol_rate=f"count_if({cond.ALCOHOL_POSITIVE}) / count(*)",
-        speeding_rate="count_if(speeding) / count(*)",
-        fled_rate="count_if(fled) / count(*)",
+    charged = tables.stored("charges").where(cond.is_speeding())
+    events = [
+        charged.select(*UNIT, F.lit(True).alias("speeding")),
+        tables.stored("units").where(cond.fled()).select(*UNIT, F.lit(True).alias("fled")),
+    ]
+    return (
+        lookup_join(drivers, merge_flags(events, UNIT), UNIT, "left")
+        .groupBy("drvr_zip")
+        .agg(
+            F.count("*").alias("drivers"),
+            share("alcohol").alias("alcohol_rate"),
+            share("speeding").alias("speeding_rate"),
+            share("fled").alias("fled_rate"),
+        )
+        .where(F.col("drivers") >= MIN_DRIVERS)
     )
-    return rates.where(f"drivers >= {MIN_DRIVERS}")
 
 
 def with_profile(rates: DataFrame) -> DataFrame:
-    """The rows of :func:`rates_by_zip` with a ``cluster_nbr`` from k-means on the unscaled rates."""
+    """The rows of :func:`rates_by_zip` with a ``cluster_nbr`` from k-means on unscaled rates."""
     points = materialize(rates.withColumn("features", array_to_vector(F.array(*RATES))))
     # MLlib's k-means fails unless there are two different points.
     if points.select(*RATES).distinct().count() < 2:
-        return points.drop("features").selectExpr("*", "0 AS cluster_nbr")
+        return points.drop("features").withColumn("cluster_nbr", F.lit(0))
     starts = [
         KMeans(k=PROFILES, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster_nbr")
         for seed in SEEDS

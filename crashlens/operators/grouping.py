@@ -9,8 +9,9 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from crashlens.functions.aggregates import total
+from crashlens.functions.aggregates import any_row, total
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -26,3 +27,15 @@ def add_up(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     rows = union_all(parts)
     sums = [total(name).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*sums)
+
+
+def count_each(keys: Sequence[str], **parts: DataFrame) -> DataFrame:
+    """One row per key found in any part, with each part's number of rows under the part's name."""
+    return add_up([rows.select(*keys, F.lit(1).alias(name)) for name, rows in parts.items()], keys)
+
+
+def merge_flags(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One row per key found in any part. Every other column is true if it is on any of its rows."""
+    rows = union_all(parts)
+    flags = [any_row(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*flags)

@@ -13,17 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.operators.grouping import count_each
 from crashlens.operators.hot_keys import salts_by_bucket, salts_by_key
 
 # The most rows of numeric keys that are broadcast; their hash table takes about 200 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def broadcast_if_few(numeric_keys: DataFrame, row_count: int) -> DataFrame:
-    """Mark keys for broadcast if their counted rows allow it. More are left to a shuffle."""
-    return F.broadcast(numeric_keys) if row_count <= MAX_BROADCAST_KEYS else numeric_keys
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -48,6 +44,30 @@ def without_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
     return lookup_join(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def match_counted_keys(rows: DataFrame, keys: DataFrame, key_count: int, how: str) -> DataFrame:
+    """Semi or anti join to distinct numeric ``keys``, of which there are ``key_count`` at most.
+
+    If they are few enough they are broadcast, so that ``rows`` stay where they are.
+    """
+    if key_count <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), keys.columns, how)
+    return lookup_join(rows, keys, keys.columns, how)
+
+
+def rows_not_in(rows: DataFrame, row_count: int, stored: DataFrame) -> DataFrame:
+    """The distinct ones of ``row_count`` rows that equal no stored row, nulls being equal.
+
+    New rows are usually few beside a store. Then the stored rows are sifted by the hashes of the
+    new ones where they lie, and only those that pass are shuffled for the exact comparison.
+    """
+    if row_count <= MAX_BROADCAST_KEYS:
+        row_hash = F.xxhash64(*rows.columns).alias("_row_hash")
+        hashes = F.broadcast(rows.select(row_hash))
+        stored = stored.select("*", row_hash).join(hashes, "_row_hash", "left_semi")
+    seen = count_each(rows.columns, _new=rows, _stored=stored)
+    return seen.where(F.col("_stored") == 0).select(*rows.columns)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

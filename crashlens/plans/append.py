@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.analyses.catalog import ANALYSES, Analysis, as_text
-from crashlens.operators.grouping import add_up, aggregate, stack
+from crashlens.operators.grouping import add_up, count_each, union_all
+from crashlens.operators.joins import rows_not_in
 from crashlens.parallel import run_together
 from crashlens.plans.batch import run_analyses
 from crashlens.plans.ingest import quarantine
@@ -18,19 +19,22 @@ from crashlens.sources.schemas import DATASETS
 from crashlens.sources.tables import CrashTables, read_table, small_table, table_path
 from crashlens.sources.workspace import materialize
 
-# The largest delivery whose row hashes, 8 bytes each, are broadcast.
-MAX_BROADCAST_HASHES = 5_000_000
-
 
 @dataclass(frozen=True)
 class Appended:
     """A table around an append. A DataFrame keeps reading the files that it was opened with."""
 
     dataset: str
+    delivered: DataFrame
     good_lines: int
     before: DataFrame
     after: DataFrame
 
+    def new_crashes(self) -> DataFrame:
+        """The delivered crash ids that the table didn't hold before."""
+        delivered, stored = self.delivered.select("crash_id"), self.before.select("crash_id")
+        return rows_not_in(delivered, self.good_lines, stored)
+
 
 def append_deliveries(lines: DataFrame, store_dir: str) -> list[Appended]:
     """Add the rows of the good lines to the four stored tables, unless an equal row is there.
@@ -47,26 +51,27 @@ def append_deliveries(lines: DataFrame, store_dir: str) -> list[Appended]:
 
 def append_report(appended: list[Appended]) -> DataFrame:
     """One row per dataset: rows before and after, good lines, and the rows and crashes added."""
-    stored = stack(
-        rows.selectExpr(f"'{table.dataset}' AS dataset", "crash_id", f"1 AS {column}")
-        for table in appended
-        for column, rows in (("rows_before", table.before), ("rows_after", table.after))
-    )
-    per_crash = add_up([stored], ["dataset", "crash_id"]).selectExpr(
-        "dataset", "rows_before", "rows_after", "IF(rows_before = 0, 1, 0) AS new_crashes"
+
+    def labelled(frames: list[DataFrame]) -> DataFrame:
+        return union_all(
+            rows.select(F.lit(table.dataset).alias("dataset"))
+            for table, rows in zip(appended, frames, strict=True)
+        )
+
+    counts = count_each(
+        ["dataset"],
+        rows_before=labelled([table.before for table in appended]),
+        rows_after=labelled([table.after for table in appended]),
+        new_crashes=labelled([table.new_crashes() for table in appended]),
     )
     lines = small_table(
-        stored.sparkSession,
+        counts.sparkSession,
         [(table.dataset, table.good_lines) for table in appended],
         "dataset string, good_lines bigint",
     )
-    return add_up([per_crash, lines], ["dataset"]).selectExpr(
-        "dataset",
-        "rows_before",
-        "good_lines",
-        "rows_after - rows_before AS rows_added",
-        "rows_after",
-        "new_crashes",
+    rows_added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")
+    return add_up([counts, lines], ["dataset"]).select(
+        "dataset", "rows_before", "good_lines", rows_added, "rows_after", "new_crashes"
     )
 
 
@@ -82,28 +87,13 @@ def refresh_answers(lines: DataFrame, store_dir: str, output_dir: str) -> DataFr
     def old_answer(analysis: Analysis) -> DataFrame:
         return materialize(as_text(analysis, analysis.answer(old_tables)))
 
-    before = stack(run_together(spark, [partial(old_answer, each) for each in ANALYSES.values()]))
+    before = run_together(spark, [partial(old_answer, each) for each in ANALYSES.values()])
     append_deliveries(lines, store_dir)
     saved = run_analyses(spark, CrashTables.read(spark, store_dir), list(ANALYSES), output_dir)
-    after = stack(as_text(answer.analysis, answer.rows) for answer in saved)
-    both = [before.selectExpr("*", "1 AS rows_before"), after.selectExpr("*", "1 AS rows_after")]
-    return add_up(both, before.columns).where("rows_before <> rows_after")
-
-
-def new_rows(delivered: DataFrame, delivered_count: int, stored: DataFrame) -> DataFrame:
-    """The distinct delivered rows that equal no stored row, nulls being equal.
-
-    A delivery is usually tiny beside the store. Then the stored rows are sifted by the delivered
-    rows' hashes where they lie, and only the few that pass are shuffled for the exact comparison.
-    """
-    columns = delivered.columns
-    if delivered_count <= MAX_BROADCAST_HASHES:
-        row_hash = "xxhash64(*) AS _row_hash"
-        hashes = F.broadcast(delivered.selectExpr(row_hash))
-        stored = stored.selectExpr("*", row_hash).join(hashes, "_row_hash", "left_semi")
-    both = stack([delivered, stored.selectExpr(*columns, "true AS _stored")])
-    seen = aggregate(both, columns, _stored="bool_or(_stored)")
-    return seen.where("_stored IS NULL").drop("_stored")
+    after = [as_text(answer.analysis, answer.rows) for answer in saved]
+    return count_each(
+        ["folder", "value_1", "value_2"], rows_before=union_all(before), rows_after=union_all(after)
+    ).where(F.col("rows_before") != F.col("rows_after"))
 
 
 def _append_dataset(lines: DataFrame, store_dir: str, name: str) -> Appended:
@@ -111,5 +101,6 @@ def _append_dataset(lines: DataFrame, store_dir: str, name: str) -> Appended:
     before = read_table(spark, store_dir, name)
     delivered = materialize(good_rows(lines, name))
     good_lines = delivered.count()
-    new_rows(delivered, good_lines, before).write.mode("append").parquet(table_path(store_dir, name))
-    return Appended(name, good_lines, before, read_table(spark, store_dir, name))
+    fresh = rows_not_in(delivered, good_lines, before)
+    fresh.write.mode("append").parquet(table_path(store_dir, name))
+    return Appended(name, delivered, good_lines, before, read_table(spark, store_dir, name))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from crashlens.functions.conditions import HAS_UNIT_NBR
-from crashlens.operators.grouping import stack
-from crashlens.operators.joins import lookup_join
-from crashlens.sources import files
-from crashlens.sources.deliveries import DATA_LINE, QUARANTINE_COLUMNS, good_rows, with_reason
+from crashlens.functions.conditions import has_unit_nbr
+from crashlens.functions.csv_fields import split_fields
+from crashlens.operators.joins import match_counted_keys
+from crashlens.sources import deliveries, files
 from crashlens.sources.schemas import COLUMNS, UNIT, ddl
 from crashlens.sources.snapshots import SnapshotTable
 from crashlens.sources.workspace import materialize
@@ -27,42 +27,50 @@ def corrected_units(spark: SparkSession, store_dir: str) -> SnapshotTable:
 def seed_units(table: SnapshotTable, distinct_units: DataFrame) -> None:
     """Give the table its first content, unless it has some."""
     if not table.snapshots():
-        origin = f"CAST(NULL AS {_ORIGIN_TYPE}) AS origin"
-        table.publish(distinct_units.selectExpr("*", "'kept' AS outcome", origin))
+        uncorrected = {"outcome": F.lit("kept"), "origin": F.lit(None).cast(_ORIGIN_TYPE)}
+        table.publish(distinct_units.withColumns(uncorrected))
 
 
 def latest_corrections(lines: DataFrame) -> DataFrame:
     """For each delivered unit, the record on its latest good line, with that line's ``origin``."""
-    records = good_rows(lines, "units", keep=_ORIGIN_PARTS).where(HAS_UNIT_NBR)
-    dated = records.selectExpr(*COLUMNS["units"], f"struct({', '.join(_ORIGIN_PARTS)}) AS origin")
     # Spark keeps one record per unit in each task before the shuffle.
-    age = "row_number() OVER (PARTITION BY crash_id, unit_nbr ORDER BY origin DESC) AS age"
-    return dated.selectExpr("*", age).where("age = 1").drop("age")
+    latest_first = Window.partitionBy(*UNIT).orderBy(F.desc("origin"))
+    return (
+        deliveries.good_rows(lines, "units", keep=_ORIGIN_PARTS)
+        .where(has_unit_nbr())
+        .select(*COLUMNS["units"], F.struct(*_ORIGIN_PARTS).alias("origin"))
+        .withColumn("place", F.row_number().over(latest_first))
+        .where(F.col("place") == 1)
+        .drop("place")
+    )
 
 
 def unusable_lines(lines: DataFrame) -> DataFrame:
     """The vehicle lines that correct nothing: the bad ones, and good ones without a unit number."""
-    unit_nbr = f"get(fields, {list(COLUMNS['units']).index('unit_nbr')})"
-    reason = f"coalesce(reason, IF({unit_nbr} = '', 'no_unit_nbr', NULL)) AS reason"
-    checked = with_reason(lines.where(DATA_LINE), ["units"]).selectExpr("* EXCEPT (reason)", reason)
-    return checked.where("reason IS NOT NULL").selectExpr(*QUARANTINE_COLUMNS)
+    unit_nbr = F.get(split_fields(F.col("line_text")), list(COLUMNS["units"]).index("unit_nbr"))
+    reason = F.coalesce(deliveries.fault(["units"]), F.when(unit_nbr == "", "no_unit_nbr"))
+    return deliveries.lines_with_reason(lines.where(deliveries.feeds(["units"])), reason)
 
 
 def apply_corrections(table: SnapshotTable, corrections: DataFrame) -> None:
-    """Let each of :func:`latest_corrections` replace all stored rows of its unit, or be inserted.
+    """Let each of the stored :func:`latest_corrections` replace its unit's rows, or be inserted.
 
     A correction older than the one in place is ignored, so files may be applied in any order and
     more than once. ``outcome`` says what this run did with a row: replaced, inserted or kept.
+    Unless the corrections are very many, the stored units aren't shuffled.
     """
-    stored = table.read()
+    stored, count = table.read(), corrections.count()
     # One row per unit, as a corrected unit has a single row and the others have no origin.
-    in_place = stored.selectExpr(*UNIT, "origin AS applied", "true AS known").distinct()
-    outcome = "IF(known, 'replaced', 'inserted') AS outcome"
+    in_place = (
+        match_counted_keys(stored, corrections.select(*UNIT), count, "left_semi")
+        .select(*UNIT, F.col("origin").alias("applied"), F.lit("replaced").alias("outcome"))
+        .distinct()
+    )
     winners = materialize(
         corrections.join(in_place, list(UNIT), "left")
-        .where("applied IS NULL OR origin >= applied")
-        .selectExpr(*COLUMNS["units"], outcome, "origin")
+        .where(F.isnull("applied") | (F.col("origin") >= F.col("applied")))
+        .fillna({"outcome": "inserted"})
+        .select(*_STORED_COLUMNS)
     )
-    untouched = lookup_join(stored, winners.select(*UNIT), UNIT, "left_anti")
-    kept = untouched.selectExpr(*COLUMNS["units"], "'kept' AS outcome", "origin")
-    table.publish(stack([kept, winners]))
+    untouched = match_counted_keys(stored, winners.select(*UNIT), count, "left_anti")
+    table.publish(untouched.withColumn("outcome", F.lit("kept")).unionByName(winners))

@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crashlens.operators.grouping import add_up, aggregate, stack
+from crashlens.functions.aggregates import total
+from crashlens.operators.grouping import add_up, union_all
 from crashlens.parallel import run_together
 from crashlens.sources import files
 from crashlens.sources.schemas import CRASH_TABLES
@@ -36,11 +38,11 @@ def curate(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
     counts = run_together(
         spark, [partial(_curate_table, rows, store_dir, name) for name, rows in sources.items()]
     )
-    stored = stack(
-        read_table(spark, store_dir, name).selectExpr(f"'{name}' AS table_name", "crash_id")
+    stored = union_all(
+        read_table(spark, store_dir, name).select(F.lit(name).alias("table_name"), "crash_id")
         for name in CRASH_TABLES
     )
-    crashes = aggregate(stored, ["table_name"], crashes="count(DISTINCT crash_id)")
+    crashes = stored.groupBy("table_name").agg(F.count_distinct("crash_id").alias("crashes"))
     return add_up([small_table(spark, counts, _COUNTS), crashes], ["table_name"])
 
 
@@ -58,10 +60,10 @@ def seed_store(spark: SparkSession, data_dir: str, store_dir: str, names: Sequen
 
 def _curate_table(rows: DataFrame, store_dir: str, name: str) -> tuple[str, int, int, int]:
     counted, observation = observed(
-        aggregate(rows, rows.columns, _copies="count(*)"),
-        rows_read="coalesce(sum(_copies), 0)",
-        rows_kept="count(*)",
-        rows_with_copies="count_if(_copies > 1)",
+        rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")),
+        total("_copies").alias("rows_read"),
+        F.count("*").alias("rows_kept"),
+        F.count_if(F.col("_copies") > 1).alias("rows_with_copies"),
     )
     replace_curated_table(counted.drop("_copies"), store_dir, name)
     counts = observation.get

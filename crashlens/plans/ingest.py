@@ -5,11 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from crashlens.functions.expressions import one_of
-from crashlens.operators.grouping import add_up, aggregate, stack
+from crashlens.operators.grouping import add_up, union_all
 from crashlens.parallel import run_together
-from crashlens.sources.deliveries import DATA_LINE, QUARANTINE, bad_lines, good_rows
+from crashlens.sources.deliveries import QUARANTINE, bad_lines, feeds, good_rows, is_data_line
 from crashlens.sources.schemas import DATASETS
 from crashlens.sources.tables import replace_curated_table, replace_table, small_table
 
@@ -25,34 +25,36 @@ def ingest(lines: DataFrame, store_dir: str) -> DataFrame:
     Bad lines go to the quarantine table. Returns one row per dataset, in which the data lines are
     split into bad lines, repeated rows and stored rows.
     """
-    spark = lines.sparkSession
 
     def store(name: str) -> DataFrame:
         stored = replace_curated_table(good_rows(lines, name).distinct(), store_dir, name)
-        return stored.selectExpr(f"'{name}' AS dataset", "crash_id")
+        return stored.select(F.lit(name).alias("dataset"), "crash_id")
 
-    set_aside, *stored = run_together(
-        spark, [partial(quarantine, lines, store_dir), *(partial(store, name) for name in DATASETS)]
-    )
-    key = ["dataset"]
-    delivered = lines.where(one_of("dataset", DATASETS))
+    writes = [partial(quarantine, lines, store_dir), *(partial(store, name) for name in DATASETS)]
+    set_aside, *stored = run_together(lines.sparkSession, writes)
+    return _account(lines.where(feeds()), set_aside, union_all(stored))
+
+
+def _account(lines: DataFrame, set_aside: DataFrame, stored: DataFrame) -> DataFrame:
+    """Where each dataset's lines went. This reads what was written, and parses no line again."""
     counts = [
-        small_table(spark, [(name,) for name in DATASETS], "dataset string"),
-        aggregate(
-            delivered,
-            key,
-            file_count="count(DISTINCT file_id)",
-            data_lines=f"count_if({DATA_LINE})",
+        small_table(lines.sparkSession, zip(DATASETS), "dataset string"),
+        lines.groupBy("dataset").agg(
+            F.count_distinct("file_id").alias("file_count"),
+            F.count_if(is_data_line()).alias("data_lines"),
+        ),
+        set_aside.select("dataset", F.lit(1).alias("bad_lines")),
+        stored.groupBy("dataset").agg(
+            F.count("*").alias("stored_rows"), F.count_distinct("crash_id").alias("crashes")
         ),
-        set_aside.selectExpr("dataset", "1 AS bad_lines"),
-        aggregate(stack(stored), key, stored_rows="count(*)", crashes="count(DISTINCT crash_id)"),
     ]
-    return add_up(counts, key).selectExpr(
+    repeated_rows = F.col("data_lines") - F.col("bad_lines") - F.col("stored_rows")
+    return add_up(counts, ["dataset"]).select(
         "dataset",
         "file_count",
         "data_lines",
         "bad_lines",
-        "data_lines - bad_lines - stored_rows AS repeated_rows",
+        repeated_rows.alias("repeated_rows"),
         "stored_rows",
         "crashes",
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.analyses.catalog import ANALYSES, as_text
-from crashlens.operators.grouping import stack
+from crashlens.operators.grouping import union_all
 from crashlens.parallel import run_together
 from crashlens.plans import append, batch, corrections, curate, ingest
 from crashlens.plans.settings import Settings
@@ -47,7 +47,7 @@ def run_all_analyses(
     settings_file = files.join(output_dir, "settings.json")
     files.write_text(spark, settings_file, settings.to_json())
     saved = batch.run_batch(spark, settings_file)
-    return stack(as_text(answer.analysis, answer.rows) for answer in saved)
+    return union_all(as_text(answer.analysis, answer.rows) for answer in saved)
 
 
 def run_stop_and_rerun(

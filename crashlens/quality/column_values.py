@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from crashlens.operators.grouping import add_up, aggregate, stack
+from crashlens.operators.grouping import add_up, union_all
 from crashlens.sources.schemas import COLUMNS, DATASETS
 from crashlens.sources.tables import CrashTables, small_table
 
@@ -20,31 +21,36 @@ CODE_COLUMNS = {
     for name in ("primary_person", "units")
 }
 
-_COLUMN = ["table_name", "column_name"]
+_COLUMN = ("table_name", "column_name")
 
 
 def value_counts(tables: CrashTables, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """The ``row_count`` of every ``value``, as text and null included, in some tables' columns."""
 
     def cells(name: str) -> DataFrame:
-        pairs = ", ".join(f"'{column}', CAST({column} AS STRING)" for column in columns[name])
-        unpivoted = f"stack({len(columns[name])}, {pairs}) AS (column_name, value)"
-        return tables.distinct(name).selectExpr(f"'{name}' AS table_name", unpivoted)
+        return (
+            tables.distinct(name, *columns[name])
+            .select(*(F.col(column).cast("string") for column in columns[name]))
+            .unpivot([], None, "column_name", "value")
+            .withColumn("table_name", F.lit(name))
+        )
 
-    return aggregate(stack(map(cells, columns)), [*_COLUMN, "value"], row_count="count(*)")
+    all_cells = union_all(map(cells, columns))
+    return all_cells.groupBy(*_COLUMN, "value").agg(F.count("*").alias("row_count"))
 
 
 def missing_values(tables: CrashTables) -> DataFrame:
-    """For each column, how often it is null, ``NA``, ``UNKNOWN`` or empty, and its distinct values."""
+    """How often each column is null, ``NA``, ``UNKNOWN`` or empty, and its distinct values."""
     columns = {name: list(COLUMNS[name]) for name in DATASETS}
-    tallies = value_counts(tables, columns).selectExpr(
+    value, rows = F.col("value"), F.col("row_count")
+    tallies = value_counts(tables, columns).select(
         *_COLUMN,
-        "row_count",
-        "IF(value IS NULL, row_count, 0) AS null_count",
-        "IF(value = 'NA', row_count, 0) AS na_count",
-        "IF(value = 'UNKNOWN', row_count, 0) AS unknown_count",
-        "IF(value = '', row_count, 0) AS empty_count",
-        "IF(value IS NULL, 0, 1) AS distinct_values",
+        rows,
+        F.when(value.isNull(), rows).alias("null_count"),
+        F.when(value == "NA", rows).alias("na_count"),
+        F.when(value == "UNKNOWN", rows).alias("unknown_count"),
+        F.when(value == "", rows).alias("empty_count"),
+        F.when(value.isNotNull(), 1).alias("distinct_values"),
     )
     all_columns = small_table(
         tallies.sparkSession,
@@ -56,9 +62,12 @@ def missing_values(tables: CrashTables) -> DataFrame:
 
 def spelling_variants(tables: CrashTables) -> DataFrame:
     """The codes that differ only in case or outer spaces from a more usual spelling."""
-    spellings = value_counts(tables, CODE_COLUMNS).where("value IS NOT NULL")
-    usual = """first(value) OVER (
-        PARTITION BY table_name, column_name, lower(trim(value)) ORDER BY row_count DESC, value
-    ) AS usual_spelling"""
-    families = spellings.selectExpr(*_COLUMN, "value AS spelling", usual, "row_count")
-    return families.where("spelling <> usual_spelling")
+    # A family has one row per spelling here, however many records use it.
+    family = Window.partitionBy(*_COLUMN, F.lower(F.trim("spelling")))
+    usual = F.first("spelling").over(family.orderBy(F.desc("row_count"), "spelling"))
+    return (
+        value_counts(tables, CODE_COLUMNS)
+        .withColumnRenamed("value", "spelling")
+        .select(*_COLUMN, "spelling", usual.alias("usual_spelling"), "row_count")
+        .where(F.col("spelling") != F.col("usual_spelling"))
+    )

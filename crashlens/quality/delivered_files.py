@@ -2,39 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from crashlens.functions.csv_fields import is_decimal, is_integer
-from crashlens.functions.expressions import one_of, text_array
+from crashlens.functions.csv_fields import has_field_count, is_decimal, is_integer, split_fields
 from crashlens.functions.text import ascii_lower
-from crashlens.operators.grouping import aggregate, stack
-from crashlens.sources.deliveries import DATA_LINE, HEADER_LINE, with_fields
+from crashlens.operators.grouping import union_all
+from crashlens.sources.deliveries import by_dataset, feeds, is_data_line, is_header
 from crashlens.sources.schemas import COLUMNS, DATASETS
 from crashlens.sources.tables import small_table
 
 # From the narrowest type to the widest; each holds all values of those before it.
-INFERRED_TYPES = ("int", "bigint", "double", "string")
-
-# The declared column names of a line's dataset.
-_DECLARED = "CASE dataset {} END".format(
-    " ".join(f"WHEN '{name}' THEN {text_array(COLUMNS[name])}" for name in DATASETS)
-)
+INFERRED_TYPES = ["int", "bigint", "double", "string"]
 
 
 def header_report(lines: DataFrame) -> DataFrame:
     """For each file, whether its header names the declared columns in order, and what is amiss."""
-    names = f"split({ascii_lower('line_text')}, ',') AS names"
-    headers = lines.where(f"{HEADER_LINE} AND {one_of('dataset', DATASETS)}").selectExpr(
-        "file_id", "dataset", names, f"{_DECLARED} AS declared"
+    headers = lines.where(is_header() & feeds()).select(
+        "file_id",
+        "dataset",
+        F.split(ascii_lower("line_text"), ",").alias("names"),
+        _declared_names().alias("declared"),
     )
-    sizes = aggregate(lines.where(DATA_LINE), ["file_id"], data_lines="count(*)")
-    return headers.join(sizes, "file_id", "left").selectExpr(
+    sizes = lines.where(is_data_line()).groupBy("file_id").count()
+    return headers.join(sizes, "file_id", "left").select(
         "file_id",
         "dataset",
-        "names = declared AS header_ok",
-        "array_join(array_except(declared, names), ',') AS missing_columns",
-        "array_join(array_except(names, declared), ',') AS extra_columns",
-        "coalesce(data_lines, 0) AS data_lines",
+        (F.col("names") == F.col("declared")).alias("header_ok"),
+        F.array_join(F.array_except("declared", "names"), ",").alias("missing_columns"),
+        F.array_join(F.array_except("names", "declared"), ",").alias("extra_columns"),
+        F.zeroifnull("count").alias("data_lines"),
     )
 
 
@@ -44,23 +41,42 @@ def inferred_types(lines: DataFrame) -> DataFrame:
     Only data lines with the right number of fields count. A column that comes out other than
     declared shows what a load without a schema would get wrong, such as zips losing their zeros.
     """
-    whole = with_fields(lines.where(DATA_LINE)).where(f"size(fields) = size({_DECLARED})")
-    values = whole.selectExpr("dataset", "posexplode(fields) AS (index, value)").where("value <> ''")
-    width = f"""CASE
-        WHEN NOT {is_decimal("value")} THEN {INFERRED_TYPES.index("string")}
-        WHEN {is_integer("value", "int")} THEN {INFERRED_TYPES.index("int")}
-        WHEN {is_integer("value", "bigint")} THEN {INFERRED_TYPES.index("bigint")}
-        ELSE {INFERRED_TYPES.index("double")}
-    END AS width"""
+    line = F.col("line_text")
+    is_whole = by_dataset(lambda name: has_field_count(line, len(COLUMNS[name])))
+    widths = (
+        lines.where(feeds() & is_data_line() & is_whole)
+        .select("dataset", F.posexplode(split_fields(line)).alias("index", "value"))
+        .where(F.col("value") != "")
+        .select("dataset", "index", _width(F.col("value")).alias("width"))
+    )
     all_columns = small_table(
         lines.sparkSession,
         [(name, index) for name in DATASETS for index in range(len(COLUMNS[name]))],
         "dataset string, index int",
     )
-    widths = stack([values.selectExpr("dataset", "index", width), all_columns])
-    return aggregate(widths, ["dataset", "index"], width="max(width)").selectExpr(
-        "dataset",
-        "index + 1 AS column_position",
-        f"get({_DECLARED}, index) AS column_name",
-        f"coalesce(get({text_array(INFERRED_TYPES)}, width), 'string') AS inferred_type",
+    widest = F.coalesce(F.get(F.lit(INFERRED_TYPES), F.max("width")), F.lit("string"))
+    return (
+        union_all([widths, all_columns])
+        .groupBy("dataset", "index")
+        .agg(widest.alias("inferred_type"))
+        .select(
+            "dataset",
+            (F.col("index") + 1).alias("column_position"),
+            F.get(_declared_names(), "index").alias("column_name"),
+            "inferred_type",
+        )
+    )
+
+
+def _declared_names() -> Column:
+    return by_dataset(lambda name: F.lit(list(COLUMNS[name])))
+
+
+def _width(value: Column) -> Column:
+    """The place in ``INFERRED_TYPES`` of the narrowest type that holds ``value``."""
+    return (
+        F.when(~is_decimal(value), INFERRED_TYPES.index("string"))
+        .when(is_integer(value, "int"), INFERRED_TYPES.index("int"))
+        .when(is_integer(value, "bigint"), INFERRED_TYPES.index("bigint"))
+        .otherwise(INFERRED_TYPES.index("double"))
     )

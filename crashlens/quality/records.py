@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crashlens.functions import conditions as cond
-from crashlens.operators.grouping import add_up, aggregate, stack
+from crashlens.operators.grouping import count_each, union_all
 from crashlens.operators.joins import lookup_join, salted_join
 from crashlens.sources.schemas import COLUMNS, CRASH, CRASH_TABLES, UNIT
 from crashlens.sources.tables import CrashTables
@@ -17,20 +18,20 @@ DEPENDENT_TABLES = tuple(name for name in CRASH_TABLES if name != "units")
 
 def conflicting_units(tables: CrashTables) -> DataFrame:
     """The units with several differing ``versions``, and the columns in which those differ."""
-    numbered = tables.stored("units").where(cond.HAS_UNIT_NBR)
+    numbered = tables.stored("units").where(cond.has_unit_nbr())
     # Most units have one row, which their keys alone show. Only the others are compared.
-    repeated = aggregate(numbered, UNIT, unit_rows="count(*)").where("unit_rows > 1")
-    versions = lookup_join(numbered, repeated, UNIT, "left_semi").distinct()
-    differing = ", ".join(
-        f"IF(min({column}) <> max({column}) OR count({column}) NOT IN (0, count(*)),"
-        f" '{column}', NULL)"
-        for column in COLUMNS["units"]
-        if column not in UNIT
+    repeated = numbered.groupBy(*UNIT).count().where(F.col("count") > 1)
+    differing = [F.when(_varies(name), name) for name in COLUMNS["units"] if name not in UNIT]
+    return (
+        lookup_join(numbered, repeated, UNIT, "left_semi")
+        .distinct()
+        .groupBy(*UNIT)
+        .agg(
+            F.count("*").alias("versions"),
+            F.concat_ws(",", *differing).alias("differing_columns"),
+        )
+        .where(F.col("versions") > 1)
     )
-    conflicts = aggregate(
-        versions, UNIT, versions="count(*)", differing_columns=f"concat_ws(',', {differing})"
-    )
-    return conflicts.where("versions > 1")
 
 
 def orphans(tables: CrashTables) -> DataFrame:
@@ -40,22 +41,25 @@ def orphans(tables: CrashTables) -> DataFrame:
     """
 
     def keys(name: str) -> DataFrame:
-        key = UNIT if "unit_nbr" in COLUMNS[name] else CRASH
-        return tables.distinct(name).selectExpr(*key, f"1 AS {name}")
-
-    known_units = tables.stored("units").where(cond.HAS_UNIT_NBR).selectExpr(*UNIT, "1 AS units")
-    rows_per_table = add_up([known_units, *map(keys, DEPENDENT_TABLES)], UNIT)
-    unmatched = materialize(rows_per_table.where("units = 0"))
+        if "unit_nbr" in COLUMNS[name]:
+            return tables.distinct(name, *UNIT)
+        return tables.distinct(name, *CRASH).withColumn("unit_nbr", F.lit(None))
 
-    known_crashes = tables.units.selectExpr("crash_id", "true AS known").distinct()
-    pairs = ", ".join(f"'{name}', {name}" for name in DEPENDENT_TABLES)
-    counts = salted_join(unmatched, known_crashes, CRASH, "left").selectExpr(
-        *UNIT,
-        f"stack({len(DEPENDENT_TABLES)}, {pairs}) AS (table_name, orphan_rows)",
-        "known IS NOT NULL AS crash_known",
+    rows_per_table = count_each(
+        UNIT,
+        units=tables.stored("units").where(cond.has_unit_nbr()),
+        **{name: keys(name) for name in DEPENDENT_TABLES},
+    )
+    unmatched = materialize(rows_per_table.where(F.col("units") == 0))
+    known_crashes = tables.units.select("crash_id", F.lit(True).alias("crash_known")).distinct()
+    has_its_crash = (F.col("table_name") == "damages") & F.col("crash_known")
+    return (
+        salted_join(unmatched, known_crashes, CRASH, "left")
+        .fillna({"crash_known": False})
+        .unpivot([*UNIT, "crash_known"], DEPENDENT_TABLES, "table_name", "orphan_rows")
+        .where((F.col("orphan_rows") > 0) & ~has_its_crash)
+        .select("table_name", *UNIT, "orphan_rows", "crash_known")
     )
-    found = counts.where("orphan_rows > 0 AND NOT (table_name = 'damages' AND crash_known)")
-    return found.select("table_name", *UNIT, "orphan_rows", "crash_known")
 
 
 def death_mismatches(tables: CrashTables) -> DataFrame:
@@ -63,14 +67,25 @@ def death_mismatches(tables: CrashTables) -> DataFrame:
 
     A count is null where its table has nothing on the unit, and is then compared as 0.
     """
-    units = tables.stored("units").selectExpr(*UNIT, "death_cnt AS unit_deaths")
-    persons = tables.stored("primary_person").selectExpr(
-        *UNIT, "true AS is_person", f"IF({cond.KILLED}, prsn_nbr, NULL) AS killed_nbr"
+    units = tables.stored("units").select(*UNIT, "death_cnt")
+    persons = tables.stored("primary_person").select(
+        *UNIT,
+        F.lit(True).alias("is_person"),
+        F.when(cond.is_killed(), F.col("prsn_nbr")).alias("killed_nbr"),
     )
-    counts = aggregate(
-        stack([units, persons]).where(cond.HAS_UNIT_NBR),
-        UNIT,
-        unit_deaths="max(unit_deaths)",
-        person_deaths="IF(bool_or(is_person), count(DISTINCT killed_nbr), NULL)",
+    return (
+        union_all([units, persons])
+        .where(cond.has_unit_nbr())
+        .groupBy(*UNIT)
+        .agg(
+            F.max("death_cnt").alias("unit_deaths"),
+            F.when(F.bool_or("is_person"), F.count_distinct("killed_nbr")).alias("person_deaths"),
+        )
+        .where(F.zeroifnull("unit_deaths") != F.zeroifnull("person_deaths"))
     )
-    return counts.where("coalesce(unit_deaths, 0) <> coalesce(person_deaths, 0)")
+
+
+def _varies(column: str) -> Column:
+    """Whether a group's rows aren't all equal in a column, null differing from every value."""
+    is_partly_null = F.count(column).between(1, F.count("*") - 1)
+    return (F.min(column) != F.max(column)) | is_partly_null

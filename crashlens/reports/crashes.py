@@ -7,10 +7,11 @@ distinct codes per crash before anything is joined on the crash id alone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crashlens.functions import conditions as cond
-from crashlens.functions.expressions import any_row
-from crashlens.operators.grouping import aggregate, stack
+from crashlens.functions.aggregates import any_row
+from crashlens.operators.grouping import union_all
 from crashlens.operators.joins import salted_join
 from crashlens.operators.ranking import top_k_per_group
 from crashlens.sources.schemas import CRASH, UNIT
@@ -21,30 +22,32 @@ PROPERTY_PLACES = 5
 
 def summary(tables: CrashTables) -> DataFrame:
     """One row per crash in any of the four tables, with its counts and flags, none of them null."""
-    units = aggregate(tables.units, UNIT, fled=f"bool_or({cond.HIT_AND_RUN})")
-    persons = tables.persons.selectExpr(
+    persons = tables.distinct(
+        "primary_person",
         "crash_id",
-        "true AS is_person",
-        f"{cond.KILLED} AS is_killed",
-        f"{cond.CASUALTY} AS is_casualty",
-        f"{cond.ALCOHOL_POSITIVE} AS alcohol",
+        cond.is_killed().alias("is_killed"),
+        cond.is_casualty().alias("is_casualty"),
+        cond.tested_positive().alias("alcohol"),
     )
-    charges = tables.charges.selectExpr(
-        "crash_id", "true AS is_charge", f"{cond.SPEEDING} AS speeding"
+    charges = tables.distinct("charges", "crash_id", cond.is_speeding().alias("speeding"))
+    records = union_all(
+        [
+            tables.units.groupBy(*UNIT).agg(F.bool_or(cond.fled()).alias("fled")),
+            persons.withColumn("is_person", F.lit(True)),
+            charges.withColumn("is_charge", F.lit(True)),
+            tables.distinct("damages", "crash_id").withColumn("is_damage", F.lit(True)),
+        ]
     )
-    damages = tables.damages.selectExpr("crash_id", "true AS is_damage")
-    return aggregate(
-        stack([units, persons, charges, damages]),
-        CRASH,
-        unit_count="count(unit_nbr)",
-        person_rows="count(is_person)",
-        killed="count_if(is_killed)",
-        casualties="count_if(is_casualty)",
-        charge_rows="count(is_charge)",
-        damage_rows="count(is_damage)",
-        any_alcohol=any_row("alcohol"),
-        any_speeding=any_row("speeding"),
-        any_hit_and_run=any_row("fled"),
+    return records.groupBy("crash_id").agg(
+        F.count("unit_nbr").alias("unit_count"),
+        F.count("is_person").alias("person_rows"),
+        F.count_if("is_killed").alias("killed"),
+        F.count_if("is_casualty").alias("casualties"),
+        F.count("is_charge").alias("charge_rows"),
+        F.count("is_damage").alias("damage_rows"),
+        any_row("alcohol").alias("any_alcohol"),
+        any_row("speeding").alias("any_speeding"),
+        any_row("fled").alias("any_hit_and_run"),
     )
 
 
@@ -54,41 +57,38 @@ def style_encounters(tables: CrashTables) -> DataFrame:
     Styles are paired, never units: a crash gives each row of the result at most once, whether it
     has two units or millions.
     """
-    style = f"IF({cond.HAS_STYLE} AND {cond.HAS_UNIT_NBR}, veh_body_styl_id, NULL) AS style"
-    per_style = aggregate(
-        tables.stored("units").selectExpr(*UNIT, "death_cnt", style),
-        [*CRASH, "style"],
-        low="min(unit_nbr)",
-        high="max(unit_nbr)",
-        fatal=any_row(cond.FATAL_UNIT),
+    style = F.when(cond.has_style() & cond.has_unit_nbr(), F.col("veh_body_styl_id"))
+    per_style = (
+        tables.stored("units")
+        .groupBy("crash_id", style.alias("style"))
+        .agg(
+            F.min("unit_nbr").alias("low"),
+            F.max("unit_nbr").alias("high"),
+            F.bool_or(cond.is_fatal_unit()).alias("fatal"),
+        )
     )
-    per_crash = aggregate(
-        per_style,
-        CRASH,
-        styles="collect_list(struct(style, low, high)) FILTER (WHERE style IS NOT NULL)",
-        fatal="bool_or(fatal)",
-    )
-    paired = per_crash.selectExpr("*", "explode(styles) AS a").selectExpr(
-        "fatal", "a", "explode(styles) AS b"
+    entry = F.when(F.isnotnull("style"), F.struct("style", "low", "high"))
+    per_crash = per_style.groupBy("crash_id").agg(
+        F.collect_list(entry).alias("styles"), F.bool_or("fatal").alias("fatal")
     )
     # Two different units are involved unless all the unit numbers are one and the same.
-    met = paired.where("a.style <= b.style AND least(a.low, b.low) < greatest(a.high, b.high)")
-    return aggregate(
-        met.selectExpr("a.style AS style_a", "b.style AS style_b", "fatal"),
-        ["style_a", "style_b"],
-        crashes="count(*)",
-        fatal_crashes="count_if(fatal)",
+    on_two_units = F.least("a.low", "b.low") < F.greatest("a.high", "b.high")
+    return (
+        per_crash.withColumn("a", F.explode("styles"))
+        .withColumn("b", F.explode("styles"))
+        .where((F.col("a.style") <= F.col("b.style")) & on_two_units)
+        .groupBy(F.col("a.style").alias("style_a"), F.col("b.style").alias("style_b"))
+        .agg(F.count("*").alias("crashes"), F.count_if("fatal").alias("fatal_crashes"))
     )
 
 
 def property_by_style(tables: CrashTables) -> DataFrame:
     """For each body style, the five property texts reported in most of its crashes."""
-    styles = tables.units.where(cond.HAS_STYLE).select(*CRASH, "veh_body_styl_id").distinct()
-    damaged = tables.damages.where(cond.REPORTS_DAMAGE).select(*CRASH, "damaged_property").distinct()
+    style, text = "veh_body_styl_id", "damaged_property"
+    styles = tables.units.where(cond.has_style()).select("crash_id", style).distinct()
+    damaged = tables.damages.where(cond.reports_damage()).select("crash_id", text).distinct()
     # A crash has few styles but may have any number of texts.
     together = salted_join(damaged, styles, CRASH, gauge=tables.stored("damages"))
-    counts = aggregate(together, ["veh_body_styl_id", "damaged_property"], crash_count="count(*)")
-    best = top_k_per_group(
-        counts, ["veh_body_styl_id"], "crash_count", PROPERTY_PLACES, tie="damaged_property"
-    )
-    return best.select("veh_body_styl_id", "place", "damaged_property", "crash_count")
+    counts = together.groupBy(style, text).agg(F.count("*").alias("crash_count"))
+    best = top_k_per_group(counts, [style], "crash_count", PROPERTY_PLACES, tie=text)
+    return best.select(style, "place", text, "crash_count")

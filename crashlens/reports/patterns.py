@@ -5,12 +5,12 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crashlens.functions import conditions as cond
-from crashlens.functions.codes import MISSING_MARKERS
-from crashlens.functions.expressions import all_of, none_of
 from crashlens.operators.item_pairs import frequent_pairs
 from crashlens.operators.item_sets import frequent_sets
+from crashlens.sources.schemas import UNIT
 from crashlens.sources.tables import CrashTables
 
 # A set of factors recurs if it is found in this many crashes and in this share of them.
@@ -23,31 +23,23 @@ def charge_pairs(tables: CrashTables) -> DataFrame:
 
     ``lift`` is how many times more often that happens than if the two were unrelated.
     """
-    charges = tables.stored("charges").where(all_of(cond.HAS_UNIT_NBR, "charge IS NOT NULL"))
-    items = charges.selectExpr("struct(crash_id, unit_nbr) AS basket", "charge AS item")
-    return frequent_pairs(items).selectExpr(
-        "item_a AS charge_a",
-        "item_b AS charge_b",
-        "baskets_both AS units_both",
-        "baskets_a AS units_a",
-        "baskets_b AS units_b",
-        "lift",
-    )
+    charges = tables.stored("charges").where(cond.has_unit_nbr() & F.isnotnull("charge"))
+    pairs = frequent_pairs(charges.select(F.struct(*UNIT), "charge").toDF("basket", "item"))
+    return pairs.toDF("charge_a", "charge_b", "units_both", "units_a", "units_b", "lift")
 
 
 def factor_sets(tables: CrashTables) -> DataFrame:
     """The sets of contributing factors, of any size, that recur, with their fatal crashes."""
-    mentions = tables.stored("units").selectExpr(
-        "crash_id", "death_cnt", "explode(array(contrib_factr_1_id, contrib_factr_2_id)) AS factor"
-    )
-    items = mentions.selectExpr(
-        "crash_id AS basket",
-        f"IF({none_of('factor', MISSING_MARKERS)}, factor, NULL) AS item",
-        f"{cond.FATAL_UNIT} AS marked",
+    factors = F.explode(F.array("contrib_factr_1_id", "contrib_factr_2_id"))
+    mentions = tables.stored("units").withColumn("factor", factors)
+    items = mentions.select(
+        F.col("crash_id").alias("basket"),
+        F.when(cond.is_known("factor"), F.col("factor")).alias("item"),
+        cond.is_fatal_unit().alias("marked"),
     )
-    return frequent_sets(items, MIN_FACTOR_CRASHES, MIN_FACTOR_SHARE).selectExpr(
-        "array_join(items, ' + ') AS factors",
-        "size(items) AS factor_count",
-        "baskets AS crashes",
-        "marked_baskets AS fatal_crashes",
+    return frequent_sets(items, MIN_FACTOR_CRASHES, MIN_FACTOR_SHARE).select(
+        F.array_join("items", " + ").alias("factors"),
+        F.size("items").alias("factor_count"),
+        F.col("baskets").alias("crashes"),
+        F.col("marked_baskets").alias("fatal_crashes"),
     )

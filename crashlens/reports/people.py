@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import conditions as cond
-from crashlens.functions.expressions import all_of, literal, one_of
-from crashlens.operators.grouping import aggregate, stack
+from crashlens.functions.aggregates import share
+from crashlens.operators.grouping import add_up, merge_flags, union_all
 from crashlens.operators.joins import full_outer_join, lookup_join
 from crashlens.sources.schemas import UNIT
 from crashlens.sources.tables import CrashTables
@@ -38,83 +38,87 @@ def persons_with_units(tables: CrashTables) -> DataFrame:
     persons = tables.persons.withColumnRenamed("death_cnt", "person_death_cnt")
     units = tables.units.withColumnRenamed("death_cnt", "unit_death_cnt")
     wide = full_outer_join(
-        persons.selectExpr("*", "true AS is_person"),
-        units.selectExpr("*", "true AS is_unit"),
+        persons.withColumn("is_person", F.lit(True)),
+        units.withColumn("is_unit", F.lit(True)),
         UNIT,
         gauges=(tables.stored("primary_person"), tables.stored("units")),
     )
-    found_in = """CASE
-        WHEN is_unit IS NULL THEN 'person_only' WHEN is_person IS NULL THEN 'unit_only' ELSE 'both'
-    END AS found_in"""
-    return wide.selectExpr("* EXCEPT (is_person, is_unit)", found_in)
+    found_in = (
+        F.when(F.isnull("is_unit"), "person_only")
+        .when(F.isnull("is_person"), "unit_only")
+        .otherwise("both")
+    )
+    return wide.withColumn("found_in", found_in).drop("is_person", "is_unit")
 
 
 def injuries_by_airbag(tables: CrashTables) -> DataFrame:
     """Drivers counted by injury severity, for each body style and airbag outcome."""
-    cells = {
-        column: f"count_if(prsn_injry_sev_id = {literal(severity)})"
-        for column, severity in SEVERITY_COLUMNS.items()
-    }
-    known = one_of("prsn_injry_sev_id", SEVERITY_COLUMNS.values())
-    cells |= {"unclear": f"count(*) - count_if({known})", "drivers": "count(*)"}
-    per_unit = aggregate(tables.persons.where(cond.DRIVER), [*UNIT, "prsn_airbag_id"], **cells)
-    return aggregate(
-        lookup_join(tables.units.select(*UNIT, "veh_body_styl_id"), per_unit, UNIT),
-        ["veh_body_styl_id", "prsn_airbag_id"],
-        **{column: f"sum({column})" for column in cells},
+    style, airbag, severity = "veh_body_styl_id", "prsn_airbag_id", F.col("prsn_injry_sev_id")
+    drivers = tables.distinct("primary_person", *UNIT, airbag, severity, where=cond.is_driver())
+    per_unit = drivers.groupBy(*UNIT, airbag, severity).count()
+    count = F.col("count")
+    cells = lookup_join(tables.distinct("units", *UNIT, style), per_unit, UNIT).select(
+        style,
+        airbag,
+        *(F.when(severity == code, count).alias(name) for name, code in SEVERITY_COLUMNS.items()),
+        F.when(cond.has_severity(), 0).otherwise(count).alias("unclear"),
+        count.alias("drivers"),
     )
+    return add_up([cells], [style, airbag])
 
 
 def alcohol_by_zip(tables: CrashTables) -> DataFrame:
     """Each home zip's share of positive tests among drivers, and its ratio to the overall share."""
+    drivers = tables.distinct(
+        "primary_person", "drvr_zip", "prsn_alc_rslt_id", where=cond.is_driver() & cond.has_zip()
+    )
     zips = materialize(
-        aggregate(
-            tables.persons.where(all_of(cond.DRIVER, cond.HAS_ZIP)),
-            ["drvr_zip"],
-            drivers="count(*)",
-            tested=f"count_if({cond.ALCOHOL_TESTED})",
-            positives=f"count_if({cond.ALCOHOL_POSITIVE})",
+        drivers.groupBy("drvr_zip").agg(
+            F.count("*").alias("drivers"),
+            F.count_if(cond.was_tested()).alias("tested"),
+            F.count_if(cond.tested_positive()).alias("positives"),
         )
     )
-    overall_rate = zips.selectExpr("try_divide(sum(positives), sum(tested))").scalar()
-    rated = zips.selectExpr("*", "try_divide(positives, tested) AS positive_rate")
-    return rated.withColumn("rate_ratio", F.try_divide("positive_rate", overall_rate))
+    rate = F.try_divide("positives", "tested")
+    overall_rate = zips.select(F.try_divide(F.sum("positives"), F.sum("tested"))).scalar()
+    return zips.withColumns({"positive_rate": rate, "rate_ratio": F.try_divide(rate, overall_rate)})
 
 
 def flight_by_licence(tables: CrashTables) -> DataFrame:
     """For each licence type and class: its drivers' units, those that fled, and those uncharged."""
-    licence = ["drvr_lic_type_id", "drvr_lic_cls_id"]
-    licences = tables.persons.where(cond.DRIVER).select(*UNIT, *licence).distinct()
-    records = stack(
-        [
-            tables.stored("units").selectExpr(*UNIT, f"({cond.HIT_AND_RUN}) IS TRUE AS fled"),
-            tables.stored("charges").selectExpr(*UNIT, "true AS charged"),
-        ]
-    )
-    # ``fled`` stays null for a unit that only the charges know.
-    units = aggregate(records, UNIT, fled="bool_or(fled)", charged="bool_or(charged)")
-    return aggregate(
-        licences.join(units.where("fled IS NOT NULL"), list(UNIT)),
-        licence,
-        unit_count="count(*)",
-        fled_units="count_if(fled)",
-        fled_uncharged="count_if(fled AND charged IS NULL)",
-        fled_rate="count_if(fled) / count(*)",
+    licence = ("drvr_lic_type_id", "drvr_lic_cls_id")
+    licences = tables.persons.where(cond.is_driver()).select(*UNIT, *licence).distinct()
+    records = [
+        tables.stored("units").select(*UNIT, F.lit(True).alias("known"), cond.fled().alias("fled")),
+        tables.stored("charges").select(*UNIT, F.lit(True).alias("charged")),
+    ]
+    return (
+        licences.join(merge_flags(records, UNIT).where("known"), list(UNIT))
+        .groupBy(*licence)
+        .agg(
+            F.count("*").alias("unit_count"),
+            F.count_if("fled").alias("fled_units"),
+            F.count_if(F.col("fled") & ~F.col("charged")).alias("fled_uncharged"),
+            share("fled").alias("fled_rate"),
+        )
     )
 
 
 def speeding_by_licence_condition(tables: CrashTables) -> DataFrame:
-    """For each licence endorsement and restriction, the share of its units charged with speeding."""
-    entries = stack(
-        tables.stored(table).selectExpr(*UNIT, f"'{kind}' AS kind", f"{column} AS code")
+    """For each endorsement and restriction, the share of its units charged with speeding."""
+    entries = union_all(
+        tables.stored(table).select(*UNIT, F.lit(kind).alias("kind"), F.col(column).alias("code"))
         for kind, (table, column) in LICENCE_CONDITIONS.items()
     )
-    coded = entries.where(all_of(cond.HAS_UNIT_NBR, "code IS NOT NULL")).distinct()
-    speeders = tables.charges.where(cond.SPEEDING).selectExpr(*UNIT, "true AS speeding").distinct()
-    return aggregate(
-        coded.join(speeders, list(UNIT), "left"),
-        ["kind", "code"],
-        unit_count="count(*)",
-        speeding_units="count(speeding)",
-        speeding_rate="count(speeding) / count(*)",
+    speeders = tables.charges.where(cond.is_speeding()).select(*UNIT).distinct()
+    return (
+        entries.where(cond.has_unit_nbr() & F.isnotnull("code"))
+        .distinct()
+        .join(speeders.withColumn("speeding", F.lit(True)), list(UNIT), "left")
+        .groupBy("kind", "code")
+        .agg(
+            F.count("*").alias("unit_count"),
+            F.count_if("speeding").alias("speeding_units"),
+            share("speeding").alias("speeding_rate"),
+        )
     )

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crashlens.functions import conditions as cond
-from crashlens.functions.codes import MISSING_MARKERS
-from crashlens.functions.expressions import all_of, any_of, commonest, none_of
-from crashlens.operators.grouping import aggregate, named, stack
+from crashlens.functions.aggregates import commonest, share, total
+from crashlens.operators.grouping import merge_flags
 from crashlens.operators.ranking import rank_band
 from crashlens.sources.schemas import UNIT
 from crashlens.sources.tables import CrashTables
@@ -18,11 +18,13 @@ MAKE_RANKS = 3
 
 def leading_makes_by_state(tables: CrashTables) -> DataFrame:
     """For each plate state, the makes in the first three dense ranks by crashes."""
-    pair = ["veh_lic_state_id", "veh_make_id"]
-    units = tables.units.where(all_of(cond.HAS_STATE, cond.HAS_MAKE))
-    counts = aggregate(units, pair, crash_count="count(DISTINCT crash_id)")
+    counts = (
+        tables.units.where(cond.has_state() & cond.has_make())
+        .groupBy("veh_lic_state_id", "veh_make_id")
+        .agg(F.count_distinct("crash_id").alias("crash_count"))
+    )
     ranked = rank_band(counts, "crash_count", 1, MAKE_RANKS, group=["veh_lic_state_id"])
-    return ranked.selectExpr(*pair, "crash_count", "CAST(rank AS BIGINT) AS make_rank")
+    return ranked.select(*counts.columns, F.col("rank").cast("bigint").alias("make_rank"))
 
 
 def register(tables: CrashTables) -> DataFrame:
@@ -30,49 +32,46 @@ def register(tables: CrashTables) -> DataFrame:
 
     A ``make_count`` above 1 shows that the records disagree on the make.
     """
-    sightings = tables.units.where(cond.FULL_VIN).selectExpr(
-        "vin",
-        "crash_id",
-        f"IF({none_of('veh_make_id', MISSING_MARKERS)}, veh_make_id, NULL) AS make",
-        f"{cond.HIT_AND_RUN} AS fled",
+    make = F.when(cond.is_known("veh_make_id"), F.col("veh_make_id")).alias("make")
+    sightings = tables.distinct(
+        "units", "vin", "crash_id", make, cond.fled().alias("fled"), where=cond.has_full_vin()
     )
     # A row per crash of a vehicle and a row per make of it; each has null in the other column.
-    facts = sightings.groupingSets([["vin", "crash_id"], ["vin", "make"]], "vin", "crash_id", "make")
-    return aggregate(
-        facts.agg(*named(unit_rows="count(*)", fled="bool_or(fled)")),
-        ["vin"],
-        crashes="count(crash_id)",
-        hit_and_run_crashes="count_if(fled AND crash_id IS NOT NULL)",
-        make_count="count(make)",
-        veh_make_id=commonest("make", "unit_rows"),
+    facts = sightings.groupingSets(
+        [["vin", "crash_id"], ["vin", "make"]], "vin", "crash_id", "make"
+    ).agg(F.count("*").alias("unit_rows"), F.bool_or("fled").alias("fled"))
+    return facts.groupBy("vin").agg(
+        F.count("crash_id").alias("crashes"),
+        F.count_if(F.col("fled") & F.isnotnull("crash_id")).alias("hit_and_run_crashes"),
+        F.count("make").alias("make_count"),
+        commonest("make", "unit_rows").alias("veh_make_id"),
     )
 
 
 def safety_scorecard(tables: CrashTables) -> DataFrame:
     """For each make, its units and those with casualties, deaths, heavy damage or speeding."""
-    units = aggregate(
-        tables.units.where(all_of(cond.HAS_MAKE, cond.HAS_UNIT_NBR)),
-        [*UNIT, "veh_make_id"],
-        wrecked=f"bool_or({cond.HEAVY_DAMAGE})",
-    )
-    harmed = tables.stored("primary_person").where(any_of(cond.CASUALTY, cond.KILLED))
-    charged = tables.stored("charges").where(cond.SPEEDING)
-    events = stack(
-        [
-            harmed.selectExpr(*UNIT, f"{cond.CASUALTY} AS casualty", f"{cond.KILLED} AS fatal"),
-            charged.selectExpr(*UNIT, "true AS speeding"),
-        ]
+    units = (
+        tables.units.where(cond.has_make() & cond.has_unit_nbr())
+        .groupBy(*UNIT, "veh_make_id")
+        .agg(F.bool_or(cond.is_heavily_damaged()).alias("wrecked"))
     )
-    flags = {flag: f"bool_or({flag})" for flag in ("casualty", "fatal", "speeding")}
-    return aggregate(
-        units.join(aggregate(events, UNIT, **flags), list(UNIT), "left"),
-        ["veh_make_id"],
-        unit_count="count(*)",
-        casualty_units="count_if(casualty)",
-        fatal_units="count_if(fatal)",
-        wrecked_units="count_if(wrecked)",
-        speeding_units="count_if(speeding)",
-        casualty_rate="count_if(casualty) / count(*)",
+    harmed = tables.stored("primary_person").where(cond.is_casualty() | cond.is_killed())
+    charged = tables.stored("charges").where(cond.is_speeding())
+    events = [
+        harmed.select(*UNIT, cond.is_casualty().alias("casualty"), cond.is_killed().alias("fatal")),
+        charged.select(*UNIT, F.lit(True).alias("speeding")),
+    ]
+    return (
+        units.join(merge_flags(events, UNIT), list(UNIT), "left")
+        .groupBy("veh_make_id")
+        .agg(
+            F.count("*").alias("unit_count"),
+            F.count_if("casualty").alias("casualty_units"),
+            F.count_if("fatal").alias("fatal_units"),
+            F.count_if("wrecked").alias("wrecked_units"),
+            F.count_if("speeding").alias("speeding_units"),
+            share("casualty").alias("casualty_rate"),
+        )
     )
 
 
@@ -82,13 +81,15 @@ def casualties_with_subtotals(tables: CrashTables) -> DataFrame:
     ``total_level`` adds 4, 2 and 1 for each of those columns, in turn, that is summed over. It
     tells a subtotal from a group whose value is null.
     """
-    cells = tables.units.cube(*CUBE_COLUMNS).agg(
-        *named(
-            total_level="CAST(grouping_id() AS INT)",
-            unit_rows="count(*)",
-            crashes="count(DISTINCT crash_id)",
-            injuries="coalesce(sum(tot_injry_cnt), 0)",
-            deaths="coalesce(sum(death_cnt), 0)",
+    return (
+        tables.distinct("units", "crash_id", *CUBE_COLUMNS, "tot_injry_cnt", "death_cnt")
+        .cube(*CUBE_COLUMNS)
+        .agg(
+            F.grouping_id().cast("int").alias("total_level"),
+            F.count("*").alias("unit_rows"),
+            F.count_distinct("crash_id").alias("crashes"),
+            total("tot_injry_cnt").alias("injuries"),
+            total("death_cnt").alias("deaths"),
         )
+        .select("total_level", *CUBE_COLUMNS, "unit_rows", "crashes", "injuries", "deaths")
     )
-    return cells.selectExpr("total_level", "* EXCEPT (total_level)")

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crashlens.functions import conditions as cond
-from crashlens.functions.expressions import all_of
-from crashlens.operators.grouping import aggregate, named
 from crashlens.sources.tables import CrashTables
 
 # HyperLogLog with 2**15 registers takes at most 32 KB and has a standard error of 0.6%.
@@ -21,29 +20,29 @@ AGE_QUANTILES = {"age_p25": 0.25, "age_p50": 0.5, "age_p75": 0.75, "age_p95": 0.
 TRACKED_CHARGES = 10_000
 FREQUENT_CHARGE_SHARE = 0.0015
 
-_STATE_AND_MAKE = ["veh_lic_state_id", "veh_make_id"]
+_STATE_AND_MAKE = ("veh_lic_state_id", "veh_make_id")
+_LEVELS = ["state_make", "state", "make", "all"]
 
 
 def vehicles_per_make(tables: CrashTables) -> DataFrame:
     """For each make, about how many different vehicles were in crashes, and in hit-and-runs."""
 
-    def estimate(condition: str) -> str:
+    def estimate(condition: Column) -> Column:
         # Hashed first, because the sketch would ignore empty text.
-        vehicle = f"IF(vin IS NOT NULL AND {condition}, xxhash64(vin), NULL)"
-        return f"hll_sketch_estimate(hll_sketch_agg({vehicle}, {HLL_BITS}))"
-
-    return aggregate(
-        tables.stored("units"),
-        ["veh_make_id"],
-        vehicles=estimate("true"),
-        hit_and_run_vehicles=estimate(cond.HIT_AND_RUN),
+        vehicle = F.when(condition, F.xxhash64("vin"))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(vehicle, HLL_BITS))
+
+    units = tables.stored("units")
+    return units.groupBy("veh_make_id").agg(
+        estimate(F.isnotnull("vin")).alias("vehicles"),
+        estimate(F.isnotnull("vin") & cond.fled()).alias("hit_and_run_vehicles"),
     )
 
 
 def crash_sketches(tables: CrashTables) -> DataFrame:
     """A ``sketch`` of the crashes of each plate state and make."""
-    sketch = f"hll_sketch_agg(crash_id, {HLL_BITS})"
-    return aggregate(tables.stored("units"), _STATE_AND_MAKE, sketch=sketch)
+    sketch = F.hll_sketch_agg("crash_id", HLL_BITS).alias("sketch")
+    return tables.stored("units").groupBy(*_STATE_AND_MAKE).agg(sketch)
 
 
 def crashes_from_sketches(sketches: DataFrame) -> DataFrame:
@@ -52,33 +51,33 @@ def crashes_from_sketches(sketches: DataFrame) -> DataFrame:
     Sketches of several periods may be passed together; a crash in more than one counts once.
     """
     merged = sketches.cube(*_STATE_AND_MAKE).agg(
-        *named(
-            grouped_by="get(array('state_make', 'state', 'make', 'all'), int(grouping_id()))",
-            crashes="hll_sketch_estimate(hll_union_agg(sketch))",
-        )
+        F.get(F.lit(_LEVELS), F.grouping_id().cast("int")).alias("grouped_by"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("crashes"),
     )
     return merged.select("grouped_by", *_STATE_AND_MAKE, "crashes")
 
 
 def age_quantiles(tables: CrashTables) -> DataFrame:
     """Quantiles of drivers' ages for each injury severity and gender, without filler ages."""
-    fractions = ", ".join(map(str, AGE_QUANTILES.values()))
-    ages = f"percentile_approx(prsn_age, array({fractions}), {QUANTILE_ACCURACY})"
-    return aggregate(
-        tables.persons.where(all_of(cond.DRIVER, cond.HAS_AGE)),
-        ["prsn_injry_sev_id", "prsn_gndr_id"],
-        drivers="count(*)",
-        **{name: f"{ages}[{index}]" for index, name in enumerate(AGE_QUANTILES)},
+    group = ("prsn_injry_sev_id", "prsn_gndr_id")
+    drivers = tables.distinct(
+        "primary_person", *group, "prsn_age", where=cond.is_driver() & cond.has_age()
+    )
+    ages = F.percentile_approx("prsn_age", list(AGE_QUANTILES.values()), QUANTILE_ACCURACY)
+    return drivers.groupBy(*group).agg(
+        F.count("*").alias("drivers"),
+        *(ages[index].alias(name) for index, name in enumerate(AGE_QUANTILES)),
     )
 
 
 def frequent_charges(tables: CrashTables) -> DataFrame:
     """The charge texts on roughly 0.15% of the charges or more, with their estimated rows."""
-    summary = aggregate(
-        tables.charges.where("charge IS NOT NULL"),
-        [],
-        all_rows="count(*)",
-        leaders=f"approx_top_k(charge, {TRACKED_CHARGES}, {TRACKED_CHARGES})",
+    tracked = F.lit(TRACKED_CHARGES)
+    leaders = F.call_function("approx_top_k", F.col("charge"), tracked, tracked)
+    return (
+        tables.charges.where(F.isnotnull("charge"))
+        .agg(F.count("*").alias("all_rows"), leaders.alias("leaders"))
+        .select("all_rows", F.inline("leaders").alias("charge", "estimated_rows"))
+        .where(F.col("estimated_rows") >= FREQUENT_CHARGE_SHARE * F.col("all_rows"))
+        .drop("all_rows")
     )
-    leaders = summary.selectExpr("all_rows", "inline(leaders) AS (charge, estimated_rows)")
-    return leaders.where(f"estimated_rows >= {FREQUENT_CHARGE_SHARE} * all_rows").drop("all_rows")

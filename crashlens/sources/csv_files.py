@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crashlens.functions.csv_fields import is_integer
-from crashlens.functions.expressions import all_of
 from crashlens.sources.schemas import COLUMNS
 from crashlens.sources.tables import require_columns
 
@@ -51,19 +51,12 @@ def read_csv_table(
     )
     declared = COLUMNS[name]
     integers = [column for column in header if declared.get(column, "string") != "string"]
-    good = all_of(
-        f"{_MISFIT} IS NULL",
-        "crash_id IS NOT NULL",
-        *(f"{column} IS NULL OR {is_integer(column, declared[column])}" for column in integers),
-    )
+    good = F.isnull(_MISFIT) & F.isnotnull("crash_id")
+    for column in integers:
+        good &= F.isnull(column) | is_integer(F.col(column), declared[column])
     typed = {column: fields[column].try_cast(declared[column]) for column in integers}
-    rows = fields.where(good).withColumns(typed).distinct()
-    return rows.selectExpr(
-        *(
-            column if column in header else f"CAST(NULL AS {sql_type}) AS {column}"
-            for column, sql_type in declared.items()
-        )
-    )
+    absent = {column: F.lit(None).cast(declared[column]) for column in declared.keys() - header}
+    return fields.where(good).withColumns(typed).distinct().withColumns(absent).select(*declared)
 
 
 def write_csv_folder(rows: DataFrame, folder: str) -> None:

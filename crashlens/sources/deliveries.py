@@ -6,20 +6,16 @@ order, whatever the header says. Parsing works on streams as well as on stored l
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from crashlens.functions.csv_fields import field_value, is_integer, split_fields
-from crashlens.functions.expressions import all_of, literal, one_of
-from crashlens.operators.grouping import aggregate
+from crashlens.functions import csv_fields
 from crashlens.sources.schemas import COLUMNS, DATASETS, DELIVERY_LOG
 from crashlens.sources.tables import read_table
 from crashlens.sources.workspace import materialize
 
-HEADER_LINE = "line_nbr = 1"
-DATA_LINE = "line_nbr > 1"
-
 QUARANTINE = "quarantine"
 QUARANTINE_COLUMNS = ("file_id", "line_nbr", "dataset", "reason", "line_text")
 
@@ -35,69 +31,92 @@ def read_delivered_files(spark: SparkSession, path: str, dataset: str) -> DataFr
     A large file is read in blocks by several tasks. Only the line count of each block is needed to
     number the lines, so no file passes through one task.
     """
+    modified = F.col("_metadata.file_modification_time")
     lines = materialize(
-        spark.read.text(path).selectExpr(
-            "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS position",
-            f"{literal(dataset)} AS dataset",
-            "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS delivered_at",
-            "value AS line_text",
+        spark.read.text(path).select(
+            F.xxhash64("_metadata.file_path", modified).alias("file_id"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            F.lit(dataset).alias("dataset"),
+            modified.cast("timestamp_ntz").alias("delivered_at"),
+            F.col("value").alias("line_text"),
         )
     )
-    blocks = aggregate(lines, ["file_id", "block"], last="max(position)", size="count(*)")
-    ends = blocks.selectExpr("*", "sum(size) OVER (PARTITION BY file_id ORDER BY block) AS last_nbr")
-    numbered = lines.join(ends, ["file_id", "block"]).selectExpr(
-        "*", "CAST(last_nbr - (last - position) AS INT) AS line_nbr"
+    last_line_nbr = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
+    offsets = (
+        lines.groupBy("file_id", "block")
+        .agg(F.max("position").alias("last_position"), F.count("*").alias("size"))
+        .withColumn("offset", last_line_nbr - F.col("last_position"))
+    )
+    return (
+        lines.join(offsets, ["file_id", "block"])
+        .withColumn("line_nbr", (F.col("position") + F.col("offset")).cast("int"))
+        .select(*COLUMNS[DELIVERY_LOG])
     )
-    return numbered.select(*COLUMNS[DELIVERY_LOG])
 
 
-def with_fields(lines: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFrame:
-    """The lines of ``datasets`` with the array ``fields``."""
-    # Behind a generator, a line is split once rather than once per condition on its fields.
-    fields = f"explode(array({split_fields('line_text')})) AS fields"
-    return lines.where(one_of("dataset", datasets)).selectExpr("*", fields)
+def is_header() -> Column:
+    return F.col("line_nbr") == 1
+
+
+def is_data_line() -> Column:
+    return F.col("line_nbr") > 1
+
+
+def feeds(datasets: Sequence[str] = DATASETS) -> Column:
+    """The line belongs to a file of one of these datasets."""
+    return F.col("dataset").isin(*datasets)
+
+
+def by_dataset(value: Callable[[str], Column], datasets: Sequence[str] = DATASETS) -> Column:
+    """The ``value`` for the line's own dataset; null if that isn't among ``datasets``."""
+    return F.coalesce(*(F.when(F.col("dataset") == name, value(name)) for name in datasets))
 
 
-def with_reason(lines: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFrame:
-    """The lines of ``datasets`` with ``fields``, and with the ``reason`` why a data line is bad.
+def fault(datasets: Sequence[str] = DATASETS) -> Column:
+    """Why a data line is bad: the first of ``field_count``, ``no_crash_id`` and ``not_integer``.
 
-    The reason is the first that applies of ``field_count``, ``no_crash_id`` and ``not_integer``.
-    It is null for good lines and for headers.
+    Null for good lines, for headers and for the lines of other datasets.
     """
-    cases = " ".join(f"WHEN {literal(name)} THEN {_first_fault(name)}" for name in datasets)
-    reason = f"IF({DATA_LINE}, CASE dataset {cases} END, NULL) AS reason"
-    return with_fields(lines, datasets).selectExpr("*", reason)
+    line = F.col("line_text")
+
+    def first_fault(dataset: str) -> Column:
+        return (
+            F.when(_is_good(dataset), None)
+            .when(~csv_fields.has_field_count(line, len(COLUMNS[dataset])), "field_count")
+            .when(csv_fields.starts_with_empty_field(line), "no_crash_id")
+            .otherwise("not_integer")
+        )
+
+    return F.when(is_data_line(), by_dataset(first_fault, datasets))
 
 
 def good_rows(lines: DataFrame, dataset: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One typed row per good line of ``dataset``, followed by the log's columns named in ``keep``."""
+    """One typed row per good line of ``dataset``, followed by the log's columns in ``keep``."""
+    fields = F.col("fields")
     values = [
-        f"{field_value(f'get(fields, {index})', sql_type)} AS {column}"
+        csv_fields.field_value(fields[index], sql_type).alias(column)
         for index, (column, sql_type) in enumerate(COLUMNS[dataset].items())
     ]
-    checked = with_reason(lines.where(DATA_LINE), [dataset])
-    return checked.where("reason IS NULL").selectExpr(*values, *keep)
+    return (
+        lines.where(feeds([dataset]) & is_data_line() & _is_good(dataset))
+        .withColumn("fields", csv_fields.split_fields(F.col("line_text")))
+        .select(*values, *keep)
+    )
 
 
 def bad_lines(lines: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFrame:
     """The data lines that don't fit their dataset, with their place and the reason."""
-    checked = with_reason(lines, datasets)
-    return checked.where("reason IS NOT NULL").selectExpr(*QUARANTINE_COLUMNS)
+    return lines_with_reason(lines.where(feeds(datasets)), fault(datasets))
 
 
-def _first_fault(dataset: str) -> str:
-    types = list(COLUMNS[dataset].values())
-    integers_fit = all_of(
-        *(
-            f"get(fields, {index}) = '' OR {is_integer(f'get(fields, {index})', sql_type)}"
-            for index, sql_type in enumerate(types)
-            if sql_type != "string"
-        )
-    )
-    return f"""CASE
-        WHEN size(fields) <> {len(types)} THEN 'field_count'
-        WHEN get(fields, 0) = '' THEN 'no_crash_id'
-        WHEN NOT {integers_fit} THEN 'not_integer'
-    END"""
+def lines_with_reason(lines: DataFrame, reason: Column) -> DataFrame:
+    """The data lines for which there is a ``reason`` to set them aside, as rows of a quarantine."""
+    judged = lines.where(is_data_line()).withColumn("reason", reason)
+    return judged.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS)
+
+
+def _is_good(dataset: str) -> Column:
+    line = F.col("line_text")
+    has_crash_id = ~csv_fields.starts_with_empty_field(line)
+    return has_crash_id & csv_fields.fits_types(line, COLUMNS[dataset].values())

@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import cache, partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crashlens.operators.deduplication import distinct_rows
 from crashlens.sources import files
 from crashlens.sources.schemas import COLUMNS, ddl
 
@@ -21,9 +21,9 @@ DISTINCT_MARKER = "_DISTINCT"
 class CrashTables:
     """The crash tables, in which a row that repeats another in all columns counts once.
 
-    That costs a shuffle of whole rows only where it can change the answer. When a narrower
-    ``distinct``, ``max`` or ``count(DISTINCT ...)`` follows, Catalyst drops the step and reads just
-    the columns needed. Curated tables skip it altogether.
+    That costs a shuffle only where it can change the answer. When a narrower ``distinct``, ``max``
+    or ``count_distinct`` follows on a whole table, Catalyst drops the step and reads just the
+    columns needed. Curated tables skip it altogether.
     """
 
     def __init__(self, load: Callable[[str], DataFrame], is_curated: Callable[[str], bool]):
@@ -44,10 +44,16 @@ class CrashTables:
         """A table as it is stored, for work that repeated rows can't disturb."""
         return self._load(name)
 
-    def distinct(self, name: str) -> DataFrame:
-        """Each distinct row of a table once."""
-        rows = self._load(name)
-        return rows if self._is_curated(name) else rows.distinct()
+    def distinct(self, name: str, *keep: Column | str, where: Column | None = None) -> DataFrame:
+        """One row for each distinct row of a table that meets ``where``.
+
+        Name the columns to ``keep`` if the rows are to be counted; the others then aren't shuffled.
+        Rows that differ only in those others stay apart.
+        """
+        rows = self._load(name) if where is None else self._load(name).where(where)
+        if self._is_curated(name):
+            return rows.select(*keep) if keep else rows
+        return distinct_rows(rows, keep) if keep else rows.distinct()
 
     @property
     def persons(self) -> DataFrame:
@@ -99,9 +105,9 @@ def replace_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_curated_table(distinct_rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`replace_table`, and tell later readers that no row is repeated."""
-    stored = replace_table(distinct_rows, data_dir, name)
+def replace_curated_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`replace_table` for distinct rows; tells later readers that none is repeated."""
+    stored = replace_table(rows, data_dir, name)
     marker = files.join(table_path(data_dir, name), DISTINCT_MARKER)
     files.write_text(stored.sparkSession, marker, "")
     return stored
@@ -112,15 +118,14 @@ def is_curated(spark: SparkSession, data_dir: str, name: str) -> bool:
     return files.holds(spark, table_path(data_dir, name), DISTINCT_MARKER)
 
 
-def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Observation]:
     """Have the write of ``rows`` compute some aggregates on the side, which saves a second pass.
 
     Write the returned rows without another shuffle: only in a job's last stage is a task that runs
     twice counted once.
     """
     observation = Observation()
-    columns = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
-    return rows.observe(observation, *columns), observation
+    return rows.observe(observation, *aggregates), observation
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

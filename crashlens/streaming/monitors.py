@@ -5,30 +5,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crashlens.analyses.standard import male_fatality_crashes
 from crashlens.functions import conditions as cond
-from crashlens.functions.expressions import all_of
-from crashlens.operators.grouping import aggregate, stack
-from crashlens.sources.deliveries import DATA_LINE, HEADER_LINE, with_reason
+from crashlens.operators.grouping import union_all
+from crashlens.sources.deliveries import fault, feeds, is_data_line, is_header
 from crashlens.sources.schemas import CRASH, UNIT
 from crashlens.sources.tables import CrashTables
 
 
 def daily_intake(lines: DataFrame) -> DataFrame:
     """Running counts of files, data lines and bad lines per delivery day and dataset."""
-    dated = with_reason(lines).selectExpr("*", "CAST(delivered_at AS DATE) AS delivery_day")
-    return aggregate(
-        dated,
-        ["delivery_day", "dataset"],
-        file_count=f"count_if({HEADER_LINE})",
-        data_lines=f"count_if({DATA_LINE})",
-        bad_lines="count(reason)",
+    return (
+        lines.where(feeds())
+        .groupBy(F.col("delivered_at").cast("date").alias("delivery_day"), "dataset")
+        .agg(
+            F.count_if(is_header()).alias("file_count"),
+            F.count_if(is_data_line()).alias("data_lines"),
+            F.count(fault()).alias("bad_lines"),
+        )
     )
 
 
 def male_fatality_alerts(persons: DataFrame) -> DataFrame:
-    """Analysis 1 on a stream: a crash appears with its third male killed, then with each new one."""
+    """Analysis 1 on a stream: a crash appears with its third male killed, and with each further."""
     return male_fatality_crashes(CrashTables.of(primary_person=persons))
 
 
@@ -37,7 +38,7 @@ def unit_makes(units: DataFrame) -> DataFrame:
 
     Once this is cached, a micro-batch shuffles only its own charges.
     """
-    makes = units.where(cond.HAS_UNIT_NBR).select(*UNIT, "veh_make_id").distinct()
+    makes = units.where(cond.has_unit_nbr()).select(*UNIT, "veh_make_id").distinct()
     return makes.repartition(*UNIT).sortWithinPartitions(*UNIT)
 
 
@@ -46,25 +47,29 @@ def speeding_changes(charges: DataFrame, makes: DataFrame) -> DataFrame:
 
     A charge counts for every make of its unit, and under null if the unit is unknown.
     """
-    speeding = charges.where(cond.SPEEDING).selectExpr(*UNIT, "struct(*) AS charge")
     # Each charge also stands for its crash, as a row without a charge. One state serves both.
-    facts = speeding.join(makes, list(UNIT), "left").selectExpr(
-        "veh_make_id", "crash_id", "explode(array(charge, NULL)) AS charge"
-    )
-    return facts.distinct().selectExpr(
-        "veh_make_id",
-        "IF(charge IS NULL, 0L, 1L) AS speeding_charges",
-        "IF(charge IS NULL, 1L, 0L) AS crashes",
+    charge_and_crash = F.explode(F.array("charge", F.lit(None))).alias("charge")
+    return (
+        charges.where(cond.is_speeding())
+        .select(*UNIT, F.struct("*").alias("charge"))
+        .join(makes, list(UNIT), "left")
+        .select("veh_make_id", "crash_id", charge_and_crash)
+        .distinct()
+        .select(
+            "veh_make_id",
+            F.isnotnull("charge").cast("bigint").alias("speeding_charges"),
+            F.isnull("charge").cast("bigint").alias("crashes"),
+        )
     )
 
 
 def alcohol_zip_changes(persons: DataFrame, units: DataFrame) -> DataFrame:
     """One more for a zip's ``crash_count`` once a positive test and its car have both arrived."""
-    positives = persons.where(all_of(cond.ALCOHOL_POSITIVE, cond.HAS_ZIP, cond.HAS_UNIT_NBR))
-    cars = units.where(all_of(cond.CAR, cond.HAS_UNIT_NBR))
+    positives = persons.where(cond.tested_positive() & cond.has_zip() & cond.has_unit_nbr())
+    cars = units.where(cond.is_car() & cond.has_unit_nbr())
     in_cars = _codes_with_match(positives, "drvr_zip", cars, UNIT).where("matched")
     crashes = in_cars.select("drvr_zip", "crash_id").distinct()
-    return crashes.selectExpr("drvr_zip", "1L AS crash_count")
+    return crashes.select("drvr_zip", F.lit(1).cast("bigint").alias("crash_count"))
 
 
 def state_changes(persons: DataFrame, units: DataFrame) -> DataFrame:
@@ -73,24 +78,32 @@ def state_changes(persons: DataFrame, units: DataFrame) -> DataFrame:
     A crash is added to both when its first unit of that state arrives. It is taken out of the
     second again as soon as a female is known too, whichever came first.
     """
-    states = _codes_with_match(units, "veh_lic_state_id", persons.where(cond.FEMALE), CRASH)
-    steps = states.selectExpr(
-        "crash_id", "veh_lic_state_id", "explode(IF(matched, array(1L, -1L), array(1L))) AS step"
-    )
-    return steps.distinct().selectExpr(
-        "veh_lic_state_id", "greatest(step, 0) AS crashes", "step AS crashes_without_females"
+    steps = F.when(F.col("matched"), F.lit([1, -1])).otherwise(F.lit([1])).cast("array<bigint>")
+    return (
+        _codes_with_match(units, "veh_lic_state_id", persons.where(cond.is_female()), CRASH)
+        .select("crash_id", "veh_lic_state_id", F.explode(steps).alias("step"))
+        .distinct()
+        .select(
+            "veh_lic_state_id",
+            F.greatest("step", F.lit(0)).alias("crashes"),
+            F.col("step").alias("crashes_without_females"),
+        )
     )
 
 
 def _codes_with_match(
     rows: DataFrame, code: str, other: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """Each key's codes in ``rows``, ``matched`` once ``other`` has the key; repeated on every change.
+    """Each key's codes in ``rows``, ``matched`` once ``other`` has the key; again on every change.
 
     Unlike a stream-stream join, this combines a hot key's rows before the shuffle and keeps one
     state row per key, which is no longer than the code list.
     """
-    coded = rows.selectExpr(*keys, f"struct({code}) AS entry")
-    both = stack([coded, other.selectExpr(*keys, "true AS matched")])
-    known = aggregate(both, keys, entries="collect_set(entry)", matched="bool_or(matched)")
-    return known.selectExpr(*keys, "inline(entries)", "matched")
+    # In a struct, a null code is collected like any other.
+    coded = rows.select(*keys, F.struct(code).alias("entry"))
+    return (
+        union_all([coded, other.select(*keys, F.lit(True).alias("matched"))])
+        .groupBy(*keys)
+        .agg(F.collect_set("entry").alias("entries"), F.bool_or("matched").alias("matched"))
+        .select(*keys, F.inline("entries"), "matched")
+    )

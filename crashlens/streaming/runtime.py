@@ -8,14 +8,14 @@ jobs keep it small by filtering and projecting first.
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from crashlens.operators.grouping import aggregate, stack
 from crashlens.sources import files
 from crashlens.sources.schemas import COLUMNS, ddl
 from crashlens.sources.snapshots import SnapshotTable
@@ -62,22 +62,24 @@ class StreamStore:
 
     def add(self, changes: DataFrame, name: str, keys: Sequence[str]) -> RunningTotals:
         """Add a stream of ``changes``, which may be negative, to a table of totals per key."""
-        return self._fold(changes, name, keys, "sum")
+        return self._fold(changes, name, keys, F.sum)
 
     def update(self, counts: DataFrame, name: str, keys: Sequence[str]) -> RunningTotals:
-        """Keep a streaming aggregation in a table. Its counts only grow, so the largest is current."""
-        return self._fold(counts, name, keys, "max")
+        """Keep a streaming aggregation in a table. Counts only grow, so the largest is current."""
+        return self._fold(counts, name, keys, F.max)
 
-    def _fold(self, rows: DataFrame, name: str, keys: Sequence[str], combine: str) -> RunningTotals:
+    def _fold(
+        self, rows: DataFrame, name: str, keys: Sequence[str], combine: Callable[[str], Column]
+    ) -> RunningTotals:
         table = SnapshotTable(rows.sparkSession, files.join(self.folder, name), rows.schema.toDDL())
-        measures = {column: f"{combine}({column})" for column in rows.columns if column not in keys}
+        measures = [combine(column).alias(column) for column in rows.columns if column not in keys]
 
         def fold_batch(batch: DataFrame, batch_id: int) -> None:
             if batch_id in table.snapshots():
                 # Replayed after a stop. The table has it already, but the state needs it to run.
                 batch.write.format("noop").mode("overwrite").save()
             else:
-                table.publish(aggregate(stack([table.read(), batch]), keys, **measures), batch_id)
+                table.publish(table.read().union(batch).groupBy(*keys).agg(*measures), batch_id)
 
         writer = rows.writeStream.outputMode("update").foreachBatch(fold_batch)
         return RunningTotals(self._start(rows.sparkSession, writer, name), table)

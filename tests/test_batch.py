@@ -7,7 +7,7 @@ import pytest
 
 from crashlens.__main__ import find_jobs, parse_arguments
 from crashlens.analyses.catalog import ANALYSES, as_text
-from crashlens.operators.grouping import stack
+from crashlens.operators.grouping import union_all
 from crashlens.plans import queries
 from crashlens.plans.batch import BatchStopped, run_analyses, run_batch
 from crashlens.plans.settings import Settings, read_settings
@@ -46,7 +46,8 @@ def test_csv_files_give_the_ten_answers_under_their_headers(spark, tmp_path, sec
         for name in DATASETS
     )
     expected = sql_rows(messy_dir, f"WITH {as_loaded} {read_sql('ten_answers')}")
-    assert bag(stack(as_text(answer.analysis, answer.rows) for answer in saved)) == bag(expected)
+    found = union_all(as_text(answer.analysis, answer.rows) for answer in saved)
+    assert bag(found) == bag(expected)
     assert sum(answer.row_count for answer in saved) == len(expected)
     assert [saved_lines(tmp_path / "out" / f"Analysis{n}")[0][0] for n in range(1, 11)] == [
         "CRASH_ID,NO_OF_MALES_KILLED",

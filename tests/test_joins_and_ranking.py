@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.operators import joins, ranking
-from crashlens.operators.grouping import add_up, aggregate
+from crashlens.operators.grouping import add_up
 from crashlens.sources.tables import small_table
 from tests.support import bag, executed_plan, tuples
 
@@ -54,7 +54,7 @@ def test_spark_can_split_a_hot_key_of_a_lookup_join(as_if_large, configure, fact
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    grouped = aggregate(lookup, ["key"], details="count(*)")
+    grouped = lookup.groupBy("key").count()
     assert "skew=true" not in executed_plan(facts.join(grouped, "key"))
     assert "skew=true" in executed_plan(joins.lookup_join(facts, grouped, ["key"]))
 
@@ -78,7 +78,7 @@ def test_full_outer_join_with_hot_keys_on_both_sides(spark, as_if_large, facts):
 def test_group_totals_equal_a_window(as_if_large, facts):
     keyed = facts.dropna()
     windowed = keyed.selectExpr("*", "sum(fact) OVER (PARTITION BY key)")
-    assert bag(joins.with_group_totals(keyed, ["key"], total="sum(fact)")) == bag(windowed)
+    assert bag(joins.with_group_totals(keyed, ["key"], F.sum("fact"))) == bag(windowed)
 
 
 def test_add_up_lines_up_counts_and_fills_in_zeros(spark):
@@ -106,5 +106,5 @@ def test_dense_ranks_equal_a_window(scores):
     assert ranks == {None: 1, "a": 1, "b": 1, "c": 2, "e": 3, "d": 4}
 
 
-def test_commonest_values_come_with_their_counts(scores):
-    assert tuples(ranking.commonest_values(scores, "score", 2, "times")) == [(5, 3), (1, 1)]
+def test_leading_values_come_with_their_counts(scores):
+    assert tuples(ranking.leading_values(scores, "score", 2, "times")) == [(5, 3), (1, 1)]

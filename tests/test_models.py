@@ -71,8 +71,9 @@ def test_injury_risk_learns_nothing_from_held_out_persons(spark):
     assert all(0 < row.risk < 0.02 for row in scored.collect())
 
 
-def test_injury_features_never_look_at_the_outcome():
-    features = " ".join([*injury_risk.PERSON_FEATURES.values(), *injury_risk.UNIT_FEATURES.values()])
+def test_injury_features_never_look_at_the_outcome(spark):
+    features = str(injury_risk.person_features() | injury_risk.unit_features())
+    assert "prsn_rest_id" in features
     assert not any(name in features for name in ("prsn_injry_sev_id", "tot_injry_cnt", "death_cnt"))
 
 

@@ -7,7 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from crashlens.plans import append, queries
+from crashlens.operators import joins
+from crashlens.plans import queries
 from crashlens.reports.queries import vehicle_register
 from crashlens.sources import workspace
 from crashlens.sources.snapshots import KEPT_SNAPSHOTS, SnapshotTable
@@ -79,12 +80,12 @@ def test_an_append_completes_an_interrupted_one_and_then_adds_nothing(spark, tmp
     assert bag(read_table(spark, store, "damages")) == bag(expected)
 
 
-@pytest.mark.parametrize("size", [3, append.MAX_BROADCAST_HASHES + 1])
+@pytest.mark.parametrize("size", [3, joins.MAX_BROADCAST_KEYS + 1])
 def test_new_rows_are_the_same_with_and_without_the_broadcast(spark, size):
     # These two have the same hash, because Spark's hash functions skip nulls.
     stored, shifted = unit(1, veh_color_id="RED"), unit(1, veh_make_id="RED")
     delivered = frame(spark, "units", [stored, shifted, shifted])
-    fresh = append.new_rows(delivered, size, frame(spark, "units", [stored, unit(2)]))
+    fresh = joins.rows_not_in(delivered, size, frame(spark, "units", [stored, unit(2)]))
     assert bag(fresh) == bag(frame(spark, "units", [shifted]))
 
 
