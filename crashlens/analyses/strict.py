@@ -16,7 +16,6 @@ from crashlens.functions.aggregates import total
 from crashlens.operators.grouping import add_up, union_all
 from crashlens.operators.joins import lookup_join
 from crashlens.operators.ranking import leading_values, top_k, with_dense_rank
-from crashlens.parallel import run_together
 from crashlens.sources.schemas import PERSON, UNIT
 from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import materialize
@@ -68,16 +67,13 @@ def makes_by_speeding_charges(tables: CrashTables) -> DataFrame:
     or make, however many versions of its unit there are.
     """
     state, color = STATE_AND_COLOR
-    vehicles = tables.distinct("units", *UNIT, state, color, "veh_make_id")
-    units, charges = run_together(
-        vehicles.sparkSession,
-        [lambda: materialize(vehicles), lambda: materialize(_charges_per_unit(tables))],
-    )
-    charged = lookup_join(units, charges, UNIT)
+    units = tables.stored("units").select(*UNIT, state, color, "veh_make_id")
+    charged = materialize(lookup_join(units, _charges_per_unit(tables), UNIT))
 
+    painted = tables.distinct("units", color, where=F.isnotnull(color))
+    colors = leading_values(painted, color, TOP_COLORS, "color_rows")
     by_state = charged.where(F.isnotnull(state)).select(*UNIT, state, "charges").distinct()
     states = leading_values(by_state, state, TOP_STATES, "state_charges", weight="charges")
-    colors = leading_values(units.where(F.isnotnull(color)), color, TOP_COLORS, "color_rows")
     counts = (
         charged.where(F.col("offences") > 0)
         .join(states, state)

@@ -1,7 +1,7 @@
 """Entry points of the models, on the tables in ``data_dir``.
 
 Those with a ``model_dir`` save their MLlib model there, by default in a new folder of the shared
-workspace.
+workspace. The folder must not exist yet, so a model that others score with is never replaced.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def serious_injury_model(
     examples = injury_risk.examples(CrashTables.read(spark, data_dir))
     persons = materialize(examples.dropna(subset="serious"))
     model = injury_risk.train(persons)
-    model.write().overwrite().save(model_dir or new_folder(spark, "injury_model"))
+    model.save(model_dir or new_folder(spark, "injury_model"))
     return injury_risk.score(model, persons)
 
 
@@ -41,7 +41,7 @@ def classify_charges(spark: SparkSession, data_dir: str, model_dir: str | None =
     texts = materialize(charge_categories.wordings(CrashTables.read(spark, data_dir)))
     model = charge_categories.train(texts)
     if model is not None:
-        model.write().overwrite().save(model_dir or new_folder(spark, "charge_model"))
+        model.save(model_dir or new_folder(spark, "charge_model"))
     return charge_categories.classify(model, texts.drop("coded_rows"))
 
 

@@ -52,7 +52,8 @@ def _contract(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
     """Each ``node`` with every ``root`` that some task gave it, and the least as ``parent``."""
     both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
     # Ranges keep a node's edges together, yet spread those of a hub over as many tasks as it needs.
-    neighbourhoods = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a")
+    # With the full sort, a task that runs again cuts the same chunks and gives the same roots.
+    neighbourhoods = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
     merge = partial(local_components.local_roots, seed=seed, batches_per_chunk=batches_per_chunk)
     roots = neighbourhoods.mapInPandas(merge, "node bigint, root bigint")
     # A node has at most one row per chunk here, whatever its degree.

@@ -2,23 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Two 64-bit hashes. Among a trillion rows, the odds that any two differing ones agree in both are
 # about one in 10**15.
-_HASH_SEEDS = {"_row_hash_1": 1, "_row_hash_2": 2}
+FINGERPRINT = ("_row_hash_1", "_row_hash_2")
+
+
+def fingerprinted(rows: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
+    """The ``keep`` columns of each row, and a ``FINGERPRINT`` of all its columns."""
+    # Spark's hash functions skip nulls, and so would confuse ("A", null) with (null, "A").
+    nulls = F.xxhash64(*map(F.isnull, rows.columns))
+    hashes = [F.xxhash64(F.lit(name), nulls, "*").alias(name) for name in FINGERPRINT]
+    return rows.select(*keep, *hashes)
 
 
 def distinct_rows(rows: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     """What ``rows.distinct().select(*keep)`` gives, for a table or a stream.
 
-    The other columns only tell rows apart, so a 128-bit fingerprint travels in their place. For the
-    crash tables that about halves the time, and the state of a stream shrinks likewise.
+    For the crash tables this takes little more than half the time. A stream remembers 16 bytes for
+    each row that it has seen, however wide the rows are.
     """
-    # Spark's hash functions skip nulls, and so would confuse ("A", null) with (null, "A").
-    nulls = F.array(*map(F.isnull, rows.columns))
-    hashes = [F.xxhash64(F.lit(seed), nulls, "*").alias(name) for name, seed in _HASH_SEEDS.items()]
-    return rows.select(*keep, *hashes).distinct().drop(*_HASH_SEEDS)
+    narrow = fingerprinted(rows, keep)
+    if rows.isStreaming:
+        return without_nearby_copies(narrow).dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
+    return narrow.distinct().drop(*FINGERPRINT)
+
+
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows of each Arrow batch, without a shuffle.
+
+    On a table, ``distinct`` combines copies in each task first. On a stream it doesn't, and would
+    send millions of copies of one row to a single task. This leaves one in every 10,000 or so.
+    """
+
+    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_batches, rows.schema.toNullable())

@@ -11,6 +11,7 @@ from crashlens.operators.joins import match_counted_keys
 from crashlens.sources import deliveries, files
 from crashlens.sources.schemas import COLUMNS, UNIT, ddl
 from crashlens.sources.snapshots import SnapshotTable
+from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import materialize
 
 # Which line a stored row came from; later lines compare greater. Null for rows never corrected.
@@ -24,11 +25,11 @@ def corrected_units(spark: SparkSession, store_dir: str) -> SnapshotTable:
     return SnapshotTable(spark, files.join(store_dir, "corrected_units"), ddl(_STORED_COLUMNS))
 
 
-def seed_units(table: SnapshotTable, distinct_units: DataFrame) -> None:
-    """Give the table its first content, unless it has some."""
-    if not table.snapshots():
-        uncorrected = {"outcome": F.lit("kept"), "origin": F.lit(None).cast(_ORIGIN_TYPE)}
-        table.publish(distinct_units.withColumns(uncorrected))
+def current_units(table: SnapshotTable, tables: CrashTables) -> DataFrame:
+    """The table's rows. Before its first update, those are the distinct units of ``tables``."""
+    if table.snapshots():
+        return table.read()
+    return tables.units.withColumn("origin", F.lit(None).cast(_ORIGIN_TYPE))
 
 
 def latest_corrections(lines: DataFrame) -> DataFrame:
@@ -52,14 +53,15 @@ def unusable_lines(lines: DataFrame) -> DataFrame:
     return deliveries.lines_with_reason(lines.where(deliveries.feeds(["units"])), reason)
 
 
-def apply_corrections(table: SnapshotTable, corrections: DataFrame) -> None:
-    """Let each of the stored :func:`latest_corrections` replace its unit's rows, or be inserted.
+def with_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The units once each of :func:`latest_corrections` replaces its unit's rows or is added.
 
     A correction older than the one in place is ignored, so files may be applied in any order and
     more than once. ``outcome`` says what this run did with a row: replaced, inserted or kept.
     Unless the corrections are very many, the stored units aren't shuffled.
     """
-    stored, count = table.read(), corrections.count()
+    corrections = materialize(corrections)
+    count = corrections.count()
     # One row per unit, as a corrected unit has a single row and the others have no origin.
     in_place = (
         match_counted_keys(stored, corrections.select(*UNIT), count, "left_semi")
@@ -73,4 +75,4 @@ def apply_corrections(table: SnapshotTable, corrections: DataFrame) -> None:
         .select(*_STORED_COLUMNS)
     )
     untouched = match_counted_keys(stored, winners.select(*UNIT), count, "left_anti")
-    table.publish(untouched.withColumn("outcome", F.lit("kept")).unionByName(winners))
+    return winners.unionByName(untouched.withColumn("outcome", F.lit("kept")))

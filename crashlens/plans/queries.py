@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.analyses.catalog import ANALYSES, as_text
 from crashlens.operators.grouping import union_all
-from crashlens.parallel import run_together
 from crashlens.plans import append, batch, corrections, curate, ingest
 from crashlens.plans.settings import Settings
 from crashlens.sources import files
@@ -19,7 +18,7 @@ from crashlens.sources.csv_files import read_csv_folder, write_csv_folder
 from crashlens.sources.deliveries import good_rows, read_delivery_log
 from crashlens.sources.schemas import DATASETS, DELIVERY_LOG
 from crashlens.sources.tables import CrashTables, replace_table, small_table
-from crashlens.sources.workspace import materialize, new_folder
+from crashlens.sources.workspace import new_folder
 
 # A run that a mistyped name stops halfway, and the corrected run after it.
 RECOVERY_DRILL = (
@@ -138,13 +137,7 @@ def upsert_unit_corrections(
     store_dir = store_dir or new_folder(spark, "store")
     table = corrections.corrected_units(spark, store_dir)
     lines = read_delivery_log(spark, data_dir)
-    latest, *_ = run_together(
-        spark,
-        [
-            lambda: materialize(corrections.latest_corrections(lines)),
-            lambda: corrections.seed_units(table, CrashTables.read(spark, data_dir).units),
-            lambda: replace_table(corrections.unusable_lines(lines), store_dir, "unusable_lines"),
-        ],
-    )
-    corrections.apply_corrections(table, latest)
+    replace_table(corrections.unusable_lines(lines), store_dir, "unusable_lines")
+    stored = corrections.current_units(table, CrashTables.read(spark, data_dir))
+    table.publish(corrections.with_corrections(stored, corrections.latest_corrections(lines)))
     return table.read().drop("origin")

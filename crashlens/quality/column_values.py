@@ -27,16 +27,19 @@ _COLUMN = ("table_name", "column_name")
 def value_counts(tables: CrashTables, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """The ``row_count`` of every ``value``, as text and null included, in some tables' columns."""
 
-    def cells(name: str) -> DataFrame:
+    def counts(table: str, names: Sequence[str]) -> DataFrame:
+        # Cells are many, so they carry the place of their column, and only the counts its name.
+        cells = F.array(*(F.col(name).cast("string") for name in names))
         return (
-            tables.distinct(name, *columns[name])
-            .select(*(F.col(column).cast("string") for column in columns[name]))
-            .unpivot([], None, "column_name", "value")
-            .withColumn("table_name", F.lit(name))
+            tables.distinct(table)
+            .select(F.posexplode(cells).alias("place", "value"))
+            .groupBy("place", "value")
+            .agg(F.count("*").alias("row_count"))
+            .select(F.lit(table), F.get(F.lit(list(names)), "place"), "value", "row_count")
+            .toDF(*_COLUMN, "value", "row_count")
         )
 
-    all_cells = union_all(map(cells, columns))
-    return all_cells.groupBy(*_COLUMN, "value").agg(F.count("*").alias("row_count"))
+    return union_all(counts(table, names) for table, names in columns.items())
 
 
 def missing_values(tables: CrashTables) -> DataFrame:

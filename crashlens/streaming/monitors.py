@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crashlens.analyses.standard import male_fatality_crashes
 from crashlens.functions import conditions as cond
+from crashlens.operators.deduplication import FINGERPRINT, fingerprinted, without_nearby_copies
 from crashlens.operators.grouping import union_all
 from crashlens.sources.deliveries import fault, feeds, is_data_line, is_header
 from crashlens.sources.schemas import CRASH, UNIT
@@ -47,19 +48,20 @@ def speeding_changes(charges: DataFrame, makes: DataFrame) -> DataFrame:
 
     A charge counts for every make of its unit, and under null if the unit is unknown.
     """
-    # Each charge also stands for its crash, as a row without a charge. One state serves both.
-    charge_and_crash = F.explode(F.array("charge", F.lit(None))).alias("charge")
-    return (
-        charges.where(cond.is_speeding())
-        .select(*UNIT, F.struct("*").alias("charge"))
-        .join(makes, list(UNIT), "left")
-        .select("veh_make_id", "crash_id", charge_and_crash)
-        .distinct()
-        .select(
-            "veh_make_id",
-            F.isnotnull("charge").cast("bigint").alias("speeding_charges"),
-            F.isnull("charge").cast("bigint").alias("crashes"),
-        )
+    speeding = without_nearby_copies(fingerprinted(charges.where(cond.is_speeding()), UNIT))
+    # Each charge also stands for its crash, as a row without a fingerprint. One state serves both.
+    is_charge = F.col("is_charge")
+    facts = (
+        speeding.join(makes, list(UNIT), "left")
+        .withColumn("is_charge", F.explode(F.lit([True, False])))
+        .withColumns({name: F.when(is_charge, F.col(name)) for name in FINGERPRINT})
+        .drop("unit_nbr")
+    )
+    new_facts = without_nearby_copies(facts).distinct()
+    return new_facts.select(
+        "veh_make_id",
+        is_charge.cast("bigint").alias("speeding_charges"),
+        (~is_charge).cast("bigint").alias("crashes"),
     )
 
 

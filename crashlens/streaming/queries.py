@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlens.operators.deduplication import distinct_rows
 from crashlens.sources.deliveries import QUARANTINE, bad_lines, good_rows
 from crashlens.sources.schemas import DELIVERY_LOG
 from crashlens.sources.tables import read_table
@@ -25,9 +26,10 @@ def stream_ingest_persons(
     store = _store(spark, store_dir, interval)
     lines = read_stream(spark, data_dir, DELIVERY_LOG)
     dataset = "primary_person"
+    persons = good_rows(lines, dataset)
     finish(
         [
-            store.append(good_rows(lines, dataset).distinct(), dataset),
+            store.append(distinct_rows(persons, persons.columns), dataset),
             store.append(bad_lines(lines, [dataset]), QUARANTINE),
         ]
     )

@@ -1,5 +1,7 @@
 """The join and ranking operators equal their plain forms, and spread a hot key."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +35,13 @@ def largest_task(rows):
     return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
 
 
+def largest_share(rows, key):
+    """The largest share of a key's rows that one task puts out."""
+    placed = tuples(rows.select("key", F.spark_partition_id()))
+    per_task = Counter(task for row_key, task in placed if row_key == key)
+    return max(per_task.values()) / per_task.total()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("join", [joins.lookup_join, joins.salted_join])
 def test_join_equals_the_plain_one(as_if_large, facts, lookup, join, how):
@@ -70,9 +79,11 @@ def test_full_outer_join_with_hot_keys_on_both_sides(spark, as_if_large, facts):
     key = "CASE WHEN id % 3 = 1 THEN 5 WHEN id % 3 = 2 THEN -7 WHEN id % 30 <> 3 THEN id END AS key"
     others = spark.range(3_000).selectExpr(key, "id AS other")
     plain, result = facts.join(others, "key", "full"), joins.full_outer_join(facts, others, ["key"])
-    assert "FullOuter" not in executed_plan(result)
     assert result.columns == plain.columns
     assert bag(result) == bag(plain)
+    for hot_key in (0, 5, -7):
+        assert largest_share(plain, hot_key) == 1
+        assert largest_share(result, hot_key) < 0.6
 
 
 def test_group_totals_equal_a_window(as_if_large, facts):

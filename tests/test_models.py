@@ -48,7 +48,8 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
 
 
 def test_injury_risk_ranks_held_out_persons_and_can_be_loaded(spark, sample_dir, tmp_path):
-    scored = queries.serious_injury_model(spark, sample_dir, str(tmp_path)).toArrow()
+    model_dir = str(tmp_path / "model")
+    scored = queries.serious_injury_model(spark, sample_dir, model_dir).toArrow()
     expected = run_sql(sample_dir, read_sql("injury_outcomes"))
     assert bag(scored.select(expected.column_names)) == bag(expected)
 
@@ -59,7 +60,7 @@ def test_injury_risk_ranks_held_out_persons_and_can_be_loaded(spark, sample_dir,
     assert area_under_roc(unseen.serious, unseen.risk) >= 0.8
     assert unseen.risk.mean() == pytest.approx(unseen.serious.mean(), abs=0.02)
 
-    loaded = GeneralizedLinearRegressionModel.load(str(tmp_path))
+    loaded = GeneralizedLinearRegressionModel.load(model_dir)
     everyone = injury_risk.score(loaded, injury_risk.examples(CrashTables.read(spark, sample_dir)))
     assert bag(everyone.where("serious IS NOT NULL").toArrow()) == bag(scored)
 
@@ -99,7 +100,8 @@ def test_death_odds_need_both_outcomes_and_stay_finite_when_one_term_decides(spa
 
 
 def test_charge_categories_hold_for_unseen_texts_and_can_be_loaded(spark, sample_dir, tmp_path):
-    classified = queries.classify_charges(spark, sample_dir, str(tmp_path)).toArrow()
+    model_dir = str(tmp_path / "model")
+    classified = queries.classify_charges(spark, sample_dir, model_dir).toArrow()
     expected = run_sql(sample_dir, read_sql("clerk_categories"))
     assert bag(classified.select(expected.column_names)) == bag(expected)
 
@@ -110,7 +112,7 @@ def test_charge_categories_hold_for_unseen_texts_and_can_be_loaded(spark, sample
     assert set(texts.predicted_category) <= set(coded.clerk_category)
 
     fresh = small_table(spark, [("too fsat for bend",), ("",), (None,)], "charge string")
-    guesses = dict(tuples(charge_categories.classify(PipelineModel.load(str(tmp_path)), fresh)))
+    guesses = dict(tuples(charge_categories.classify(PipelineModel.load(model_dir), fresh)))
     assert guesses["too fsat for bend"] == "SPEED" and None not in guesses.values()
 
 
