@@ -12,10 +12,12 @@ from crashlens.models import (
     body_styles,
     charge_categories,
     death_odds,
+    hot_spots,
     injury_risk,
     property_kinds,
     zip_profiles,
 )
+from crashlens.reports.people import alcohol_by_zip
 from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import materialize, new_folder
 
@@ -23,7 +25,7 @@ from crashlens.sources.workspace import materialize, new_folder
 def serious_injury_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Learn what leads to death or incapacitating injury, and score everyone with a known outcome."""
+    """Learn what leads to death or incapacitating injury, and score all with a known outcome."""
     examples = injury_risk.examples(CrashTables.read(spark, data_dir))
     persons = materialize(examples.dropna(subset="serious"))
     model = injury_risk.train(persons)
@@ -55,6 +57,11 @@ def zip_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return zip_profiles.with_profile(zip_profiles.rates_by_zip(CrashTables.read(spark, data_dir)))
 
 
+def zip_alcohol_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the home zips whose rate of positive tests is too high to be the luck of few tests."""
+    return hot_spots.with_smoothed_rate(alcohol_by_zip(CrashTables.read(spark, data_dir)))
+
+
 def damaged_property_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the kinds of property that the damage entries name, and assign each entry to one."""
     return property_kinds.entries_with_kind(CrashTables.read(spark, data_dir))

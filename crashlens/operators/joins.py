@@ -102,11 +102,13 @@ def full_outer_join(
     keys: Sequence[str],
     gauges: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """Every matching pair, and the unmatched rows of both sides; ``gauges`` as in a salted join.
+    """Every matching pair, and the unmatched rows of both sides.
 
     Spark can't split a hot key of a full outer join. So the side on which a key is hot is dealt
     out, and the other side's rows of that key are copied to meet it. Those rows are known to have
     partners, so a copy that happens to find none under its salt is dropped.
+
+    The keys are counted right away, in the sides or in ``gauges`` that hold the very same keys.
     """
     left_salts, right_salts = (salts_by_key(side, keys) for side in gauges or (left, right))
     if left_salts is None and right_salts is None:

@@ -6,15 +6,17 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from crashlens.analyses.catalog import (
     REQUIRED_COLUMNS,
     SavedAnswer,
+    as_text,
     find_analysis,
     folder_name,
     save_answer,
 )
+from crashlens.operators.grouping import union_all
 from crashlens.parallel import run_together, started
 from crashlens.plans.settings import Settings, read_settings
 from crashlens.sources import files
@@ -44,6 +46,17 @@ def run_batch(spark: SparkSession, settings_file: str) -> list[SavedAnswer]:
         return run_analyses(spark, tables, settings.analyses, settings.output_path)
 
 
+def run_recorded(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Run a batch and return every saved row as text.
+
+    The settings are left in the output folder as ``settings.json``, from which :func:`run_batch`
+    can repeat the run.
+    """
+    settings_file = files.join(settings.output_path, "settings.json")
+    files.write_text(spark, settings_file, settings.to_json())
+    return union_all(as_text(each.analysis, each.rows) for each in run_batch(spark, settings_file))
+
+
 def load_inputs(spark: SparkSession, settings: Settings, staging_dir: str) -> CrashTables:
     """Store the four inputs as Parquet without repeated rows.
 
@@ -55,7 +68,10 @@ def load_inputs(spark: SparkSession, settings: Settings, staging_dir: str) -> Cr
     paths = {name: _input_paths(spark, settings, name) for name in settings.inputs}
 
     def stage(name: str) -> None:
-        replace_curated_table(_distinct_input(spark, paths[name], name), staging_dir, name)
+        if all(path.rstrip("/").endswith(".parquet") for path in paths[name]):
+            _stage_parquet(spark, paths[name], name, staging_dir)
+        else:
+            _stage_csv(spark, paths[name], name, staging_dir, settings.keep_bad_lines)
 
     run_together(spark, [partial(stage, name) for name in paths])
     return CrashTables.read(spark, staging_dir)
@@ -116,12 +132,21 @@ def _input_paths(spark: SparkSession, settings: Settings, name: str) -> list[str
     return paths
 
 
-def _distinct_input(spark: SparkSession, paths: Sequence[str], name: str) -> DataFrame:
-    """A table's distinct rows from CSV files, from CSV lines in a delivery log, or from Parquet."""
-    if not all(path.rstrip("/").endswith(".parquet") for path in paths):
-        return read_csv_table(spark, paths, name, REQUIRED_COLUMNS[name])
+def _stage_csv(
+    spark: SparkSession, paths: Sequence[str], name: str, staging_dir: str, keep_bad_lines: bool
+) -> None:
+    audit = Observation()
+    rows = read_csv_table(spark, paths, name, REQUIRED_COLUMNS[name], keep_bad_lines, audit)
+    replace_curated_table(rows, staging_dir, name)
+    if bad_lines := audit.get["bad_lines"]:
+        fate = "kept" if keep_bad_lines else "left out, as keep_bad_lines isn't set"
+        log.warning("%s: %d distinct bad lines were %s", name, bad_lines, fate)
+
+
+def _stage_parquet(spark: SparkSession, paths: Sequence[str], name: str, staging_dir: str) -> None:
+    """Stage a typed table, or the good lines of the table's CSV files in a delivery log."""
     rows = spark.read.parquet(*paths)
     if "line_text" in rows.columns:
-        return good_rows(rows, name).distinct()
+        rows = good_rows(rows, name)
     require_columns(", ".join(paths), rows.columns, REQUIRED_COLUMNS[name])
-    return rows.distinct()
+    replace_curated_table(rows.distinct(), staging_dir, name)

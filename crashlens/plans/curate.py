@@ -32,7 +32,7 @@ def curate(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
     Nothing is written if a table is missing or lacks a declared column. Returns one row per table
     with the rows read and kept, the rows that came more than once, and the crashes stored.
     """
-    _require_apart(spark, data_dir, store_dir)
+    require_apart(spark, data_dir, store_dir)
     checks = [partial(read_checked_table, spark, data_dir, name) for name in CRASH_TABLES]
     sources = dict(zip(CRASH_TABLES, run_together(spark, checks), strict=True))
     counts = run_together(
@@ -50,7 +50,7 @@ def seed_store(spark: SparkSession, data_dir: str, store_dir: str, names: Sequen
     """Start each named table that ``store_dir`` doesn't yet hold from the one in ``data_dir``."""
     absent = [name for name in names if not is_curated(spark, store_dir, name)]
     if absent:
-        _require_apart(spark, data_dir, store_dir)
+        require_apart(spark, data_dir, store_dir)
     tables = CrashTables.read(spark, data_dir)
     run_together(
         spark,
@@ -58,6 +58,12 @@ def seed_store(spark: SparkSession, data_dir: str, store_dir: str, names: Sequen
     )
 
 
+def require_apart(spark: SparkSession, data_dir: str, store_dir: str) -> None:
+    """Fail if tables read from ``data_dir`` would be replaced while they are being read."""
+    if files.is_same(spark, data_dir, store_dir):
+        raise ValueError(f"Storing tables in {store_dir} would overwrite the input")
+
+
 def _curate_table(rows: DataFrame, store_dir: str, name: str) -> tuple[str, int, int, int]:
     counted, observation = observed(
         rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")),
@@ -68,8 +74,3 @@ def _curate_table(rows: DataFrame, store_dir: str, name: str) -> tuple[str, int,
     replace_curated_table(counted.drop("_copies"), store_dir, name)
     counts = observation.get
     return name, counts["rows_read"], counts["rows_kept"], counts["rows_with_copies"]
-
-
-def _require_apart(spark: SparkSession, data_dir: str, store_dir: str) -> None:
-    if files.is_same(spark, data_dir, store_dir):
-        raise ValueError(f"Storing tables in {store_dir} would overwrite the input")

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.analyses.catalog import ANALYSES, as_text
-from crashlens.operators.grouping import union_all
-from crashlens.plans import append, batch, corrections, curate, ingest
+from crashlens.analyses.catalog import ANALYSES
+from crashlens.plans import append, batch, corrections, curate, ingest, standardize
 from crashlens.plans.settings import Settings
 from crashlens.sources import files
 from crashlens.sources.csv_files import read_csv_folder, write_csv_folder
@@ -35,18 +34,10 @@ _RUN_REPORT = (
 def run_all_analyses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole batch on the delivered CSV files and return every saved row as text.
-
-    The run's settings are left in ``output_dir`` as ``settings.json``, from which
-    :func:`crashlens.plans.batch.run_batch` can repeat it.
-    """
+    """Run the whole batch on the delivered CSV files and return every saved row as text."""
     output_dir = output_dir or new_folder(spark, "answers")
     inputs = dict.fromkeys(DATASETS, (f"{DELIVERY_LOG}.parquet",))
-    settings = Settings(data_dir, output_dir, inputs, analyses=tuple(ANALYSES))
-    settings_file = files.join(output_dir, "settings.json")
-    files.write_text(spark, settings_file, settings.to_json())
-    saved = batch.run_batch(spark, settings_file)
-    return union_all(as_text(answer.analysis, answer.rows) for answer in saved)
+    return batch.run_recorded(spark, Settings(data_dir, output_dir, inputs, tuple(ANALYSES)))
 
 
 def run_stop_and_rerun(
@@ -100,6 +91,13 @@ def curate_tables(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return curate.curate(spark, data_dir, store_dir or new_folder(spark, "store"))
 
 
+def standardize_codes(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Store persons and units with every code in its usual spelling, which exact filters find."""
+    return standardize.store_standardized(spark, data_dir, store_dir or new_folder(spark, "store"))
+
+
 def export_damages_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -133,7 +131,7 @@ def refresh_analyses(
 def upsert_unit_corrections(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Replace stored units by their latest delivered record, and return the whole table after it."""
+    """Replace stored units by their latest delivered record, and return the whole table."""
     store_dir = store_dir or new_folder(spark, "store")
     table = corrections.corrected_units(spark, store_dir)
     lines = read_delivery_log(spark, data_dir)

@@ -28,10 +28,11 @@ class Settings:
     inputs: Mapping[str, tuple[str, ...]]
     analyses: tuple[str, ...]
     log_level: str = "INFO"
+    keep_bad_lines: bool = False
 
     @classmethod
     def from_sections(cls, sections: Mapping[str, Any]) -> Settings:
-        """Check the content of a settings file. A missing entry is a ``KeyError`` that names it."""
+        """Check the content of a settings file. A missing entry is a ``KeyError`` naming it."""
         data = _required(sections, "data")
         return cls(
             analyses=_one_or_more(_required(sections, "analyses")),
@@ -39,11 +40,13 @@ class Settings:
             output_path=_required(data, "output_path"),
             inputs={name: _one_or_more(_required(data, name)) for name in DATASETS},
             log_level=sections.get("log_level", cls.log_level).upper(),
+            keep_bad_lines=data.get("keep_bad_lines", cls.keep_bad_lines),
         )
 
     def to_json(self) -> str:
         """The text of a settings file for this run."""
         data = {"input_path": self.input_path, "output_path": self.output_path, **self.inputs}
+        data["keep_bad_lines"] = self.keep_bad_lines
         sections = {"data": data, "analyses": self.analyses, "log_level": self.log_level}
         return json.dumps(sections, indent=2)
 

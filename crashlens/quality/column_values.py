@@ -7,9 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.functions.aggregates import commonest
 from crashlens.operators.grouping import add_up, union_all
 from crashlens.sources.schemas import COLUMNS, DATASETS
 from crashlens.sources.tables import CrashTables, small_table
+from crashlens.sources.workspace import materialize
 
 # The columns that hold a code from a list rather than a number or free text.
 CODE_COLUMNS = {
@@ -74,3 +76,31 @@ def spelling_variants(tables: CrashTables) -> DataFrame:
         .select(*_COLUMN, "spelling", usual.alias("usual_spelling"), "row_count")
         .where(F.col("spelling") != F.col("usual_spelling"))
     )
+
+
+def code_drift(stored: CrashTables, delivered: CrashTables) -> DataFrame:
+    """For each code column, how far the mix of delivered values lies from that of the stored ones.
+
+    ``distance`` is the share of the delivered rows that would have to change to give the same mix,
+    from 0 to 1. ``new_values`` were never stored, and ``rising_value`` has gained the most share.
+    """
+    sides = [
+        value_counts(tables, CODE_COLUMNS).withColumnRenamed("row_count", side)
+        for side, tables in (("stored", stored), ("delivered", delivered))
+    ]
+    counts = materialize(add_up(sides, [*_COLUMN, "value"]))
+    # One row per code column, and so safe to broadcast.
+    totals = counts.groupBy(*_COLUMN).agg(
+        F.sum("stored").alias("stored_rows"), F.sum("delivered").alias("delivered_rows")
+    )
+    gain = F.try_divide("delivered", "delivered_rows") - F.try_divide("stored", "stored_rows")
+    return (
+        counts.join(F.broadcast(totals), list(_COLUMN))
+        .withColumns({"gain": gain, "gainer": F.when(gain > 0, F.col("value"))})
+        .groupBy(*totals.columns)
+        .agg(
+            (F.sum(F.abs("gain")) / 2).alias("distance"),
+            F.count_if(F.col("stored") == 0).alias("new_values"),
+            commonest("gainer", "gain").alias("rising_value"),
+        )
+    )

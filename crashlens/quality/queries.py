@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.quality import column_values, delivered_files, records
-from crashlens.sources.deliveries import read_delivery_log
+from crashlens.sources.deliveries import delivered_tables, read_delivery_log
 from crashlens.sources.tables import CrashTables
 
 
@@ -20,7 +20,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each kind of missing value per column, since the analyses treat the kinds differently."""
+    """Count each kind of missing value per column, as the analyses treat the kinds differently."""
     return column_values.missing_values(CrashTables.read(spark, data_dir))
 
 
@@ -29,6 +29,12 @@ def code_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_values.spelling_variants(CrashTables.read(spark, data_dir))
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the delivered codes with the stored ones, to catch a changed code list in time."""
+    delivered = delivered_tables(read_delivery_log(spark, data_dir))
+    return column_values.code_drift(CrashTables.read(spark, data_dir), delivered)
+
+
 def conflicting_unit_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the units that are counted several times because their records differ."""
     return records.conflicting_units(CrashTables.read(spark, data_dir))

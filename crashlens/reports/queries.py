@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.reports import crashes, patterns, people, vehicles
+from crashlens.reports import crashes, matched, patterns, people, publication, vehicles
 from crashlens.sources.tables import CrashTables, replace_table
 from crashlens.sources.workspace import new_folder
 
@@ -86,3 +86,26 @@ def charges_filed_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_factor_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which combinations of contributing factors recur, and how often are they fatal?"""
     return patterns.factor_sets(CrashTables.read(spark, data_dir))
+
+
+def seat_belt_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much less often are the belted hurt or killed than the unbelted in the same vehicle?"""
+    return matched.belt_effect(CrashTables.read(spark, data_dir))
+
+
+def driver_fault_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ages and genders cause more two-unit crashes than their share of traffic explains?"""
+    return matched.fault_by_age(CrashTables.read(spark, data_dir))
+
+
+def body_style_aggressivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In two-unit crashes, how often does someone die in each body style, and in what it hits?"""
+    return matched.harm_by_style(CrashTables.read(spark, data_dir))
+
+
+def public_casualty_counts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Build casualty counts by zip, age and gender, merging cells small enough to name someone."""
+    counts = publication.casualty_counts(CrashTables.read(spark, data_dir))
+    return replace_table(counts, store_dir or new_folder(spark, "store"), "public_casualty_counts")

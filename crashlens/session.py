@@ -13,6 +13,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark drop a checkpoint once no DataFrame needs it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs share many operators. These two let generated code be compiled once for all of them.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import csv_fields
 from crashlens.sources.schemas import COLUMNS, DATASETS, DELIVERY_LOG
-from crashlens.sources.tables import read_table
+from crashlens.sources.tables import CrashTables, read_table
 from crashlens.sources.workspace import materialize
 
 QUARANTINE = "quarantine"
@@ -105,6 +105,11 @@ def good_rows(lines: DataFrame, dataset: str, keep: Sequence[str] = ()) -> DataF
     )
 
 
+def delivered_tables(lines: DataFrame) -> CrashTables:
+    """The good lines as crash tables. They are parsed on every use, so store them for many."""
+    return CrashTables(lambda dataset: good_rows(lines, dataset))
+
+
 def bad_lines(lines: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFrame:
     """The data lines that don't fit their dataset, with their place and the reason."""
     return lines_with_reason(lines.where(feeds(datasets)), fault(datasets))

@@ -26,7 +26,11 @@ class CrashTables:
     columns needed. Curated tables skip it altogether.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame], is_curated: Callable[[str], bool]):
+    def __init__(
+        self,
+        load: Callable[[str], DataFrame],
+        is_curated: Callable[[str], bool] = lambda name: False,
+    ):
         self._load = cache(load)
         self._is_curated = cache(is_curated)
 
@@ -38,7 +42,7 @@ class CrashTables:
     @classmethod
     def of(cls, **frames: DataFrame) -> CrashTables:
         """Tables from any other source, such as a catalog, given by table name."""
-        return cls(frames.__getitem__, lambda name: False)
+        return cls(frames.__getitem__)
 
     def stored(self, name: str) -> DataFrame:
         """A table as it is stored, for work that repeated rows can't disturb."""

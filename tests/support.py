@@ -92,7 +92,7 @@ def frame(spark, name, rows):
 
 def tables_of(spark, **tables):
     """Crash tables held in memory; those not named are empty."""
-    return CrashTables(lambda name: frame(spark, name, tables.get(name, [])), lambda name: False)
+    return CrashTables(lambda name: frame(spark, name, tables.get(name, [])))
 
 
 def run_sql(data_dir, statement):

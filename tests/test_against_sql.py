@@ -6,6 +6,7 @@ import pytest
 
 from crashlens.analyses import queries as analyses
 from crashlens.linkage import queries as linkage
+from crashlens.models import queries as models
 from crashlens.parallel import started
 from crashlens.plans import queries as plans
 from crashlens.quality import queries as quality
@@ -38,6 +39,7 @@ QUERIES = [
     plans.load_charges_csv,
     plans.quarantine_bad_lines,
     plans.curate_tables,
+    plans.standardize_codes,
     plans.export_damages_csv,
     plans.append_delivered_rows,
     plans.refresh_analyses,
@@ -46,6 +48,7 @@ QUERIES = [
     quality.infer_csv_schema,
     quality.missing_value_profile,
     quality.code_spelling_variants,
+    quality.delivery_drift,
     quality.conflicting_unit_records,
     quality.orphan_records,
     quality.death_count_mismatches,
@@ -63,6 +66,10 @@ QUERIES = [
     reports.property_damage_by_body_style,
     reports.charges_filed_together,
     reports.frequent_factor_sets,
+    reports.seat_belt_effectiveness,
+    reports.driver_fault_by_age,
+    reports.body_style_aggressivity,
+    reports.public_casualty_counts,
     linkage.vin_typo_pairs,
     linkage.crashes_filed_twice,
     streaming.stream_ingest_persons,
@@ -71,6 +78,7 @@ QUERIES = [
     streaming.stream_speeding_by_make,
     streaming.stream_alcohol_zips,
     streaming.stream_states_without_females,
+    models.zip_alcohol_hot_spots,
 ]
 
 # The statements that aren't named after their query.

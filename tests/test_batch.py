@@ -14,7 +14,7 @@ from crashlens.plans.settings import Settings, read_settings
 from crashlens.sources.schemas import DATASETS
 from crashlens.sources.tables import CrashTables, read_table
 from crashlens.sql_text import read_sql
-from tests.support import bag, csv_line, header_line, run_sql, saved_lines, sql_rows, tuples
+from tests.support import bag, csv_line, header_line, run_sql, saved_lines, sql_rows, tuples, unit
 
 
 @pytest.fixture
@@ -64,6 +64,19 @@ def test_csv_files_give_the_ten_answers_under_their_headers(spark, tmp_path, sec
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("inputs-*"))
 
 
+@pytest.mark.parametrize(("keep", "saved_rows"), [(False, 0), (True, 1)])
+def test_bad_lines_are_reported_and_count_only_if_kept(
+    spark, tmp_path, sections, caplog, keep, saved_rows
+):
+    motorcycle = unit(1, vin="V1", veh_mod_year="NA", veh_body_styl_id="MOTORCYCLE")
+    lines = [header_line("units"), csv_line("units", motorcycle)]
+    (tmp_path / "in" / "one.csv").write_text("\n".join(lines))
+    data = sections["data"] | {"units": "one.csv", "keep_bad_lines": keep}
+    (saved,) = run_batch(spark, settings_file(tmp_path, {"data": data, "analyses": "analysis_2"}))
+    assert saved.row_count == saved_rows
+    assert "units: 1 distinct bad lines" in caplog.text
+
+
 def test_the_example_settings_are_valid(spark):
     pytest.importorskip("yaml")
     settings = read_settings(spark, str(Path(__file__).parents[1] / "settings.example.yml"))

@@ -4,7 +4,10 @@ import random
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
+from crashlens.functions.csv_fields import is_integer
 from crashlens.quality.delivered_files import inferred_types
 from crashlens.sources import deliveries
 from crashlens.sources.csv_files import read_csv, read_csv_folder, read_csv_table, write_csv_folder
@@ -66,6 +69,18 @@ def test_table_files_are_read_by_their_header(spark, tmp_path):
         read_csv_table(spark, [str(tmp_path)], "charges", required=["crash_id", "prsn_nbr"])
 
 
+@pytest.mark.parametrize("keep", [False, True])
+def test_bad_lines_of_table_files_are_counted_and_may_be_kept(spark, tmp_path, keep):
+    lines = ["CRASH_ID,UNIT_NBR,CHARGE", "1,,A", "1,NA,A", "1,NA,A", "1,1.0,A", ",1,B", "2,1"]
+    (tmp_path / "charges.csv").write_text("\n".join(lines))
+    audit = Observation()
+    rows = read_csv_table(spark, [str(tmp_path)], "charges", keep_bad_lines=keep, audit=audit)
+    bad = [(1, None, "A"), (1, None, "A"), (None, 1, "B"), (2, 1, None)]
+    expected = [(1, None, "A"), *(bad if keep else [])]
+    assert bag(rows.select("crash_id", "unit_nbr", "charge")) == bag(expected)
+    assert audit.get == {"bad_lines": len(bad)}
+
+
 def test_any_text_survives_a_delivered_line(spark):
     chance = random.Random(12)
     pieces = ['"', ",", " ", "\\x", "\\\\y", "é", "\r", "￿", "NA"]
@@ -95,6 +110,18 @@ def test_each_bad_line_gets_the_first_reason_that_applies(spark):
     assert tuples(deliveries.good_rows(lines, "charges")) == [(1, -(2**31), None, None, None, "007")]
 
 
+@pytest.mark.parametrize(("sql_type", "bits"), [("int", 32), ("bigint", 64)])
+def test_an_integer_is_accepted_exactly_if_it_fits(spark, sql_type, bits):
+    limit = 2 ** (bits - 1)
+    steps = [0, *(sign * 10**place for sign in (1, -1) for place in range(len(str(limit))))]
+    numbers = [0, 9, 10 * limit, *(limit + step for step in steps)]
+    texts = [f"{start}{number}" for number in numbers for start in ("", "+", "-", "00", "-00")]
+    judged = small_table(spark, zip(texts), "text string").select(
+        "text", is_integer(F.col("text"), sql_type)
+    )
+    assert dict(tuples(judged)) == {text: -limit <= int(text) < limit for text in texts}
+
+
 def test_each_column_gets_the_narrowest_type_of_its_values(spark):
     lines = ['007,2147483648,1e3,1,,"9"', f"+1,1,.5,NA,,{'9' * 20}", "x,x,x"]
     found = inferred_types(delivered(spark, "charges", lines)).where("dataset = 'charges'")

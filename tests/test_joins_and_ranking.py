@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.operators import joins, ranking
-from crashlens.operators.grouping import add_up
+from crashlens.operators.grouping import add_up, count_each, merge_flags
 from crashlens.sources.tables import small_table
 from tests.support import bag, executed_plan, tuples
 
@@ -75,6 +75,14 @@ def test_matches_and_the_rest_split_the_rows(facts, lookup):
     assert bag(joins.without_match(facts, twice, ["key"])) == bag(facts) - bag(matched)
 
 
+@pytest.mark.parametrize("key_count", [650, joins.MAX_BROADCAST_KEYS + 1])
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_counted_keys_are_broadcast_only_if_few(as_if_large, facts, lookup, how, key_count):
+    result = joins.match_counted_keys(facts, lookup.select("key"), key_count, how)
+    assert bag(result) == bag(facts.join(lookup, "key", how))
+    assert ("Broadcast" in executed_plan(result)) == (key_count <= joins.MAX_BROADCAST_KEYS)
+
+
 def test_full_outer_join_with_hot_keys_on_both_sides(spark, as_if_large, facts):
     key = "CASE WHEN id % 3 = 1 THEN 5 WHEN id % 3 = 2 THEN -7 WHEN id % 30 <> 3 THEN id END AS key"
     others = spark.range(3_000).selectExpr(key, "id AS other")
@@ -98,6 +106,14 @@ def test_add_up_lines_up_counts_and_fills_in_zeros(spark):
     assert bag(add_up([left, right], ["key"])) == bag([("a", 3, 0), ("b", 0, 7), (None, 4, 8)])
 
 
+def test_count_each_and_merge_flags_treat_null_as_a_key(spark):
+    left = small_table(spark, [("a", False), ("a", True), (None, None)], "key string, x boolean")
+    right = small_table(spark, [(None, True)], "key string, y boolean")
+    assert bag(count_each(["key"], left=left, right=right)) == bag([("a", 2, 0), (None, 1, 1)])
+    flags = merge_flags([left, right], ["key"])
+    assert bag(flags) == bag([("a", True, False), (None, False, True)])
+
+
 def test_top_k_gives_ties_to_null_then_the_smallest(scores):
     assert [row.name for row in ranking.top_k(scores, "score", 2, "name").collect()] == [None, "a"]
 
