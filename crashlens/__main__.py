@@ -1,4 +1,4 @@
-"""The command line: ``python -m crashlens batch SETTINGS`` or ``python -m crashlens job NAME DATA``."""
+"""The command line. ``python -m crashlens --help`` lists its commands."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans.batch import run_batch
+from crashlens.plans.ingest import log_files
 from crashlens.session import build_session
+from crashlens.sources.schemas import DATASETS
 
 JOB_PACKAGES = (
     "analyses",
@@ -46,6 +48,12 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     batch.add_argument("settings", help="a YAML or JSON file like settings.example.yml")
     batch.set_defaults(run=_run_batch)
 
+    deliver = commands.add_parser("deliver", help="add CSV files to the delivery log")
+    deliver.add_argument("dataset", choices=DATASETS, help="the table that the files feed")
+    deliver.add_argument("files", help="a CSV file, a folder of them or a quoted glob pattern")
+    deliver.add_argument("data_dir", help="the folder of the tables")
+    deliver.set_defaults(run=_run_deliver)
+
     jobs = find_jobs()
     job = commands.add_parser(
         "job",
@@ -84,6 +92,10 @@ def _run_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
         saved.rows.show(truncate=False)
 
 
+def _run_deliver(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    log_files(spark, arguments.files, arguments.dataset, arguments.data_dir)
+
+
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = arguments.job(spark, arguments.data_dir, *arguments.more)
     if arguments.save:

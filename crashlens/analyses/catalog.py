@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Analysis:
-    """A standard analysis. ``headline`` words its single answer from the saved rows and their count."""
+    """A standard analysis. ``headline`` words its answer from the saved rows and their count."""
 
     number: int
     answer: Callable[[CrashTables], DataFrame]

@@ -90,7 +90,7 @@ def headline_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def units_in_top_states_and_colors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicles that the speeding analysis looks at: 25 commonest states, 10 commonest colours."""
+    """The vehicles that the speeding analysis looks at: top 25 states and top 10 colours."""
     return standard.common_units(CrashTables.read(spark, data_dir), "vin")
 
 
@@ -115,7 +115,7 @@ def insured_wrecks_without_property_damage(spark: SparkSession, data_dir: str) -
 
 
 def top_makes_speeding_by_offence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which five makes have most speeding charges, each counted once, in the most charged states?"""
+    """Which five makes have most speeding charges, each counted once, in much-charged states?"""
     return strict.makes_by_speeding_charges(CrashTables.read(spark, data_dir))
 
 

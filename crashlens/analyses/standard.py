@@ -43,7 +43,7 @@ def two_wheelers(tables: CrashTables) -> DataFrame:
 def makes_by_airbag_deaths(tables: CrashTables) -> DataFrame:
     """Analysis 3: the five makes with most cars whose driver died with the airbag undeployed."""
     victims = tables.persons.where(cond.is_driver() & cond.is_killed() & cond.airbag_not_deployed())
-    cars = _distinct_in_units(tables.stored("units").where(cond.style_says_car()), victims)
+    cars = _in_units_of(victims, tables.units.where(cond.style_says_car()), "veh_make_id", "vin")
     counts = cars.groupBy("veh_make_id").agg(F.count_distinct("vin").alias("count_vehicles"))
     return top_k(counts, "count_vehicles", PLACES, tie="veh_make_id")
 
@@ -51,7 +51,7 @@ def makes_by_airbag_deaths(tables: CrashTables) -> DataFrame:
 def licensed_hit_and_runs(tables: CrashTables) -> DataFrame:
     """Analysis 4: the number of hit-and-run vehicles whose driver has a valid licence class."""
     licensed = tables.persons.where(cond.is_driver() & cond.has_valid_licence_class())
-    fled = _distinct_in_units(tables.stored("units").where(cond.fled()), licensed)
+    fled = _in_units_of(licensed, tables.units.where(cond.fled()), "vin")
     return fled.agg(F.count_distinct("vin").alias("no_of_vehicles"))
 
 
@@ -87,7 +87,7 @@ def ethnicity_by_body_style(tables: CrashTables) -> DataFrame:
 
 def zips_by_positive_tests(tables: CrashTables) -> DataFrame:
     """Analysis 8: the five home zips with most car crashes involving a positive alcohol test."""
-    positives = tables.stored("primary_person").where(cond.tested_positive())
+    positives = tables.persons.where(cond.tested_positive())
     return leading_zips(positives, tables.units.where(cond.is_car()))
 
 
@@ -164,16 +164,16 @@ def leading_state(states: DataFrame) -> DataFrame:
     return top_k(counts, "crash_count", 1, tie="veh_lic_state_id")
 
 
-def leading_zips(stored_persons: DataFrame, units: DataFrame) -> DataFrame:
-    """The five home zips with most crashes in which one of the persons sat in one of ``units``."""
-    involved = _distinct_in_units(stored_persons.where(cond.has_zip()), units)
+def leading_zips(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """The five home zips with most crashes in which one of ``persons`` sat in one of ``units``."""
+    involved = _in_units_of(units, persons.where(cond.has_zip()), "drvr_zip")
     counts = involved.groupBy("drvr_zip").agg(F.count_distinct("crash_id").alias("crash_count"))
     return top_k(counts, "crash_count", PLACES, tie="drvr_zip")
 
 
-def _distinct_in_units(stored_rows: DataFrame, other: DataFrame) -> DataFrame:
-    """The distinct rows whose unit occurs in ``other``. Joining first leaves few to compare."""
-    return with_match(stored_rows, other, UNIT).distinct()
+def _in_units_of(other: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct keys and ``columns`` of the rows whose unit occurs in ``other``."""
+    return with_match(rows.select(*UNIT, *columns).distinct(), other, UNIT)
 
 
 def _speeding_offences(tables: CrashTables) -> DataFrame:

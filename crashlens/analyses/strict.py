@@ -43,7 +43,7 @@ def makes_by_casualties(tables: CrashTables) -> DataFrame:
 def zips_by_alcohol_factor(tables: CrashTables) -> DataFrame:
     """Question 8: the five drivers' zips with most car crashes to which alcohol contributed."""
     cars = tables.units.where(cond.is_car() & cond.factor_mentions("ALCOHOL"))
-    return standard.leading_zips(tables.stored("primary_person").where(cond.is_driver()), cars)
+    return standard.leading_zips(tables.persons.where(cond.is_driver()), cars)
 
 
 def wrecks_without_property_damage(tables: CrashTables) -> DataFrame:
@@ -67,7 +67,7 @@ def makes_by_speeding_charges(tables: CrashTables) -> DataFrame:
     or make, however many versions of its unit there are.
     """
     state, color = STATE_AND_COLOR
-    units = tables.stored("units").select(*UNIT, state, color, "veh_make_id")
+    units = tables.units.select(*UNIT, state, color, "veh_make_id").distinct()
     charged = materialize(lookup_join(units, _charges_per_unit(tables), UNIT))
 
     painted = tables.distinct("units", color, where=F.isnotnull(color))

@@ -80,7 +80,7 @@ def _integer_pattern(sql_type: str) -> str:
 
 
 def _digits_up_to(limit: int) -> str:
-    """Matches the numbers from 0 to ``limit``: those that are shorter, lower at a digit, or equal."""
+    """Matches the numbers from 0 to ``limit``: shorter ones, those lower at a digit, and itself."""
     digits = str(limit)
     lower = [
         f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"

@@ -24,5 +24,5 @@ def linked_crash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charge_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather the misspellings of each charge, which a search for a word misses, under one wording."""
+    """Gather the misspellings of each charge, which a word search misses, under one wording."""
     return wordings.spelling_groups(CrashTables.read(spark, data_dir))

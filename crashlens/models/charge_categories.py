@@ -36,7 +36,7 @@ def train(texts: DataFrame) -> PipelineModel | None:
     """Fit naive Bayes to the coded :func:`wordings` that aren't held out; None if there are none.
 
     Its features are letter trigrams, most of which survive a typing slip or an abbreviation. It
-    takes a single pass. A text weighs more the more often it was coded, but less than in proportion.
+    takes a single pass. A text weighs the square root of how often it was coded.
     """
     coded = texts.where(F.isnotnull("clerk_category") & ~F.col("held_out"))
     categories = StringIndexer(inputCol="clerk_category", outputCol="label").fit(coded)

@@ -35,11 +35,14 @@ def salts_by_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if not hot:
         return None
     counts = rows.where(_bucket(keys).isin(*hot)).groupBy(*keys).count()
-    key = F.struct(*keys)
     key_type = counts.select(*keys).schema.toNullable()
+
+    def has_key(values: list) -> Column:
+        return F.struct(*keys) == F.struct(*map(F.lit, values)).cast(key_type)
+
     # Each of these keys holds a fixed share of the rows, so there are fewer than buckets.
     cases = [
-        F.when(key == F.struct(*map(F.lit, values)).cast(key_type), math.ceil(count / rows_per_salt))
+        F.when(has_key(values), math.ceil(count / rows_per_salt))
         for *values, count in counts.where(F.col("count") > rows_per_salt).collect()
     ]
     return F.coalesce(*cases, F.lit(1)) if cases else None

@@ -27,7 +27,8 @@ def lookup_join(
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and a
     lookup that was just grouped by ``keys`` wouldn't be shuffled again. Joining on the hash of the
-    keys as well makes it so.
+    keys as well makes it so. Remove copies from ``rows`` first: Spark goes by compressed size, by
+    which a million equal rows look small.
     """
     key_hash = F.hash(*keys)
     left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)

@@ -12,7 +12,7 @@ import pandas as pd
 def local_roots(
     batches: Iterator[pd.DataFrame], seed: int, batches_per_chunk: int
 ) -> Iterator[pd.DataFrame]:
-    """For each chunk of edges ``a``-``b``, every ``node`` with the ``root`` of its part of the chunk.
+    """For each chunk of edges ``a``-``b``, every ``node`` with the ``root`` it has in that chunk.
 
     The root is the node that comes first in an order shuffled by ``seed``. All tasks agree on that
     order, and no numbering of the nodes can make it a bad one.
@@ -27,7 +27,7 @@ def local_roots(
 
 
 def _first_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
-    """For each node from 0 up, the smallest node connected to it, by hooking and pointer jumping."""
+    """For each node from 0 up, the least node connected to it, by hooking and pointer jumping."""
     label = np.arange(node_count)
     while (label[a] != label[b]).any():
         np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))

@@ -1,4 +1,4 @@
-"""Submitting independent Spark actions side by side, so that one's tail doesn't idle the cluster."""
+"""Running independent Spark actions side by side, so that one's tail doesn't idle the cluster."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ MAX_PARALLEL_ACTIONS = 6
 
 @contextmanager
 def started(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[list[Future[T]]]:
-    """Start ``actions`` in the caller's job group. Those not begun when the block ends never run."""
+    """Start ``actions`` in the caller's job group. Any not begun when the block ends never run."""
     pool = ThreadPoolExecutor(MAX_PARALLEL_ACTIONS)
     try:
         yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

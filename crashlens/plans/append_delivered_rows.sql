@@ -10,14 +10,18 @@ new_counts(dataset, row_count, crashes) AS (
   UNION ALL
   SELECT 'units', count(*), count(DISTINCT crash_id) FROM (FROM units UNION ${delivered_units})
   UNION ALL
-  SELECT 'charges', count(*), count(DISTINCT crash_id) FROM (FROM charges UNION ${delivered_charges})
+  SELECT 'charges', count(*), count(DISTINCT crash_id)
+  FROM (FROM charges UNION ${delivered_charges})
   UNION ALL
-  SELECT 'damages', count(*), count(DISTINCT crash_id) FROM (FROM damages UNION ${delivered_damages})
+  SELECT 'damages', count(*), count(DISTINCT crash_id)
+  FROM (FROM damages UNION ${delivered_damages})
 )
 SELECT
   dataset,
   o.row_count AS rows_before,
-  (SELECT count(*) FROM (${checked_lines}) WHERE dataset = o.dataset AND reason IS NULL) AS good_lines,
+  (
+    SELECT count(*) FROM (${checked_lines}) WHERE dataset = o.dataset AND reason IS NULL
+  ) AS good_lines,
   n.row_count - o.row_count AS rows_added,
   n.row_count AS rows_after,
   n.crashes - o.crashes AS new_crashes

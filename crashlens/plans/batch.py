@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from crashlens.analyses.catalog import (
+    ANALYSES,
     REQUIRED_COLUMNS,
     SavedAnswer,
     as_text,
@@ -89,9 +91,13 @@ def run_analyses(
     def compute(name: str) -> DataFrame:
         return materialize(find_analysis(name).answer(tables))
 
+    # Nothing after an unknown name would be saved, so it isn't computed either.
+    known = list(takewhile(lambda name: name in ANALYSES, names))
+    due = names[: len(known) + 1]
+
     finished: list[SavedAnswer] = []
-    with started(spark, [partial(compute, name) for name in names]) as answers:
-        for name, answer in zip(names, answers, strict=True):
+    with started(spark, [partial(compute, name) for name in due]) as answers:
+        for name, answer in zip(due, answers, strict=True):
             try:
                 finished.append(save_answer(find_analysis(name), answer.result(), output_dir))
             except Exception as error:

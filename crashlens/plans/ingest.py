@@ -4,19 +4,29 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators.grouping import add_up, union_all
+from crashlens.operators.joins import rows_not_in
 from crashlens.parallel import run_together
-from crashlens.sources.deliveries import QUARANTINE, bad_lines, feeds, good_rows, is_data_line
-from crashlens.sources.schemas import DATASETS
-from crashlens.sources.tables import replace_curated_table, replace_table, small_table
+from crashlens.sources import deliveries, files
+from crashlens.sources.schemas import DATASETS, DELIVERY_LOG
+from crashlens.sources.tables import replace_curated_table, replace_table, small_table, table_path
+
+
+def log_files(spark: SparkSession, path: str, dataset: str, data_dir: str) -> None:
+    """Add the lines of the CSV files at ``path`` to the delivery log, unless they are in it."""
+    lines = deliveries.read_delivered_files(spark, path, dataset)
+    log_path = table_path(data_dir, DELIVERY_LOG)
+    if files.exists(spark, log_path):
+        lines = rows_not_in(lines, lines.count(), deliveries.read_delivery_log(spark, data_dir))
+    lines.write.mode("append").parquet(log_path)
 
 
 def quarantine(lines: DataFrame, store_dir: str) -> DataFrame:
     """Replace the quarantine table with the bad ones among ``lines`` and return them."""
-    return replace_table(bad_lines(lines), store_dir, QUARANTINE)
+    return replace_table(deliveries.bad_lines(lines), store_dir, deliveries.QUARANTINE)
 
 
 def ingest(lines: DataFrame, store_dir: str) -> DataFrame:
@@ -27,12 +37,13 @@ def ingest(lines: DataFrame, store_dir: str) -> DataFrame:
     """
 
     def store(name: str) -> DataFrame:
-        stored = replace_curated_table(good_rows(lines, name).distinct(), store_dir, name)
+        rows = deliveries.good_rows(lines, name)
+        stored = replace_curated_table(rows.distinct(), store_dir, name)
         return stored.select(F.lit(name).alias("dataset"), "crash_id")
 
     writes = [partial(quarantine, lines, store_dir), *(partial(store, name) for name in DATASETS)]
     set_aside, *stored = run_together(lines.sparkSession, writes)
-    return _account(lines.where(feeds()), set_aside, union_all(stored))
+    return _account(lines.where(deliveries.feeds()), set_aside, union_all(stored))
 
 
 def _account(lines: DataFrame, set_aside: DataFrame, stored: DataFrame) -> DataFrame:
@@ -41,7 +52,7 @@ def _account(lines: DataFrame, set_aside: DataFrame, stored: DataFrame) -> DataF
         small_table(lines.sparkSession, zip(DATASETS), "dataset string"),
         lines.groupBy("dataset").agg(
             F.count_distinct("file_id").alias("file_count"),
-            F.count_if(is_data_line()).alias("data_lines"),
+            F.count_if(deliveries.is_data_line()).alias("data_lines"),
         ),
         set_aside.select("dataset", F.lit(1).alias("bad_lines")),
         stored.groupBy("dataset").agg(

@@ -2,7 +2,9 @@ SELECT
   file_id,
   dataset,
   found = names AS header_ok,
-  coalesce(array_to_string(list_filter(names, lambda n: n NOT IN found), ','), '') AS missing_columns,
+  coalesce(
+    array_to_string(list_filter(names, lambda n: n NOT IN found), ','), ''
+  ) AS missing_columns,
   coalesce(
     array_to_string(
       list_filter(found, lambda n, i: n NOT IN names AND list_position(found, n) = i), ','

@@ -1,5 +1,6 @@
 WITH all_columns AS (
-  SELECT dataset, generate_subscripts(names, 1)::INT AS column_position, unnest(names) AS column_name
+  SELECT
+    dataset, generate_subscripts(names, 1)::INT AS column_position, unnest(names) AS column_name
   FROM (${declared_columns})
 ),
 cells AS (

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import conditions as cond
-from crashlens.operators.deduplication import FINGERPRINT, fingerprinted
-from crashlens.operators.grouping import union_all
-from crashlens.operators.joins import lookup_join, salted_join, without_match
+from crashlens.operators.grouping import count_each, union_all
+from crashlens.operators.joins import match_counted_keys, salted_join
 from crashlens.sources.schemas import COLUMNS, CRASH, CRASH_TABLES, UNIT
 from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import materialize
@@ -21,11 +20,10 @@ def conflicting_units(tables: CrashTables) -> DataFrame:
     """The units with several differing ``versions``, and the columns in which those differ."""
     numbered = tables.stored("units").where(cond.has_unit_nbr())
     # Most units have one row, which their keys alone show. Only the others are compared.
-    repeated = numbered.groupBy(*UNIT).count().where(F.col("count") > 1)
+    repeated = materialize(numbered.groupBy(*UNIT).count().where(F.col("count") > 1).drop("count"))
     differing = [F.when(_varies(name), name) for name in COLUMNS["units"] if name not in UNIT]
     return (
-        lookup_join(numbered, repeated, UNIT, "left_semi")
-        .distinct()
+        match_counted_keys(tables.units, repeated, repeated.count(), "left_semi")
         .groupBy(*UNIT)
         .agg(
             F.count("*").alias("versions"),
@@ -41,21 +39,25 @@ def orphans(tables: CrashTables) -> DataFrame:
     ``crash_known`` tells a missing unit of a known crash from a crash that is missing altogether.
     """
 
-    def references(name: str) -> DataFrame:
-        key = UNIT if "unit_nbr" in COLUMNS[name] else CRASH
-        return fingerprinted(tables.stored(name), [F.lit(name).alias("table_name"), *key])
+    def keys(name: str) -> DataFrame:
+        if "unit_nbr" in COLUMNS[name]:
+            return tables.distinct(name, *UNIT)
+        return tables.distinct(name, *CRASH).withColumn("unit_nbr", F.lit(None))
 
-    # Few rows lack their unit, so repeats are removed after the join rather than before it.
-    unmatched = materialize(
-        without_match(union_all(map(references, DEPENDENT_TABLES)), tables.units, UNIT)
-        .groupBy("table_name", *UNIT)
-        .agg(F.count_distinct(*FINGERPRINT).alias("orphan_rows"))
+    rows_per_table = count_each(
+        UNIT,
+        units=tables.stored("units").where(cond.has_unit_nbr()),
+        **{name: keys(name) for name in DEPENDENT_TABLES},
     )
-    known_crashes = tables.units.select("crash_id", F.lit(True).alias("known")).distinct()
+    unmatched = materialize(rows_per_table.where(F.col("units") == 0))
+    known_crashes = tables.units.select("crash_id", F.lit(True).alias("crash_known")).distinct()
+    has_its_crash = (F.col("table_name") == "damages") & F.col("crash_known")
     return (
         salted_join(unmatched, known_crashes, CRASH, "left")
-        .where((F.col("table_name") != "damages") | F.isnull("known"))
-        .select(*unmatched.columns, F.isnotnull("known").alias("crash_known"))
+        .fillna({"crash_known": False})
+        .unpivot([*UNIT, "crash_known"], DEPENDENT_TABLES, "table_name", "orphan_rows")
+        .where((F.col("orphan_rows") > 0) & ~has_its_crash)
+        .select("table_name", *UNIT, "orphan_rows", "crash_known")
     )
 
 

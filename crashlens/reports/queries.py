@@ -54,7 +54,7 @@ def airbag_injury_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zip_alcohol_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where do drivers test positive unusually often? Rates keep large zips from leading by size."""
+    """Where do drivers test positive most often? Rates keep large zips from leading by size."""
     return people.alcohol_by_zip(CrashTables.read(spark, data_dir))
 
 

@@ -17,7 +17,7 @@ def approx_vehicles_per_make(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_crash_counts_rollup(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch per state and make, then estimate crashes at every coarser level from those."""
+    """Store a sketch per state and make, and estimate crashes at every coarser level from those."""
     sketches = estimates.crash_sketches(CrashTables.read(spark, data_dir))
     stored = replace_table(sketches, store_dir or new_folder(spark, "store"), "crash_sketches")
     return estimates.crashes_from_sketches(stored)

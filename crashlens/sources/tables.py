@@ -133,7 +133,7 @@ def observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Observati
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A handful of rows, such as a job's report, as a local relation that needs no Python worker."""
+    """A few rows, such as a job's report, as a local relation that needs no Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -105,7 +105,7 @@ class RunningTotals:
 
 
 def finish(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for the streams to end. If one fails or the wait is interrupted, none is left running."""
+    """Wait for the streams to end. If one fails or the wait is interrupted, all are stopped."""
     try:
         for query in queries:
             query.awaitTermination()

@@ -1,4 +1,4 @@
-"""Made-up tables, deliberately corrupted, that reach the corners which realistic data rarely does."""
+"""Made-up tables, deliberately corrupted, that reach corners which realistic data rarely does."""
 
 import random
 
@@ -10,8 +10,9 @@ HOT_CRASH = 6_999_999_999
 MISSING = [None, None, "", "NA", "UNKNOWN"]
 DAMAGE_SCALES = [*codes.HEAVY_DAMAGE_SCALES, "DAMAGED 4", "NO DAMAGE"]
 FACTORS = ["IMPAIRED - ALCOHOL", "ALCOHOL SUSPECTED", "SPEED TOO HIGH", "DROWSY", "ANIMAL, LOOSE"]
+PROPERTIES = ["NO DAMAGE", "GATE - NO DAMAGE", "NONE", '8" PIPE', "KERB, BENT", "FAÇADE"]
 VINS = [
-    *(f"{first}TESTVIN{middle}0000000{last}" for first in "AÄ😀" for middle in "xX " for last in "12"),
+    *(f"{first}TESTVIN{mid}0000000{last}" for first in "AÄ😀" for mid in "xX " for last in "12"),
     *(f"{number * 7_919_113:017d}" for number in range(250)),
     "0",
     "TESTVIN0123456789X",
@@ -55,13 +56,13 @@ VALUES = {
     "charge": ["SPEEDING", "SPEEDNG", "OVERSPEED, WORK AREA", 'RAN "STOP" SIGN', "§12", "NO COVER"],
     "charge_cat_id": ["SPEED", "COVER", None],
     "citation_nbr": ["007", "7", "0042"],
-    "damaged_property": ["NO DAMAGE", "GATE - NO DAMAGE", "NONE", '8" PIPE', "KERB, BENT", "FAÇADE"],
+    "damaged_property": PROPERTIES,
     "drvr_lic_endors_id": ["NONE", "TANK"],
     "drvr_lic_restric_id": ["NONE", "LENSES"],
 }
 
 ROWS_PER_TABLE = {"primary_person": 600, "units": 400, "damages": 150}
-CRASH_ID_FIELDS = ["", '""', "NA", "1.0", " 5", "5 ", "+5", "-5", '"5"', "005", "1e3", "9" * 20, "５"]
+ODD_CRASH_IDS = ["", '""', "NA", "1.0", " 5", "5 ", "+5", "-5", '"5"', "005", "1e3", "9" * 20, "５"]
 
 
 def messy_tables(seed):
@@ -77,7 +78,8 @@ def messy_tables(seed):
         headers = [declared, declared.lower(), f"{declared},É,,É", declared.partition(",")[2], ""]
         for number, header in enumerate(headers):
             lines = _lines(chance, dataset, tables[dataset]) if header else []
-            log += delivery(100 * (index + 1) + number, dataset, lines, chance.randint(1, 2), header)
+            file_id = 100 * (index + 1) + number
+            log += delivery(file_id, dataset, lines, chance.randint(1, 2), header)
     chance.shuffle(log)
     return {**tables, "csv_lines": log}
 
@@ -104,6 +106,7 @@ def _value(chance, column, kind):
 def _lines(chance, dataset, stored):
     good = [csv_line(dataset, row) for row in _rows(chance, dataset, 40) + chance.sample(stored, 8)]
     rest = [line.partition(",")[2] for line in good]
-    odd_ids = [f"{field},{chance.choice(rest)}" for field in CRASH_ID_FIELDS]
+    odd_ids = [f"{field},{chance.choice(rest)}" for field in ODD_CRASH_IDS]
     overflow = f"5,{2**31},{rest[0].partition(',')[2]}"
-    return [*good, *odd_ids, overflow, "", "-- PAGE BREAK --", "5", f"{good[0]},", f"1000,{rest[1]}"]
+    misfits = ["", "-- PAGE BREAK --", "5", f"{good[0]},"]
+    return [*good, *odd_ids, overflow, *misfits, f"1000,{rest[1]}"]

@@ -62,7 +62,9 @@ def test_with_a_male_is_not_the_same_as_without_a_female(spark):
     genders = [(1, "MALE"), (1, "MALE"), (1, "FEMALE"), (2, "MALE"), (2, "FEMALE")]
     tables = tables_of(
         spark,
-        primary_person=[person(crash, n, prsn_gndr_id=sex) for n, (crash, sex) in enumerate(genders)],
+        primary_person=[
+            person(crash, n, prsn_gndr_id=gender) for n, (crash, gender) in enumerate(genders)
+        ],
         units=[unit(crash, veh_lic_state_id=state) for crash, state in enumerate("BAA")],
     )
     assert tuples(standard.state_by_crashes_with_males(tables)) == [("A", 2)]
@@ -128,7 +130,11 @@ def test_speeding_counts_pairs_unless_it_is_read_strictly(spark):
         spark,
         units=[unit(1, veh_make_id="A", veh_lic_state_id="QA", veh_color_id="RED")],
         primary_person=[person(1, prsn_nbr=number, **LICENSED) for number in (1, 2)],
-        charges=[charge(1, "SPEEDING"), charge(1, "UNSAFE SPEED", prsn_nbr=3), charge(1, "speeding")],
+        charges=[
+            charge(1, "SPEEDING"),
+            charge(1, "UNSAFE SPEED", prsn_nbr=3),
+            charge(1, "speeding"),
+        ],
     )
     assert tuples(standard.makes_by_speeding(tables)) == [("A", 4)]
     assert tuples(strict.makes_by_speeding_charges(tables)) == [("A", 1)]

@@ -156,6 +156,17 @@ def test_the_job_command_passes_arguments_on_and_saves_the_result(spark, tmp_pat
     assert bag(spark.read.parquet(result)) == bag(spark.read.parquet(f"{store}/quarantine.parquet"))
 
 
+def test_the_deliver_command_logs_each_file_once(spark, tmp_path):
+    inbox, data = tmp_path / "inbox", str(tmp_path / "data")
+    inbox.mkdir()
+    arguments = parse_arguments(["deliver", "damages", str(inbox), data])
+    for crash_id in (1, 2):
+        (inbox / f"{crash_id}.csv").write_text(f"{header_line('damages')}\n{crash_id},GATE\nbad\n")
+        arguments.run(spark, arguments)
+    report = queries.ingest_csv_files(spark, data).where("file_count > 0")
+    assert tuples(report) == [("damages", 2, 4, 2, 0, 2, 2)]
+
+
 @pytest.mark.parametrize("words", [["new_folder", "data"], ["casualty_cube", "data", "surplus"]])
 def test_the_job_command_rejects_what_no_job_takes(words, capsys):
     with pytest.raises(SystemExit):

@@ -13,9 +13,10 @@ from tests.support import bag, frame, tables_of, tuples, unit, write_tables
 def test_repaired_codes_reach_the_analyses(spark, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(standardize, "MAX_BROADCAST_BYTES", broadcast_limit)
     styles = {1: "MOTORCYCLE", 2: "MOTORCYCLE", 3: "motorcycle ", 4: "MOTOR CYCLE", 5: None}
-    units = [unit(crash, vin=f"v{crash}", veh_body_styl_id=style) for crash, style in styles.items()]
+    units = [unit(n, vin=f"v{n}", veh_body_styl_id=style) for n, style in styles.items()]
     near_copy = {**units[0], "veh_body_styl_id": " MOTORCYCLE"}
-    data, store = write_tables(tmp_path / "data", units=[*units, near_copy]), str(tmp_path / "store")
+    data = write_tables(tmp_path / "data", units=[*units, near_copy])
+    store = str(tmp_path / "store")
 
     report = standardize.store_standardized(spark, data, store)
     assert bag(report) == bag([("primary_person", 0, 0, 0), ("units", 5, 2, 2)])
@@ -26,7 +27,7 @@ def test_repaired_codes_reach_the_analyses(spark, tmp_path, monkeypatch, broadca
 
 def test_a_renamed_code_shows_as_drift_in_its_column_alone(spark):
     def units(*flags):
-        rows = [unit(crash, veh_hnr_fl=flag, veh_color_id="RED") for crash, flag in enumerate(flags)]
+        rows = [unit(n, veh_hnr_fl=flag, veh_color_id="RED") for n, flag in enumerate(flags)]
         return tables_of(spark, units=rows)
 
     drift = code_drift(units("N", "N", "N", "Y"), units(*["N"] * 6, "YES", "YES"))

@@ -77,7 +77,8 @@ def test_many_positive_tests_make_a_hot_spot_and_a_single_one_does_not(spark):
 @pytest.mark.parametrize("positives", [(0, 0), (10, 10), (4, 5)])
 def test_zips_that_differ_only_by_chance_all_get_the_overall_rate(spark, positives):
     found = with_smoothed_rate(rates(spark, {"A": (10, positives[0]), "B": (10, positives[1])}))
-    assert tuples(found.select("smoothed_rate", "is_hot_spot")) == [(sum(positives) / 20, False)] * 2
+    overall = sum(positives) / 20
+    assert tuples(found.select("smoothed_rate", "is_hot_spot")) == [(overall, False)] * 2
 
 
 def test_no_public_cell_is_small_and_no_person_is_lost(spark, sample_dir):

@@ -107,7 +107,8 @@ def test_each_bad_line_gets_the_first_reason_that_applies(spark):
     good = ['+1,"-2147483648",,,"",007']
     lines = delivered(spark, "charges", [*reasons, *good])
     assert dict(tuples(deliveries.bad_lines(lines).select("line_text", "reason"))) == reasons
-    assert tuples(deliveries.good_rows(lines, "charges")) == [(1, -(2**31), None, None, None, "007")]
+    parsed = (1, -(2**31), None, None, None, "007")
+    assert tuples(deliveries.good_rows(lines, "charges")) == [parsed]
 
 
 @pytest.mark.parametrize(("sql_type", "bits"), [("int", 32), ("bigint", 64)])

@@ -27,7 +27,7 @@ def lookup(spark):
 
 @pytest.fixture
 def scores(spark):
-    rows = [("x", "b", 5), ("x", None, 5), ("x", "a", 5), ("x", "c", 3), ("y", "d", 1), ("y", "e", 2)]
+    rows = zip("xxxxyy", ["b", None, "a", "c", "d", "e"], [5, 5, 5, 3, 1, 2])
     return small_table(spark, rows, "team string, name string, score int")
 
 

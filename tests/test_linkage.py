@@ -69,7 +69,9 @@ def test_one_edit_links_are_true_and_connect_what_all_pairs_would(spark):
     texts = sorted({"".join(chance.choices("ABC", k=chance.randint(1, 9))) for _ in range(400)})
     links = tuples(one_edit_links(small_table(spark, enumerate(texts), "id bigint, text string")))
     ids = range(len(texts))
-    close = {(a, b) for a, b in combinations(ids, 2) if brute_force.one_edit_apart(texts[a], texts[b])}
+    close = {
+        (a, b) for a, b in combinations(ids, 2) if brute_force.one_edit_apart(texts[a], texts[b])
+    }
     assert close.issuperset(links)
     assert brute_force.components(ids, links) == brute_force.components(ids, close)
 
@@ -79,7 +81,8 @@ def test_long_charges_are_compared_to_their_last_letter(spark):
     spellings = [text, text.lower(), f"{text}, x!", text[1:], f"{text}YZ"]
     charges = [charge(number, spelling) for number, spelling in enumerate(spellings)]
     found = tuples(wordings.spelling_groups(tables_of(spark, charges=charges)))
-    assert bag([(len(form), rows, usual == text, total) for form, rows, usual, total in found]) == bag(
+    outline = [(len(form), rows, usual == text, total) for form, rows, usual, total in found]
+    assert bag(outline) == bag(
         [(20_000, 2, True, 4), (20_001, 1, True, 4), (19_999, 1, True, 4), (20_002, 1, False, 1)]
     )
 

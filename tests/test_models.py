@@ -29,7 +29,8 @@ def held_out_share(rows, key):
 
 def area_under_roc(outcomes, scores):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    rank_sum = scores.rank()[outcomes].sum()
+    return (rank_sum - positives * (positives + 1) / 2) / (positives * negatives)
 
 
 @pytest.mark.parametrize(
@@ -118,7 +119,8 @@ def test_charge_categories_hold_for_unseen_texts_and_can_be_loaded(spark, sample
 
 @pytest.mark.parametrize("category", [None, "LANE"])
 def test_charges_with_at_most_one_category_all_get_that(spark, category):
-    charges = [charge(n, f"DRIFTED {n}", charge_cat_id=category) for n in range(9)] + [charge(9, "")]
+    charges = [charge(n, f"DRIFTED {n}", charge_cat_id=category) for n in range(9)]
+    charges.append(charge(9, ""))
     texts = charge_categories.wordings(tables_of(spark, charges=charges))
     classified = charge_categories.classify(charge_categories.train(texts), texts)
     assert [row.predicted_category for row in classified.collect()] == [category] * 10
@@ -136,7 +138,8 @@ def test_body_styles_beat_the_commonest_style_on_held_out_crashes(spark, sample_
 
 def test_every_distinct_unit_row_gets_a_style(spark, messy_dir):
     rows = tuples(queries.impute_body_style(spark, messy_dir))
-    expected = "SELECT crash_id, unit_nbr, vin, veh_body_styl_id FROM (SELECT DISTINCT * FROM units)"
+    expected = """SELECT crash_id, unit_nbr, vin, veh_body_styl_id
+        FROM (SELECT DISTINCT * FROM units)"""
     assert bag([row[:4] for row in rows]) == bag(sql_rows(messy_dir, expected))
     assert not {row[5] for row in rows} & {None, "", "NA", "UNKNOWN"}
 
@@ -150,7 +153,9 @@ def test_body_styles_fall_back_on_wider_groups_and_ignore_held_out_rows(spark):
         (None, None, "NA", False),
     ]
     units = small_table(
-        spark, rows, "veh_make_id string, veh_mod_id string, veh_body_styl_id string, held_out boolean"
+        spark,
+        rows,
+        "veh_make_id string, veh_mod_id string, veh_body_styl_id string, held_out boolean",
     ).selectExpr("*", "struct(veh_make_id, veh_mod_id, 2020 AS veh_mod_year) AS vehicle")
     styles = {vehicle[:2]: style for vehicle, style in tuples(body_styles.style_table(units))}
     assert styles == {
@@ -164,7 +169,8 @@ def test_body_styles_fall_back_on_wider_groups_and_ignore_held_out_rows(spark):
 
 def test_no_style_is_predicted_if_none_is_known(spark):
     tables = tables_of(spark, units=[unit(1, veh_body_styl_id="NA")])
-    assert [row.predicted_style for row in body_styles.with_predicted_style(tables).collect()] == [None]
+    predicted = body_styles.with_predicted_style(tables).collect()
+    assert [row.predicted_style for row in predicted] == [None]
 
 
 def test_zip_profiles_are_four_tight_clusters(spark, sample_dir):
@@ -181,9 +187,10 @@ def test_zip_profiles_are_four_tight_clusters(spark, sample_dir):
 
 
 def test_zips_with_equal_rates_share_a_profile(spark):
+    sizes = {"07051": 20, "07052": 25, "07053": 19, "7054": 30, "07055\n": 30}
     drivers = [
         person(number, prsn_type_id="DRIVER", drvr_zip=code)
-        for code, count in {"07051": 20, "07052": 25, "07053": 19, "7054": 30, "07055\n": 30}.items()
+        for code, count in sizes.items()
         for number in range(count)
     ]
     rates = zip_profiles.rates_by_zip(tables_of(spark, primary_person=drivers))

@@ -25,7 +25,8 @@ def test_a_second_ingest_replaces_tables_and_quarantine(spark, tmp_path, sample_
     store = str(tmp_path)
     queries.ingest_csv_files(spark, sample_dir, store)
     queries.ingest_csv_files(spark, messy_dir, store)
-    for table, statement in [("damages", "delivered_damages"), ("quarantine", "quarantine_bad_lines")]:
+    statements = {"damages": "delivered_damages", "quarantine": "quarantine_bad_lines"}
+    for table, statement in statements.items():
         stored = spark.read.parquet(f"{store}/{table}.parquet")
         assert bag(stored) == bag(run_sql(messy_dir, read_sql(statement)))
 
@@ -38,7 +39,8 @@ def test_curated_tables_serve_as_data_and_need_no_more_curating(spark, tmp_path,
     assert bag(read_table(spark, twice, "units")) == bag(
         run_sql(messy_dir, "SELECT DISTINCT * FROM units")
     )
-    assert bag(vehicle_register(spark, twice)) == bag(run_sql(messy_dir, read_sql("vehicle_register")))
+    register = run_sql(messy_dir, read_sql("vehicle_register"))
+    assert bag(vehicle_register(spark, twice)) == bag(register)
 
 
 def test_curating_writes_nothing_if_a_table_or_a_column_is_missing(spark, tmp_path, messy_dir):
@@ -97,11 +99,12 @@ def test_corrections_may_come_out_of_order_and_twice(spark, tmp_path):
     late = write_tables(tmp_path / "late", csv_lines=delivery(2, "units", older, day=2))
     store = str(tmp_path / "store")
 
+    unnumbered = (1, None, None, "kept")
     assert colors(queries.upsert_unit_corrections(spark, data, store)) == bag(
-        [(1, 1, None, "replaced"), (1, None, None, "kept"), (2, 1, None, "kept"), (3, 1, None, "inserted")]
+        [(1, 1, None, "replaced"), unnumbered, (2, 1, None, "kept"), (3, 1, None, "inserted")]
     )
     after_both = bag(
-        [(1, 1, None, "kept"), (1, None, None, "kept"), (2, 1, "OLD", "replaced"), (3, 1, None, "kept")]
+        [(1, 1, None, "kept"), unnumbered, (2, 1, "OLD", "replaced"), (3, 1, None, "kept")]
     )
     assert colors(queries.upsert_unit_corrections(spark, late, store)) == after_both
     assert colors(queries.upsert_unit_corrections(spark, late, store)) == after_both
@@ -113,8 +116,9 @@ def test_a_failed_update_leaves_the_last_snapshot_in_force(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     assert table.read().isEmpty()
     table.publish(spark.range(3))
+    failing = spark.range(9).selectExpr("IF(id < 8, id, raise_error('made-up failure')) id")
     with pytest.raises(SparkRuntimeException, match="made-up failure"):
-        table.publish(spark.range(9).selectExpr("IF(id < 8, id, raise_error('made-up failure')) id"))
+        table.publish(failing)
     assert table.read().count() == 3
     table.publish(table.read().union(spark.range(2)))
     assert table.read().count() == 5

@@ -72,9 +72,10 @@ def test_a_late_female_counts_once_although_the_batch_fails_and_is_replayed(
 
 
 def test_a_running_stream_raises_an_alert_with_the_third_death_and_updates_it(spark, tmp_path):
-    data = write_tables(tmp_path / "data", primary_person=[dead_male(1), dead_male(2), dead_male(2)])
+    data = write_tables(tmp_path / "data", primary_person=[dead_male(n) for n in (1, 2, 2)])
     alerts = monitors.male_fatality_alerts(read_stream(spark, data, "primary_person"))
-    running = StreamStore(str(tmp_path / "store"), "1 second").update(alerts, "alerts", ["crash_id"])
+    store = StreamStore(str(tmp_path / "store"), "1 second")
+    running = store.update(alerts, "alerts", ["crash_id"])
 
     def after_batch(batch_id):
         deadline = time.monotonic() + 120
