@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +18,8 @@ from crashlens.sources.workspace import materialize
 # The weight, in persons, of the made-up cases that keep every coefficient finite.
 PRIOR_WEIGHT = 0.1
 
+TOLERANCE = 1e-4
+
 
 def person_features() -> dict[str, Column]:
     """A person's circumstances. None is derived from the severity or from a casualty count."""
@@ -76,7 +78,7 @@ def examples(tables: CrashTables) -> DataFrame:
     )
 
 
-def train(persons: DataFrame) -> GeneralizedLinearRegressionModel:
+def train(persons: DataFrame) -> LogisticRegressionModel:
     """Fit the model to those of :func:`examples` that have an outcome and aren't held out."""
     cases = (
         persons.where(F.isnotnull("serious") & ~F.col("held_out"))
@@ -91,16 +93,15 @@ def train(persons: DataFrame) -> GeneralizedLinearRegressionModel:
         [(bits, label, PRIOR_WEIGHT) for bits in single_bits for label in (0.0, 1.0)],
         "circumstances int, label double, weight double",
     )
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", predictionCol="risk", tol=1e-2
-    )
+    regression = LogisticRegression(family="binomial", weightCol="weight", tol=TOLERANCE)
     return regression.fit(materialize(_with_features(cases.unionByName(prior), feature_count)))
 
 
-def score(model: GeneralizedLinearRegressionModel, persons: DataFrame) -> DataFrame:
+def score(model: LogisticRegressionModel, persons: DataFrame) -> DataFrame:
     """Some of :func:`examples` with their ``risk``, from a fresh or a loaded model."""
     scored = model.transform(_with_features(persons, model.numFeatures))
-    return scored.drop("circumstances", "features")
+    risk = vector_to_array(F.col("probability"))[1].alias("risk")
+    return scored.select(*persons.columns, risk).drop("circumstances")
 
 
 def _bits(features: dict[str, Column], first_bit: int) -> Column:

@@ -53,34 +53,44 @@ def entries_with_kind(tables: CrashTables) -> DataFrame:
     )
 
 
-def discover_kinds(wordings: DataFrame) -> list[str]:
-    """The names of the kinds, from distinct ``words`` and their ``entries``; commonest first."""
+def discover_kinds(wordings: DataFrame) -> DataFrame:
+    """The ``name``, ``topic_nbr`` and ``topic`` of each kind, from ``words`` and their ``entries``.
+
+    Denials such as "no damage" compete like kinds, so that they gather their own typing slips.
+    """
     enough = wordings.select(F.greatest(F.sum("entries") * MIN_KIND_SHARE, F.lit(MIN_KIND_ENTRIES)))
-    names = wordings.where((F.length("words") <= MAX_KIND_LENGTH) & ~_says_nothing())
+    names = wordings.where(F.length("words").between(1, MAX_KIND_LENGTH))
     common = top_k(names.where(F.col("entries") >= enough.scalar()), "entries", MAX_KINDS, "words")
+    candidates = common.withColumns({"trigrams": trigrams("words"), "denies": _says_nothing()})
 
     kinds: list[Row] = []
-    for candidate in common.withColumn("trigrams", trigrams("words")).collect():
+    for candidate in candidates.collect():
         own = set(candidate.trigrams)
         if all(len(own.intersection(k.trigrams)) < MIN_MATCH * len(k.trigrams) for k in kinds):
             # A bare name takes over from a longer form that happened to be more common.
             kinds = [kind for kind in kinds if not own.issubset(kind.trigrams)] + [candidate]
-    return [kind.words for kind in kinds]
+
+    things = enumerate((kind.words for kind in kinds if not kind.denies), start=1)
+    rows = [(name, number, name) for number, name in things]
+    rows += [(kind.words, 0, NO_PROPERTY) for kind in kinds if kind.denies]
+    return small_table(wordings.sparkSession, rows, "name string, topic_nbr int, topic string")
 
 
-def best_kinds(wordings: DataFrame, kinds: list[str]) -> DataFrame:
-    """For the ``words`` that name any kind, the one they match best; the commoner one on a tie."""
-    index = (
-        small_table(wordings.sparkSession, enumerate(kinds, 1), "topic_nbr int, topic string")
-        .withColumn("trigrams", F.size(trigrams("topic")))
-        .withColumn("trigram", F.explode(trigrams("topic")))
+def best_kinds(wordings: DataFrame, kinds: DataFrame) -> DataFrame:
+    """For the ``words`` that name any kind, the one they match best; the commoner one on a tie.
+
+    A thing wins over a denial, as in "GATE - NO DAMAGE".
+    """
+    index = kinds.select(
+        "*", F.size(trigrams("name")).alias("size"), F.explode(trigrams("name")).alias("trigram")
     )
-    best = F.max_by(F.struct("topic_nbr", "topic", "match"), F.struct("match", -F.col("topic_nbr")))
+    number = F.col("topic_nbr")
+    best = F.max_by(F.struct(number, "topic", "match"), F.struct(number > 0, "match", -number))
     return (
         wordings.select("words", F.explode(trigrams("words")).alias("trigram"))
         .join(F.broadcast(index), "trigram")
-        .groupBy("words", "topic_nbr", "topic")
-        .agg((F.count("*") / F.max("trigrams")).alias("match"))
+        .groupBy("words", *kinds.columns)
+        .agg((F.count("*") / F.max("size")).alias("match"))
         .where(F.col("match") >= MIN_MATCH)
         .groupBy("words")
         .agg(best.alias("best"))

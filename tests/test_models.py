@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 
 from crashlens.models import (
     body_styles,
@@ -61,11 +61,19 @@ def test_injury_risk_ranks_held_out_persons_and_can_be_loaded(spark, sample_dir,
     assert area_under_roc(unseen.serious, unseen.risk) >= 0.8
     assert unseen.risk.mean() == pytest.approx(unseen.serious.mean(), abs=0.02)
 
-    loaded = GeneralizedLinearRegressionModel.load(model_dir)
+    loaded = LogisticRegressionModel.load(model_dir)
     everyone = injury_risk.score(loaded, injury_risk.examples(CrashTables.read(spark, sample_dir)))
     assert bag(everyone.where("serious IS NOT NULL").toArrow()) == bag(scored)
 
 
+def test_injury_risk_is_as_good_with_five_hundred_times_the_persons(spark, sample_dir):
+    persons = injury_risk.examples(CrashTables.read(spark, sample_dir)).dropna().checkpoint()
+    model = injury_risk.train(persons.selectExpr("*", "explode(sequence(1, 500)) AS copy"))
+    unseen = injury_risk.score(model, persons.where("held_out")).toArrow().to_pandas()
+    assert area_under_roc(unseen.serious, unseen.risk) >= 0.8
+    assert unseen.risk.mean() == pytest.approx(unseen.serious.mean(), abs=0.02)
+
+
 def test_injury_risk_learns_nothing_from_held_out_persons(spark):
     rows = [(0, False, False)] * 50 + [(0, True, True)] * 50
     persons = small_table(spark, rows, "circumstances int, serious boolean, held_out boolean")
@@ -212,6 +220,14 @@ def test_property_kinds_are_recovered_from_decorated_and_mistyped_entries(spark)
     assert {row.damaged_property: row.topic for row in entries} == truth | {None: "(no property)"}
 
 
+def test_a_recurring_slip_in_a_denial_is_not_a_kind_of_property(spark):
+    # Made-up entries, with a deliberate typing slip.
+    texts = ["NO DAMAGE"] * 9 + ["NO DAAGE"] * 3 + ["GATE"] * 2 + [""] * 20
+    tables = tables_of(spark, damages=[damage(number, text) for number, text in enumerate(texts)])
+    topics = property_kinds.entries_with_kind(tables).select("topic_nbr", "topic")
+    assert bag(topics) == {(0, "(no property)"): 32, (1, "gate"): 2}
+
+
 def test_nearly_all_real_entries_fall_under_a_few_kinds(spark, sample_dir):
     entries = tuples(queries.damaged_property_topics(spark, sample_dir))
     distinct = sql_rows(sample_dir, "SELECT DISTINCT * FROM damages")
