@@ -144,6 +144,15 @@ def save_answer(analysis: Analysis, answer: DataFrame, output_dir: str) -> Saved
     return SavedAnswer(analysis, rows, row_count, headline)
 
 
+def saved_or_computed(analysis: Analysis, tables: CrashTables, output_dir: str) -> DataFrame:
+    """The answer that stands complete in its folder below ``output_dir``, or else a new one."""
+    answer = analysis.answer(tables)
+    folder = files.join(output_dir, analysis.folder)
+    if files.holds(answer.sparkSession, folder, "_SUCCESS"):
+        return read_csv_folder(answer.sparkSession, folder, answer.schema, keep_empty_text=True)
+    return answer
+
+
 def as_text(analysis: Analysis, answer: DataFrame) -> DataFrame:
     """An answer as ``folder``, ``value_1`` and ``value_2``, a shape that all ten can share."""
     first, second = [*map(F.col, answer.columns), F.lit(None)][:2]

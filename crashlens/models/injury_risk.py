@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,15 +93,20 @@ def train(persons: DataFrame) -> LogisticRegressionModel:
         [(bits, label, PRIOR_WEIGHT) for bits in single_bits for label in (0.0, 1.0)],
         "circumstances int, label double, weight double",
     )
+    features = array_to_vector(F.array(*map(_has_feature, range(feature_count))))
     regression = LogisticRegression(family="binomial", weightCol="weight", tol=TOLERANCE)
-    return regression.fit(materialize(_with_features(cases.unionByName(prior), feature_count)))
+    return regression.fit(materialize(cases.unionByName(prior).withColumn("features", features)))
 
 
 def score(model: LogisticRegressionModel, persons: DataFrame) -> DataFrame:
-    """Some of :func:`examples` with their ``risk``, from a fresh or a loaded model."""
-    scored = model.transform(_with_features(persons, model.numFeatures))
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    return scored.select(*persons.columns, risk).drop("circumstances")
+    """Some of :func:`examples` with their ``risk``, from a fresh or a loaded model.
+
+    This is plain arithmetic on the coefficients. ``model.transform`` would build a vector for each
+    row, and fails for a fresh model once the session has observed any metrics.
+    """
+    weights = enumerate(model.coefficients.toArray().tolist())
+    log_odds = sum((weight * _has_feature(bit) for bit, weight in weights), model.intercept)
+    return persons.withColumn("risk", 1 / (1 + F.exp(-log_odds))).drop("circumstances")
 
 
 def _bits(features: dict[str, Column], first_bit: int) -> Column:
@@ -110,6 +115,5 @@ def _bits(features: dict[str, Column], first_bit: int) -> Column:
     return F.bit_or(sum(F.when(holds, 1 << bit).otherwise(0) for bit, holds in numbered))
 
 
-def _with_features(rows: DataFrame, feature_count: int) -> DataFrame:
-    bits = F.array(*(F.getbit("circumstances", F.lit(bit)) for bit in range(feature_count)))
-    return rows.withColumn("features", array_to_vector(bits.cast("array<double>")))
+def _has_feature(bit: int) -> Column:
+    return F.getbit("circumstances", F.lit(bit)).cast("double")

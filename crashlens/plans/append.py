@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.analyses.catalog import ANALYSES, Analysis, as_text
+from crashlens.analyses.catalog import ANALYSES, Analysis, as_text, saved_or_computed
 from crashlens.operators.grouping import add_up, count_each, union_all
 from crashlens.operators.joins import rows_not_in
 from crashlens.parallel import run_together
@@ -79,13 +79,13 @@ def refresh_answers(lines: DataFrame, store_dir: str, output_dir: str) -> DataFr
     """Append the deliveries, overwrite the ten CSV folders, and list the answer rows that changed.
 
     Each row comes with how often it occurs before and after, so a changed count shows as one row
-    gone and one new.
+    gone and one new. Before is what the folder held, or, if there is none, what the tables gave.
     """
     spark = lines.sparkSession
     old_tables = CrashTables.read(spark, store_dir)
 
     def old_answer(analysis: Analysis) -> DataFrame:
-        return materialize(as_text(analysis, analysis.answer(old_tables)))
+        return materialize(as_text(analysis, saved_or_computed(analysis, old_tables, output_dir)))
 
     before = run_together(spark, [partial(old_answer, each) for each in ANALYSES.values()])
     append_deliveries(lines, store_dir)

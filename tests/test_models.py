@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 
+from crashlens.analyses.queries import two_wheeler_vins
 from crashlens.models import (
     body_styles,
     charge_categories,
@@ -81,6 +82,12 @@ def test_injury_risk_learns_nothing_from_held_out_persons(spark):
     assert all(0 < row.risk < 0.02 for row in scored.collect())
 
 
+def test_a_fresh_injury_model_scores_in_a_session_that_has_saved_answers(spark, messy_dir):
+    two_wheeler_vins(spark, messy_dir)
+    risks = [row.risk for row in queries.serious_injury_model(spark, messy_dir).collect()]
+    assert risks and all(0 < risk < 1 for risk in risks)
+
+
 def test_injury_features_never_look_at_the_outcome(spark):
     features = str(injury_risk.person_features() | injury_risk.unit_features())
     assert "prsn_rest_id" in features

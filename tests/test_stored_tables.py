@@ -82,6 +82,20 @@ def test_an_append_completes_an_interrupted_one_and_then_adds_nothing(spark, tmp
     assert bag(read_table(spark, store, "damages")) == bag(expected)
 
 
+def test_a_refresh_reports_against_the_saved_answers_even_if_rows_came_between(spark, tmp_path):
+    def motorcycle(crash_id, vin):
+        return unit(crash_id, vin=vin, veh_body_styl_id="MOTORCYCLE")
+
+    first = delivery(1, "units", [motorcycle(2, "V2")])
+    data = write_tables(tmp_path / "data", units=[motorcycle(1, "")], csv_lines=first)
+    folders = data, str(tmp_path / "store"), str(tmp_path / "answers")
+    assert tuples(queries.refresh_analyses(spark, *folders)) == [("Analysis2", "V2", None, 0, 1)]
+
+    # What a refresh leaves that dies after its append.
+    write_tables(folders[1], units=[motorcycle(3, "V2")])
+    assert tuples(queries.refresh_analyses(spark, *folders)) == [("Analysis2", "V2", None, 1, 2)]
+
+
 @pytest.mark.parametrize("size", [3, joins.MAX_BROADCAST_KEYS + 1])
 def test_new_rows_are_the_same_with_and_without_the_broadcast(spark, size):
     # These two have the same hash, because Spark's hash functions skip nulls.
