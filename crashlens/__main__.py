@@ -15,6 +15,8 @@ from crashlens.plans.ingest import log_files
 from crashlens.session import build_session
 from crashlens.sources.schemas import DATASETS
 
+log = logging.getLogger("crashlens")
+
 JOB_PACKAGES = (
     "analyses",
     "plans",
@@ -78,12 +80,16 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command in a session of its own."""
+    """Run a command in a session of its own. A failure is logged and gives exit status 1."""
     arguments = parse_arguments(argv)
     logging.basicConfig(filename=arguments.log_file, format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("crashlens").setLevel(logging.INFO)
-    with build_session("crashlens") as spark:
-        arguments.run(spark, arguments)
+    log.setLevel(logging.INFO)
+    try:
+        with build_session("crashlens") as spark:
+            arguments.run(spark, arguments)
+    except Exception as error:
+        log.exception("The %s command failed", arguments.command)
+        raise SystemExit(f"crashlens: {error}") from error
 
 
 def _run_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.aggregates import commonest
 from crashlens.functions.conditions import is_known
 from crashlens.models.holdout import is_held_out
-from crashlens.operators.joins import lookup_join, salted_join
+from crashlens.operators.joins import dictionary_join, lookup_join
 from crashlens.sources.schemas import UNIT
 from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import materialize
@@ -35,7 +35,7 @@ def with_predicted_style(tables: CrashTables) -> DataFrame:
     units = materialize(
         tables.distinct("units", *UNIT, "vin", "veh_body_styl_id", held_out, vehicle)
     )
-    return salted_join(units, style_table(units), ["vehicle"]).drop("vehicle")
+    return dictionary_join(units, style_table(units), ["vehicle"]).drop("vehicle")
 
 
 def style_table(units: DataFrame) -> DataFrame:

@@ -12,14 +12,18 @@ from crashlens.functions.aggregates import commonest
 from crashlens.functions.text import plain_words, trigrams
 from crashlens.models.holdout import is_held_out
 from crashlens.sources.tables import CrashTables
+from crashlens.sources.workspace import materialize
 
 HASHED_TRIGRAMS = 2**13
 SMOOTHING = 0.1
 
 
 def wordings(tables: CrashTables) -> DataFrame:
-    """Each charge text with the clerks' usual category, its ``coded_rows`` and ``held_out``."""
-    return (
+    """Each charge text with the clerks' usual category, its ``coded_rows`` and ``held_out``.
+
+    They are computed right away. None is held out if that would leave nothing to learn from.
+    """
+    texts = materialize(
         tables.charges.where(F.isnotnull("charge"))
         .groupBy("charge", "charge_cat_id")
         .agg(F.count("charge_cat_id").alias("votes"))
@@ -30,6 +34,7 @@ def wordings(tables: CrashTables) -> DataFrame:
         )
         .withColumn("held_out", F.isnotnull("clerk_category") & is_held_out("charge"))
     )
+    return texts.withColumn("held_out", F.lit(False)) if _training(texts).isEmpty() else texts
 
 
 def train(texts: DataFrame) -> PipelineModel | None:
@@ -38,7 +43,7 @@ def train(texts: DataFrame) -> PipelineModel | None:
     Its features are letter trigrams, most of which survive a typing slip or an abbreviation. It
     takes a single pass. A text weighs the square root of how often it was coded.
     """
-    coded = texts.where(F.isnotnull("clerk_category") & ~F.col("held_out"))
+    coded = _training(texts)
     categories = StringIndexer(inputCol="clerk_category", outputCol="label").fit(coded)
     if not categories.labels:
         return None
@@ -62,5 +67,9 @@ def classify(model: PipelineModel | None, charges: DataFrame) -> DataFrame:
     return model.transform(_with_trigrams(charges)).select(*charges.columns, "predicted_category")
 
 
+def _training(texts: DataFrame) -> DataFrame:
+    return texts.where(F.isnotnull("clerk_category") & ~F.col("held_out"))
+
+
 def _with_trigrams(charges: DataFrame) -> DataFrame:
     return charges.withColumn("trigrams", trigrams(plain_words("charge")))

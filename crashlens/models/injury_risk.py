@@ -95,7 +95,9 @@ def train(persons: DataFrame) -> LogisticRegressionModel:
     )
     features = array_to_vector(F.array(*map(_has_feature, range(feature_count))))
     regression = LogisticRegression(family="binomial", weightCol="weight", tol=TOLERANCE)
-    return regression.fit(materialize(cases.unionByName(prior).withColumn("features", features)))
+    # Every iteration runs a task per partition, so the few cases shouldn't lie in many.
+    training = cases.unionByName(prior).hint("rebalance").withColumn("features", features)
+    return regression.fit(materialize(training))
 
 
 def score(model: LogisticRegressionModel, persons: DataFrame) -> DataFrame:

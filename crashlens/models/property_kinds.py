@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import plain_words, trigrams
-from crashlens.operators.joins import salted_join
+from crashlens.operators.joins import dictionary_join
 from crashlens.operators.ranking import top_k
 from crashlens.sources.tables import CrashTables, small_table
 from crashlens.sources.workspace import materialize
@@ -44,7 +44,7 @@ def entries_with_kind(tables: CrashTables) -> DataFrame:
     matches = best_kinds(wordings, discover_kinds(wordings))
     unmatched_nbr = F.when(_says_nothing(), 0).otherwise(-1)
     unmatched = F.when(_says_nothing(), NO_PROPERTY).otherwise(OTHER_PROPERTY)
-    return salted_join(entries, matches, ["words"], "left").select(
+    return dictionary_join(entries, matches, ["words"], "left").select(
         "crash_id",
         "damaged_property",
         F.coalesce("topic_nbr", unmatched_nbr).alias("topic_nbr"),

@@ -40,7 +40,7 @@ def driver_death_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_charges(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give every charge wording an offence category, also speeding that never says SPEED."""
-    texts = materialize(charge_categories.wordings(CrashTables.read(spark, data_dir)))
+    texts = charge_categories.wordings(CrashTables.read(spark, data_dir))
     model = charge_categories.train(texts)
     if model is not None:
         model.save(model_dir or new_folder(spark, "charge_model"))

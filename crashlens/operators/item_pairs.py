@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.grouping import add_up, union_all
-from crashlens.operators.joins import lookup_join, salted_join
+from crashlens.operators.joins import dictionary_join, lookup_join, salted_join
 from crashlens.sources.workspace import materialize
 
 # A basket of up to this many items has its pairs listed. Larger ones are searched instead.
@@ -23,7 +23,7 @@ def frequent_pairs(items: DataFrame, max_listed_items: int = MAX_LISTED_ITEMS) -
     # An entry is an item together with the number of baskets that hold it.
     entry = F.struct("item", F.col("count").alias("baskets")).alias("entry")
     entries = materialize(
-        salted_join(held, _recurring(held, "item"), ["item"]).select("basket", entry)
+        dictionary_join(held, _recurring(held, "item"), ["item"]).select("basket", entry)
     )
     sizes = _recurring(entries, "basket")
     is_small = F.col("count") <= max_listed_items

@@ -1,24 +1,35 @@
 """Equi-joins that hold up when one key has a large share of the rows. A null key matches nothing.
 
-:func:`lookup_join` is for keys that are normally well spread, and leaves the odd hot one to
-adaptive execution. :func:`salted_join` is for keys that are expected to be hot, and pays a counting
-pass to split them itself. Neither forces a broadcast; Spark picks one when a side is small. Where
-both sides are already reduced to a few rows per key, a plain join needs neither.
+- :func:`lookup_join` is for keys that are normally well spread, and leaves the odd hot one to
+  adaptive execution.
+- :func:`salted_join` is for keys that are expected to be hot, and pays a counting pass to split
+  them itself.
+- :func:`dictionary_join` and :func:`match_counted_keys` are for a side that is usually small. They
+  broadcast it if its measured size allows, and else fall back on one of the two above.
+
+Where both sides are already reduced to a few rows per key, a plain join will do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.functions.aggregates import total
 from crashlens.operators.grouping import count_each
 from crashlens.operators.hot_keys import salts_by_bucket, salts_by_key
+from crashlens.sources.workspace import materialize
 
 # The most rows of numeric keys that are broadcast; their hash table takes about 200 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# The most that is broadcast of rows with text, counting that text and this much for each row.
+MAX_BROADCAST_BYTES = 64 * 2**20
+ROW_OVERHEAD_BYTES = 150
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -89,6 +100,45 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def dictionary_join(
+    rows: DataFrame, dictionary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a table of wordings or codes, which is usually small and has some very hot keys."""
+    dictionary = materialize(dictionary)
+    if fits_broadcast(dictionary):
+        return rows.join(F.broadcast(dictionary), list(keys), how)
+    return salted_join(rows, dictionary, keys, how)
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether rows are small enough to broadcast. They are measured right away."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
+    return stored.select(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
+
+
+@contextmanager
+def prepared_left_join(
+    lookup: DataFrame, keys: Sequence[str], gauge: DataFrame
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A salted left join to ``lookup`` for repeated use, as in every micro-batch of a stream.
+
+    The lookup is cached, partitioned and sorted until the block ends, so each join shuffles only
+    the rows. The keys that are split are those that are hot in ``gauge``.
+    """
+    salts, salted_keys = _or_one(salts_by_bucket(gauge, keys)), [*keys, "_salt"]
+    copied = lookup.withColumn("_salt", _every_salt(salts))
+    cached = copied.repartition(*salted_keys).sortWithinPartitions(*salted_keys).persist()
+
+    def join(rows: DataFrame) -> DataFrame:
+        dealt = rows.withColumn("_salt", _one_salt(salts))
+        return dealt.join(cached, salted_keys, "left").drop("_salt")
+
+    try:
+        yield join
+    finally:
+        cached.unpersist()
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Each row with aggregates over its group. Unlike a window, no group has to fit in one task.
 
@@ -97,26 +147,23 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return salted_join(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
 
-def full_outer_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    gauges: tuple[DataFrame, DataFrame] | None = None,
-) -> DataFrame:
-    """Every matching pair, and the unmatched rows of both sides.
+def distinct_full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every matching pair of distinct rows, and the unmatched distinct rows of both sides.
+
+    The keys are counted right away. If none is hot, one shuffle of each side serves both to remove
+    repeats and to join.
 
     Spark can't split a hot key of a full outer join. So the side on which a key is hot is dealt
     out, and the other side's rows of that key are copied to meet it. Those rows are known to have
     partners, so a copy that happens to find none under its salt is dropped.
-
-    The keys are counted right away, in the sides or in ``gauges`` that hold the very same keys.
     """
-    left_salts, right_salts = (salts_by_key(side, keys) for side in gauges or (left, right))
+    left_salts, right_salts = salts_by_key(left, keys), salts_by_key(right, keys)
     if left_salts is None and right_salts is None:
-        return left.join(right, list(keys), "full")
+        left, right = left.repartition(*keys), right.repartition(*keys)
+        return left.distinct().join(right.distinct(), list(keys), "full")
 
-    dealt_left = _deal_and_copy(left, keys, "left", left_salts, "right", right_salts)
-    dealt_right = _deal_and_copy(right, keys, "right", right_salts, "left", left_salts)
+    dealt_left = _deal_and_copy(left.distinct(), keys, "left", left_salts, "right", right_salts)
+    dealt_right = _deal_and_copy(right.distinct(), keys, "right", right_salts, "left", left_salts)
     joined = dealt_left.join(dealt_right, [*keys, "_left_salt", "_right_salt"], "full")
     is_pair = F.isnotnull("_left_copies") & F.isnotnull("_right_copies")
     was_not_copied = F.coalesce("_left_copies", "_right_copies") == 1
@@ -133,7 +180,7 @@ def _deal_and_copy(
     other_salts: Column | None,
 ) -> DataFrame:
     """One side of a full outer join: dealt over its own salts, copied over the other side's."""
-    salts, other_salts = (F.lit(1) if each is None else each for each in (salts, other_salts))
+    salts, other_salts = _or_one(salts), _or_one(other_salts)
     has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
     return (
         rows.withColumn(f"_{side}_salt", _one_salt(salts))
@@ -142,6 +189,10 @@ def _deal_and_copy(
     )
 
 
+def _or_one(salts: Column | None) -> Column:
+    return F.lit(1) if salts is None else salts
+
+
 def _one_salt(salts: Column) -> Column:
     """One of a key's salts. It comes from the row's values, so a retried task picks the same."""
     return F.when(salts > 1, F.pmod(F.xxhash64("*"), salts).cast("int")).otherwise(0)

@@ -7,19 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.functions.aggregates import total
 from crashlens.operators.grouping import add_up
-from crashlens.operators.joins import lookup_join
+from crashlens.operators.joins import fits_broadcast, lookup_join
 from crashlens.parallel import run_together
 from crashlens.plans.curate import require_apart
 from crashlens.quality.column_values import CODE_COLUMNS, spelling_variants
 from crashlens.sources.tables import CrashTables, observed, replace_curated_table, small_table
 from crashlens.sources.workspace import materialize
 
-# Variants up to this size are broadcast, counting their text and this much for each one's row.
-MAX_BROADCAST_BYTES = 64 * 2**20
-ROW_OVERHEAD_BYTES = 100
-
 
 def store_standardized(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
     """Replace persons and units in ``store_dir`` with those of ``data_dir``, their codes repaired.
@@ -30,8 +25,7 @@ def store_standardized(spark: SparkSession, data_dir: str, store_dir: str) -> Da
     require_apart(spark, data_dir, store_dir)
     tables = CrashTables.read(spark, data_dir)
     variants = materialize(spelling_variants(tables))
-    row_bytes = F.octet_length(F.concat("spelling", "usual_spelling")) + ROW_OVERHEAD_BYTES
-    are_few = variants.select(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
+    are_few = fits_broadcast(variants)
 
     def store(name: str) -> tuple[str, int]:
         repaired = with_usual_spellings(tables.stored(name), name, variants, are_few)

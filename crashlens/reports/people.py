@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.functions import conditions as cond
 from crashlens.functions.aggregates import share
 from crashlens.operators.grouping import add_up, merge_flags, union_all
-from crashlens.operators.joins import full_outer_join, lookup_join
+from crashlens.operators.joins import distinct_full_join, lookup_join
 from crashlens.sources.schemas import UNIT
 from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import materialize
@@ -35,13 +35,10 @@ def persons_with_units(tables: CrashTables) -> DataFrame:
     ``found_in`` is ``both``, ``person_only`` or ``unit_only``. Both tables have a ``death_cnt``,
     which become ``person_death_cnt`` and ``unit_death_cnt``.
     """
-    persons = tables.persons.withColumnRenamed("death_cnt", "person_death_cnt")
-    units = tables.units.withColumnRenamed("death_cnt", "unit_death_cnt")
-    wide = full_outer_join(
-        persons.withColumn("is_person", F.lit(True)),
-        units.withColumn("is_unit", F.lit(True)),
-        UNIT,
-        gauges=(tables.stored("primary_person"), tables.stored("units")),
+    persons = tables.stored("primary_person").withColumnRenamed("death_cnt", "person_death_cnt")
+    units = tables.stored("units").withColumnRenamed("death_cnt", "unit_death_cnt")
+    wide = distinct_full_join(
+        persons.withColumn("is_person", F.lit(True)), units.withColumn("is_unit", F.lit(True)), UNIT
     )
     found_in = (
         F.when(F.isnull("is_unit"), "person_only")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from crashlens.analyses.standard import male_fatality_crashes
 from crashlens.functions import conditions as cond
 from crashlens.operators.deduplication import FINGERPRINT, fingerprinted, without_nearby_copies
 from crashlens.operators.grouping import union_all
+from crashlens.operators.joins import prepared_left_join
 from crashlens.sources.deliveries import fault, feeds, is_data_line, is_header
 from crashlens.sources.schemas import CRASH, UNIT
 from crashlens.sources.tables import CrashTables
@@ -34,16 +36,13 @@ def male_fatality_alerts(persons: DataFrame) -> DataFrame:
     return male_fatality_crashes(CrashTables.of(primary_person=persons))
 
 
-def unit_makes(units: DataFrame) -> DataFrame:
-    """The makes of each unit, partitioned and sorted for joining.
-
-    Once this is cached, a micro-batch shuffles only its own charges.
-    """
-    makes = units.where(cond.has_unit_nbr()).select(*UNIT, "veh_make_id").distinct()
-    return makes.repartition(*UNIT).sortWithinPartitions(*UNIT)
+def make_lookup(tables: CrashTables) -> AbstractContextManager[Callable[[DataFrame], DataFrame]]:
+    """A join that gives rows the makes of their unit. The charges so far show which are hot."""
+    makes = tables.units.where(cond.has_unit_nbr()).select(*UNIT, "veh_make_id").distinct()
+    return prepared_left_join(makes, UNIT, gauge=tables.stored("charges"))
 
 
-def speeding_changes(charges: DataFrame, makes: DataFrame) -> DataFrame:
+def speeding_changes(charges: DataFrame, with_makes: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """What to add to each make's ``speeding_charges`` and ``crashes`` as charges arrive.
 
     A charge counts for every make of its unit, and under null if the unit is unknown.
@@ -52,7 +51,7 @@ def speeding_changes(charges: DataFrame, makes: DataFrame) -> DataFrame:
     # Each charge also stands for its crash, as a row without a fingerprint. One state serves both.
     is_charge = F.col("is_charge")
     facts = (
-        speeding.join(makes, list(UNIT), "left")
+        with_makes(speeding)
         .withColumn("is_charge", F.explode(F.lit([True, False])))
         .withColumns({name: F.when(is_charge, F.col(name)) for name in FINGERPRINT})
         .drop("unit_nbr")

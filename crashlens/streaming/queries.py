@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.operators.deduplication import distinct_rows
 from crashlens.sources.deliveries import QUARANTINE, bad_lines, good_rows
 from crashlens.sources.schemas import DELIVERY_LOG
-from crashlens.sources.tables import read_table
+from crashlens.sources.tables import CrashTables, read_table
 from crashlens.sources.workspace import new_folder
 from crashlens.streaming import monitors
 from crashlens.streaming.runtime import StreamStore, finish, read_stream
@@ -58,13 +58,10 @@ def stream_speeding_by_make(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the speeding totals of each make, looking the vehicles up in the stored units."""
-    makes = monitors.unit_makes(read_table(spark, data_dir, "units")).persist()
-    try:
-        changes = monitors.speeding_changes(read_stream(spark, data_dir, "charges"), makes)
+    with monitors.make_lookup(CrashTables.read(spark, data_dir)) as with_makes:
+        changes = monitors.speeding_changes(read_stream(spark, data_dir, "charges"), with_makes)
         store = _store(spark, store_dir, interval)
         return store.add(changes, "speeding_by_make", ["veh_make_id"]).final_rows()
-    finally:
-        makes.unpersist()
 
 
 def stream_alcohol_zips(

@@ -1,4 +1,4 @@
-"""No task gets a hot group to itself, whether that is one crash or the copies of one row."""
+"""No task gets a hot group to itself: not one crash, one unit's charges or the copies of a row."""
 
 import io
 import re
@@ -49,7 +49,7 @@ HOT_RECORDS = {
 
 @pytest.fixture(scope="module")
 def hot_dir(spark, sample_dir, tmp_path_factory):
-    """The sample tables, many copies of one row in crash 1, and as many units in crash 2."""
+    """The sample, with many copies of a row in crash 1, units in crash 2 and charges in crash 3."""
     folder = str(tmp_path_factory.mktemp("hot"))
     numbers = F.explode(F.sequence(F.lit(1), F.lit(GROUP_ROWS)))
     for name in CRASH_TABLES:
@@ -57,6 +57,10 @@ def hot_dir(spark, sample_dir, tmp_path_factory):
         copies = frame(spark, name, [HOT_RECORDS[name]]).withColumn("number", numbers)
         pile_up = copies.withColumns({"crash_id": F.lit(2), "unit_nbr": F.col("number")})
         hot = copies.select(*usual.columns).union(pile_up.select(*usual.columns))
+        if name == "charges":
+            ticket = F.col("number").cast("string")
+            tickets = copies.withColumns({"crash_id": F.lit(3), "citation_nbr": ticket})
+            hot = hot.union(tickets.select(*usual.columns))
         usual.union(hot).write.parquet(table_path(folder, name))
     return folder
 

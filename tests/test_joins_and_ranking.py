@@ -86,7 +86,8 @@ def test_counted_keys_are_broadcast_only_if_few(as_if_large, facts, lookup, how,
 def test_full_outer_join_with_hot_keys_on_both_sides(spark, as_if_large, facts):
     key = "CASE WHEN id % 3 = 1 THEN 5 WHEN id % 3 = 2 THEN -7 WHEN id % 30 <> 3 THEN id END AS key"
     others = spark.range(3_000).selectExpr(key, "id AS other")
-    plain, result = facts.join(others, "key", "full"), joins.full_outer_join(facts, others, ["key"])
+    plain = facts.join(others, "key", "full")
+    result = joins.distinct_full_join(facts.union(facts), others.union(others), ["key"])
     assert result.columns == plain.columns
     assert bag(result) == bag(plain)
     for hot_key in (0, 5, -7):
@@ -94,6 +95,22 @@ def test_full_outer_join_with_hot_keys_on_both_sides(spark, as_if_large, facts):
         assert largest_share(result, hot_key) < 0.6
 
 
+def test_full_outer_join_without_hot_keys_shuffles_each_side_once(spark, as_if_large, lookup):
+    others = spark.range(500, 700).toDF("key")
+    result = joins.distinct_full_join(lookup.union(lookup), others.union(others), ["key"])
+    assert bag(result) == bag(lookup.join(others, "key", "full"))
+    assert executed_plan(result).count("Exchange") == 2
+
+
+@pytest.mark.parametrize("limit", [50_000, joins.MAX_BROADCAST_BYTES])
+def test_a_dictionary_is_broadcast_only_if_it_fits(as_if_large, monkeypatch, facts, lookup, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    long_texts = lookup.where("key BETWEEN 0 AND 9").withColumn("text", F.lit("x" * 5_000))
+    result = joins.dictionary_join(facts, long_texts, ["key"], "left").drop("text")
+    assert bag(result) == bag(facts.join(long_texts, "key", "left").drop("text"))
+    assert ("Broadcast" in executed_plan(result)) == (limit > 50_000)
+
+
 def test_group_totals_equal_a_window(as_if_large, facts):
     keyed = facts.dropna()
     windowed = keyed.selectExpr("*", "sum(fact) OVER (PARTITION BY key)")

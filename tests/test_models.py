@@ -18,6 +18,7 @@ from crashlens.models import (
     queries,
     zip_profiles,
 )
+from crashlens.models.holdout import is_held_out
 from crashlens.sources.tables import CrashTables, small_table
 from crashlens.sql_text import read_sql
 from tests.support import bag, charge, damage, person, run_sql, sql_rows, tables_of, tuples, unit
@@ -141,6 +142,13 @@ def test_charges_with_at_most_one_category_all_get_that(spark, category):
     assert [row.predicted_category for row in classified.collect()] == [category] * 10
 
 
+def test_the_only_coded_text_is_not_held_out(spark):
+    candidates = spark.range(50).selectExpr("concat('DRIFTED ', id) AS charge")
+    text = candidates.where(is_held_out("charge")).first().charge
+    tables = tables_of(spark, charges=[charge(1, text, charge_cat_id="LANE")])
+    assert tuples(charge_categories.wordings(tables)) == [(text, "LANE", 1, False)]
+
+
 def test_body_styles_beat_the_commonest_style_on_held_out_crashes(spark, sample_dir):
     units = queries.impute_body_style(spark, sample_dir).toArrow().to_pandas()
     known = units[~units.veh_body_styl_id.fillna("").isin(["", "NA", "UNKNOWN"])]
