@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 INTEGER_BITS = {"int": 32, "bigint": 64}
 
-# The quantifiers are possessive, so that a long field neither backtracks nor overflows the stack.
-_IN_QUOTES = r'(?:[^"\\]++|\\"?+)*+'
-_ANY_FIELD = f'(?:"{_IN_QUOTES}"|(?!")[^,]*+)'
-_FIELD_TEXT_AND_COMMA = f'"?+((?<="){_IN_QUOTES}|[^,]*+)"?,'
+# The repeated group is possessive, so that a field with many escapes can't overflow the stack.
+_IN_QUOTES = r'[^"\\]*(?:\\"?+[^"\\]*)*+'
+_ANY_FIELD = f'(?:"{_IN_QUOTES}"|(?!")[^,]*)'
+_FIELD_TEXT_AND_COMMA = f'"?+((?<="){_IN_QUOTES}|[^,]*)"?,'
 _DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 

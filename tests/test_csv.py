@@ -96,6 +96,8 @@ def test_each_bad_line_gets_the_first_reason_that_applies(spark):
         "1,1,1,A,B": "field_count",
         ",1,1,A,B,C,": "field_count",
         "," * 50_000: "field_count",
+        '1,1,1,"' + 'NEVER CLOSED \\" ' * 50_000: "field_count",
+        "1,1,1" + f",{'LONG ' * 50_000}" * 4: "field_count",
         '"",NA,1,A,B,C': "no_crash_id",
         "1,NA,1,A,B,C": "not_integer",
         "1,1.0,1,A,B,C": "not_integer",

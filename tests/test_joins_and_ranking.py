@@ -111,6 +111,13 @@ def test_a_dictionary_is_broadcast_only_if_it_fits(as_if_large, monkeypatch, fac
     assert ("Broadcast" in executed_plan(result)) == (limit > 50_000)
 
 
+def test_a_prepared_join_spreads_a_hot_key_and_shuffles_only_the_rows(as_if_large, facts, lookup):
+    with joins.prepared_left_join(lookup, ["key"], gauge=facts) as join:
+        assert bag(join(facts)) == bag(facts.join(lookup, "key", "left"))
+        assert largest_share(join(facts), 0) < 0.6
+        assert executed_plan(join(facts)).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_group_totals_equal_a_window(as_if_large, facts):
     keyed = facts.dropna()
     windowed = keyed.selectExpr("*", "sum(fact) OVER (PARTITION BY key)")
