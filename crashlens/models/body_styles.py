@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from crashlens.functions.aggregates import commonest
 from crashlens.functions.conditions import is_known
 from crashlens.models.holdout import is_held_out
-from crashlens.operators.joins import dictionary_join, lookup_join
+from crashlens.operators.broadcasts import dictionary_join
+from crashlens.operators.joins import lookup_join
 from crashlens.sources.schemas import UNIT
 from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import materialize

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import plain_words, trigrams
-from crashlens.operators.joins import dictionary_join
+from crashlens.operators.broadcasts import dictionary_join
 from crashlens.operators.ranking import top_k
 from crashlens.sources.tables import CrashTables, small_table
 from crashlens.sources.workspace import materialize

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.operators.broadcasts import dictionary_join
 from crashlens.operators.grouping import add_up, union_all
-from crashlens.operators.joins import dictionary_join, lookup_join, salted_join
+from crashlens.operators.joins import lookup_join, salted_join
 from crashlens.sources.workspace import materialize
 
 # A basket of up to this many items has its pairs listed. Larger ones are searched instead.

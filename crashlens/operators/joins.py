@@ -1,12 +1,8 @@
 """Equi-joins that hold up when one key has a large share of the rows. A null key matches nothing.
 
-- :func:`lookup_join` is for keys that are normally well spread, and leaves the odd hot one to
-  adaptive execution.
-- :func:`salted_join` is for keys that are expected to be hot, and pays a counting pass to split
-  them itself.
-- :func:`dictionary_join` and :func:`match_counted_keys` are for a side that is usually small. They
-  broadcast it if its measured size allows, and else fall back on one of the two above.
-
+:func:`lookup_join` is for keys that are normally well spread, and leaves the odd hot one to
+adaptive execution. :func:`salted_join` is for keys that are expected to be hot, and pays a counting
+pass to split them itself. Neither forces a broadcast; :mod:`crashlens.operators.broadcasts` does.
 Where both sides are already reduced to a few rows per key, a plain join will do.
 """
 
@@ -18,17 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.aggregates import total
-from crashlens.operators.grouping import count_each
 from crashlens.operators.hot_keys import salts_by_bucket, salts_by_key
-from crashlens.sources.workspace import materialize
-
-# The most rows of numeric keys that are broadcast; their hash table takes about 200 MB.
-MAX_BROADCAST_KEYS = 2_000_000
-
-# The most that is broadcast of rows with text, counting that text and this much for each row.
-MAX_BROADCAST_BYTES = 64 * 2**20
-ROW_OVERHEAD_BYTES = 150
 
 
 def lookup_join(
@@ -56,30 +42,6 @@ def without_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
     return lookup_join(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def match_counted_keys(rows: DataFrame, keys: DataFrame, key_count: int, how: str) -> DataFrame:
-    """Semi or anti join to distinct numeric ``keys``, of which there are ``key_count`` at most.
-
-    If they are few enough they are broadcast, so that ``rows`` stay where they are.
-    """
-    if key_count <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(keys), keys.columns, how)
-    return lookup_join(rows, keys, keys.columns, how)
-
-
-def rows_not_in(rows: DataFrame, row_count: int, stored: DataFrame) -> DataFrame:
-    """The distinct ones of ``row_count`` rows that equal no stored row, nulls being equal.
-
-    New rows are usually few beside a store. Then the stored rows are sifted by the hashes of the
-    new ones where they lie, and only those that pass are shuffled for the exact comparison.
-    """
-    if row_count <= MAX_BROADCAST_KEYS:
-        row_hash = F.xxhash64(*rows.columns).alias("_row_hash")
-        hashes = F.broadcast(rows.select(row_hash))
-        stored = stored.select("*", row_hash).join(hashes, "_row_hash", "left_semi")
-    seen = count_each(rows.columns, _new=rows, _stored=stored)
-    return seen.where(F.col("_stored") == 0).select(*rows.columns)
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -100,22 +62,6 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def dictionary_join(
-    rows: DataFrame, dictionary: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join to a table of wordings or codes, which is usually small and has some very hot keys."""
-    dictionary = materialize(dictionary)
-    if fits_broadcast(dictionary):
-        return rows.join(F.broadcast(dictionary), list(keys), how)
-    return salted_join(rows, dictionary, keys, how)
-
-
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether rows are small enough to broadcast. They are measured right away."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
-    return stored.select(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
-
-
 @contextmanager
 def prepared_left_join(
     lookup: DataFrame, keys: Sequence[str], gauge: DataFrame

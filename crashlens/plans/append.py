@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.analyses.catalog import ANALYSES, Analysis, as_text, saved_or_computed
+from crashlens.operators.broadcasts import rows_not_in
 from crashlens.operators.grouping import add_up, count_each, union_all
-from crashlens.operators.joins import rows_not_in
 from crashlens.parallel import run_together
 from crashlens.plans.batch import run_analyses
 from crashlens.plans.ingest import quarantine

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.conditions import has_unit_nbr
 from crashlens.functions.csv_fields import split_fields
-from crashlens.operators.joins import match_counted_keys
+from crashlens.operators.broadcasts import match_counted_keys
 from crashlens.sources import deliveries, files
 from crashlens.sources.schemas import COLUMNS, UNIT, ddl
 from crashlens.sources.snapshots import SnapshotTable

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.operators.broadcasts import rows_not_in
 from crashlens.operators.grouping import add_up, union_all
-from crashlens.operators.joins import rows_not_in
 from crashlens.parallel import run_together
 from crashlens.sources import deliveries, files
 from crashlens.sources.schemas import DATASETS, DELIVERY_LOG

@@ -94,7 +94,10 @@ def curate_tables(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def standardize_codes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store persons and units with every code in its usual spelling, which exact filters find."""
+    """Store persons and units with every code in its usual spelling, which exact filters find.
+
+    Give it the store of :func:`curate_tables` to have all six tables in one folder.
+    """
     return standardize.store_standardized(spark, data_dir, store_dir or new_folder(spark, "store"))
 
 

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.operators.broadcasts import fits_broadcast
 from crashlens.operators.grouping import add_up
-from crashlens.operators.joins import fits_broadcast, lookup_join
+from crashlens.operators.joins import lookup_join
 from crashlens.parallel import run_together
 from crashlens.plans.curate import require_apart
 from crashlens.quality.column_values import CODE_COLUMNS, spelling_variants

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import conditions as cond
+from crashlens.operators.broadcasts import match_counted_keys
 from crashlens.operators.grouping import count_each, union_all
-from crashlens.operators.joins import match_counted_keys, salted_join
+from crashlens.operators.joins import salted_join
 from crashlens.sources.schemas import COLUMNS, CRASH, CRASH_TABLES, UNIT
 from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import materialize

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import conditions as cond
 from crashlens.sources.tables import CrashTables
+from crashlens.sources.workspace import materialize
 
 # HyperLogLog with 2**15 registers takes at most 32 KB and has a standard error of 0.6%.
 HLL_BITS = 15
@@ -20,6 +21,9 @@ AGE_QUANTILES = {"age_p25": 0.25, "age_p50": 0.5, "age_p75": 0.75, "age_p95": 0.
 TRACKED_CHARGES = 10_000
 FREQUENT_CHARGE_SHARE = 0.0015
 
+# The tasks' sketches of charges are merged in this many groups, so that no task reads them all.
+MERGE_GROUPS = 256
+
 _STATE_AND_MAKE = ("veh_lic_state_id", "veh_make_id")
 _LEVELS = ["state_make", "state", "make", "all"]
 
@@ -74,10 +78,17 @@ def frequent_charges(tables: CrashTables) -> DataFrame:
     """The charge texts on roughly 0.15% of the charges or more, with their estimated rows."""
     tracked = F.lit(TRACKED_CHARGES)
     leaders = F.call_function("approx_top_k", F.col("charge"), tracked, tracked)
-    return (
+    groups = materialize(
         tables.charges.where(F.isnotnull("charge"))
-        .agg(F.count("*").alias("all_rows"), leaders.alias("leaders"))
-        .select("all_rows", F.inline("leaders").alias("charge", "estimated_rows"))
-        .where(F.col("estimated_rows") >= FREQUENT_CHARGE_SHARE * F.col("all_rows"))
-        .drop("all_rows")
+        .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("group")
+        .agg(F.count("*").alias("rows"), leaders.alias("leaders"))
+    )
+    # Each group errs by a share of its own rows, so the sums err by that share of all rows.
+    enough = groups.select(FREQUENT_CHARGE_SHARE * F.sum("rows")).scalar()
+    return (
+        groups.select(F.inline("leaders").alias("charge", "rows"))
+        .groupBy("charge")
+        .agg(F.sum("rows").alias("estimated_rows"))
+        .where(F.col("estimated_rows") >= enough)
     )

@@ -3,16 +3,16 @@
 import pytest
 
 from crashlens.analyses.queries import two_wheeler_vins
-from crashlens.operators import joins
+from crashlens.operators import broadcasts
 from crashlens.plans import standardize
 from crashlens.quality.column_values import code_drift
 from crashlens.sources.tables import read_table
 from tests.support import bag, frame, tables_of, tuples, unit, write_tables
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, joins.MAX_BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_limit", [0, broadcasts.MAX_BROADCAST_BYTES])
 def test_repaired_codes_reach_the_analyses(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", broadcast_limit)
     styles = {1: "MOTORCYCLE", 2: "MOTORCYCLE", 3: "motorcycle ", 4: "MOTOR CYCLE", 5: None}
     units = [unit(n, vin=f"v{n}", veh_body_styl_id=style) for n, style in styles.items()]
     near_copy = {**units[0], "veh_body_styl_id": " MOTORCYCLE"}

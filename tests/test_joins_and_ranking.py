@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from crashlens.operators import joins, ranking
+from crashlens.operators import broadcasts, joins, ranking
 from crashlens.operators.grouping import add_up, count_each, merge_flags
 from crashlens.sources.tables import small_table
 from tests.support import bag, executed_plan, tuples
@@ -75,12 +75,12 @@ def test_matches_and_the_rest_split_the_rows(facts, lookup):
     assert bag(joins.without_match(facts, twice, ["key"])) == bag(facts) - bag(matched)
 
 
-@pytest.mark.parametrize("key_count", [650, joins.MAX_BROADCAST_KEYS + 1])
+@pytest.mark.parametrize("key_count", [650, broadcasts.MAX_BROADCAST_KEYS + 1])
 @pytest.mark.parametrize("how", ["left_semi", "left_anti"])
 def test_counted_keys_are_broadcast_only_if_few(as_if_large, facts, lookup, how, key_count):
-    result = joins.match_counted_keys(facts, lookup.select("key"), key_count, how)
+    result = broadcasts.match_counted_keys(facts, lookup.select("key"), key_count, how)
     assert bag(result) == bag(facts.join(lookup, "key", how))
-    assert ("Broadcast" in executed_plan(result)) == (key_count <= joins.MAX_BROADCAST_KEYS)
+    assert ("Broadcast" in executed_plan(result)) == (key_count <= broadcasts.MAX_BROADCAST_KEYS)
 
 
 def test_full_outer_join_with_hot_keys_on_both_sides(spark, as_if_large, facts):
@@ -102,11 +102,11 @@ def test_full_outer_join_without_hot_keys_shuffles_each_side_once(spark, as_if_l
     assert executed_plan(result).count("Exchange") == 2
 
 
-@pytest.mark.parametrize("limit", [50_000, joins.MAX_BROADCAST_BYTES])
+@pytest.mark.parametrize("limit", [50_000, broadcasts.MAX_BROADCAST_BYTES])
 def test_a_dictionary_is_broadcast_only_if_it_fits(as_if_large, monkeypatch, facts, lookup, limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", limit)
     long_texts = lookup.where("key BETWEEN 0 AND 9").withColumn("text", F.lit("x" * 5_000))
-    result = joins.dictionary_join(facts, long_texts, ["key"], "left").drop("text")
+    result = broadcasts.dictionary_join(facts, long_texts, ["key"], "left").drop("text")
     assert bag(result) == bag(facts.join(long_texts, "key", "left").drop("text"))
     assert ("Broadcast" in executed_plan(result)) == (limit > 50_000)
 

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from crashlens.operators import joins
+from crashlens.operators import broadcasts
 from crashlens.plans import queries
 from crashlens.reports.queries import vehicle_register
 from crashlens.sources import workspace
@@ -96,12 +96,12 @@ def test_a_refresh_reports_against_the_saved_answers_even_if_rows_came_between(s
     assert tuples(queries.refresh_analyses(spark, *folders)) == [("Analysis2", "V2", None, 1, 2)]
 
 
-@pytest.mark.parametrize("size", [3, joins.MAX_BROADCAST_KEYS + 1])
+@pytest.mark.parametrize("size", [3, broadcasts.MAX_BROADCAST_KEYS + 1])
 def test_new_rows_are_the_same_with_and_without_the_broadcast(spark, size):
     # These two have the same hash, because Spark's hash functions skip nulls.
     stored, shifted = unit(1, veh_color_id="RED"), unit(1, veh_make_id="RED")
     delivered = frame(spark, "units", [stored, shifted, shifted])
-    fresh = joins.rows_not_in(delivered, size, frame(spark, "units", [stored, unit(2)]))
+    fresh = broadcasts.rows_not_in(delivered, size, frame(spark, "units", [stored, unit(2)]))
     assert bag(fresh) == bag(frame(spark, "units", [shifted]))
 
 
