@@ -91,6 +91,11 @@ def has_valid_licence_type() -> Column:
     return F.col("drvr_lic_type_id").isin(*codes.VALID_LICENCE_TYPES)
 
 
+def is_unlicensed() -> Column:
+    """A licence type is noted, but none that entitles to drive."""
+    return is_known("drvr_lic_type_id") & ~has_valid_licence_type()
+
+
 def has_zip() -> Column:
     """Some zip is noted, if only a filler."""
     return F.isnotnull("drvr_zip")
@@ -157,6 +162,11 @@ def is_insured_wreck() -> Column:
     )
 
 
+def is_uninsured_vehicle() -> Column:
+    """Pedestrians have no insurance either, but nor have they a body style."""
+    return has_style() & F.col("fin_resp_type_id").isin(*codes.NOT_APPLICABLE)
+
+
 def factor_mentions(word: str) -> Column:
     """Either contributing factor contains ``word``; the other may be null."""
     return F.col("contrib_factr_1_id").contains(word) | F.col("contrib_factr_2_id").contains(word)

@@ -12,6 +12,7 @@ from crashlens.models import (
     body_styles,
     charge_categories,
     death_odds,
+    enforcement,
     hot_spots,
     injury_risk,
     property_kinds,
@@ -47,6 +48,14 @@ def classify_charges(spark: SparkSession, data_dir: str, model_dir: str | None =
     return charge_categories.classify(model, texts.drop("coded_rows"))
 
 
+def enforcement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often do drink, speed, flight and a missing licence or cover lead to a charge for it?"""
+    tables = CrashTables.read(spark, data_dir)
+    texts = charge_categories.wordings(tables)
+    categories = charge_categories.classify(charge_categories.train(texts), texts.select("charge"))
+    return enforcement.charging_gaps(tables, categories)
+
+
 def impute_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each unit's body style, so that those without one need not drop out of analyses."""
     return body_styles.with_predicted_style(CrashTables.read(spark, data_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.analyses.catalog import ANALYSES
+from crashlens.parallel import run_together
 from crashlens.plans import append, batch, corrections, curate, ingest, standardize
 from crashlens.plans.settings import Settings
 from crashlens.sources import files
@@ -138,7 +139,11 @@ def upsert_unit_corrections(
     store_dir = store_dir or new_folder(spark, "store")
     table = corrections.corrected_units(spark, store_dir)
     lines = read_delivery_log(spark, data_dir)
-    replace_table(corrections.unusable_lines(lines), store_dir, "unusable_lines")
     stored = corrections.current_units(table, CrashTables.read(spark, data_dir))
-    table.publish(corrections.with_corrections(stored, corrections.latest_corrections(lines)))
+    steps = [
+        lambda: corrections.with_corrections(stored, corrections.latest_corrections(lines)),
+        lambda: replace_table(corrections.unusable_lines(lines), store_dir, "unusable_lines"),
+    ]
+    corrected, _ = run_together(spark, steps)
+    table.publish(corrected)
     return table.read().drop("origin")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import codes, groups
 from crashlens.functions import conditions as cond
-from crashlens.functions.aggregates import any_row, share
+from crashlens.functions.aggregates import share
+from crashlens.operators.grouping import merge_flags
 from crashlens.sources.schemas import UNIT
 from crashlens.sources.tables import CrashTables
 
@@ -65,19 +66,24 @@ def belt_effect(tables: CrashTables) -> DataFrame:
 def fault_by_age(tables: CrashTables) -> DataFrame:
     """For each age band and gender, its drivers who were at fault per driver who wasn't.
 
-    Counted are the two-unit crashes in which just one unit has a first contributing factor. The
-    other driver was there by chance, and so stands for the traffic at large (quasi-induced
-    exposure). Groups with a higher ``fault_ratio`` cause more crashes per mile driven.
+    Counted are the crashes of two driven units of which just one has a first contributing factor.
+    The other driver was there by chance, and so stands for the traffic at large (quasi-induced
+    exposure). Groups with a ``fault_ratio`` above 1 cause more crashes per mile than the average.
     """
-    clear_cases = opposed_units(tables, cond.is_known("contrib_factr_1_id")).where(
-        F.col("own") != F.col("other")
-    )
     drivers = tables.persons.where(cond.is_driver()).select(
         *UNIT, groups.age_from().alias("age_from"), groups.gender().alias("gender")
     )
+    blamed = cond.is_known("contrib_factr_1_id").alias("blamed")
+    records = [
+        tables.stored("units").select(*UNIT, F.lit(True).alias("known"), blamed),
+        tables.stored("primary_person").select(*UNIT, cond.is_driver().alias("driven")),
+    ]
+    units = merge_flags(records, UNIT).where("known")
+    # Null for a unit without a driver, so that its crash is no clear case.
+    opposed = opposed_units(units, F.when(F.col("driven"), F.col("blamed")))
     return (
         drivers.distinct()
-        .join(clear_cases, list(UNIT))
+        .join(opposed.where(F.col("own") != F.col("other")), list(UNIT))
         .groupBy("age_from", "gender")
         .agg(F.count_if("own").alias("at_fault"), F.count_if("other").alias("not_at_fault"))
         .withColumn("fault_ratio", F.try_divide("at_fault", "not_at_fault"))
@@ -90,8 +96,9 @@ def harm_by_style(tables: CrashTables) -> DataFrame:
     The first rate shows how well a style protects, the second how much it endangers others.
     """
     styles = tables.units.where(cond.has_style()).select(*UNIT, "veh_body_styl_id").distinct()
+    units = tables.units.groupBy(*UNIT).agg(F.bool_or(cond.is_fatal_unit()).alias("fatal"))
     return (
-        styles.join(opposed_units(tables, cond.is_fatal_unit()), list(UNIT))
+        styles.join(opposed_units(units, F.col("fatal")), list(UNIT))
         .groupBy("veh_body_styl_id")
         .agg(
             F.count("*").alias("unit_count"),
@@ -103,26 +110,25 @@ def harm_by_style(tables: CrashTables) -> DataFrame:
     )
 
 
-def opposed_units(tables: CrashTables, condition: Column) -> DataFrame:
-    """Each unit of a two-unit crash, and whether its ``own`` and the ``other``'s rows meet a test.
+def opposed_units(units: DataFrame, value: Column) -> DataFrame:
+    """Each unit of a two-unit crash, with its ``own`` and the ``other`` unit's ``value``.
 
-    The two are the crash's lowest and highest unit number, so no crash is joined with itself.
+    ``units`` has one row per unit. The two are a crash's lowest and highest unit number, so no
+    crash is joined with itself.
     """
     crashes = (
-        tables.units.where(cond.has_unit_nbr())
-        .groupBy(*UNIT)
-        .agg(any_row(condition).alias("meets"))
+        units.where(cond.has_unit_nbr())
         .groupBy("crash_id")
         .agg(
             F.count("*").alias("units"),
             F.min("unit_nbr").alias("a"),
             F.max("unit_nbr").alias("b"),
-            F.min_by("meets", "unit_nbr").alias("a_meets"),
-            F.max_by("meets", "unit_nbr").alias("b_meets"),
+            F.min_by(value, "unit_nbr").alias("a_value"),
+            F.max_by(value, "unit_nbr").alias("b_value"),
         )
         .where(F.col("units") == 2)
     )
-    both_sides = F.stack(F.lit(2), "a", "a_meets", "b_meets", "b", "b_meets", "a_meets")
+    both_sides = F.stack(F.lit(2), "a", "a_value", "b_value", "b", "b_value", "a_value")
     return crashes.select("crash_id", both_sides.alias("unit_nbr", "own", "other"))
 
 

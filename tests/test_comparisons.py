@@ -33,7 +33,7 @@ def test_a_belt_that_halves_the_risk_shows_so_although_the_unbelted_crash_harder
     assert killed.ratio_low * killed.ratio_high == pytest.approx(0.25)
 
 
-def test_fault_is_judged_only_where_one_of_exactly_two_units_has_a_factor(spark):
+def test_fault_is_judged_only_where_one_of_exactly_two_driven_units_has_a_factor(spark):
     factors = {
         1: ["DROWSY", "NA"],
         2: [None, "DROWSY"],
@@ -51,6 +51,9 @@ def test_fault_is_judged_only_where_one_of_exactly_two_units_has_a_factor(spark)
         for crash in factors
         for number, age in enumerate([19, 95])
     ]
+    # This driver hit a parked car.
+    units += [unit(6, 1, contrib_factr_1_id="DROWSY"), unit(6, 2)]
+    drivers.append(person(6, 1, prsn_type_id="DRIVER", prsn_age=19))
     found = matched.fault_by_age(tables_of(spark, units=units, primary_person=drivers))
     assert bag(found) == bag([(10, None, 2, 1, 2.0), (80, None, 1, 2, 0.5)])
 

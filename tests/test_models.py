@@ -1,7 +1,7 @@
 """The models on examples that they weren't trained on, and on data too poor to learn from."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -13,6 +13,7 @@ from crashlens.models import (
     body_styles,
     charge_categories,
     death_odds,
+    enforcement,
     injury_risk,
     property_kinds,
     queries,
@@ -41,6 +42,7 @@ def area_under_roc(outcomes, scores):
         queries.serious_injury_model,
         queries.driver_death_odds,
         queries.classify_charges,
+        queries.enforcement_gaps,
         queries.impute_body_style,
         queries.zip_risk_clusters,
         queries.damaged_property_topics,
@@ -149,6 +151,46 @@ def test_the_only_coded_text_is_not_held_out(spark):
     assert tuples(charge_categories.wordings(tables)) == [(text, "LANE", 1, False)]
 
 
+def test_charging_gaps_equal_going_through_the_records(spark, messy_dir):
+    def units_where(table, condition):
+        keys = sql_rows(messy_dir, f"SELECT crash_id, unit_nbr FROM {table} WHERE {condition}")
+        return {key for key in keys if None not in key}
+
+    driver, valid = "prsn_type_id LIKE '%DRIVER%'", "'DRIVER LICENSE', 'COMMERCIAL DRIVER LIC.'"
+    violators = {
+        "ALCOHOL": units_where("primary_person", f"{driver} AND prsn_alc_rslt_id = 'Positive'"),
+        "LICENCE": units_where(
+            "primary_person", f"{driver} AND drvr_lic_type_id NOT IN ('', 'NA', 'UNKNOWN', {valid})"
+        ),
+        "SPEED": units_where(
+            "units", "contrib_factr_1_id LIKE '%SPEED%' OR contrib_factr_2_id LIKE '%SPEED%'"
+        ),
+        "COVER": units_where(
+            "units", "fin_resp_type_id = 'NA' AND veh_body_styl_id NOT IN ('NA', 'UNKNOWN')"
+        ),
+        "FLIGHT": units_where("units", "veh_hnr_fl = 'Y'"),
+    }
+    categories = {"SPEEDING": "SPEED", "SPEEDNG": "SPEED", "NO COVER": "COVER", "§12": "ALCOHOL"}
+    charged = defaultdict(set)
+    for *key, text in sql_rows(messy_dir, "SELECT crash_id, unit_nbr, charge FROM charges"):
+        charged[categories.get(text)].add(tuple(key))
+    expected = []
+    for name, units in violators.items():
+        answered, ignored = len(units & charged[name]), len(units.difference(*charged.values()))
+        expected.append((name, len(units), answered, ignored, answered / len(units)))
+
+    known = small_table(spark, categories.items(), "charge string, predicted_category string")
+    found = enforcement.charging_gaps(CrashTables.read(spark, messy_dir), known)
+    assert bag(found) == bag(expected)
+
+
+def test_every_violation_is_sometimes_charged_and_sometimes_not(spark, sample_dir):
+    gaps = queries.enforcement_gaps(spark, sample_dir).collect()
+    assert len(gaps) == 5
+    assert all(0 < gap.charged_units <= gap.unit_count - gap.uncharged_units for gap in gaps)
+    assert all(gap.uncharged_units > 0 for gap in gaps)
+
+
 def test_body_styles_beat_the_commonest_style_on_held_out_crashes(spark, sample_dir):
     units = queries.impute_body_style(spark, sample_dir).toArrow().to_pandas()
     known = units[~units.veh_body_styl_id.fillna("").isin(["", "NA", "UNKNOWN"])]
