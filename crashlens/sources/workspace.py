@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setup_lock = threading.Lock()
 
@@ -48,6 +50,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder.remove()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores rows as a Parquet table, which lasts until the block ends.
+
+    This suits large steps: readers can skip columns, and the shuffle files behind a table are
+    released as soon as it is written instead of at some later garbage collection.
+    """
+    numbers = count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = files.join(folder, f"step-{next(numbers)}")
+        previous = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            rows.write.parquet(path)
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, previous)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    with scratch_folder(spark, purpose) as folder:
+        yield store
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, for several readers or a loop."""
     shared_folder(rows.sparkSession)
