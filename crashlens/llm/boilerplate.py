@@ -19,8 +19,10 @@ from crashlens.llm.arrays import offsets_of, owners, places, run_sums, split_wor
 from crashlens.llm.html_blocks import PROSE_TAGS, Block
 from crashlens.llm.suffix_arrays import token_suffix_array
 
-# Articles quote each other. Within one, only what this share of the site's pages have is template.
-SITE_WIDE_SHARE = 0.6
+# Articles quote each other. Within one, a run is template only if it is on this share of the
+# site's pages, and on too many to be chance.
+SITE_WIDE_SHARE = 0.75
+SITE_WIDE_PAGES = 6
 
 # In a page that marks no article, that is the first element around the headline with this share
 # of the page's own text.
@@ -90,7 +92,7 @@ def _main_text(page: list[_Measured], site_pages: int) -> str:
     root, headline = _article_element(content)
     article = [each for each in content if root in each.block.containers or each is headline]
     body = max(article, key=lambda each: each.own_words)
-    site_wide = max(SITE_WIDE_SHARE * site_pages, 2 * body.spread + 1)
+    site_wide = max(SITE_WIDE_SHARE * site_pages, SITE_WIDE_PAGES, 2 * body.spread)
     kept = []
     for each in article:
         block = each.block

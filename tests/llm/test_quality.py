@@ -37,7 +37,7 @@ def is_good(number):
 
 def mixed_rows(numbers):
     """Every fourth text is made-up junk that only its n-grams give away."""
-    spoilers = [str.upper, lambda word: f"{word}!!", lambda word: f"{word} click"]
+    spoilers = [str.upper, lambda word: f"{word}!!", lambda word: f"{word}-click"]
     return [
         (n, prose(n, 60) if is_good(n) else " ".join(map(spoilers[n % 3], words(n, 60))))
         for n in numbers
