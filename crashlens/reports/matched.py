@@ -13,7 +13,7 @@ from crashlens.functions import codes, groups
 from crashlens.functions import conditions as cond
 from crashlens.functions.aggregates import share
 from crashlens.operators.grouping import merge_flags
-from crashlens.sources.schemas import UNIT
+from crashlens.sources.schemas import PERSON, UNIT
 from crashlens.sources.tables import CrashTables
 
 # The injury severities that count as each outcome.
@@ -33,16 +33,20 @@ def belt_effect(tables: CrashTables) -> DataFrame:
     """For each outcome, the risk of the belted as a ratio to that of the unbelted beside them.
 
     Only vehicles that hold both count. A ``risk_ratio`` of 0.4 says that a belt prevents 60% of the
-    cases; ``ratio_low`` and ``ratio_high`` bound it with 95% confidence.
+    cases; ``ratio_low`` and ``ratio_high`` bound it with 95% confidence. A person counts once, with
+    the worst injury on record, and not at all if the records disagree on the belt.
     """
     belted, unbelted = cond.is_belted(), cond.is_unbelted()
     is_comparable = cond.has_unit_nbr() & cond.has_severity() & (belted | unbelted)
-    occupants = tables.distinct(
-        "primary_person", *UNIT, "prsn_rest_id", "prsn_injry_sev_id", where=is_comparable
-    )
+    records = tables.stored("primary_person").where(is_comparable)
+    flags = {name: F.col("prsn_injry_sev_id").isin(*grades) for name, grades in OUTCOMES.items()}
+    flags |= {"with_belt": belted, "without_belt": unbelted}
+    belted, unbelted = F.col("with_belt"), F.col("without_belt")
+    persons = merge_flags([records.withColumns(flags).select(*PERSON, *flags)], PERSON)
+    occupants = persons.where(belted != unbelted)
 
     def cases(outcome: str) -> Column:
-        suffered = F.col("prsn_injry_sev_id").isin(*OUTCOMES[outcome])
+        suffered = F.col(outcome)
         return F.struct(
             F.lit(outcome).alias("outcome"),
             F.count_if(belted & suffered).alias("belted_cases"),

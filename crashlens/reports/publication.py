@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.functions import conditions as cond
 from crashlens.functions import groups
 from crashlens.operators.grouping import add_up, union_all
+from crashlens.sources.schemas import PERSON
 from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import materialize
 
@@ -22,16 +23,19 @@ def casualty_counts(tables: CrashTables) -> DataFrame:
     Cells of fewer than ten persons are pooled, step by step, until they are large enough.
     ``pooled`` says how often: 1 cuts the zip to three digits, 2 drops it, 3 drops the age too and
     4 the gender. Only that last cell, which says nothing about its persons, may stay small.
+
+    Of a person's differing records, that with the worst outcome counts. A missing unit or person
+    number counts as one more number, so such records are merged rather than counted twice.
     """
-    persons = tables.distinct(
-        "primary_person",
+    record = F.struct(
+        cond.is_killed().cast("int").alias("killed"),
+        cond.is_casualty().cast("int").alias("casualties"),
         F.when(cond.has_real_zip(), F.col("drvr_zip")).alias("zip_area"),
         groups.age_from().alias("age_from"),
         groups.gender().alias("gender"),
-        cond.is_casualty().cast("int").alias("casualties"),
-        cond.is_killed().cast("int").alias("killed"),
     )
-    cells = materialize(add_up([persons.withColumn("persons", F.lit(1))], _CELL))
+    persons = tables.stored("primary_person").groupBy(*PERSON).agg(F.max(record).alias("record"))
+    cells = materialize(add_up([persons.select("record.*", F.lit(1).alias("persons"))], _CELL))
     is_large = F.col("persons") >= MIN_CELL_PERSONS
     steps = [("zip_area", F.substring("zip_area", 1, 3)), *((name, F.lit(None)) for name in _CELL)]
 

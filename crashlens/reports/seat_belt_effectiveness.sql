@@ -7,16 +7,25 @@ WITH vehicles AS (
     count(*) FILTER (prsn_rest_id = 'NONE') AS n0,
     count(*) FILTER (prsn_rest_id = 'NONE' AND grade <= worst) AS a0
   FROM (
-    SELECT DISTINCT *, list_position(
-      ['KILLED', 'INCAPACITATING INJURY', 'NON-INCAPACITATING INJURY', 'POSSIBLE INJURY',
-       'NOT INJURED'],
-      prsn_injry_sev_id
-    ) AS grade,
-    unnest(['killed', 'seriously_hurt', 'hurt']) AS outcome,
-    unnest([1, 2, 4]) AS worst
-    FROM primary_person
+    SELECT
+      crash_id,
+      unit_nbr,
+      min(prsn_rest_id) AS prsn_rest_id,
+      min(grade) AS grade,
+      unnest(['killed', 'seriously_hurt', 'hurt']) AS outcome,
+      unnest([1, 2, 4]) AS worst
+    FROM (
+      SELECT *, list_position(
+        ['KILLED', 'INCAPACITATING INJURY', 'NON-INCAPACITATING INJURY', 'POSSIBLE INJURY',
+         'NOT INJURED'],
+        prsn_injry_sev_id
+      ) AS grade
+      FROM primary_person
+    ) AS graded
+    WHERE unit_nbr IS NOT NULL AND graded.grade > 0 AND graded.prsn_rest_id IN ('BELTED', 'NONE')
+    GROUP BY crash_id, unit_nbr, prsn_nbr
+    HAVING count(DISTINCT graded.prsn_rest_id) = 1
   )
-  WHERE unit_nbr IS NOT NULL AND grade > 0 AND prsn_rest_id IN ('BELTED', 'NONE')
   GROUP BY outcome, crash_id, unit_nbr
   HAVING n1 > 0 AND n0 > 0
 ), pooled AS (

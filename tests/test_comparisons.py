@@ -4,15 +4,17 @@ import pytest
 
 from crashlens.models.hot_spots import with_smoothed_rate
 from crashlens.reports import matched, publication
+from crashlens.sources.schemas import PERSON
 from crashlens.sources.tables import CrashTables, small_table
 from tests.support import bag, person, tables_of, tuples, unit
 
 
 def occupants(crash_id, restraint, killed, unhurt):
     severities = ["KILLED"] * killed + ["NOT INJURED"] * unhurt
+    first_number = 100 if restraint == "BELTED" else 0
     return [
         person(crash_id, prsn_nbr=number, prsn_rest_id=restraint, prsn_injry_sev_id=severity)
-        for number, severity in enumerate(severities)
+        for number, severity in enumerate(severities, first_number)
     ]
 
 
@@ -26,7 +28,8 @@ def test_a_belt_that_halves_the_risk_shows_so_although_the_unbelted_crash_harder
     severe = occupants(1, "BELTED", 2, 3) + occupants(1, "NONE", 40, 10)
     mild = occupants(2, "BELTED", 5, 45) + occupants(2, "NONE", 1, 4)
     all_belted = occupants(3, "BELTED", 0, 30)
-    tables = tables_of(spark, primary_person=severe + mild + all_belted)
+    corrected = [record | {"prsn_injry_sev_id": "NOT INJURED", "prsn_age": 30} for record in severe]
+    tables = tables_of(spark, primary_person=severe + mild + all_belted + corrected)
     (killed,) = matched.belt_effect(tables).where("outcome = 'killed'").collect()
     assert killed[1:6] == (2, 55, 7, 55, 41)
     assert killed.ratio_low < killed.risk_ratio == pytest.approx(0.5)
@@ -89,5 +92,11 @@ def test_no_public_cell_is_small_and_no_person_is_lost(spark, sample_dir):
     cells = publication.casualty_counts(tables).collect()
     small = [cell for cell in cells if cell.persons < publication.MIN_CELL_PERSONS]
     assert all(cell[1:4] == (None, None, None) for cell in small) and len(small) <= 1
-    assert sum(cell.persons for cell in cells) == tables.persons.count()
+    assert sum(cell.persons for cell in cells) == tables.persons.select(*PERSON).distinct().count()
     assert {len(cell.zip_area or "") for cell in cells} == {0, 3, 5}
+
+
+def test_ten_records_of_nine_persons_are_pooled(spark):
+    nine = [person(crash_id, drvr_zip="07051", prsn_age=30) for crash_id in range(9)]
+    tables = tables_of(spark, primary_person=[*nine, nine[0] | {"death_cnt": 1}])
+    assert tuples(publication.casualty_counts(tables)) == [(4, None, None, None, 9, 0, 1)]
