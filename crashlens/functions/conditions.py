@@ -92,8 +92,12 @@ def has_valid_licence_type() -> Column:
 
 
 def is_unlicensed() -> Column:
-    """A licence type is noted, but none that entitles to drive."""
-    return is_known("drvr_lic_type_id") & ~has_valid_licence_type()
+    """A licence type is noted, but none that entitles to drive.
+
+    Unlike elsewhere, case and outer spaces don't matter: a slip must not make a violator.
+    """
+    noted = F.upper(F.trim("drvr_lic_type_id"))
+    return ~noted.isin(*codes.MISSING_MARKERS, *codes.VALID_LICENCE_TYPES)
 
 
 def has_zip() -> Column:

@@ -67,6 +67,13 @@ def classify(model: PipelineModel | None, charges: DataFrame) -> DataFrame:
     return model.transform(_with_trigrams(charges)).select(*charges.columns, "predicted_category")
 
 
+def best_categories(tables: CrashTables) -> DataFrame:
+    """Each ``charge`` text's ``category``: the clerks', or else one learned from all they coded."""
+    texts = wordings(tables).withColumn("held_out", F.lit(False))
+    category = F.coalesce("clerk_category", "predicted_category").alias("category")
+    return classify(train(texts), texts).select("charge", category)
+
+
 def _training(texts: DataFrame) -> DataFrame:
     return texts.where(F.isnotnull("clerk_category") & ~F.col("held_out"))
 

@@ -1,6 +1,6 @@
 """Which of the violations that the records show go without a charge for them.
 
-Clerks code only a minority of the charges, and a word search misses "SPD OVER LIMIT". The charges
+Clerks code only a minority of the charges, and a word search misses "SPD OVER LIMIT". The others
 are therefore taken by their predicted category.
 """
 
@@ -20,8 +20,8 @@ from crashlens.sources.tables import CrashTables
 def charging_gaps(tables: CrashTables, categories: DataFrame) -> DataFrame:
     """For each violation: its units, those charged for it, and those not charged at all.
 
-    ``categories`` has each ``charge`` text once with its ``predicted_category``. Violations are
-    named after the category that would answer them.
+    ``categories`` has each ``charge`` text once with its ``category``. Violations are named
+    after the category that would answer them.
     """
     of_drivers = {"ALCOHOL": cond.tested_positive(), "LICENCE": cond.is_unlicensed()}
     of_units = {
@@ -30,7 +30,7 @@ def charging_gaps(tables: CrashTables, categories: DataFrame) -> DataFrame:
         "FLIGHT": cond.fled(),
     }
     violations = [*of_drivers, *of_units]
-    answered = {f"{name}_charged": F.col("predicted_category") == name for name in violations}
+    answered = {f"{name}_charged": F.col("category") == name for name in violations}
 
     charges = tables.charges.select(*UNIT, "charge").distinct()
     categorized = dictionary_join(charges, categories, ["charge"], "left")

@@ -1,34 +1,38 @@
-"""The kinds of property in the free-text damage entries, discovered without a word list.
+"""The kinds of property in the free-text damage entries, discovered without a list of things.
 
-An entry names a thing and often adds its state, a number or a place: "3 X WIRE FENCE BENT AT MILL
-ROAD". The thing also makes up many entries on its own, whereas "BENT" or "MILL ROAD" hardly ever
-does. So the kinds are the common entries that aren't a longer or mistyped form of another one.
-Word-mixture models such as LDA do poorly here, as the additions outnumber the words that matter.
+An entry names a thing and often adds a number, its state or a place: "3 X WIRE FENCE BENT AT MILL
+ROAD". The words of the name stick together wherever they occur, while what follows them varies. So
+the kinds are the recurring runs of words that entries open with, less the longer or mistyped forms
+of other ones. Word-mixture models such as LDA do poorly here, as the additions outnumber the names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import plain_words, trigrams
 from crashlens.operators.broadcasts import dictionary_join
-from crashlens.operators.ranking import top_k
-from crashlens.sources.tables import CrashTables, small_table
+from crashlens.operators.joins import lookup_join
+from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import materialize
 
-# A kind is the whole of at least this many entries and this share of all. The share bounds the
-# number of kinds, and with it what is collected and broadcast.
 MIN_KIND_ENTRIES = 2
-MIN_KIND_SHARE = 0.0005
-MAX_KINDS = int(1 / MIN_KIND_SHARE)
 
-# Anything longer is a sentence rather than the name of a thing.
-MAX_KIND_LENGTH = 60
+# Two words stick together if the pair makes up over half of the first one's uses. At the opening it
+# may instead be over half of the second's and a tenth of the first's, as in ROAD SIGN.
+STICKY_SHARE = 0.5
+OPENING_SHARE = 0.1
+
+# Prepositions that lead from a thing to its place.
+PLACE_WORDS = ("at", "by", "in", "near", "on")
 
 # A text names a kind if it has this share of the kind's trigrams.
 MIN_MATCH = 0.6
 
+# A name is a slip of one that is this many times as common, if it is part of it or two edits away.
+SLIP_RARITY = 8
+
 NO_PROPERTY = "(no property)"
 OTHER_PROPERTY = "(other)"
 
@@ -42,8 +46,8 @@ def entries_with_kind(tables: CrashTables) -> DataFrame:
     entries = materialize(tables.damages.withColumn("words", plain_words("damaged_property")))
     wordings = materialize(entries.groupBy("words").agg(F.count("*").alias("entries")))
     matches = best_kinds(wordings, discover_kinds(wordings))
-    unmatched_nbr = F.when(_says_nothing(), 0).otherwise(-1)
-    unmatched = F.when(_says_nothing(), NO_PROPERTY).otherwise(OTHER_PROPERTY)
+    unmatched_nbr = F.when(_says_nothing("words"), 0).otherwise(-1)
+    unmatched = F.when(_says_nothing("words"), NO_PROPERTY).otherwise(OTHER_PROPERTY)
     return dictionary_join(entries, matches, ["words"], "left").select(
         "crash_id",
         "damaged_property",
@@ -56,48 +60,104 @@ def entries_with_kind(tables: CrashTables) -> DataFrame:
 def discover_kinds(wordings: DataFrame) -> DataFrame:
     """The ``name``, ``topic_nbr`` and ``topic`` of each kind, from ``words`` and their ``entries``.
 
-    Denials such as "no damage" compete like kinds, so that they gather their own typing slips.
+    Each name is compared with the commonest name that has each of its trigrams, so the work is
+    linear. Denials such as "no damage" compete like kinds, and so gather their own typing slips.
     """
-    enough = wordings.select(F.greatest(F.sum("entries") * MIN_KIND_SHARE, F.lit(MIN_KIND_ENTRIES)))
-    names = wordings.where(F.length("words").between(1, MAX_KIND_LENGTH))
-    common = top_k(names.where(F.col("entries") >= enough.scalar()), "entries", MAX_KINDS, "words")
-    candidates = common.withColumns({"trigrams": trigrams("words"), "denies": _says_nothing()})
-
-    kinds: list[Row] = []
-    for candidate in candidates.collect():
-        own = set(candidate.trigrams)
-        if all(len(own.intersection(k.trigrams)) < MIN_MATCH * len(k.trigrams) for k in kinds):
-            # A bare name takes over from a longer form that happened to be more common.
-            kinds = [kind for kind in kinds if not own.issubset(kind.trigrams)] + [candidate]
-
-    things = enumerate((kind.words for kind in kinds if not kind.denies), start=1)
-    rows = [(name, number, name) for number, name in things]
-    rows += [(kind.words, 0, NO_PROPERTY) for kind in kinds if kind.denies]
-    return small_table(wordings.sparkSession, rows, "name string, topic_nbr int, topic string")
+    names = materialize(_opening_names(wordings).where(F.col("entries") >= MIN_KIND_ENTRIES))
+    spelled = names.withColumn("trigram", F.explode(trigrams("name")))
+    standing = F.struct("entries", -F.length("name"), "name")
+    leaders = spelled.groupBy("trigram").agg(F.max(standing).alias("rival"))
+    rivals = lookup_join(spelled, leaders, ["trigram"]).drop("trigram").distinct()
+    kinds = names.join(rivals.where(_is_form_of_rival()), "name", "left_anti")
+
+    denies = _says_nothing("name") | F.col("name").rlike("^no( |$)")
+    number = F.row_number().over(Window.partitionBy(denies).orderBy(F.desc("entries"), "name"))
+    return materialize(
+        kinds.select(
+            "name",
+            F.when(denies, 0).otherwise(number).alias("topic_nbr"),
+            F.when(denies, NO_PROPERTY).otherwise(F.col("name")).alias("topic"),
+        )
+    )
 
 
 def best_kinds(wordings: DataFrame, kinds: DataFrame) -> DataFrame:
     """For the ``words`` that name any kind, the one they match best; the commoner one on a tie.
 
-    A thing wins over a denial, as in "GATE - NO DAMAGE".
+    A thing wins over a denial, as in "GATE - NO DAMAGE". A kind is looked up by just so many of its
+    rarest trigrams that no matching text can lack them all.
     """
-    index = kinds.select(
-        "*", F.size(trigrams("name")).alias("size"), F.explode(trigrams("name")).alias("trigram")
+    spelled = kinds.withColumn("trigram", F.explode(trigrams("name")))
+    commonest_first = Window.partitionBy("name").orderBy(F.desc("count"), "trigram")
+    index = (
+        lookup_join(spelled, spelled.groupBy("trigram").count(), ["trigram"])
+        .withColumn("share", F.cume_dist().over(commonest_first))
+        .where(F.col("share") >= MIN_MATCH)
+        .select("trigram", *kinds.columns)
     )
+    keyed = _keyed(wordings)
+    probes = keyed.select("key", F.explode(trigrams("words")).alias("trigram"))
+    candidates = dictionary_join(probes, index, ["trigram"]).drop("trigram").distinct()
     number = F.col("topic_nbr")
     best = F.max_by(F.struct(number, "topic", "match"), F.struct(number > 0, "match", -number))
     return (
-        wordings.select("words", F.explode(trigrams("words")).alias("trigram"))
-        .join(F.broadcast(index), "trigram")
-        .groupBy("words", *kinds.columns)
-        .agg((F.count("*") / F.max("size")).alias("match"))
+        candidates.join(keyed, "key")
+        .withColumn("match", _share_found("name", "words"))
         .where(F.col("match") >= MIN_MATCH)
-        .groupBy("words")
+        .groupBy("key", "words")
         .agg(best.alias("best"))
         .select("words", "best.*")
     )
 
 
-def _says_nothing() -> Column:
-    words = F.col("words")
+def _opening_names(wordings: DataFrame) -> DataFrame:
+    """Each ``name`` that entries open with, as far as its words stick, and how many ``entries``."""
+    # Of a count such as "3 X", a single letter is left.
+    named = F.regexp_replace("words", r"^(?:\p{L} )++", "")
+    texts = _keyed(wordings.where(F.col("words") != "")).withColumn("list", F.split(named, " "))
+    uses = texts.select("*", F.posexplode("list").alias("place", "word")).select(
+        "key", "entries", "place", "word", F.get("list", F.col("place") + 1).alias("next")
+    )
+    pairs = materialize(uses.groupBy("word", "next").agg(F.sum("entries").alias("together")))
+    totals = pairs.groupBy("word").agg(F.sum("together"))
+    for side in ("word", "next"):
+        pairs = lookup_join(pairs, totals.toDF(side, f"{side}_uses"), [side])
+    of_word, of_next = (F.col("together") / F.col(f"{side}_uses") for side in ("word", "next"))
+    bonds = pairs.where(~F.col("next").isin(*PLACE_WORDS)).select(
+        "word",
+        "next",
+        (of_word > STICKY_SHARE).alias("sticks"),
+        ((of_next > STICKY_SHARE) & (of_word > OPENING_SHARE)).alias("opens"),
+    )
+    goes_on = F.col("sticks") | (F.col("opens") & (F.col("place") == 0))
+    ends = (
+        dictionary_join(uses, bonds.where(F.col("sticks") | F.col("opens")), ["word", "next"], "left")
+        .where(~goes_on.eqNullSafe(True))
+        .groupBy("key")
+        .agg(F.min("place").alias("end"))
+    )
+    name = F.array_join(F.slice("list", 1, F.col("end") + 1), " ").alias("name")
+    return texts.join(ends, "key").groupBy(name).agg(F.sum("entries").alias("entries"))
+
+
+def _is_form_of_rival() -> Column:
+    is_slip = (F.col("entries") * SLIP_RARITY <= F.col("rival.entries")) & (
+        (_share_found("name", "rival.name") >= MIN_MATCH)
+        | (F.levenshtein("name", "rival.name", 2) >= 0)
+    )
+    names_rival = _share_found("rival.name", "name") >= MIN_MATCH
+    return (F.col("name") != F.col("rival.name")) & (names_rival | is_slip)
+
+
+def _share_found(name: str, text: str) -> Column:
+    return F.size(F.array_intersect(trigrams(name), trigrams(text))) / F.size(trigrams(name))
+
+
+def _keyed(wordings: DataFrame) -> DataFrame:
+    """A short ``key`` stands for a wording, so that a long one isn't copied to each of its parts."""
+    return wordings.withColumn("key", F.unhex(F.md5("words")))
+
+
+def _says_nothing(column: str) -> Column:
+    words = F.col(column)
     return words.isin("", "na", "unknown", "none") | words.contains("no damage")

@@ -51,9 +51,7 @@ def classify_charges(spark: SparkSession, data_dir: str, model_dir: str | None =
 def enforcement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often do drink, speed, flight and a missing licence or cover lead to a charge for it?"""
     tables = CrashTables.read(spark, data_dir)
-    texts = charge_categories.wordings(tables)
-    categories = charge_categories.classify(charge_categories.train(texts), texts.select("charge"))
-    return enforcement.charging_gaps(tables, categories)
+    return enforcement.charging_gaps(tables, charge_categories.best_categories(tables))
 
 
 def impute_body_style(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -160,7 +161,8 @@ def test_charging_gaps_equal_going_through_the_records(spark, messy_dir):
     violators = {
         "ALCOHOL": units_where("primary_person", f"{driver} AND prsn_alc_rslt_id = 'Positive'"),
         "LICENCE": units_where(
-            "primary_person", f"{driver} AND drvr_lic_type_id NOT IN ('', 'NA', 'UNKNOWN', {valid})"
+            "primary_person",
+            f"{driver} AND upper(trim(drvr_lic_type_id)) NOT IN ('', 'NA', 'UNKNOWN', {valid})",
         ),
         "SPEED": units_where(
             "units", "contrib_factr_1_id LIKE '%SPEED%' OR contrib_factr_2_id LIKE '%SPEED%'"
@@ -179,11 +181,26 @@ def test_charging_gaps_equal_going_through_the_records(spark, messy_dir):
         answered, ignored = len(units & charged[name]), len(units.difference(*charged.values()))
         expected.append((name, len(units), answered, ignored, answered / len(units)))
 
-    known = small_table(spark, categories.items(), "charge string, predicted_category string")
+    known = small_table(spark, categories.items(), "charge string, category string")
     found = enforcement.charging_gaps(CrashTables.read(spark, messy_dir), known)
     assert bag(found) == bag(expected)
 
 
+def test_a_licence_noted_in_another_case_is_no_violation(spark):
+    noted = ["driver license", "DRIVER LICENSE ", " na", "UNLICENSED"]
+    drivers = [person(n, prsn_type_id="DRIVER", drvr_lic_type_id=t) for n, t in enumerate(noted)]
+    no_categories = small_table(spark, [], "charge string, category string")
+    found = enforcement.charging_gaps(tables_of(spark, primary_person=drivers), no_categories)
+    assert tuples(found) == [("LICENCE", 1, 0, 1, 0.0)]
+
+
+def test_a_coded_text_keeps_the_clerks_category(spark):
+    coded = {f"SPEEDING {number}": "SPEED" for number in range(20)} | {"SPEEDING 99": "FLIGHT"}
+    charges = [charge(1, text, charge_cat_id=category) for text, category in coded.items()]
+    tables = tables_of(spark, charges=[*charges, charge(2, "SPEEDNG")])
+    assert dict(tuples(charge_categories.best_categories(tables))) == coded | {"SPEEDNG": "SPEED"}
+
+
 def test_every_violation_is_sometimes_charged_and_sometimes_not(spark, sample_dir):
     gaps = queries.enforcement_gaps(spark, sample_dir).collect()
     assert len(gaps) == 5
@@ -277,6 +294,15 @@ def test_property_kinds_are_recovered_from_decorated_and_mistyped_entries(spark)
     assert {row.damaged_property: row.topic for row in entries} == truth | {None: "(no property)"}
 
 
+def test_kinds_are_found_however_long_or_rare_and_although_never_bare(spark):
+    long_name = "REINFORCED CONCRETE MOTORWAY CENTRAL RESERVATION SAFETY BARRIER SECTION"
+    roads = ["".join(letters) for letters in product("BDFGKLMPST", "AEIOU", "BDFGKLMP")]
+    texts = [long_name] * 5000 + [f"FIRE HYDRANT AT {road} ROAD" for road in roads] + ["GATE"] * 2
+    tables = tables_of(spark, damages=[damage(number, text) for number, text in enumerate(texts)])
+    topics = property_kinds.entries_with_kind(tables).select("topic_nbr", "topic")
+    assert bag(topics) == {(1, long_name.lower()): 5000, (2, "fire hydrant"): 400, (3, "gate"): 2}
+
+
 def test_a_recurring_slip_in_a_denial_is_not_a_kind_of_property(spark):
     # Made-up entries, with a deliberate typing slip.
     texts = ["NO DAMAGE"] * 9 + ["NO DAAGE"] * 3 + ["GATE"] * 2 + [""] * 20
