@@ -67,19 +67,53 @@ def _listed_pairs(small_entries: DataFrame) -> DataFrame:
 def _add_large_baskets(counts: DataFrame, large_entries: DataFrame) -> DataFrame:
     """Add the large baskets to ``counts`` for each pair that a second basket can hold as well.
 
-    That second basket is either small, and the pair is in ``counts`` and can be looked up, or
-    large, and then both items are among those that large baskets share.
+    That second basket is either small, and the pair is in ``counts``, or large. Each such pair is
+    looked for in the large baskets of its rarer item.
     """
+    is_a_rarer = F.col("a.baskets") <= F.col("b.baskets")
+    sides = {
+        "rarer": F.when(is_a_rarer, F.col("a")).otherwise(F.col("b")),
+        "other": F.when(is_a_rarer, F.col("b")).otherwise(F.col("a")),
+    }
+    pairs = counts.select("a", "b").union(_pairs_among_large(large_entries)).distinct()
+    tried = salted_join(
+        materialize(pairs).withColumns(sides), large_entries.toDF("basket", "rarer"), ["rarer"]
+    )
+    found = lookup_join(tried, large_entries.toDF("basket", "other"), ["basket", "other"], "semi")
+    return add_up([counts, found.select("a", "b", F.lit(1).alias("baskets_both"))], ["a", "b"])
 
-    def as_side(entries: DataFrame, side: str) -> DataFrame:
-        return entries.select("basket", F.col("entry").alias(side))
-
-    with_first = salted_join(counts.select("a", "b"), as_side(large_entries, "a"), ["a"])
-    looked_up = lookup_join(with_first, as_side(large_entries, "b"), ["basket", "b"], "left_semi")
 
-    shared = _recurring(large_entries, "entry")
-    overlap = materialize(lookup_join(large_entries, shared, ["entry"], "left_semi"))
-    among_large = salted_join(as_side(overlap, "a"), as_side(overlap, "b"), ["basket"])
+def _pairs_among_large(entries: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b``, among them all that two large baskets hold.
 
-    found = union_all([looked_up, among_large.where(F.col("a") < F.col("b"))]).distinct()
-    return add_up([counts, found.select("a", "b", F.lit(1).alias("baskets_both"))], ["a", "b"])
+    Such a pair lies in the overlap of the two. Each basket takes the cheaper of two exact ways,
+    going by counts: it pairs the items within each of its overlaps, or, if those are many and large,
+    all its shared items at once. A huge basket with small overlaps is thus never paired as a whole.
+    """
+    shared = materialize(lookup_join(entries, _recurring(entries, "entry"), ["entry"]))
+    costs = materialize(
+        shared.groupBy("basket").agg(
+            (F.count("*") ** 2).alias("as_whole"), F.sum(F.col("count") - 1).alias("to_search")
+        )
+    )
+    searched = costs.where(F.col("to_search") < F.col("as_whole"))
+    partners = shared.select("entry", F.col("basket").alias("partner"))
+    overlaps = materialize(
+        lookup_join(shared, searched, ["basket"], "semi")
+        .join(partners, "entry")
+        .where(F.col("basket") != F.col("partner"))
+        .select("basket", "partner", "entry")
+    )
+    by_overlaps = (
+        overlaps.groupBy("basket", "partner")
+        .count()
+        .groupBy("basket")
+        .agg(F.sum(F.col("count") ** 2).alias("in_parts"))
+        .join(costs, "basket")
+        .where(F.col("in_parts") < F.col("as_whole"))
+    )
+    wholes = lookup_join(shared, by_overlaps, ["basket"], "anti").select("basket", "basket", "entry")
+    parts = lookup_join(overlaps, by_overlaps, ["basket"], "semi").select(*overlaps.columns)
+    groups, group = materialize(parts.union(wholes)), ["basket", "partner"]
+    pairs = salted_join(groups.toDF(*group, "a"), groups.toDF(*group, "b"), group)
+    return pairs.where(F.col("a") < F.col("b")).select("a", "b")

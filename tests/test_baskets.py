@@ -43,6 +43,13 @@ def test_a_basket_with_a_billion_pairs_costs_no_more_than_its_items(spark):
     assert tuples(frequent_pairs(rows).groupBy("baskets_both").count()) == [(2, 25_000)]
 
 
+def test_a_huge_basket_that_overlaps_many_large_ones_is_not_paired_as_a_whole(spark):
+    items = spark.range(60_000).selectExpr("id", "lpad(id, 5, '0') AS item")
+    rows = items.selectExpr("explode(array(-1L, id div 3)) AS basket", "item")
+    pairs = frequent_pairs(rows, max_listed_items=2)
+    assert tuples(pairs.groupBy("baskets_both").count()) == [(2, 60_000)]
+
+
 @pytest.mark.parametrize("max_listed_subsets", [0, 400, 10**6])
 def test_sets_are_exact_whether_grown_or_listed(spark, max_listed_subsets):
     baskets = random_baskets(200, items=7, sizes=[0, 1, 2, 3, 5])
