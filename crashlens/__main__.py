@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans.batch import run_batch
+from crashlens.plans.batch import load_tables, run_batch
 from crashlens.plans.ingest import log_files
 from crashlens.session import build_session
 from crashlens.sources.schemas import DATASETS
@@ -22,6 +22,7 @@ JOB_PACKAGES = (
     "plans",
     "quality",
     "reports",
+    "places",
     "linkage",
     "sketches",
     "streaming",
@@ -50,6 +51,11 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     batch.add_argument("settings", help="a YAML or JSON file like settings.example.yml")
     batch.set_defaults(run=_run_batch)
 
+    load = commands.add_parser("load", help="store the inputs of a settings file as four tables")
+    load.add_argument("settings", help="a YAML or JSON file like settings.example.yml")
+    load.add_argument("store_dir", help="the folder of the tables")
+    load.set_defaults(run=_run_load)
+
     deliver = commands.add_parser("deliver", help="add CSV files to the delivery log")
     deliver.add_argument("dataset", choices=DATASETS, help="the table that the files feed")
     deliver.add_argument("files", help="a CSV file, a folder of them or a quoted glob pattern")
@@ -98,6 +104,10 @@ def _run_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
         saved.rows.show(truncate=False)
 
 
+def _run_load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    load_tables(spark, arguments.settings, arguments.store_dir).show(1000, truncate=False)
+
+
 def _run_deliver(spark: SparkSession, arguments: argparse.Namespace) -> None:
     log_files(spark, arguments.files, arguments.dataset, arguments.data_dir)
 

@@ -12,20 +12,61 @@ from pyspark.sql import functions as F
 from crashlens.analyses import standard
 from crashlens.sources import files
 from crashlens.sources.csv_files import read_csv_folder, write_csv_folder
+from crashlens.sources.schemas import COLUMNS, CRASH, DATASETS, UNIT
 from crashlens.sources.tables import CrashTables, observed
 
 log = logging.getLogger(__name__)
 
+# The columns that each analysis uses. Any other may be absent.
+_NEEDS = {
+    1: {"primary_person": (*CRASH, "prsn_gndr_id", "death_cnt")},
+    2: {"units": ("vin", "veh_body_styl_id")},
+    3: {
+        "primary_person": (*UNIT, "prsn_type_id", "prsn_airbag_id", "death_cnt"),
+        "units": (*UNIT, "vin", "veh_make_id", "veh_body_styl_id"),
+    },
+    4: {
+        "primary_person": (*UNIT, "prsn_type_id", "drvr_lic_cls_id"),
+        "units": (*UNIT, "vin", "veh_hnr_fl"),
+    },
+    5: {"primary_person": (*CRASH, "prsn_gndr_id"), "units": (*CRASH, "veh_lic_state_id")},
+    6: {"primary_person": (*UNIT, "prsn_injry_sev_id"), "units": (*UNIT, "veh_make_id")},
+    7: {"primary_person": (*UNIT, "prsn_ethnicity_id"), "units": (*UNIT, "veh_body_styl_id")},
+    8: {
+        "primary_person": (*UNIT, "prsn_alc_rslt_id", "drvr_zip"),
+        "units": (*UNIT, "veh_body_styl_id"),
+    },
+    9: {
+        "units": (
+            *CRASH,
+            "veh_body_styl_id",
+            "fin_resp_type_id",
+            "veh_dmag_scl_1_id",
+            "veh_dmag_scl_2_id",
+        ),
+        "damages": (*CRASH, "damaged_property"),
+    },
+    10: {
+        "primary_person": (*UNIT, "drvr_lic_type_id"),
+        "units": (*UNIT, "veh_lic_state_id", "veh_color_id", "veh_make_id"),
+        "charges": (*UNIT, "charge"),
+    },
+}
+
 
 @dataclass(frozen=True)
 class Analysis:
     """A standard analysis. ``headline`` words its answer from the saved rows and their count."""
 
     number: int
-    answer: Callable[[CrashTables], DataFrame]
+    compute: Callable[[CrashTables], DataFrame]
     header: str
     headline: Callable[[DataFrame, int], str] | None = None
 
+    @property
+    def needs(self) -> dict[str, tuple[str, ...]]:
+        return _NEEDS[self.number]
+
     @property
     def name(self) -> str:
         return f"analysis_{self.number}"
@@ -34,6 +75,10 @@ class Analysis:
     def folder(self) -> str:
         return folder_name(self.name)
 
+    def answer(self, tables: CrashTables) -> DataFrame:
+        """The answer. Fails, naming table and column, if a column that it uses is absent."""
+        return self.compute(tables.needing(self.needs))
+
 
 @dataclass(frozen=True)
 class SavedAnswer:
@@ -74,37 +119,14 @@ ANALYSES: dict[str, Analysis] = {
     )
 }
 
-# The columns without which the ten analyses can't be answered.
+# The columns without which the ten analyses can't all be answered.
 REQUIRED_COLUMNS = {
-    "primary_person": (
-        "crash_id",
-        "unit_nbr",
-        "prsn_type_id",
-        "prsn_injry_sev_id",
-        "prsn_ethnicity_id",
-        "prsn_gndr_id",
-        "prsn_airbag_id",
-        "prsn_alc_rslt_id",
-        "death_cnt",
-        "drvr_lic_type_id",
-        "drvr_lic_cls_id",
-        "drvr_zip",
-    ),
-    "units": (
-        "crash_id",
-        "unit_nbr",
-        "veh_hnr_fl",
-        "veh_lic_state_id",
-        "vin",
-        "veh_color_id",
-        "veh_make_id",
-        "veh_body_styl_id",
-        "fin_resp_type_id",
-        "veh_dmag_scl_1_id",
-        "veh_dmag_scl_2_id",
-    ),
-    "charges": ("crash_id", "unit_nbr", "charge"),
-    "damages": ("crash_id", "damaged_property"),
+    name: tuple(
+        column
+        for column in COLUMNS[name]
+        if any(column in needs.get(name, ()) for needs in _NEEDS.values())
+    )
+    for name in DATASETS
 }
 
 

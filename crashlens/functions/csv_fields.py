@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 INTEGER_BITS = {"int": 32, "bigint": 64}
 
+# From the narrowest type to the widest; each holds all values of those before it.
+INFERRED_TYPES = ["int", "bigint", "double", "string"]
+
 # The repeated group is possessive, so that a field with many escapes can't overflow the stack.
 _IN_QUOTES = r'[^"\\]*(?:\\"?+[^"\\]*)*+'
 _ANY_FIELD = f'(?:"{_IN_QUOTES}"|(?!")[^,]*)'
@@ -62,6 +65,21 @@ def is_decimal(text: Column) -> Column:
     return _matches_whole(text, _DECIMAL)
 
 
+def type_width(text: Column) -> Column:
+    """The place in ``INFERRED_TYPES`` of the narrowest type that holds a value; null for null."""
+    return (
+        F.when(~is_decimal(text), INFERRED_TYPES.index("string"))
+        .when(is_integer(text, "int"), INFERRED_TYPES.index("int"))
+        .when(is_integer(text, "bigint"), INFERRED_TYPES.index("bigint"))
+        .when(F.isnotnull(text), INFERRED_TYPES.index("double"))
+    )
+
+
+def widest_type(width: Column) -> Column:
+    """The aggregate of :func:`type_width`: the type that holds all values; ``string`` if none."""
+    return F.coalesce(F.get(F.lit(INFERRED_TYPES), F.max(width)), F.lit("string"))
+
+
 def _matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 

@@ -36,13 +36,19 @@ def match_counted_keys(rows: DataFrame, keys: DataFrame, key_count: int, how: st
 def rows_not_in(rows: DataFrame, row_count: int, stored: DataFrame) -> DataFrame:
     """The distinct ones of ``row_count`` rows that equal no stored row, nulls being equal.
 
-    New rows are usually few beside a store. Then the stored rows are sifted by the hashes of the
-    new ones where they lie, and only those that pass are shuffled for the exact comparison.
+    The stored rows are sifted by the hashes of the new ones where they lie, and only those that
+    pass are shuffled for the exact comparison. Of very many new rows, only the hashes that the store
+    has too are used, which takes a shuffle of hashes alone.
     """
-    if row_count <= MAX_BROADCAST_KEYS:
-        row_hash = F.xxhash64(*rows.columns).alias("_row_hash")
-        hashes = F.broadcast(rows.select(row_hash))
-        stored = stored.select("*", row_hash).join(hashes, "_row_hash", "left_semi")
+    if row_count == 0:
+        return rows
+    row_hash = F.xxhash64(*rows.columns).alias("_row_hash")
+    hashes, hash_count = rows.select(row_hash), row_count
+    if hash_count > MAX_BROADCAST_KEYS:
+        hashes = materialize(hashes.distinct().intersect(stored.select(row_hash).distinct()))
+        hash_count = hashes.count()
+    if hash_count <= MAX_BROADCAST_KEYS:
+        stored = stored.select("*", row_hash).join(F.broadcast(hashes), "_row_hash", "left_semi")
     seen = count_each(rows.columns, _new=rows, _stored=stored)
     return seen.where(F.col("_stored") == 0).select(*rows.columns)
 

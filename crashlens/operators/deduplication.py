@@ -46,3 +46,15 @@ def without_nearby_copies(rows: DataFrame) -> DataFrame:
             yield from groups.aggregate([]).to_batches()
 
     return rows.mapInArrow(distinct_batches, rows.schema.toNullable())
+
+
+def count_nearby_copies(rows: DataFrame, count: str) -> DataFrame:
+    """Like :func:`without_nearby_copies`, with the ``count`` of the rows that each stands for."""
+
+    def counted_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            counted = groups.aggregate([([], "count_all")]).rename_columns({"count_all": count})
+            yield from counted.select([*batch.column_names, count]).to_batches()
+
+    return rows.mapInArrow(counted_batches, rows.schema.toNullable().add(count, "long"))

@@ -37,11 +37,6 @@ def with_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup_join(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
-def without_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key doesn't occur in ``other``."""
-    return lookup_join(rows, other.select(*keys).distinct(), keys, "left_anti")
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -64,23 +59,16 @@ def salted_join(
 
 @contextmanager
 def prepared_left_join(
-    lookup: DataFrame, keys: Sequence[str], gauge: DataFrame
+    lookup: DataFrame, keys: Sequence[str]
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A salted left join to ``lookup`` for repeated use, as in every micro-batch of a stream.
+    """A left join to ``lookup`` for repeated use, as in every micro-batch of a stream.
 
     The lookup is cached, partitioned and sorted until the block ends, so each join shuffles only
-    the rows. The keys that are split are those that are hot in ``gauge``.
+    the rows. Reduce those to a few per key and task first.
     """
-    salts, salted_keys = _or_one(salts_by_bucket(gauge, keys)), [*keys, "_salt"]
-    copied = lookup.withColumn("_salt", _every_salt(salts))
-    cached = copied.repartition(*salted_keys).sortWithinPartitions(*salted_keys).persist()
-
-    def join(rows: DataFrame) -> DataFrame:
-        dealt = rows.withColumn("_salt", _one_salt(salts))
-        return dealt.join(cached, salted_keys, "left").drop("_salt")
-
+    cached = lookup.repartition(*keys).sortWithinPartitions(*keys).persist()
     try:
-        yield join
+        yield lambda rows: rows.join(cached, list(keys), "left")
     finally:
         cached.unpersist()
 

@@ -1,11 +1,16 @@
-"""Adding deliveries to the stored tables, and bringing the saved answers up to date afterwards."""
+"""Adding deliveries to the stored tables, and bringing the saved answers up to date afterwards.
+
+Each table records which files of the delivery log it has taken in, and a run reads only the others.
+The record lies in the table's own folder, so it goes when the table is replaced.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.analyses.catalog import ANALYSES, Analysis, as_text, saved_or_computed
@@ -13,19 +18,38 @@ from crashlens.operators.broadcasts import rows_not_in
 from crashlens.operators.grouping import add_up, count_each, union_all
 from crashlens.parallel import run_together
 from crashlens.plans.batch import run_analyses
-from crashlens.plans.ingest import quarantine
-from crashlens.sources.deliveries import good_rows
-from crashlens.sources.schemas import DATASETS
-from crashlens.sources.tables import CrashTables, read_table, small_table, table_path
+from crashlens.sources import files
+from crashlens.sources.deliveries import QUARANTINE, bad_lines, good_rows
+from crashlens.sources.schemas import DATASETS, DELIVERY_LOG
+from crashlens.sources.tables import (
+    CrashTables,
+    append_to_table,
+    has_data_files,
+    read_checked_table,
+    read_table,
+    small_table,
+    table_path,
+)
 from crashlens.sources.workspace import materialize
 
+_LEDGER_FOLDER = "_merged"
+_LEDGER = "log_files"
+_LEDGER_COLUMNS = "path string, length bigint, modified bigint, good_lines bigint"
+
+# A file of the delivery log: its path, its length and when it was written.
+_LogFile = tuple[str, int, int]
+
 
 @dataclass(frozen=True)
 class Appended:
-    """A table around an append. A DataFrame keeps reading the files that it was opened with."""
+    """A table around an append. A DataFrame keeps reading the files that it was opened with.
+
+    ``good_lines`` counts the whole log, and ``parsed_lines`` those ``delivered`` since the last run.
+    """
 
     dataset: str
     delivered: DataFrame
+    parsed_lines: int
     good_lines: int
     before: DataFrame
     after: DataFrame
@@ -33,19 +57,18 @@ class Appended:
     def new_crashes(self) -> DataFrame:
         """The delivered crash ids that the table didn't hold before."""
         delivered, stored = self.delivered.select("crash_id"), self.before.select("crash_id")
-        return rows_not_in(delivered, self.good_lines, stored)
+        return rows_not_in(delivered, self.parsed_lines, stored)
 
 
-def append_deliveries(lines: DataFrame, store_dir: str) -> list[Appended]:
+def append_deliveries(spark: SparkSession, data_dir: str, store_dir: str) -> list[Appended]:
     """Add the rows of the good lines to the four stored tables, unless an equal row is there.
 
     Bad lines go to the quarantine table. What is new is decided against the files in the store, so
     a run that is repeated, or resumed after a failure, adds no row twice.
     """
-    appends = [partial(_append_dataset, lines, store_dir, name) for name in DATASETS]
-    *appended, _ = run_together(
-        lines.sparkSession, [*appends, partial(quarantine, lines, store_dir)]
-    )
+    log = _DeliveryLog(spark, data_dir)
+    appends = [partial(_append_dataset, log, store_dir, name) for name in DATASETS]
+    *appended, _ = run_together(spark, [*appends, partial(_set_aside, log, store_dir)])
     return appended
 
 
@@ -75,20 +98,21 @@ def append_report(appended: list[Appended]) -> DataFrame:
     )
 
 
-def refresh_answers(lines: DataFrame, store_dir: str, output_dir: str) -> DataFrame:
+def refresh_answers(
+    spark: SparkSession, data_dir: str, store_dir: str, output_dir: str
+) -> DataFrame:
     """Append the deliveries, overwrite the ten CSV folders, and list the answer rows that changed.
 
     Each row comes with how often it occurs before and after, so a changed count shows as one row
     gone and one new. Before is what the folder held, or, if there is none, what the tables gave.
     """
-    spark = lines.sparkSession
     old_tables = CrashTables.read(spark, store_dir)
 
     def old_answer(analysis: Analysis) -> DataFrame:
         return materialize(as_text(analysis, saved_or_computed(analysis, old_tables, output_dir)))
 
     before = run_together(spark, [partial(old_answer, each) for each in ANALYSES.values()])
-    append_deliveries(lines, store_dir)
+    append_deliveries(spark, data_dir, store_dir)
     saved = run_analyses(spark, CrashTables.read(spark, store_dir), list(ANALYSES), output_dir)
     after = [as_text(answer.analysis, answer.rows) for answer in saved]
     return count_each(
@@ -96,11 +120,64 @@ def refresh_answers(lines: DataFrame, store_dir: str, output_dir: str) -> DataFr
     ).where(F.col("rows_before") != F.col("rows_after"))
 
 
-def _append_dataset(lines: DataFrame, store_dir: str, name: str) -> Appended:
-    spark = lines.sparkSession
-    before = read_table(spark, store_dir, name)
-    delivered = materialize(good_rows(lines, name))
-    good_lines = delivered.count()
-    fresh = rows_not_in(delivered, good_lines, before)
-    fresh.write.mode("append").parquet(table_path(store_dir, name))
-    return Appended(name, delivered, good_lines, before, read_table(spark, store_dir, name))
+class _DeliveryLog:
+    """The log's files at one moment. Like Spark's own listing, this takes a row per file."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        listing = spark.read.format("binaryFile").load(table_path(data_dir, DELIVERY_LOG))
+        described = listing.select("_metadata.file_path", "length", F.unix_millis("modificationTime"))
+        self.files: list[_LogFile] = list(map(tuple, described.collect()))
+        self._lines = read_checked_table(spark, data_dir, DELIVERY_LOG)
+
+    def unmerged(self, merged: Mapping[_LogFile, int]) -> tuple[list[_LogFile], DataFrame]:
+        """The other files, and their lines with the ``log_file`` of each. No merged one is opened."""
+        fresh = [file for file in self.files if file not in merged]
+        lines = self._lines.withColumn("log_file", F.col("_metadata.file_path"))
+        return fresh, lines.where(F.col("log_file").isin([path for path, *_ in fresh]))
+
+
+def _append_dataset(log: _DeliveryLog, store_dir: str, name: str) -> Appended:
+    spark = log.spark
+    before, merged = read_table(spark, store_dir, name), _read_ledger(spark, store_dir, name)
+    fresh, lines = log.unmerged(merged)
+    parsed = materialize(good_rows(lines, name, keep=["log_file"]))
+    counts = dict(parsed.groupBy("log_file").count().collect())
+    delivered, parsed_lines = parsed.drop("log_file"), sum(counts.values())
+    if parsed_lines:
+        append_to_table(rows_not_in(delivered, parsed_lines, before), store_dir, name)
+    _extend_ledger(spark, store_dir, name, {file: counts.get(file[0], 0) for file in fresh})
+    good_lines = parsed_lines + sum(merged.get(file, 0) for file in log.files)
+    after = read_table(spark, store_dir, name)
+    return Appended(name, delivered, parsed_lines, good_lines, before, after)
+
+
+def _set_aside(log: _DeliveryLog, store_dir: str) -> None:
+    spark = log.spark
+    fresh, lines = log.unmerged(_read_ledger(spark, store_dir, QUARANTINE))
+    if not fresh:
+        return
+    bad = bad_lines(lines)
+    if has_data_files(spark, store_dir, QUARANTINE):
+        bad = materialize(bad)
+        bad = rows_not_in(bad, bad.count(), spark.read.parquet(table_path(store_dir, QUARANTINE)))
+    append_to_table(bad, store_dir, QUARANTINE)
+    _extend_ledger(spark, store_dir, QUARANTINE, dict.fromkeys(fresh, 0))
+
+
+def _read_ledger(spark: SparkSession, store_dir: str, name: str) -> dict[_LogFile, int]:
+    """The log files that a table has taken in, with the good lines that each had for it."""
+    folder = files.join(table_path(store_dir, name), _LEDGER_FOLDER)
+    if not has_data_files(spark, folder, _LEDGER):
+        return {}
+    entries = spark.read.schema(_LEDGER_COLUMNS).parquet(table_path(folder, _LEDGER))
+    return {entry[:-1]: entry.good_lines for entry in entries.collect()}
+
+
+def _extend_ledger(
+    spark: SparkSession, store_dir: str, name: str, merged: Mapping[_LogFile, int]
+) -> None:
+    if merged:
+        rows = small_table(spark, [(*file, n) for file, n in merged.items()], _LEDGER_COLUMNS)
+        folder = files.join(table_path(store_dir, name), _LEDGER_FOLDER)
+        append_to_table(rows.coalesce(1), folder, _LEDGER)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from functools import partial
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.analyses.catalog import (
     ANALYSES,
@@ -16,19 +17,31 @@ from crashlens.analyses.catalog import (
     as_text,
     find_analysis,
     folder_name,
+    run_analysis,
     save_answer,
 )
 from crashlens.operators.grouping import union_all
 from crashlens.parallel import run_together, started
 from crashlens.plans.settings import Settings, read_settings
+from crashlens.quality.stored_columns import describe_columns
 from crashlens.sources import files
-from crashlens.sources.csv_files import read_csv_table
+from crashlens.sources.csv_tables import read_csv_table
 from crashlens.sources.deliveries import good_rows
-from crashlens.sources.tables import CrashTables, replace_curated_table, require_columns
+from crashlens.sources.tables import (
+    CrashTables,
+    MissingColumns,
+    observed,
+    replace_curated_table,
+    replace_table,
+    require_columns,
+    small_table,
+)
 from crashlens.sources.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
+BAD_LINES_FOLDER = "bad_lines"
+
 
 class BatchStopped(RuntimeError):
     """An analysis failed. The answers in ``finished`` were saved before it and stay."""
@@ -59,6 +72,13 @@ def run_recorded(spark: SparkSession, settings: Settings) -> DataFrame:
     return union_all(as_text(each.analysis, each.rows) for each in run_batch(spark, settings_file))
 
 
+def load_tables(spark: SparkSession, settings_file: str, store_dir: str) -> DataFrame:
+    """Replace the four tables of a store with a settings file's inputs, and describe the columns."""
+    settings = read_settings(spark, settings_file)
+    load_inputs(spark, settings, store_dir)
+    return describe_columns(spark, store_dir, list(settings.inputs))
+
+
 def load_inputs(spark: SparkSession, settings: Settings, staging_dir: str) -> CrashTables:
     """Store the four inputs as Parquet without repeated rows.
 
@@ -73,7 +93,7 @@ def load_inputs(spark: SparkSession, settings: Settings, staging_dir: str) -> Cr
         if all(path.rstrip("/").endswith(".parquet") for path in paths[name]):
             _stage_parquet(spark, paths[name], name, staging_dir)
         else:
-            _stage_csv(spark, paths[name], name, staging_dir, settings.keep_bad_lines)
+            _stage_csv(spark, paths[name], name, staging_dir, settings)
 
     run_together(spark, [partial(stage, name) for name in paths])
     return CrashTables.read(spark, staging_dir)
@@ -130,6 +150,27 @@ def run_and_report(
     return report
 
 
+def run_answerable(spark: SparkSession, tables: CrashTables, output_dir: str) -> DataFrame:
+    """Give each analysis a run of its own, so that an absent column stops only those that use it.
+
+    Returns every saved row as text. An analysis that fails writes nothing, and has one row that
+    names its ``missing_column``.
+    """
+
+    def run(name: str) -> DataFrame:
+        try:
+            saved = run_analysis(tables, name, output_dir)
+        except MissingColumns as error:
+            log.error("%s failed: %s", name, error)
+            failure = folder_name(name), f"{error.source}.{error.columns[0]}"
+            return small_table(spark, [failure], "folder string, missing_column string")
+        return as_text(saved.analysis, saved.rows)
+
+    columns = "folder string, missing_column string, value_1 string, value_2 string"
+    results = run_together(spark, [partial(run, name) for name in ANALYSES])
+    return union_all([small_table(spark, [], columns), *results])
+
+
 def _input_paths(spark: SparkSession, settings: Settings, name: str) -> list[str]:
     paths = [files.join(settings.input_path, pattern) for pattern in settings.inputs[name]]
     missing = [path for path in paths if not files.exists(spark, path)]
@@ -139,14 +180,17 @@ def _input_paths(spark: SparkSession, settings: Settings, name: str) -> list[str
 
 
 def _stage_csv(
-    spark: SparkSession, paths: Sequence[str], name: str, staging_dir: str, keep_bad_lines: bool
+    spark: SparkSession, paths: Sequence[str], name: str, staging_dir: str, settings: Settings
 ) -> None:
-    audit = Observation()
-    rows = read_csv_table(spark, paths, name, REQUIRED_COLUMNS[name], keep_bad_lines, audit)
-    replace_curated_table(rows, staging_dir, name)
-    if bad_lines := audit.get["bad_lines"]:
-        fate = "kept" if keep_bad_lines else "left out, as keep_bad_lines isn't set"
-        log.warning("%s: %d distinct bad lines were %s", name, bad_lines, fate)
+    keep = settings.keep_bad_lines or settings.csv.types == "inferred"
+    table = read_csv_table(spark, paths, name, settings.csv, REQUIRED_COLUMNS[name], keep)
+    replace_curated_table(table.rows, staging_dir, name)
+    bad_lines, audit = observed(table.bad_lines, F.count("*").alias("lines"))
+    folder = files.join(settings.output_path, BAD_LINES_FOLDER)
+    replace_table(bad_lines, folder, name)
+    if count := audit.get["lines"]:
+        fate = "kept" if keep else "left out, as keep_bad_lines isn't set"
+        log.warning("%s: %d bad lines were %s; %s lists them", name, count, fate, folder)
 
 
 def _stage_parquet(spark: SparkSession, paths: Sequence[str], name: str, staging_dir: str) -> None:

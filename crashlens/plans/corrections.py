@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.conditions import has_unit_nbr
 from crashlens.functions.csv_fields import split_fields
 from crashlens.operators.broadcasts import match_counted_keys
+from crashlens.operators.grouping import union_all
 from crashlens.sources import deliveries, files
 from crashlens.sources.schemas import COLUMNS, UNIT, ddl
 from crashlens.sources.snapshots import SnapshotTable
@@ -17,12 +18,13 @@ from crashlens.sources.workspace import materialize
 # Which line a stored row came from; later lines compare greater. Null for rows never corrected.
 _ORIGIN_PARTS = ("delivered_at", "file_id", "line_nbr")
 _ORIGIN_TYPE = "struct<delivered_at: timestamp_ntz, file_id: bigint, line_nbr: int>"
-_STORED_COLUMNS = {**COLUMNS["units"], "outcome": "string", "origin": _ORIGIN_TYPE}
+_STORED_COLUMNS = {**COLUMNS["units"], "origin": _ORIGIN_TYPE}
 
 
 def corrected_units(spark: SparkSession, store_dir: str) -> SnapshotTable:
     """The stored units that corrections are applied to."""
-    return SnapshotTable(spark, files.join(store_dir, "corrected_units"), ddl(_STORED_COLUMNS))
+    folder = files.join(store_dir, "corrected_units")
+    return SnapshotTable(spark, folder, ddl(_STORED_COLUMNS), _newest_per_unit)
 
 
 def current_units(table: SnapshotTable, tables: CrashTables) -> DataFrame:
@@ -34,16 +36,9 @@ def current_units(table: SnapshotTable, tables: CrashTables) -> DataFrame:
 
 def latest_corrections(lines: DataFrame) -> DataFrame:
     """For each delivered unit, the record on its latest good line, with that line's ``origin``."""
-    # Spark keeps one record per unit in each task before the shuffle.
-    latest_first = Window.partitionBy(*UNIT).orderBy(F.desc("origin"))
-    return (
-        deliveries.good_rows(lines, "units", keep=_ORIGIN_PARTS)
-        .where(has_unit_nbr())
-        .select(*COLUMNS["units"], F.struct(*_ORIGIN_PARTS).alias("origin"))
-        .withColumn("place", F.row_number().over(latest_first))
-        .where(F.col("place") == 1)
-        .drop("place")
-    )
+    records = deliveries.good_rows(lines, "units", keep=_ORIGIN_PARTS).where(has_unit_nbr())
+    origin = F.struct(*_ORIGIN_PARTS).alias("origin")
+    return materialize(_latest(records.select(*COLUMNS["units"], origin)))
 
 
 def unusable_lines(lines: DataFrame) -> DataFrame:
@@ -53,14 +48,14 @@ def unusable_lines(lines: DataFrame) -> DataFrame:
     return deliveries.lines_with_reason(lines.where(deliveries.feeds(["units"])), reason)
 
 
-def with_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The units once each of :func:`latest_corrections` replaces its unit's rows or is added.
+def apply_corrections(table: SnapshotTable, stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Let each of :func:`latest_corrections` replace its unit's ``stored`` rows or be added.
 
     A correction older than the one in place is ignored, so files may be applied in any order and
-    more than once. ``outcome`` says what this run did with a row: replaced, inserted or kept.
-    Unless the corrections are very many, the stored units aren't shuffled.
+    more than once. Once the table exists, only corrections that are new to it are written. Returns
+    all its rows with the ``outcome`` of this run: replaced, inserted or kept. Unless the
+    corrections are very many, the stored units aren't shuffled.
     """
-    corrections = materialize(corrections)
     count = corrections.count()
     # One row per unit, as a corrected unit has a single row and the others have no origin.
     in_place = (
@@ -72,7 +67,29 @@ def with_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
         corrections.join(in_place, list(UNIT), "left")
         .where(F.isnull("applied") | (F.col("origin") >= F.col("applied")))
         .fillna({"outcome": "inserted"})
-        .select(*_STORED_COLUMNS)
     )
-    untouched = match_counted_keys(stored, winners.select(*UNIT), count, "left_anti")
-    return winners.unionByName(untouched.withColumn("outcome", F.lit("kept")))
+    changes = winners.where(~F.col("origin").eqNullSafe(F.col("applied"))).select(*_STORED_COLUMNS)
+    if not table.snapshots():
+        table.publish(_newest_per_unit([stored, changes]))
+    elif not changes.isEmpty():
+        table.amend(changes)
+    untouched = match_counted_keys(table.read(), winners.select(*UNIT), count, "left_anti")
+    outcomes = union_all([winners, untouched.withColumn("outcome", F.lit("kept"))])
+    return outcomes.select(*COLUMNS["units"], "outcome")
+
+
+def _newest_per_unit(layers: list[DataFrame]) -> DataFrame:
+    """Each unit's rows from the last layer that has any. Only the first may be large."""
+    oldest, *later = layers
+    if not later:
+        return oldest
+    corrections = union_all(later)
+    corrected = corrections.select(*UNIT).distinct()
+    untouched = match_counted_keys(oldest, corrected, corrections.count(), "left_anti")
+    return union_all([untouched, _latest(corrections)])
+
+
+def _latest(records: DataFrame) -> DataFrame:
+    # Spark keeps one record per unit in each task before the shuffle.
+    place = F.row_number().over(Window.partitionBy(*UNIT).orderBy(F.desc("origin")))
+    return records.withColumn("place", place).where(F.col("place") == 1).drop("place")

@@ -12,17 +12,26 @@ from crashlens.functions.aggregates import total
 from crashlens.operators.grouping import add_up, union_all
 from crashlens.parallel import run_together
 from crashlens.sources import files
-from crashlens.sources.schemas import CRASH_TABLES
+from crashlens.sources.schemas import COLUMNS, CRASH_TABLES
 from crashlens.sources.tables import (
+    DISTINCT_MARKER,
+    STREAM_LOG,
     CrashTables,
+    append_to_table,
+    has_data_files,
     is_curated,
+    mark_table,
     observed,
     read_checked_table,
     read_table,
     replace_curated_table,
     small_table,
+    table_path,
 )
 
+# A file in a table's folder which says that :func:`seed_store` began it.
+SEEDED_MARKER = "_SEEDED"
+
 _COUNTS = "table_name string, rows_read bigint, rows_kept bigint, rows_with_copies bigint"
 
 
@@ -47,15 +56,23 @@ def curate(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
 
 
 def seed_store(spark: SparkSession, data_dir: str, store_dir: str, names: Sequence[str]) -> None:
-    """Start each named table that ``store_dir`` doesn't yet hold from the one in ``data_dir``."""
-    absent = [name for name in names if not is_curated(spark, store_dir, name)]
-    if absent:
+    """Start each named table that ``store_dir`` doesn't yet hold from the one in ``data_dir``.
+
+    No stored row is ever removed. An interrupted start is completed, and another writer's table is
+    adopted as it is. If rows can't be added to one of those, this fails before anything is written.
+    """
+    uncurated = [name for name in names if not is_curated(spark, store_dir, name)]
+    if uncurated:
         require_apart(spark, data_dir, store_dir)
+    due = []
+    for name in uncurated:
+        is_own = files.holds(spark, table_path(store_dir, name), SEEDED_MARKER)
+        if is_own or not has_data_files(spark, store_dir, name):
+            due.append(name)
+        else:
+            _require_appendable(spark, store_dir, name)
     tables = CrashTables.read(spark, data_dir)
-    run_together(
-        spark,
-        [partial(replace_curated_table, tables.distinct(name), store_dir, name) for name in absent],
-    )
+    run_together(spark, [partial(_seed, tables.distinct(name), store_dir, name) for name in due])
 
 
 def require_apart(spark: SparkSession, data_dir: str, store_dir: str) -> None:
@@ -64,6 +81,23 @@ def require_apart(spark: SparkSession, data_dir: str, store_dir: str) -> None:
         raise ValueError(f"Storing tables in {store_dir} would overwrite the input")
 
 
+def _require_appendable(spark: SparkSession, store_dir: str, name: str) -> None:
+    path = table_path(store_dir, name)
+    if files.is_file(spark, path) or files.exists(spark, files.join(path, f"{{*=*,{STREAM_LOG}}}")):
+        raise ValueError(f"Rows can't be added to {path}: it is a file, partitioned or a stream's")
+    if not COLUMNS[name].items() <= set(read_checked_table(spark, store_dir, name).dtypes):
+        raise ValueError(f"Rows can't be added to {path}: its columns aren't as declared")
+
+
+def _seed(rows: DataFrame, store_dir: str, name: str) -> None:
+    spark = rows.sparkSession
+    mark_table(spark, store_dir, name, SEEDED_MARKER)
+    if has_data_files(spark, store_dir, name):
+        rows = rows.subtract(read_table(spark, store_dir, name))
+    append_to_table(rows, store_dir, name)
+    mark_table(spark, store_dir, name, DISTINCT_MARKER)
+
+
 def _curate_table(rows: DataFrame, store_dir: str, name: str) -> tuple[str, int, int, int]:
     counted, observation = observed(
         rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")),

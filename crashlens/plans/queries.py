@@ -118,8 +118,7 @@ def append_delivered_rows(
     """Add the delivered rows that the four stored tables lack, and count what was added."""
     store_dir = store_dir or new_folder(spark, "store")
     curate.seed_store(spark, data_dir, store_dir, DATASETS)
-    lines = read_delivery_log(spark, data_dir)
-    return append.append_report(append.append_deliveries(lines, store_dir))
+    return append.append_report(append.append_deliveries(spark, data_dir, store_dir))
 
 
 def refresh_analyses(
@@ -128,8 +127,8 @@ def refresh_analyses(
     """Add the deliveries to the stored tables, save the ten answers anew and list what changed."""
     store_dir = store_dir or new_folder(spark, "store")
     curate.seed_store(spark, data_dir, store_dir, DATASETS)
-    lines = read_delivery_log(spark, data_dir)
-    return append.refresh_answers(lines, store_dir, output_dir or new_folder(spark, "answers"))
+    output_dir = output_dir or new_folder(spark, "answers")
+    return append.refresh_answers(spark, data_dir, store_dir, output_dir)
 
 
 def upsert_unit_corrections(
@@ -141,9 +140,8 @@ def upsert_unit_corrections(
     lines = read_delivery_log(spark, data_dir)
     stored = corrections.current_units(table, CrashTables.read(spark, data_dir))
     steps = [
-        lambda: corrections.with_corrections(stored, corrections.latest_corrections(lines)),
+        lambda: corrections.latest_corrections(lines),
         lambda: replace_table(corrections.unusable_lines(lines), store_dir, "unusable_lines"),
     ]
-    corrected, _ = run_together(spark, steps)
-    table.publish(corrected)
-    return table.read().drop("origin")
+    latest, _ = run_together(spark, steps)
+    return corrections.apply_corrections(table, stored, latest)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from crashlens.sources import files
+from crashlens.sources.csv_tables import CsvLayout
 from crashlens.sources.schemas import DATASETS
 
 try:
@@ -29,6 +30,7 @@ class Settings:
     analyses: tuple[str, ...]
     log_level: str = "INFO"
     keep_bad_lines: bool = False
+    csv: CsvLayout = CsvLayout()
 
     @classmethod
     def from_sections(cls, sections: Mapping[str, Any]) -> Settings:
@@ -41,12 +43,13 @@ class Settings:
             inputs={name: _one_or_more(_required(data, name)) for name in DATASETS},
             log_level=sections.get("log_level", cls.log_level).upper(),
             keep_bad_lines=data.get("keep_bad_lines", cls.keep_bad_lines),
+            csv=CsvLayout(**data.get("csv", {})),
         )
 
     def to_json(self) -> str:
         """The text of a settings file for this run."""
         data = {"input_path": self.input_path, "output_path": self.output_path, **self.inputs}
-        data["keep_bad_lines"] = self.keep_bad_lines
+        data |= {"keep_bad_lines": self.keep_bad_lines, "csv": asdict(self.csv)}
         sections = {"data": data, "analyses": self.analyses, "log_level": self.log_level}
         return json.dumps(sections, indent=2)
 

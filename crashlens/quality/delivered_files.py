@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.csv_fields import has_field_count, is_decimal, is_integer, split_fields
+from crashlens.functions.csv_fields import has_field_count, split_fields, type_width, widest_type
 from crashlens.functions.text import ascii_lower
 from crashlens.operators.grouping import union_all
 from crashlens.sources.deliveries import by_dataset, feeds, is_data_line, is_header
 from crashlens.sources.schemas import COLUMNS, DATASETS
 from crashlens.sources.tables import small_table
 
-# From the narrowest type to the widest; each holds all values of those before it.
-INFERRED_TYPES = ["int", "bigint", "double", "string"]
-
 
 def header_report(lines: DataFrame) -> DataFrame:
     """For each file, whether its header names the declared columns in order, and what is amiss."""
@@ -47,18 +44,17 @@ def inferred_types(lines: DataFrame) -> DataFrame:
         lines.where(feeds() & is_data_line() & is_whole)
         .select("dataset", F.posexplode(split_fields(line)).alias("index", "value"))
         .where(F.col("value") != "")
-        .select("dataset", "index", _width(F.col("value")).alias("width"))
+        .select("dataset", "index", type_width(F.col("value")).alias("width"))
     )
     all_columns = small_table(
         lines.sparkSession,
         [(name, index) for name in DATASETS for index in range(len(COLUMNS[name]))],
         "dataset string, index int",
     )
-    widest = F.coalesce(F.get(F.lit(INFERRED_TYPES), F.max("width")), F.lit("string"))
     return (
         union_all([widths, all_columns])
         .groupBy("dataset", "index")
-        .agg(widest.alias("inferred_type"))
+        .agg(widest_type(F.col("width")).alias("inferred_type"))
         .select(
             "dataset",
             (F.col("index") + 1).alias("column_position"),
@@ -70,13 +66,3 @@ def inferred_types(lines: DataFrame) -> DataFrame:
 
 def _declared_names() -> Column:
     return by_dataset(lambda name: F.lit(list(COLUMNS[name])))
-
-
-def _width(value: Column) -> Column:
-    """The place in ``INFERRED_TYPES`` of the narrowest type that holds ``value``."""
-    return (
-        F.when(~is_decimal(value), INFERRED_TYPES.index("string"))
-        .when(is_integer(value, "int"), INFERRED_TYPES.index("int"))
-        .when(is_integer(value, "bigint"), INFERRED_TYPES.index("bigint"))
-        .otherwise(INFERRED_TYPES.index("double"))
-    )

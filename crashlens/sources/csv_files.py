@@ -1,19 +1,12 @@
-"""CSV files with a header: crash tables as input, result folders as output."""
+"""Result folders of CSV files with a header."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from crashlens.functions.csv_fields import is_integer
-from crashlens.sources.schemas import COLUMNS
-from crashlens.sources.tables import require_columns
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Results are written as in RFC 4180 and untrimmed, so that any text reads back unchanged.
-_RESULT_FORMAT = {
+RESULT_FORMAT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
@@ -24,54 +17,10 @@ _RESULT_FORMAT = {
 # Spark reads "" as null unless some other text is named as the null value. This is a noncharacter.
 _UNUSED_TEXT = "\ufdd0"
 
-_MISFIT = "_misfit"
-_UNREADABLE = "_unreadable"
-
-
-def read_csv(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType | str | None = None
-) -> DataFrame:
-    """Any CSV files with a header. Without a schema, Spark infers the types in an extra pass."""
-    return spark.read.csv(paths, schema=schema, header=True, inferSchema=schema is None)
-
-
-def read_csv_table(
-    spark: SparkSession,
-    paths: Sequence[str],
-    name: str,
-    required: Iterable[str] = ("crash_id",),
-    keep_bad_lines: bool = False,
-    audit: Observation | None = None,
-) -> DataFrame:
-    """The distinct good rows of a crash table's CSV files, with the declared columns and types.
-
-    Columns are found by the names in the header, which all files must share. Columns that aren't
-    declared tell rows apart and are then dropped; declared ones that are absent, and not
-    ``required``, are null.
-
-    A good line has all its fields, a crash id and well-formed integers. If the bad ones are kept,
-    what can't be read of them is null. Either way ``audit`` counts the distinct ``bad_lines``.
-    """
-    fields = _read_as_text(spark, paths)
-    require_columns(", ".join(paths), fields.columns, required)
-    declared = COLUMNS[name]
-    integers = [column for column in fields.columns if declared.get(column, "string") != "string"]
-    fits = {column: is_integer(F.col(column), declared[column]) for column in integers}
-    typed = {each: F.when(fits[each], F.col(each).try_cast(declared[each])) for each in integers}
-    # Text that isn't a number becomes null, but must still tell rows apart.
-    unreadable = F.array(*(F.when(~fits[column], F.col(column)) for column in integers))
-    rows = fields.withColumns({**typed, _UNREADABLE: unreadable}).distinct()
-
-    is_bad = F.isnotnull(_MISFIT) | F.isnull("crash_id") | F.isnotnull(F.array_max(_UNREADABLE))
-    if audit is not None:
-        rows = rows.observe(audit, F.count_if(is_bad).alias("bad_lines"))
-    absent = {each: F.lit(None).cast(declared[each]) for each in declared.keys() - fields.columns}
-    return (rows if keep_bad_lines else rows.where(~is_bad)).withColumns(absent).select(*declared)
-
 
 def write_csv_folder(rows: DataFrame, folder: str) -> None:
     """Overwrite ``folder`` with one CSV file per partition. An empty result leaves the header."""
-    rows.write.mode("overwrite").options(**_RESULT_FORMAT).csv(folder)
+    rows.write.mode("overwrite").options(**RESULT_FORMAT).csv(folder)
 
 
 def read_csv_folder(
@@ -79,14 +28,5 @@ def read_csv_folder(
 ) -> DataFrame:
     """Read what :func:`write_csv_folder` wrote. Empty text returns as null unless it is kept."""
     null_value = _UNUSED_TEXT if keep_empty_text else ""
-    reader = spark.read.schema(schema).options(**_RESULT_FORMAT)
+    reader = spark.read.schema(schema).options(**RESULT_FORMAT)
     return reader.csv(folder, multiLine=True, nullValue=null_value)
-
-
-def _read_as_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The header's columns in lower case, and the whole line if it has too few or many fields."""
-    header = [column.lower() for column in spark.read.csv(list(paths), header=True).columns]
-    schema = StructType([StructField(column, StringType()) for column in [*header, _MISFIT]])
-    return spark.read.csv(
-        list(paths), schema, header=True, enforceSchema=False, columnNameOfCorruptRecord=_MISFIT
-    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import csv_fields
 from crashlens.sources.schemas import COLUMNS, DATASETS, DELIVERY_LOG
-from crashlens.sources.tables import CrashTables, read_table
+from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import materialize
 
 QUARANTINE = "quarantine"
@@ -22,37 +22,42 @@ QUARANTINE_COLUMNS = ("file_id", "line_nbr", "dataset", "reason", "line_text")
 
 def read_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines of a data folder."""
-    return read_table(spark, data_dir, DELIVERY_LOG)
+    return CrashTables.read(spark, data_dir).stored(DELIVERY_LOG)
 
 
 def read_delivered_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """The CSV files at ``path`` as rows for the delivery log, dated by their modification time.
+    """The CSV files at ``path`` as rows for the delivery log, dated by their modification time."""
+    described = {
+        "file_id": F.xxhash64("file", "modified"),
+        "dataset": F.lit(dataset),
+        "delivered_at": F.col("modified").cast("timestamp_ntz"),
+    }
+    return numbered_lines(spark, [path]).withColumns(described).select(*COLUMNS[DELIVERY_LOG])
+
+
+def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each ``line_text`` with its ``line_nbr``, its ``file`` and when that was ``modified``.
 
     A large file is read in blocks by several tasks. Only the line count of each block is needed to
     number the lines, so no file passes through one task.
     """
-    modified = F.col("_metadata.file_modification_time")
     lines = materialize(
-        spark.read.text(path).select(
-            F.xxhash64("_metadata.file_path", modified).alias("file_id"),
+        spark.read.text(list(paths), recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_modification_time").alias("modified"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
-            F.lit(dataset).alias("dataset"),
-            modified.cast("timestamp_ntz").alias("delivered_at"),
             F.col("value").alias("line_text"),
         )
     )
-    last_line_nbr = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
+    last_line_nbr = F.sum("size").over(Window.partitionBy("file").orderBy("block"))
     offsets = (
-        lines.groupBy("file_id", "block")
+        lines.groupBy("file", "block")
         .agg(F.max("position").alias("last_position"), F.count("*").alias("size"))
         .withColumn("offset", last_line_nbr - F.col("last_position"))
     )
-    return (
-        lines.join(offsets, ["file_id", "block"])
-        .withColumn("line_nbr", (F.col("position") + F.col("offset")).cast("int"))
-        .select(*COLUMNS[DELIVERY_LOG])
-    )
+    line_nbr = (F.col("position") + F.col("offset")).cast("int").alias("line_nbr")
+    return lines.join(offsets, ["file", "block"]).select("file", "modified", line_nbr, "line_text")
 
 
 def is_header() -> Column:

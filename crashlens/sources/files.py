@@ -31,6 +31,18 @@ def holds(spark: SparkSession, folder: str, name: str) -> bool:
     return file_system.isDirectory(path) and file_system.exists(path.suffix(f"/{name}"))
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a path names a file and not a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.isFile(path)
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def is_same(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are spellings of the same location."""
     one, other = (_locate(spark, location) for location in (first, second))
@@ -64,6 +76,14 @@ class OwnFolder:
         self.path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
         self._spark = spark
 
+    def hand_over(self, pattern: str, folder: str) -> None:
+        """Move the files that match ``pattern`` into another folder."""
+        file_system, target = _locate(self._spark, folder)
+        for location in matching(self._spark, join(self.path, pattern)):
+            path = _locate(self._spark, location)[1]
+            if not file_system.rename(path, target.suffix(f"/{path.getName()}")):
+                raise OSError(f"{location} couldn't be moved to {folder}")
+
     def remove(self) -> None:
         file_system, path = _locate(self._spark, self.path)
         file_system.delete(path, True)

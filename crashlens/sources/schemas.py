@@ -58,6 +58,15 @@ COLUMNS: dict[str, dict[str, str]] = {
     "damages": {"crash_id": "bigint", "damaged_property": "string"},
     "endorsements": {"crash_id": "bigint", "unit_nbr": "int", "drvr_lic_endors_id": "string"},
     "restrictions": {"crash_id": "bigint", "unit_nbr": "int", "drvr_lic_restric_id": "string"},
+    "crash_reports": {
+        "report_id": "bigint",
+        "crash_id": "bigint",
+        "entered_at": "timestamp_ntz",
+        "crash_time": "timestamp_ntz",
+        "road_id": "bigint",
+        "east_m": "int",
+        "north_m": "int",
+    },
     "csv_lines": {
         "file_id": "bigint",
         "line_nbr": "int",
@@ -74,6 +83,9 @@ CRASH_TABLES = (*DATASETS, "endorsements", "restrictions")
 # The table with one row per line of every delivered CSV file.
 DELIVERY_LOG = "csv_lines"
 
+# The table with each entry, first or corrected, of a crash's time and place.
+REPORTS = "crash_reports"
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Columns and their types as a schema string."""

@@ -3,52 +3,110 @@
 from __future__ import annotations
 
 import posixpath
-from collections import deque
+import re
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlens.operators.grouping import union_all
 from crashlens.sources import files
 from crashlens.sources.tables import small_table
 
 COMMIT_MARKER = "_COMMITTED"
 
-# Snapshots that a writer leaves in place, for slow readers and for a replayed micro-batch.
+# Versions that a writer leaves readable, for slow readers and for a replayed micro-batch.
 KEPT_SNAPSHOTS = 3
 
+_LAYER_NAME = re.compile(r"version-(\d+)-(?:from-(\d+)-)?")
+
+
+class Layer(NamedTuple):
+    """A folder with the changes of the versions ``first`` to ``last``; from 0, the whole table."""
+
+    first: int
+    last: int
+    path: str
+
 
 class SnapshotTable:
     """Every update is written to a new numbered subfolder, which counts once it has its marker.
 
-    A writer that dies halfway thus leaves the previous snapshot in force. There must be one writer
-    at a time. It removes its own older snapshots, but never those of an earlier run.
+    A writer that dies halfway thus leaves the previous version in force. An update may hold just
+    the changes; ``merge`` makes one set of rows of such layers, given oldest first. There must be
+    one writer at a time. It removes its own outdated folders, but never those of an earlier run.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        merge: Callable[[list[DataFrame]], DataFrame] = union_all,
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
-        self._written: deque[files.OwnFolder] = deque()
+        self._merge = merge
+        self._written: dict[int, files.OwnFolder] = {}
 
-    def snapshots(self) -> dict[int, str]:
-        """The folders of the complete snapshots, by version."""
-        markers = files.matching(self.spark, files.join(self.folder, "version-*", COMMIT_MARKER))
-        folders = map(posixpath.dirname, markers)
-        return {int(posixpath.basename(folder).split("-")[1]): folder for folder in folders}
+    def snapshots(self) -> dict[int, Layer]:
+        """The complete updates, by version."""
+        found = {}
+        for marker in files.matching(self.spark, files.join(self.folder, "version-*", COMMIT_MARKER)):
+            path = posixpath.dirname(marker)
+            last, first = map(int, _LAYER_NAME.match(posixpath.basename(path)).groups("0"))
+            found[last] = Layer(first, last, path)
+        return found
 
-    def read(self) -> DataFrame:
-        """The latest complete snapshot; no rows if there is none yet."""
-        snapshots = self.snapshots()
-        if not snapshots:
+    def read(self, before: int | None = None) -> DataFrame:
+        """The latest version, or the latest ``before`` a given one; no rows if there is none."""
+        parts = [self._open(layer) for layer in _layers(self.snapshots(), before)]
+        if not parts:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(snapshots[max(snapshots)])
+        return parts[0] if len(parts) == 1 else self._merge(parts)
+
+    def amend(self, changes: DataFrame, version: int | None = None) -> None:
+        """Lay ``changes`` over the table, as the given version or else the next.
 
-    def publish(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the table's content, as the given version or else the next."""
+        The write takes older layers in only once the newer ones outweigh them. Sizes thus fall
+        geometrically: a reader merges, and a row is rewritten, a logarithmic number of times.
+        """
+        snapshots = self.snapshots()
+        layers = _layers(snapshots)
+        sizes = [files.size(self.spark, layer.path) for layer in layers]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        absorbed = layers[next(outweighed, len(layers)) :]
+        first = absorbed[0].first if absorbed else max(snapshots, default=-1) + 1
+        self.publish(self._merge([*map(self._open, absorbed), changes]), version, first)
+
+    def publish(self, rows: DataFrame, version: int | None = None, first: int = 0) -> None:
+        """Put ``rows`` in place of all versions from ``first``, by default of the whole table."""
         if version is None:
             version = max(self.snapshots(), default=-1) + 1
-        snapshot = files.OwnFolder(self.spark, self.folder, f"version-{version:010d}")
-        rows.write.parquet(snapshot.path)
-        files.write_text(self.spark, files.join(snapshot.path, COMMIT_MARKER), "")
-        self._written.append(snapshot)
-        if len(self._written) > KEPT_SNAPSHOTS:
-            self._written.popleft().remove()
+        layer = files.OwnFolder(self.spark, self.folder, f"version-{version:010d}-from-{first}")
+        rows.write.parquet(layer.path)
+        files.write_text(self.spark, files.join(layer.path, COMMIT_MARKER), "")
+        self._written[version] = layer
+        for outdated in self.outdated().keys() & self._written.keys():
+            self._written.pop(outdated).remove()
+
+    def outdated(self) -> dict[int, Layer]:
+        """The folders that none of the last ``KEPT_SNAPSHOTS`` versions needs. They may be expired."""
+        snapshots = self.snapshots()
+        recent = sorted(snapshots)[-KEPT_SNAPSHOTS:]
+        needed = {layer for version in recent for layer in _layers(snapshots, version + 1)}
+        return {version: layer for version, layer in snapshots.items() if layer not in needed}
+
+    def _open(self, layer: Layer) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(layer.path)
+
+
+def _layers(snapshots: dict[int, Layer], before: int | None = None) -> list[Layer]:
+    """The layers that make up the latest version ``before`` a given one, oldest first."""
+    layers = []
+    for version in sorted(snapshots, reverse=True):
+        if before is None or version < before:
+            layers.insert(0, snapshots[version])
+            before = snapshots[version].first
+    return layers

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache, partial
 
 import pyarrow as pa
@@ -17,6 +17,18 @@ from crashlens.sources.schemas import COLUMNS, ddl
 # A file in a table's folder which says that no row is stored twice. Overwriting the table drops it.
 DISTINCT_MARKER = "_DISTINCT"
 
+# Where a stream lists the files that it wrote. Readers of that folder then see no other files.
+STREAM_LOG = "_spark_metadata"
+
+
+class MissingColumns(ValueError):
+    """A table or file lacks columns that a job needs."""
+
+    def __init__(self, source: str, columns: Sequence[str]):
+        super().__init__(f"{source} lacks these columns: {', '.join(columns)}")
+        self.source = source
+        self.columns = columns
+
 
 class CrashTables:
     """The crash tables, in which a row that repeats another in all columns counts once.
@@ -24,29 +36,40 @@ class CrashTables:
     That costs a shuffle only where it can change the answer. When a narrower ``distinct``, ``max``
     or ``count_distinct`` follows on a whole table, Catalyst drops the step and reads just the
     columns needed. Curated tables skip it altogether.
+
+    Using a table that lacks one of its ``required`` columns raises :class:`MissingColumns`.
     """
 
     def __init__(
         self,
         load: Callable[[str], DataFrame],
         is_curated: Callable[[str], bool] = lambda name: False,
+        required: Mapping[str, Iterable[str]] | None = None,
     ):
         self._load = cache(load)
         self._is_curated = cache(is_curated)
+        self._required = required or {}
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> CrashTables:
-        """The tables of a data folder. Each is opened when it is first used."""
-        return cls(partial(read_table, spark, data_dir), partial(is_curated, spark, data_dir))
+        """The tables of a data folder. Each is opened, and must have all its columns, when used."""
+        load = partial(read_present_columns, spark, data_dir)
+        return cls(load, partial(is_curated, spark, data_dir), COLUMNS)
 
     @classmethod
     def of(cls, **frames: DataFrame) -> CrashTables:
         """Tables from any other source, such as a catalog, given by table name."""
         return cls(frames.__getitem__)
 
+    def needing(self, required: Mapping[str, Iterable[str]]) -> CrashTables:
+        """The same tables for work that needs only these columns of each."""
+        return CrashTables(self._load, self._is_curated, required)
+
     def stored(self, name: str) -> DataFrame:
         """A table as it is stored, for work that repeated rows can't disturb."""
-        return self._load(name)
+        rows = self._load(name)
+        require_columns(name, rows.columns, self._required.get(name, ()))
+        return rows
 
     def distinct(self, name: str, *keep: Column | str, where: Column | None = None) -> DataFrame:
         """One row for each distinct row of a table that meets ``where``.
@@ -54,7 +77,7 @@ class CrashTables:
         Name the columns to ``keep`` if the rows are to be counted; the others then aren't shuffled.
         Rows that differ only in those others stay apart.
         """
-        rows = self._load(name) if where is None else self._load(name).where(where)
+        rows = self.stored(name) if where is None else self.stored(name).where(where)
         if self._is_curated(name):
             return rows.select(*keep) if keep else rows
         return distinct_rows(rows, keep) if keep else rows.distinct()
@@ -82,10 +105,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema."""
+    """A table that is known to be complete, under its declared schema."""
     return spark.read.schema(ddl(COLUMNS[name])).parquet(table_path(data_dir, name))
 
 
+def read_present_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Those of a table's declared columns that its files have, with their declared types."""
+    rows = spark.read.parquet(table_path(data_dir, name))
+    if rows.dtypes == list(COLUMNS[name].items()):
+        return rows
+    present = {column.lower() for column in rows.columns}
+    declared = ((column, kind) for column, kind in COLUMNS[name].items() if column in present)
+    return rows.select(*(rows[column].try_cast(kind).alias(column) for column, kind in declared))
+
+
 def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with all the columns in its files. Fails if a declared column isn't among them."""
     path = table_path(data_dir, name)
@@ -99,7 +132,7 @@ def require_columns(source: str, found: Iterable[str], required: Iterable[str])
     present = {column.lower() for column in found}
     missing = [column for column in required if column not in present]
     if missing:
-        raise ValueError(f"{source} lacks these columns: {', '.join(missing)}")
+        raise MissingColumns(source, missing)
 
 
 def replace_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
@@ -112,13 +145,38 @@ def replace_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
 def replace_curated_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Like :func:`replace_table` for distinct rows; tells later readers that none is repeated."""
     stored = replace_table(rows, data_dir, name)
-    marker = files.join(table_path(data_dir, name), DISTINCT_MARKER)
-    files.write_text(stored.sparkSession, marker, "")
+    mark_table(stored.sparkSession, data_dir, name, DISTINCT_MARKER)
     return stored
 
 
+def append_to_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add ``rows`` to a table, whole file by whole file.
+
+    They are written apart first. Spark's own append would also commit what the tasks of a killed
+    run left behind, and so store rows twice.
+    """
+    path = table_path(data_dir, name)
+    staging = files.OwnFolder(rows.sparkSession, path, "_staging")
+    try:
+        rows.write.parquet(staging.path)
+        staging.hand_over("part-*", path)
+    finally:
+        staging.remove()
+
+
+def mark_table(spark: SparkSession, data_dir: str, name: str, marker: str) -> None:
+    """Leave an empty file in a table's folder, which lasts until the table is replaced."""
+    files.write_text(spark, files.join(table_path(data_dir, name), marker), "")
+
+
+def has_data_files(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether anything but markers and hidden files is stored under a table's name."""
+    path = table_path(data_dir, name)
+    return files.is_file(spark, path) or files.exists(spark, files.join(path, "[^_.]*"))
+
+
 def is_curated(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether a table was completely written by :func:`replace_curated_table`."""
+    """Whether a table is marked as completely written and free of repeated rows."""
     return files.holds(spark, table_path(data_dir, name), DISTINCT_MARKER)
 
 

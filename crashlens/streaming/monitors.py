@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from crashlens.analyses.standard import male_fatality_crashes
 from crashlens.functions import conditions as cond
-from crashlens.operators.deduplication import FINGERPRINT, fingerprinted, without_nearby_copies
+from crashlens.operators.deduplication import (
+    count_nearby_copies,
+    distinct_rows,
+    without_nearby_copies,
+)
 from crashlens.operators.grouping import union_all
 from crashlens.operators.joins import prepared_left_join
 from crashlens.sources.deliveries import fault, feeds, is_data_line, is_header
@@ -37,30 +41,24 @@ def male_fatality_alerts(persons: DataFrame) -> DataFrame:
 
 
 def make_lookup(tables: CrashTables) -> AbstractContextManager[Callable[[DataFrame], DataFrame]]:
-    """A join that gives rows the makes of their unit. The charges so far show which are hot."""
+    """A join that gives rows the makes of their unit."""
     makes = tables.units.where(cond.has_unit_nbr()).select(*UNIT, "veh_make_id").distinct()
-    return prepared_left_join(makes, UNIT, gauge=tables.stored("charges"))
+    return prepared_left_join(makes, UNIT)
 
 
 def speeding_changes(charges: DataFrame, with_makes: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """What to add to each make's ``speeding_charges`` and ``crashes`` as charges arrive.
 
-    A charge counts for every make of its unit, and under null if the unit is unknown.
+    A charge counts for every make of its unit, and under null if the unit is unknown. Each task
+    reduces its charges to units before the lookup, so it doesn't matter when a unit turns hot.
     """
-    speeding = without_nearby_copies(fingerprinted(charges.where(cond.is_speeding()), UNIT))
-    # Each charge also stands for its crash, as a row without a fingerprint. One state serves both.
-    is_charge = F.col("is_charge")
-    facts = (
-        with_makes(speeding)
-        .withColumn("is_charge", F.explode(F.lit([True, False])))
-        .withColumns({name: F.when(is_charge, F.col(name)) for name in FINGERPRINT})
-        .drop("unit_nbr")
-    )
-    new_facts = without_nearby_copies(facts).distinct()
-    return new_facts.select(
-        "veh_make_id",
-        is_charge.cast("bigint").alias("speeding_charges"),
-        (~is_charge).cast("bigint").alias("crashes"),
+    speeding = charges.where(cond.is_speeding())
+    new_charges = with_makes(count_nearby_copies(distinct_rows(speeding, UNIT), "speeding_charges"))
+    crashes = with_makes(without_nearby_copies(speeding.select(*UNIT))).drop("unit_nbr")
+    new_crashes = without_nearby_copies(crashes).distinct()
+    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    return new_charges.select("veh_make_id", "speeding_charges", none.alias("crashes")).union(
+        new_crashes.select("veh_make_id", none, one)
     )
 
 

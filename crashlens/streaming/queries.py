@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators.deduplication import distinct_rows
 from crashlens.sources.deliveries import QUARANTINE, bad_lines, good_rows
-from crashlens.sources.schemas import DELIVERY_LOG
+from crashlens.sources.schemas import DELIVERY_LOG, REPORTS
 from crashlens.sources.tables import CrashTables, read_table
 from crashlens.sources.workspace import new_folder
 from crashlens.streaming import monitors
 from crashlens.streaming.runtime import StreamStore, finish, read_stream
+from crashlens.streaming.surges import SurgeTracker
 
 
 def stream_ingest_persons(
@@ -27,12 +28,11 @@ def stream_ingest_persons(
     lines = read_stream(spark, data_dir, DELIVERY_LOG)
     dataset = "primary_person"
     persons = good_rows(lines, dataset)
-    finish(
-        [
-            store.append(distinct_rows(persons, persons.columns), dataset),
-            store.append(bad_lines(lines, [dataset]), QUARANTINE),
-        ]
-    )
+    tables = {
+        dataset: distinct_rows(persons, persons.columns),
+        QUARANTINE: bad_lines(lines, [dataset]),
+    }
+    finish(store.append(**tables))
     return read_table(spark, store.folder, dataset)
 
 
@@ -86,5 +86,16 @@ def stream_states_without_females(
     return store.add(changes, "states_without_females", ["veh_lic_state_id"]).final_rows()
 
 
+def stream_road_surges(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep the runs of three or more crashes on one road, each within an hour of the one before."""
+    store = _store(spark, store_dir, interval)
+    tracker = SurgeTracker(spark, store.folder, lambda: read_table(spark, data_dir, REPORTS))
+    # The files aren't in order of entry, but the backlog as a whole is later than the last one.
+    reports = read_stream(spark, data_dir, REPORTS, whole_backlog=True)
+    return store.keep_current(reports, tracker.surges, tracker.update).final_rows().drop("is_open")
+
+
 def _store(spark: SparkSession, store_dir: str | None, interval: str | None) -> StreamStore:
     return StreamStore(store_dir or new_folder(spark, "streams"), interval)

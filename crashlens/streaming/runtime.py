@@ -7,6 +7,7 @@ jobs keep it small by filtering and projecting first.
 
 from __future__ import annotations
 
+import posixpath
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -16,14 +17,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from crashlens.operators.grouping import union_all
 from crashlens.sources import files
 from crashlens.sources.schemas import COLUMNS, ddl
 from crashlens.sources.snapshots import SnapshotTable
-from crashlens.sources.tables import table_path
+from crashlens.sources.tables import STREAM_LOG, has_data_files, read_checked_table, table_path
 
 # A backlog is worked off in micro-batches of about this much Parquet.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
+# Spark skips files that are this much older than the newest. Its own limit is one week.
+MAX_FILE_AGE = "365000d"
+
+POLL_SECONDS = 1
+
 # Used unless the session has its own values.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,12 +43,20 @@ STATE_SETTINGS = {
 _start_lock = threading.Lock()
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema as a stream, to which every new file adds rows."""
-    reader = spark.readStream.schema(ddl(COLUMNS[name]))
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False
+) -> DataFrame:
+    """A table under its declared schema as a stream, to which every new file adds rows.
+
+    With ``whole_backlog``, a micro-batch takes all files that have arrived, however many.
+    """
+    if has_data_files(spark, data_dir, name):
+        read_checked_table(spark, data_dir, name)
+    reader = spark.readStream.schema(ddl(COLUMNS[name])).option("maxFileAge", MAX_FILE_AGE)
+    if not whole_backlog:
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # As a glob, the path may name a single file as well as a folder.
-    pattern = files.join(data_dir, f"{{{name}.parquet}}")
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(pattern)
+    return reader.parquet(files.join(data_dir, f"{{{name}.parquet}}"))
 
 
 @dataclass(frozen=True)
@@ -55,10 +70,23 @@ class StreamStore:
     folder: str
     interval: str | None = None
 
-    def append(self, rows: DataFrame, name: str) -> StreamingQuery:
-        """Append ``rows`` to a Parquet table."""
-        writer = rows.writeStream.format("parquet").option("path", table_path(self.folder, name))
-        return self._start(rows.sparkSession, writer, name)
+    def append(self, **tables: DataFrame) -> list[StreamingQuery]:
+        """Append streams to the Parquet tables of these names, which no one else may have written.
+
+        A stream's table shows only the stream's own files, and so would hide any that were there.
+        """
+        for name, rows in tables.items():
+            spark, path = rows.sparkSession, table_path(self.folder, name)
+            if has_data_files(spark, self.folder, name) and not files.holds(spark, path, STREAM_LOG):
+                raise ValueError(f"A stream would hide the rows in {path}; give it its own store")
+        return [
+            self._start(
+                rows.sparkSession,
+                rows.writeStream.format("parquet").option("path", table_path(self.folder, name)),
+                name,
+            )
+            for name, rows in tables.items()
+        ]
 
     def add(self, changes: DataFrame, name: str, keys: Sequence[str]) -> RunningTotals:
         """Add a stream of ``changes``, which may be negative, to a table of totals per key."""
@@ -68,22 +96,35 @@ class StreamStore:
         """Keep a streaming aggregation in a table. Counts only grow, so the largest is current."""
         return self._fold(counts, name, keys, F.max)
 
-    def _fold(
-        self, rows: DataFrame, name: str, keys: Sequence[str], combine: Callable[[str], Column]
+    def keep_current(
+        self, rows: DataFrame, table: SnapshotTable, update: Callable[[DataFrame, int], None]
     ) -> RunningTotals:
-        table = SnapshotTable(rows.sparkSession, files.join(self.folder, name), rows.schema.toDDL())
-        measures = [combine(column).alias(column) for column in rows.columns if column not in keys]
+        """Have ``update`` turn each micro-batch into the version of ``table`` with its number."""
 
-        def fold_batch(batch: DataFrame, batch_id: int) -> None:
+        def update_once(batch: DataFrame, batch_id: int) -> None:
             if batch_id in table.snapshots():
                 # Replayed after a stop. The table has it already, but the state needs it to run.
                 batch.write.format("noop").mode("overwrite").save()
             else:
-                table.publish(table.read().union(batch).groupBy(*keys).agg(*measures), batch_id)
+                update(batch, batch_id)
 
-        writer = rows.writeStream.outputMode("update").foreachBatch(fold_batch)
+        writer = rows.writeStream.outputMode("update").foreachBatch(update_once)
+        name = posixpath.basename(table.folder)
         return RunningTotals(self._start(rows.sparkSession, writer, name), table)
 
+    def _fold(
+        self, rows: DataFrame, name: str, keys: Sequence[str], combine: Callable[[str], Column]
+    ) -> RunningTotals:
+        """A micro-batch writes only the keys that it changes; readers combine the layers."""
+        measures = [combine(column).alias(column) for column in rows.columns if column not in keys]
+        table = SnapshotTable(
+            rows.sparkSession,
+            files.join(self.folder, name),
+            rows.schema.toDDL(),
+            lambda layers: union_all(layers).groupBy(*keys).agg(*measures),
+        )
+        return self.keep_current(rows, table, table.amend)
+
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = files.join(self.folder, "checkpoints", name)
@@ -107,8 +148,9 @@ class RunningTotals:
 def finish(queries: Sequence[StreamingQuery]) -> None:
     """Wait for the streams to end. If one fails or the wait is interrupted, all are stopped."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()

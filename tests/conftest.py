@@ -76,6 +76,8 @@ def as_if_large(configure):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables of some 8,000 crashes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,6 +1,7 @@
 """Made-up tables, deliberately corrupted, that reach corners which realistic data rarely does."""
 
 import random
+from datetime import datetime, timedelta
 
 from crashlens.functions import codes
 from crashlens.sources.schemas import COLUMNS, CRASH_TABLES, DATASETS
@@ -81,7 +82,30 @@ def messy_tables(seed):
             file_id = 100 * (index + 1) + number
             log += delivery(file_id, dataset, lines, chance.randint(1, 2), header)
     chance.shuffle(log)
-    return {**tables, "csv_lines": log}
+    return {**tables, "csv_lines": log, "crash_reports": _reports(chance)}
+
+
+def _reports(chance):
+    rows = []
+    for report_id in range(900):
+        day, minutes = chance.choice([0, 0, 0, 1, 31, 365, 400]), 20 * chance.randrange(72)
+        time = datetime(2022, 1, 31) + timedelta(days=day, minutes=minutes)
+        east, north = chance.choice([(0, 0), (130, 0), (5950, -40), (7000, 1500), (2**31 - 200, 9)])
+        values = {
+            "crash_time": chance.choice([*[time] * 12, datetime(1970, 1, 1)]),
+            "road_id": chance.choice([1, 1, 1, 2, 3]),
+            "east_m": east + chance.choice([0, 10 * chance.randint(-12, 12)]),
+            "north_m": north + chance.choice([0, 10 * chance.randint(-12, 12)]),
+        }
+        rows.append(
+            {
+                "report_id": report_id,
+                "crash_id": HOT_CRASH if chance.random() < 1 / 3 else chance.randint(0, 400),
+                "entered_at": time + timedelta(hours=chance.choice([-1, 0, 5, 5, 336, 337])),
+                **{column: value for column, value in values.items() if chance.random() > 0.05},
+            }
+        )
+    return rows + chance.choices(rows, k=100)
 
 
 def _rows(chance, name, count):

@@ -35,6 +35,10 @@ def damage(crash_id, text):
     return {"crash_id": crash_id, "damaged_property": text}
 
 
+def report(crash_id, entered_at=datetime(2024, 1, 1), **values):
+    return {"report_id": crash_id, "crash_id": crash_id, "entered_at": entered_at, **values}
+
+
 def csv_line(dataset, row):
     """A record as a sender writes it."""
 

@@ -8,6 +8,7 @@ from crashlens.analyses import queries as analyses
 from crashlens.linkage import queries as linkage
 from crashlens.models import queries as models
 from crashlens.parallel import started
+from crashlens.places import queries as places
 from crashlens.plans import queries as plans
 from crashlens.quality import queries as quality
 from crashlens.reports import queries as reports
@@ -70,6 +71,9 @@ QUERIES = [
     reports.driver_fault_by_age,
     reports.body_style_aggressivity,
     reports.public_casualty_counts,
+    places.monthly_casualty_trends,
+    places.crash_hot_spots,
+    places.secondary_crashes,
     linkage.vin_typo_pairs,
     linkage.crashes_filed_twice,
     streaming.stream_ingest_persons,
@@ -78,6 +82,7 @@ QUERIES = [
     streaming.stream_speeding_by_make,
     streaming.stream_alcohol_zips,
     streaming.stream_states_without_females,
+    streaming.stream_road_surges,
     models.zip_alcohol_hot_spots,
 ]
 

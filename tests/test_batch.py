@@ -9,10 +9,10 @@ from crashlens.__main__ import find_jobs, parse_arguments
 from crashlens.analyses.catalog import ANALYSES, as_text
 from crashlens.operators.grouping import union_all
 from crashlens.plans import queries
-from crashlens.plans.batch import BatchStopped, run_analyses, run_batch
+from crashlens.plans.batch import BatchStopped, load_tables, run_analyses, run_answerable, run_batch
 from crashlens.plans.settings import Settings, read_settings
 from crashlens.sources.schemas import DATASETS
-from crashlens.sources.tables import CrashTables, read_table
+from crashlens.sources.tables import CrashTables, MissingColumns, read_table, replace_table
 from crashlens.sql_text import read_sql
 from tests.support import bag, csv_line, header_line, run_sql, saved_lines, sql_rows, tuples, unit
 
@@ -74,7 +74,54 @@ def test_bad_lines_are_reported_and_count_only_if_kept(
     data = sections["data"] | {"units": "one.csv", "keep_bad_lines": keep}
     (saved,) = run_batch(spark, settings_file(tmp_path, {"data": data, "analyses": "analysis_2"}))
     assert saved.row_count == saved_rows
-    assert "units: 1 distinct bad lines" in caplog.text
+    assert "units: 1 bad lines" in caplog.text
+    (bad,) = spark.read.parquet(str(tmp_path / "out" / "bad_lines" / "units.parquet")).collect()
+    assert bad.file.endswith("/one.csv") and bad[1:] == (2, "not_integer", lines[1])
+
+
+@pytest.fixture
+def delivered(tmp_path, messy_dir):
+    """Settings for a run over the messy delivery log, written out as the files it stands for."""
+    listing = """SELECT dataset, file_id, string_agg(line_text || chr(10), '' ORDER BY line_nbr)
+        FROM csv_lines GROUP BY ALL"""
+    for dataset, file_id, text in sql_rows(messy_dir, listing):
+        (tmp_path / f"{dataset}-{file_id}.csv").write_text(text, encoding="utf-8")
+    data = {"input_path": str(tmp_path), "output_path": str(tmp_path / "out")}
+    return {"data": data | {name: f"{name}-*.csv" for name in DATASETS}, "analyses": list(ANALYSES)}
+
+
+def test_delivered_files_give_the_answers_of_their_log(spark, tmp_path, delivered, messy_dir):
+    saved = run_batch(spark, settings_file(tmp_path, delivered))
+    found = union_all(as_text(answer.analysis, answer.rows) for answer in saved)
+    assert bag(found) == bag(run_sql(messy_dir, read_sql("run_all_analyses")))
+    set_aside = spark.read.parquet(str(tmp_path / "out" / "bad_lines" / "*")).drop("file")
+    expected = f"SELECT line_nbr, reason, line_text FROM ({read_sql('quarantine_bad_lines')})"
+    assert bag(set_aside) == bag(run_sql(messy_dir, expected))
+
+
+def test_settings_can_choose_inferred_types(spark, tmp_path, delivered):
+    delivered["data"] |= {"csv": {"types": "inferred"}, "damages": "few.csv"}
+    (tmp_path / "few.csv").write_text("id\n007,1.5\n7,1.50\n\n8\n")
+    path, store = settings_file(tmp_path, delivered), str(tmp_path / "store")
+    columns = {row[:2]: row[2:] for row in load_tables(spark, path, store).collect()}
+    assert columns["damages", "crash_id"] == ("int", 2, 0, 2)
+    assert columns["damages", "damaged_property"] == ("double", 2, 1, 1)
+    assert columns["units", "crash_id"][0] == "string" and len(columns) == 40
+    tables = CrashTables.read(spark, store)
+    assert run_analyses(spark, tables, ["analysis_7"], str(tmp_path / "out"))[0].row_count > 0
+
+
+def test_an_absent_column_stops_just_the_analyses_that_use_it(spark, tmp_path, messy_dir):
+    store, out = str(tmp_path / "store"), tmp_path / "out"
+    for name in DATASETS:
+        replace_table(read_table(spark, messy_dir, name).drop("prsn_gndr_id"), store, name)
+    for job in ("crashes_over_two_males_killed", "top_state_crashes_without_females"):
+        with pytest.raises(MissingColumns, match="primary_person lacks these columns: prsn_gndr_id"):
+            find_jobs()[job](spark, store)
+    found = run_answerable(spark, CrashTables.read(spark, store), str(out))
+    failed = [(f"Analysis{n}", "primary_person.prsn_gndr_id", None, None) for n in (1, 5)]
+    assert bag(found.where("missing_column IS NOT NULL")) == bag(failed)
+    assert {each.name for each in out.iterdir()} == {f"Analysis{n}" for n in (2, 3, 4, *range(6, 11))}
 
 
 def test_the_example_settings_are_valid(spark):

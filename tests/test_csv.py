@@ -4,17 +4,18 @@ import random
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from crashlens.functions.csv_fields import is_integer
 from crashlens.quality.delivered_files import inferred_types
 from crashlens.sources import deliveries
-from crashlens.sources.csv_files import read_csv, read_csv_folder, read_csv_table, write_csv_folder
+from crashlens.sources.csv_files import read_csv_folder, write_csv_folder
+from crashlens.sources.csv_tables import CsvLayout, read_csv_table
 from crashlens.sources.tables import small_table
 from tests.support import bag, damage, delivery, frame, saved_lines, tuples
 
 TEXT_ROWS = "id int, text string"
+BY_HEADER = CsvLayout(columns="header")
 
 
 def delivered(spark, dataset, lines):
@@ -28,6 +29,9 @@ def test_any_text_survives_a_result_folder(spark, tmp_path):
     rows = list(enumerate([*texts, "", None, "text", "x" * 2_000_000]))
     write_csv_folder(small_table(spark, rows, TEXT_ROWS), str(tmp_path))
     assert bag(read_csv_folder(spark, str(tmp_path), TEXT_ROWS, keep_empty_text=True)) == bag(rows)
+    as_input = read_csv_table(spark, [str(tmp_path)], "damages", CsvLayout(dialect="rfc4180"))
+    assert bag(as_input.rows) == bag([(number, text or None) for number, text in rows])
+    assert as_input.bad_lines.isEmpty()
 
 
 def test_a_result_folder_is_replaced_and_every_file_has_the_header(spark, tmp_path):
@@ -39,14 +43,21 @@ def test_a_result_folder_is_replaced_and_every_file_has_the_header(spark, tmp_pa
 
 
 def test_inference_costs_a_zip_its_zero_and_a_schema_does_not(spark, tmp_path):
-    (tmp_path / "zips.csv").write_text("ID,ZIP\n1,07051\n")
-    assert tuples(read_csv(spark, str(tmp_path))) == [(1, 7051)]
-    assert tuples(read_csv(spark, str(tmp_path), "id int, zip string")) == [(1, "07051")]
+    (tmp_path / "zips.csv").write_text("CRASH_ID,DRVR_ZIP\n1,07051\n")
+    for types, expected in (("inferred", 7051), ("declared", "07051")):
+        layout = CsvLayout(columns="header", types=types)
+        rows = read_csv_table(spark, [str(tmp_path)], "primary_person", layout).rows
+        assert tuples(rows.select("crash_id", "drvr_zip")) == [(1, expected)]
+
+
+def test_an_unknown_option_is_refused():
+    with pytest.raises(ValueError, match="dialect must be delivery or rfc4180"):
+        CsvLayout(dialect="tabs")
 
 
 def test_a_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        read_csv(spark, str(tmp_path / "absent.csv"))
+        read_csv_table(spark, [str(tmp_path / "absent.csv")], "units")
 
 
 def test_table_files_are_read_by_their_header(spark, tmp_path):
@@ -62,23 +73,24 @@ def test_table_files_are_read_by_their_header(spark, tmp_path):
         "SPEEDING,A,1,4,5",
     ]
     (tmp_path / "charges.csv").write_text("\r\n".join(lines))
-    rows = read_csv_table(spark, [str(tmp_path)], "charges")
+    (tmp_path / "other order.csv").write_text("crash_id,charge\n5,X")
+    rows = read_csv_table(spark, [str(tmp_path)], "charges", BY_HEADER).rows
     twice = (7000000001, 1, None, 'RAN "STOP", TWICE', None, None)
-    assert bag(rows) == bag([twice, twice, (2, None, None, " NA", None, None)])
+    others = [(2, None, None, " NA", None, None), (5, None, None, "X", None, None)]
+    assert bag(rows) == bag([twice, twice, *others])
     with pytest.raises(ValueError, match="prsn_nbr"):
-        read_csv_table(spark, [str(tmp_path)], "charges", required=["crash_id", "prsn_nbr"])
+        read_csv_table(spark, [str(tmp_path)], "charges", BY_HEADER, ["crash_id", "prsn_nbr"])
 
 
 @pytest.mark.parametrize("keep", [False, True])
-def test_bad_lines_of_table_files_are_counted_and_may_be_kept(spark, tmp_path, keep):
+def test_bad_lines_of_table_files_are_listed_and_may_be_kept(spark, tmp_path, keep):
     lines = ["CRASH_ID,UNIT_NBR,CHARGE", "1,,A", "1,NA,A", "1,NA,A", "1,1.0,A", ",1,B", "2,1"]
     (tmp_path / "charges.csv").write_text("\n".join(lines))
-    audit = Observation()
-    rows = read_csv_table(spark, [str(tmp_path)], "charges", keep_bad_lines=keep, audit=audit)
+    table = read_csv_table(spark, [str(tmp_path)], "charges", BY_HEADER, keep_bad_lines=keep)
     bad = [(1, None, "A"), (1, None, "A"), (None, 1, "B"), (2, 1, None)]
     expected = [(1, None, "A"), *(bad if keep else [])]
-    assert bag(rows.select("crash_id", "unit_nbr", "charge")) == bag(expected)
-    assert audit.get == {"bad_lines": len(bad)}
+    assert bag(table.rows.select("crash_id", "unit_nbr", "charge")) == bag(expected)
+    assert bag(table.bad_lines.select("line_text")) == bag(list(zip(lines[2:])))
 
 
 def test_any_text_survives_a_delivered_line(spark):

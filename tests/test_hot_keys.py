@@ -13,8 +13,10 @@ from crashlens.linkage import queries as linkage
 from crashlens.quality import queries as quality
 from crashlens.reports import queries as reports
 from crashlens.sources.schemas import CRASH_TABLES
-from crashlens.sources.tables import read_table, table_path
+from crashlens.sources.tables import CrashTables, read_table, table_path
+from crashlens.streaming import monitors
 from crashlens.streaming import queries as streaming
+from crashlens.streaming.runtime import StreamStore, read_stream
 from tests.support import charge, damage, frame, person, unit
 
 GROUP_ROWS = 40_000
@@ -126,3 +128,12 @@ def test_a_plain_join_puts_the_hot_group_in_one_task(largest_task, hot_dir):
 )
 def test_no_task_reads_half_of_a_hot_group(largest_task, hot_dir, job):
     assert 0 < largest_task(job, hot_dir) < GROUP_ROWS / 2
+
+
+def test_a_unit_that_turns_hot_after_a_stream_started_is_split(largest_task, hot_dir, sample_dir, tmp_path):
+    def job(spark, data_dir):
+        with monitors.make_lookup(CrashTables.read(spark, sample_dir)) as with_makes:
+            changes = monitors.speeding_changes(read_stream(spark, data_dir, "charges"), with_makes)
+            return StreamStore(str(tmp_path)).add(changes, "totals", ["veh_make_id"]).final_rows()
+
+    assert 0 < largest_task(job, hot_dir) < GROUP_ROWS / 2

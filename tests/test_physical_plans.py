@@ -8,7 +8,8 @@ from crashlens.analyses import standard, strict
 from crashlens.analyses.catalog import ANALYSES, REQUIRED_COLUMNS
 from crashlens.plans.curate import seed_store
 from crashlens.sources.deliveries import good_rows, read_delivery_log
-from crashlens.sources.tables import CrashTables, read_table
+from crashlens.sources.schemas import COLUMNS, ddl
+from crashlens.sources.tables import CrashTables, small_table
 from tests.support import executed_plan
 
 
@@ -64,11 +65,12 @@ def test_a_line_is_split_once_and_only_if_its_dataset_is_wanted(spark, tables, s
     assert "EqualTo(dataset,damages)" in plan
 
 
-def test_the_required_columns_suffice_for_all_ten_analyses(spark, empty_dir):
+@pytest.mark.parametrize("analysis", ANALYSES.values(), ids=ANALYSES)
+def test_an_analysis_needs_no_more_than_the_columns_it_names(spark, analysis):
     narrow = {
-        name: read_table(spark, empty_dir, name).select(*columns).checkpoint()
-        for name, columns in REQUIRED_COLUMNS.items()
+        name: small_table(spark, [], ddl({column: COLUMNS[name][column] for column in columns}))
+        for name, columns in analysis.needs.items()
     }
-    for analysis in ANALYSES.values():
-        answer = analysis.answer(CrashTables.of(**narrow))
-        assert answer.columns == analysis.header.lower().split(",")
+    answer = analysis.answer(CrashTables.of(**narrow))
+    assert answer.columns == analysis.header.lower().split(",")
+    assert all(set(rows.columns) <= set(REQUIRED_COLUMNS[name]) for name, rows in narrow.items())

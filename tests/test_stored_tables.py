@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from crashlens.operators import broadcasts
-from crashlens.plans import queries
+from crashlens.plans import append, curate, queries
 from crashlens.reports.queries import vehicle_register
 from crashlens.sources import workspace
 from crashlens.sources.snapshots import KEPT_SNAPSHOTS, SnapshotTable
-from crashlens.sources.tables import read_table
+from crashlens.sources.tables import read_table, replace_table
 from crashlens.sql_text import read_sql
 from tests.support import bag, damage, delivery, frame, run_sql, tuples, unit, write_tables
 
@@ -82,6 +82,45 @@ def test_an_append_completes_an_interrupted_one_and_then_adds_nothing(spark, tmp
     assert bag(read_table(spark, store, "damages")) == bag(expected)
 
 
+@pytest.mark.parametrize("job", [queries.append_delivered_rows, queries.refresh_analyses])
+def test_another_writer_s_store_keeps_all_its_rows(spark, tmp_path, job):
+    data = write_tables(tmp_path / "data", units=[unit(0)], csv_lines=delivery(1, "units", [unit(1)]))
+    theirs = [unit(crash_id) for crash_id in range(100, 200)]
+    store = write_tables(tmp_path / "store", units=theirs)
+    job(spark, data, store)
+    assert bag(read_table(spark, store, "units")) == bag(frame(spark, "units", [*theirs, unit(1)]))
+
+
+def test_a_table_that_cannot_take_rows_is_named_before_anything_is_written(spark, tmp_path, messy_dir):
+    replace_table(frame(spark, "units", [unit(1)]).drop("vin"), str(tmp_path), "units")
+    with pytest.raises(ValueError, match="units.parquet lacks these columns: vin"):
+        queries.append_delivered_rows(spark, messy_dir, str(tmp_path))
+    assert [table.name for table in tmp_path.iterdir()] == ["units.parquet"]
+
+
+def test_an_interrupted_start_of_a_store_is_completed(spark, tmp_path):
+    data = write_tables(tmp_path / "data", units=[unit(1), unit(2), unit(2)])
+    store = write_tables(tmp_path / "store", units=[unit(1)])
+    (tmp_path / "store" / "units.parquet" / curate.SEEDED_MARKER).touch()
+    curate.seed_store(spark, data, store, ["units"])
+    assert bag(read_table(spark, store, "units")) == bag(frame(spark, "units", [unit(1), unit(2)]))
+
+
+def test_a_second_append_parses_only_the_new_lines(spark, tmp_path):
+    first = delivery(1, "damages", [damage(1, "GATE"), damage(2, "HEDGE"), "bad"])
+    data, store = write_tables(tmp_path / "da ta", csv_lines=first), str(tmp_path / "store")
+    queries.append_delivered_rows(spark, data, store)
+    write_tables(data, csv_lines=delivery(2, "damages", [damage(3, "WALL"), "worse"]))
+    *_, damages = append.append_deliveries(spark, data, store)
+    assert (damages.parsed_lines, damages.good_lines, damages.after.count()) == (1, 3, 3)
+    set_aside = spark.read.parquet(f"{store}/quarantine.parquet").select("line_text")
+    assert bag(set_aside) == bag([("bad",), ("worse",)])
+
+    queries.curate_tables(spark, data, store)
+    *_, damages = append.append_deliveries(spark, data, store)
+    assert (damages.parsed_lines, damages.good_lines, damages.after.count()) == (3, 3, 3)
+
+
 def test_a_refresh_reports_against_the_saved_answers_even_if_rows_came_between(spark, tmp_path):
     def motorcycle(crash_id, vin):
         return unit(crash_id, vin=vin, veh_body_styl_id="MOTORCYCLE")
@@ -126,6 +165,28 @@ def test_corrections_may_come_out_of_order_and_twice(spark, tmp_path):
     assert bag(set_aside) == bag([(4, "no_unit_nbr"), (5, "field_count")])
 
 
+def test_one_correction_writes_one_row(spark, tmp_path):
+    stored = [unit(crash_id, veh_color_id="RED") for crash_id in range(100)]
+    data = write_tables(tmp_path / "data", units=stored, csv_lines=delivery(1, "units", [unit(1)]))
+    store = tmp_path / "store"
+    queries.upsert_unit_corrections(spark, data, str(store))
+    write_tables(data, csv_lines=delivery(2, "units", [unit(2, veh_color_id="BLUE")]))
+    for _ in range(2):
+        units = queries.upsert_unit_corrections(spark, data, str(store))
+    assert bag(units.select("veh_color_id")) == {("RED",): 98, (None,): 1, ("BLUE",): 1}
+    layers = sorted(store.glob("corrected_units/version-*"))
+    assert [spark.read.parquet(str(layer)).count() for layer in layers] == [100, 1]
+
+
+def test_small_changes_are_compacted_without_rewriting_a_large_table(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), "id bigint")
+    table.publish(spark.range(100_000))
+    for number in range(12):
+        table.amend(spark.range(number, number + 1, numPartitions=1))
+    assert table.read().count() == 100_012 and table.read(before=12).count() == 100_011
+    assert 0 in table.snapshots() and len(table.snapshots()) <= 8 and not table.outdated()
+
+
 def test_a_failed_update_leaves_the_last_snapshot_in_force(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     assert table.read().isEmpty()

@@ -1,16 +1,19 @@
 """Streams end up at the batch result, however their input is cut up and wherever they stop."""
 
+import os
 import random
 import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from crashlens.plans.queries import curate_tables
 from crashlens.sources.schemas import COLUMNS
 from crashlens.sources.snapshots import SnapshotTable
+from crashlens.sources.tables import read_table
 from crashlens.sql_text import read_sql
 from crashlens.streaming import monitors, queries
-from crashlens.streaming.runtime import STATE_SETTINGS, StreamStore, read_stream
+from crashlens.streaming.runtime import STATE_SETTINGS, StreamStore, finish, read_stream
 from tests.support import bag, delivery, person, run_sql, tuples, unit, write_tables
 
 STREAMS = {
@@ -20,6 +23,7 @@ STREAMS = {
     "stream_speeding_by_make": queries.stream_speeding_by_make,
     "stream_alcohol_zips": queries.stream_alcohol_zips,
     "stream_states_without_females": queries.stream_states_without_females,
+    "stream_road_surges": queries.stream_road_surges,
 }
 
 
@@ -28,7 +32,7 @@ def dead_male(number):
 
 
 @pytest.mark.parametrize("statement", STREAMS)
-def test_rows_in_any_order_across_a_restart(spark, tmp_path, messy_dir, statement):
+def test_rows_in_any_order_and_of_any_age_across_a_restart(spark, tmp_path, messy_dir, statement):
     tables = {name: run_sql(messy_dir, f"FROM {name}").to_pylist() for name in COLUMNS}
     data, store = tmp_path / "data", str(tmp_path / "store")
     if statement == "stream_speeding_by_make":
@@ -38,6 +42,9 @@ def test_rows_in_any_order_across_a_restart(spark, tmp_path, messy_dir, statemen
 
     for half in (0, 1):
         write_tables(data, **{name: rows[half::2] for name, rows in tables.items()})
+        a_month_ago = time.time() - 31 * 24 * 3600
+        for late_file in data.glob("*/part-1.parquet"):
+            os.utime(late_file, (a_month_ago, a_month_ago))
         result = STREAMS[statement](spark, str(data), store)
     assert bag(result) == bag(run_sql(messy_dir, read_sql(statement)))
     assert not spark.streams.active
@@ -100,3 +107,33 @@ def test_bad_person_lines_are_set_aside_once(spark, tmp_path):
         assert queries.stream_ingest_persons(spark, data, store).count() == 1
     set_aside = spark.read.parquet(f"{store}/quarantine.parquet")
     assert tuples(set_aside) == [(1, 3, "primary_person", "field_count", "bad")]
+
+
+def test_a_stream_refuses_a_store_whose_rows_it_would_hide(spark, tmp_path):
+    lines = delivery(1, "primary_person", [person(3)])
+    data = write_tables(tmp_path / "data", primary_person=[person(1), person(2)], csv_lines=lines)
+    store = str(tmp_path / "store")
+    curate_tables(spark, data, store)
+    with pytest.raises(ValueError, match="hide the rows in .*primary_person"):
+        queries.stream_ingest_persons(spark, data, store)
+    assert read_table(spark, store, "primary_person").count() == 2 and not spark.streams.active
+
+
+def test_a_failing_second_stream_stops_a_first_that_would_run_for_ever(spark, tmp_path):
+    persons = read_stream(spark, write_tables(tmp_path, primary_person=[person(1)]), "primary_person")
+    failing = persons.selectExpr("IF(crash_id = 0, 0, raise_error('made-up failure')) AS id")
+    started = StreamStore(str(tmp_path / "store"), "1 second").append(sound=persons, broken=failing)
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        finish(started)
+    assert not spark.streams.active
+
+
+def test_a_micro_batch_writes_only_the_alerts_that_it_changes(spark, tmp_path):
+    deaths = [dead_male(n) | {"crash_id": crash} for crash in range(500) for n in range(3)]
+    data, store = write_tables(tmp_path / "data", primary_person=deaths), tmp_path / "store"
+    queries.stream_male_fatality_alerts(spark, data, str(store))
+    write_tables(data, primary_person=[dead_male(9)])
+    alerts = queries.stream_male_fatality_alerts(spark, data, str(store))
+    assert bag(alerts) == bag([(crash, 3 + (crash == 1)) for crash in range(500)])
+    written = max(store.glob("male_fatality_alerts/version-*"))
+    assert tuples(spark.read.parquet(str(written))) == [(1, 4)]
