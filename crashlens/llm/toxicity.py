@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.arrays import hash_strings, owners, split_words, text_slices
+from crashlens.llm.arrays import hash_strings, owners, preceding, split_words, text_slices
 from crashlens.llm.corpus import text_or_empty
 from crashlens.llm.scoring_segments import (
     ChanceModel,
@@ -37,10 +37,10 @@ MAX_TRAINING_ROWS = 40_000
 STEM_CHARACTERS = 5
 
 # The weight of a prior, in texts.
-PRIOR_TEXTS = 8.0
+PRIOR_TEXTS = 3.0
 
 # What every token costs, so that a run of faintly suspicious words doesn't add up to a passage.
-TOKEN_COST = 1.0
+TOKEN_COST = 1.5
 
 # A passage is significant if fewer than this many as strong are expected by chance.
 SIGNIFICANCE = 0.1
@@ -75,7 +75,8 @@ class ToxicityModel:
             holders = clean + toxic - (labels is not None)
             share = (toxic - own_label + PRIOR_TEXTS * share) / (holders + PRIOR_TEXTS)
         odds = share / (1 - share) * (1 - self.toxic_share) / self.toxic_share
-        scores = np.log(odds) - TOKEN_COST
+        # Saying a word again at once is no further evidence.
+        scores = np.where(slots[-1] == preceding(slots[-1], offsets), 0, np.log(odds) - TOKEN_COST)
         return [scores[start:stop] for start, stop in pairwise(offsets.tolist())]
 
     def weigh(self, scores: np.ndarray) -> tuple[float, list[Segment]]:
