@@ -2,7 +2,8 @@
 
 Exact copies become one node first. Nodes that share a signature form a bucket, and each is aligned
 with the bucket's most typical node, which joins a group of any size in linear work. Only the nodes
-that this leaves apart are then compared further. No bucket is capped or sampled.
+that this leaves apart are compared further, with those that share their rarest shingles. No bucket is
+capped or sampled.
 """
 
 from __future__ import annotations
@@ -117,7 +118,7 @@ def _components(
     settings: SketchSettings,
     store: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The components that aligning all pairs within each bucket would give."""
+    """Components that join every two near copies that share a bucket."""
     pivots = members.groupBy("signature").agg(
         F.max_by("node", F.struct("typicality", "node")).alias("pivot")
     )
@@ -127,16 +128,19 @@ def _components(
     links = store(_confirmed(others.select("node", "pivot"), texts, settings))
     components = connected_components(links)
 
-    labelled = lookup_join(
-        _with_component(others, components), components.toDF("pivot", "home"), ["pivot"], "left"
-    ).withColumn("is_stray", ~F.col("component").eqNullSafe(F.col("home")))
+    labelled = store(_with_component(others, components))
     is_split = F.min("component") < F.max("component")
     split = labelled.groupBy("signature").agg(is_split.alias("is_split")).where("is_split")
-    unsettled = store(lookup_join(labelled, split, ["signature"]))
+    unsettled = store(
+        lookup_join(labelled, split, ["signature"]).select("node", "component", "size").distinct()
+    )
     if unsettled.isEmpty():
         return components
-    bounded = store(_with_match_limit(unsettled, texts, settings))
-    more_links = store(_confirmed(_stray_pairs(bounded, settings), texts, settings))
+    shingles = texts.join(unsettled, "node", "semi").mapInArrow(
+        partial(_list_shingles, settings=settings), "node bigint, shingle bigint"
+    )
+    rare_parts = store(_rare_parts(store(shingles), unsettled, settings))
+    more_links = store(_confirmed(_stray_pairs(rare_parts, settings), texts, settings))
     if more_links.isEmpty():
         return components
     return connected_components(components.toDF("a", "b").union(more_links))
@@ -147,33 +151,41 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _with_match_limit(members: DataFrame, texts: DataFrame, settings: SketchSettings) -> DataFrame:
-    """Add ``limit``, the shingles that some other member has too, and drop those with too few."""
-    shingles = texts.join(members.select("node").distinct(), "node").mapInArrow(
-        partial(_list_shingles, settings=settings), "node bigint, shingle bigint"
-    )
-    unshared = (
-        shingles.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-        .where(F.col("holders") == 1)
-        .groupBy("node")
-        .count()
-    )
+def _rare_parts(shingles: DataFrame, nodes: DataFrame, settings: SketchSettings) -> DataFrame:
+    """The parts of each node of which a near copy must have one. This loses no pair.
+
+    A part is the shingles that the same nodes, its ``holders``, have. Two nodes match at most the
+    ``limit`` of their rarest common part: the shingles in it and in all commoner ones.
+    """
+    holders = F.bit_xor(F.xxhash64("node")).alias("holders")
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("held_by"), holders)
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("held_by"), "holders")
     return (
-        members.join(unshared, "node", "left")
-        .withColumn("limit", F.col("size") - F.zeroifnull("count"))
+        lookup_join(shingles, shared.where(F.col("held_by") > 1), ["shingle"])
+        .join(nodes, "node")
+        .groupBy(*nodes.columns, "holders", "held_by")
+        .count()
+        .withColumn("limit", F.sum("count").over(commonest_first))
         .where(F.col("limit") >= settings.match_share() * (F.col("size") + F.col("limit")))
     )
 
 
-def _stray_pairs(members: DataFrame, settings: SketchSettings) -> DataFrame:
-    """Each node outside its pivot's component, with the nodes of its bucket that it may match."""
-    member = F.struct("node", "component", "size", "limit", "is_stray")
-    strays = members.where("is_stray").select("signature", member.alias("a"))
+def _stray_pairs(parts: DataFrame, settings: SketchSettings) -> DataFrame:
+    """Each holder of a part outside its main component, with the other holders that it may match."""
+    homes = (
+        parts.groupBy("holders", "component")
+        .count()
+        .groupBy("holders")
+        .agg(F.max_by("component", F.struct("count", "component")).alias("home"))
+    )
+    member = F.struct("node", "component", "size", "limit")
+    strays = lookup_join(parts, homes, ["holders"]).where(F.col("component") != F.col("home"))
+    other = F.col("b.component")
     needed = settings.match_share() * (F.col("a.size") + F.col("b.size"))
     return (
-        strays.join(members.select("signature", member.alias("b")), "signature")
-        .where(~F.col("b.is_stray") | (F.col("a.component") < F.col("b.component")))
+        strays.select("holders", "home", member.alias("a"))
+        .join(parts.select("holders", member.alias("b")), "holders")
+        .where((other == F.col("home")) | (F.col("a.component") < other))
         .where(F.least("a.limit", "b.limit") >= needed)
         .select("a.node", "b.node")
     )
