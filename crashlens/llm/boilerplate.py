@@ -2,7 +2,8 @@
 
 The pages' tokens form one stream. Its suffix array gives each word a spread: on how many different
 pages a long run through that word occurs. What is spread wider than a page's own article is
-template. Markup then settles what repetition can't show, such as reader comments.
+template. Markup then settles what repetition can't show, such as reader comments. Unique text
+within the article's own element is kept unless its markup speaks against it.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ from crashlens.llm.arrays import offsets_of, owners, places, run_sums, split_wor
 from crashlens.llm.html_blocks import PROSE_TAGS, Block
 from crashlens.llm.suffix_arrays import token_suffix_array
 
+# A block is template if it is on so many times as many pages as the page's own article.
+TEMPLATE_SPREAD = 1.5
+
 # Articles quote each other. Within one, a run is template only if it is on this share of the
 # site's pages, and on too many to be chance.
 SITE_WIDE_SHARE = 0.75
 SITE_WIDE_PAGES = 6
 
 # In a page that marks no article, that is the first element around the headline with this share
-# of the page's own text.
+# of the page's own text. Around the longest paragraph, twice the share is asked for.
 _ARTICLE_SHARE = 0.25
 
 
@@ -87,21 +91,22 @@ def word_spreads(pages: Sequence[Sequence[str]], min_run: int) -> tuple[np.ndarr
 
 def _main_text(page: list[_Measured], site_pages: int) -> str:
     content = [each for each in page if not each.block.is_furniture and not _is_menu(each.block)]
+    content = [each for each in content if each.block.in_main] or content
     if not content:
         return ""
     root, headline = _article_element(content)
     article = [each for each in content if root in each.block.containers or each is headline]
-    body = max(article, key=lambda each: each.own_words)
+    body = _weightiest(article)
     site_wide = max(SITE_WIDE_SHARE * site_pages, SITE_WIDE_PAGES, 2 * body.spread)
     kept = []
     for each in article:
         block = each.block
         runs_with_body = (
             block.tag in PROSE_TAGS
-            and block.containers[-1] in (root, body.block.containers[-1])
-            and block.css_class in ("", body.block.css_class)
+            and set(block.classes) <= set(body.block.classes)
+            and (root != 0 or block.containers == body.block.containers)
         )
-        if each.spread >= 2 * body.spread and not runs_with_body and each is not headline:
+        if _is_template(each, body) and not runs_with_body and each is not headline:
             continue
         if each.spread > 1 and each.spreads.max() >= site_wide:
             kept += compress(block.text.split(" "), each.spreads < site_wide)
@@ -114,20 +119,44 @@ def _is_menu(block: Block) -> bool:
     return block.is_links and (block.tag == "li" or block.tag not in PROSE_TAGS)
 
 
+def _weightiest(blocks: list[_Measured]) -> _Measured:
+    return max(blocks, key=lambda each: each.own_words)
+
+
+def _is_template(block: _Measured, body: _Measured) -> bool:
+    return block.spread >= TEMPLATE_SPREAD * body.spread
+
+
 def _article_element(content: list[_Measured]) -> tuple[int, _Measured | None]:
     """The number of the element that holds the article, and the page's headline."""
-    own_words, marked = Counter(), Counter()
-    for each in content:
-        marked[each.block.article] += each.own_words
-        if each.block.tag != "h1":
-            for container in each.block.containers:
-                own_words[container] += each.own_words
-    headlines = [each for each in content if each.block.tag == "h1"]
-    headline = min(headlines, key=lambda each: (not each.block.article, each.spread), default=None)
-    if headline and headline.block.article:
+    body = _weightiest(content)
+    headings = [
+        each
+        for each in content
+        if each.block.tag in ("h1", "h2") and (each.block.article or not _is_template(each, body))
+    ]
+    headings.sort(key=lambda each: (each.block.tag, not each.block.article))
+    headline = next(iter(headings), None)
+    if headline and headline.block.tag == "h1" and headline.block.article:
         return headline.block.article, headline
-    del marked[0]
-    if marked and max(marked.values()) >= _ARTICLE_SHARE * own_words[0]:
-        return max(marked, key=marked.get), headline
-    around = reversed(headline.block.containers if headline else [0])
-    return next(each for each in around if own_words[each] >= _ARTICLE_SHARE * own_words[0]), headline
+
+    own_words = Counter()
+    for each in content:
+        if each is not headline:
+            own_words.update(dict.fromkeys(each.block.containers, each.own_words))
+    articles = sorted({each.block.article for each in content} - {0})
+    article = max(articles, key=lambda each: own_words[each], default=0)
+    if article and own_words[article] >= _ARTICLE_SHARE * own_words[0]:
+        return article, headline if headline and headline.block.tag == "h1" else None
+    if headline and (headline.block.tag == "h1" or _comes_first(headline, body, content)):
+        around, share = headline.block.containers, _ARTICLE_SHARE
+    else:
+        # A layout element with bare text in it is a paragraph rather than the article.
+        depth = len(body.block.containers) - (body.block.tag not in PROSE_TAGS)
+        around, share, headline = body.block.containers[:depth], 2 * _ARTICLE_SHARE, None
+    large = [each for each in around if own_words[each] >= share * own_words[0]]
+    return max(large, default=0), headline
+
+
+def _comes_first(one: _Measured, other: _Measured, page: list[_Measured]) -> bool:
+    return next(each for each in page if each is one or each is other) is one

@@ -1,4 +1,4 @@
-"""Reading HTML, however broken, into its visible blocks of text and what the markup says of them."""
+"""Reading HTML, however broken, into its visible blocks of text and what markup says of them."""
 
 from __future__ import annotations
 
@@ -43,8 +43,8 @@ _FURNITURE_WORDS = set(
     "comment comments commentlist reply replies respond discussion".split()
 )
 
-# Names that tell what an element has or is about, and not what it is.
-_QUALIFIERS = ("has-", "with-", "no-", "tag-", "category-")
+# Names that tell what an element has or is about, or that it heads an article.
+_QUALIFIERS = tuple("has- with- no- tag- category- article-header entry-header post-header".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -63,15 +63,16 @@ _MAX_DEPTH = 256
 class Block(NamedTuple):
     """A run of text between block-level tags.
 
-    ``containers`` numbers the layout elements around it, outermost first. ``article`` is the number
-    of the innermost that is marked as an article or as the main part, or else 0.
+    ``classes`` are those of its element and all around it. ``containers`` numbers the layout
+    elements around it, outermost first, and ``article`` is the innermost article among them, or 0.
     """
 
     text: str
     tag: str
-    css_class: str
+    classes: list[str]
     containers: list[int]
     article: int
+    in_main: bool
     is_links: bool
     is_furniture: bool
 
@@ -79,14 +80,20 @@ class Block(NamedTuple):
 @dataclass
 class _Element:
     tag: str
-    css_class: str
+    classes: list[str]
     containers: list[int]
     article: int = 0
+    in_main: bool = False
     furniture: _Element | None = None
     is_unseen: bool = False
     is_link: bool = False
     wraps_page: bool = False
 
+    def block(self, text: str, is_links: bool) -> Block:
+        is_furniture = self.furniture is not None and not self.furniture.wraps_page
+        place = self.classes, self.containers, self.article, self.in_main
+        return Block(text, self.tag, *place, is_links, is_furniture)
+
 
 def read_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space as single spaces."""
@@ -107,7 +114,7 @@ def read_blocks(html: str) -> list[Block]:
 
 class _Reader:
     def __init__(self) -> None:
-        self._open = [_Element("body", "", [0])]
+        self._open = [_Element("body", [], [0])]
         self._containers = 0
         self._pieces: list[str] = []
         self._linked = 0
@@ -145,10 +152,7 @@ class _Reader:
 
     def finish(self) -> list[Block]:
         self._end_block()
-        return [
-            Block(text, at.tag, at.css_class, at.containers, at.article, is_links, _is_furniture(at))
-            for text, at, is_links in self._found
-        ]
+        return [at.block(text, is_links) for text, at, is_links in self._found]
 
     def _block(self) -> _Element:
         return next(each for each in reversed(self._open) if each.tag in _BLOCK_TAGS)
@@ -164,9 +168,10 @@ class _Reader:
         attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest.lower())}
         element = _Element(
             tag,
-            attributes.get("class", ""),
+            [*parent.classes, *attributes.get("class", "").split()],
             parent.containers,
             parent.article,
+            parent.in_main,
             parent.furniture,
             parent.is_unseen or tag in _UNSEEN_TAGS or _is_hidden(attributes),
             parent.is_link or (tag == "a" and "href" in attributes),
@@ -178,14 +183,16 @@ class _Reader:
         if tag not in _BLOCK_TAGS:
             element.is_unseen |= bool(marks) and self._block().tag not in PROSE_TAGS
             return element
-        if tag not in PROSE_TAGS:
+        # Table cells may lay a page out, while bare sections only divide a text.
+        if tag == "td" or (tag not in PROSE_TAGS and (attributes or tag != "section")):
             self._containers += 1
             element.containers = [*parent.containers, self._containers]
         is_main = tag == "main" or attributes.get("role") == "main"
         if marks and not is_main and tag not in ("html", "body", "h1"):
             element.furniture = element
-        elif is_main or tag == "article":
+        elif tag == "article":
             element.article = element.containers[-1]
+        element.in_main |= is_main
         if is_main or (tag == "h1" and parent.article and not self._has_headline):
             self._clear_wrappers()
         return element
@@ -198,10 +205,6 @@ class _Reader:
                 each.wraps_page = True
 
 
-def _is_furniture(element: _Element) -> bool:
-    return element.furniture is not None and not element.furniture.wraps_page
-
-
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 

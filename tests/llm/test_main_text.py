@@ -27,7 +27,7 @@ def extract(*site):
 
 def unmarked_page(site, article):
     """A page whose markup says nothing, so that only repetition shows the template."""
-    parts = ["Home", prose(f"menu {site}", 12), article, "Advertisement", prose(f"legal {site}", 90)]
+    parts = ["Home", prose(f"menu {site}", 12), article, "Advert", prose(f"legal {site}", 90)]
     return "".join(f"<div>{part}</div>" for part in parts)
 
 
@@ -41,13 +41,14 @@ def unmarked_page(site, article):
         ("<p title='a > b'>text<script>never closed", "text"),
         ("<ul><li>one<li>two</ul><table><tr><td>a<td>b</table>", "one two a b"),
         ("<header>h</header><nav>n</nav><p>text<aside>s</aside><footer>f</footer>", "text"),
-        ("<p>text</p><form>Name <button>Go</button></form><p hidden>h<p style='display: none'>n", "text"),
+        ("<p>text</p><form>Name <button>Go</button></form>", "text"),
+        ("<p>text<p hidden>h<p style='display: none'>n", "text"),
         ('<p>text</p><div class="top-ad">buy</div><div id="cookie_notice">agree</div>', "text"),
-        ('<p>see <a href="x">this</a></p><div><a href="a">A</a> <a href="b">B</a></div>', "see this"),
-        ("<article><header><h1>Title</h1></header><p>text</article><div>teaser</div>", "Title text"),
-        ('<article>text</article><div id="comments"><article>a longer remark</article></div>', "text"),
+        ('<p>see <a href="x">this</a></p><div><a href=a>A</a> <a href=b>B</a></div>', "see this"),
+        ("<article><header><h1>Title</h1></header><p>text</article><div>teaser", "Title text"),
+        ("<article>text</article><div id=comments><article>a longer remark</article>", "text"),
         ('<body class="sidebar"><form><main><p>text</p></main></form></body>', "text"),
-        ('<div class="has-sidebar"><h1>Title</h1><p>some text</div><div>a remark</div>', "Title some text"),
+        ("<div class=has-sidebar><h1>Title</h1><p>some text</div><div>a remark", "Title some text"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>only a menu</nav>", ""),
     ],
@@ -57,6 +58,27 @@ def test_a_lone_page_is_judged_by_its_markup(page, expected):
     assert extract(page) == [expected]
 
 
+@pytest.mark.parametrize("page_count", [2, 20])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=a><p>{menu}</div><div class=b><h1>{0}</h1><p>{1}<div class=c><p>{advert}</div>"
+        "<p>{2}</div><div class=d><div><p>{remark}</div></div><div class=e><p>{legal}</div>",
+        "<table><tr><td>{menu}<td><h1>{0}</h1><p>{1}<p>{2}<tr><td><p>{remark}<td>{legal}</table>",
+        "<div><h1>{menu}</h1></div><div><h2>{0}</h2>{1}<br>{2}</div><div>{remark}</div>{legal}",
+        "<div>{menu}</div><div><div>{0}</div><div>{1}</div><div>{2}</div></div><p>{remark}",
+        "<p>{menu}<main><section><h1>{0}</h1><p>{1}</section><section><p>{2}</section>"
+        "</main><section class=x><p>{remark}</section><p>{legal}",
+    ],
+    ids=["meaningless classes", "table", "site name as heading", "no heading", "sections"],
+)
+def test_articles_are_found_in_layouts_that_name_no_part(layout, page_count):
+    template = {part: prose(part, 30) for part in ("menu", "advert", "legal")}
+    articles = [[prose(3 * n + at, 6 + 30 * at) for at in range(3)] for n in range(page_count)]
+    site = [layout.format(*parts, remark=prose(parts[0], 40), **template) for parts in articles]
+    assert extract(*site) == [" ".join(parts) for parts in articles]
+
+
 def test_articles_keep_what_they_share_but_not_a_notice_that_all_have():
     quote, notice = prose("quote", 60), prose("notice", 12)
     articles = [[f"{prose(n, 40)} {n}.", *[quote] * (n < 3)] for n in range(8)]
@@ -97,7 +119,7 @@ def test_the_job_gives_the_articles_of_the_sample(spark, sample_dir):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.text("ab", min_size=1, max_size=7), max_size=3), min_size=1, max_size=4))
+@given(st.lists(st.lists(st.text("ab", min_size=1, max_size=7), max_size=3), min_size=1))
 def test_spreads_equal_brute_force(site):
     def runs(block):
         return [(at, block[at : at + 3]) for at in range(max(len(block) - 2, 1))]
@@ -114,7 +136,7 @@ def test_spreads_equal_brute_force(site):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > / = \" ' ! - & p li h1 div main nav a svg script x".split(" "))))
+@given(st.lists(st.sampled_from("< > / = \" ' ! - & p li h1 div main nav a svg script x".split())))
 def test_no_markup_is_too_broken(pieces):
     for text in extract("".join(pieces), "<" + "><".join(pieces) + "> text"):
         assert text == " ".join(text.split())
