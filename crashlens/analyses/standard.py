@@ -6,12 +6,12 @@ At every cut-off, ties go to null and then to the smallest value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import conditions as cond
 from crashlens.operators.grouping import union_all
-from crashlens.operators.joins import lookup_join, with_match
+from crashlens.operators.joins import KeyedWork
 from crashlens.operators.ranking import leading_values, rank_band, top_k
 from crashlens.sources.schemas import UNIT
 from crashlens.sources.tables import CrashTables
@@ -42,17 +42,21 @@ def two_wheelers(tables: CrashTables) -> DataFrame:
 
 def makes_by_airbag_deaths(tables: CrashTables) -> DataFrame:
     """Analysis 3: the five makes with most cars whose driver died with the airbag undeployed."""
-    victims = tables.persons.where(cond.is_driver() & cond.is_killed() & cond.airbag_not_deployed())
-    cars = _in_units_of(victims, tables.units.where(cond.style_says_car()), "veh_make_id", "vin")
-    counts = cars.groupBy("veh_make_id").agg(F.count_distinct("vin").alias("count_vehicles"))
+    is_victim = cond.is_driver() & cond.is_killed() & cond.airbag_not_deployed()
+    victims = tables.stored("primary_person").where(is_victim)
+    cars = tables.stored("units").where(cond.style_says_car()).select(*UNIT, "veh_make_id", "vin")
+    deadly = tables.by_unit("primary_person", "units").with_match(cars, victims)
+    counts = deadly.groupBy("veh_make_id").agg(F.count_distinct("vin").alias("count_vehicles"))
     return top_k(counts, "count_vehicles", PLACES, tie="veh_make_id")
 
 
 def licensed_hit_and_runs(tables: CrashTables) -> DataFrame:
     """Analysis 4: the number of hit-and-run vehicles whose driver has a valid licence class."""
-    licensed = tables.persons.where(cond.is_driver() & cond.has_valid_licence_class())
-    fled = _in_units_of(licensed, tables.units.where(cond.fled()), "vin")
-    return fled.agg(F.count_distinct("vin").alias("no_of_vehicles"))
+    drivers = tables.stored("primary_person").where(cond.is_driver())
+    fled = tables.stored("units").where(cond.fled()).select(*UNIT, "vin")
+    work = tables.by_unit("primary_person", "units")
+    licensed = work.with_match(fled, drivers.where(cond.has_valid_licence_class()))
+    return licensed.agg(F.count_distinct("vin").alias("no_of_vehicles"))
 
 
 def state_by_crashes_with_males(tables: CrashTables) -> DataFrame:
@@ -63,9 +67,10 @@ def state_by_crashes_with_males(tables: CrashTables) -> DataFrame:
 
 def makes_third_to_fifth(tables: CrashTables) -> DataFrame:
     """Analysis 6: the makes in ranks three to five by people injured or killed, ties included."""
-    hurt = tables.distinct("primary_person", *UNIT, where=cond.is_casualty()).groupBy(*UNIT).count()
-    makes = tables.distinct("units", *UNIT, "veh_make_id", where=cond.has_make())
-    counts = lookup_join(makes, hurt, UNIT).groupBy("veh_make_id").agg(F.sum("count").alias("hurt"))
+    work = tables.by_unit("primary_person", "units")
+    hurt = tables.gathered(work, "primary_person", where=cond.is_casualty()).groupBy(*UNIT).count()
+    makes = tables.gathered(work, "units", "veh_make_id", where=cond.has_make())
+    counts = work.join(makes, hurt).groupBy("veh_make_id").agg(F.sum("count").alias("hurt"))
     return rank_band(counts, "hurt", first=3, last=5).select("veh_make_id")
 
 
@@ -75,10 +80,11 @@ def ethnicity_by_body_style(tables: CrashTables) -> DataFrame:
     A unit without a person counts as one user whose group is null.
     """
     style, ethnicity = "veh_body_styl_id", "prsn_ethnicity_id"
-    users = tables.distinct("primary_person", *UNIT, ethnicity).groupBy(*UNIT, ethnicity).count()
-    units = tables.distinct("units", *UNIT, style, where=cond.has_style())
+    work = tables.by_unit("primary_person", "units")
+    users = tables.gathered(work, "primary_person", ethnicity).groupBy(*UNIT, ethnicity).count()
+    units = tables.gathered(work, "units", style, where=cond.has_style())
     counts = (
-        lookup_join(units, users, UNIT, "left")
+        work.join(units, users, "left")
         .groupBy(style, ethnicity)
         .agg(F.sum(F.coalesce("count", F.lit(1))).alias("users"))
     )
@@ -87,8 +93,7 @@ def ethnicity_by_body_style(tables: CrashTables) -> DataFrame:
 
 def zips_by_positive_tests(tables: CrashTables) -> DataFrame:
     """Analysis 8: the five home zips with most car crashes involving a positive alcohol test."""
-    positives = tables.persons.where(cond.tested_positive())
-    return leading_zips(positives, tables.units.where(cond.is_car()))
+    return leading_zips(tables, cond.tested_positive(), cond.is_car())
 
 
 def wrecks_marked_no_damage(tables: CrashTables) -> DataFrame:
@@ -103,9 +108,10 @@ def makes_by_speeding(tables: CrashTables) -> DataFrame:
     Only units in the commonest colours and from the commonest plate states count. One pass over the
     units tallies both what ranks the states and colours and what ranks the makes.
     """
-    units = tables.distinct("units", *UNIT, *STATE_AND_COLOR, "veh_make_id")
+    work = tables.by_unit("primary_person", "units", "charges")
+    units = tables.gathered(work, "units", *STATE_AND_COLOR, "veh_make_id")
     tally = materialize(
-        lookup_join(units, _speeding_offences(tables), UNIT, "left")
+        work.join(units, _speeding_offences(tables, work), "left")
         .groupBy(*STATE_AND_COLOR, "veh_make_id")
         .agg(F.count("*").alias("count"), F.sum("offences").alias("offences"))
     )
@@ -164,25 +170,23 @@ def leading_state(states: DataFrame) -> DataFrame:
     return top_k(counts, "crash_count", 1, tie="veh_lic_state_id")
 
 
-def leading_zips(persons: DataFrame, units: DataFrame) -> DataFrame:
-    """The five home zips with most crashes in which one of ``persons`` sat in one of ``units``."""
-    involved = _in_units_of(units, persons.where(cond.has_zip()), "drvr_zip")
+def leading_zips(tables: CrashTables, of_person: Column, of_unit: Column) -> DataFrame:
+    """The five home zips with most crashes in which a person and their unit meet two conditions."""
+    persons = tables.stored("primary_person").where(of_person & cond.has_zip())
+    involved = tables.by_unit("primary_person", "units").with_match(
+        persons.select(*UNIT, "drvr_zip"), tables.stored("units").where(of_unit)
+    )
     counts = involved.groupBy("drvr_zip").agg(F.count_distinct("crash_id").alias("crash_count"))
     return top_k(counts, "crash_count", PLACES, tie="drvr_zip")
 
 
-def _in_units_of(other: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
-    """The distinct keys and ``columns`` of the rows whose unit occurs in ``other``."""
-    return with_match(rows.select(*UNIT, *columns).distinct(), other, UNIT)
-
-
-def _speeding_offences(tables: CrashTables) -> DataFrame:
+def _speeding_offences(tables: CrashTables, work: KeyedWork) -> DataFrame:
     """The units that have any ``offences``: their speeding charges times their licensed people."""
-    charges = tables.distinct("charges", *UNIT, where=cond.is_speeding())
-    licensed = tables.distinct("primary_person", *UNIT, where=cond.has_valid_licence_type())
-    both = [charges.withColumn("charge", F.lit(True)), licensed.withColumn("person", F.lit(True))]
-    offences = (F.count("charge") * F.count("person")).alias("offences")
-    return union_all(both).groupBy(*UNIT).agg(offences).where(F.col("offences") > 0)
+    charges = tables.gathered(work, "charges", where=cond.is_speeding())
+    licensed = tables.gathered(work, "primary_person", where=cond.has_valid_licence_type())
+    people = licensed.groupBy(*UNIT).agg(F.count("*").alias("people"))
+    counts = charges.groupBy(*UNIT).agg(F.count("*").alias("charges")).join(people, list(UNIT))
+    return counts.select(*UNIT, (F.col("charges") * F.col("people")).alias("offences"))
 
 
 def _in_top_states_and_colors(rows: DataFrame, tally: DataFrame) -> DataFrame:

@@ -42,8 +42,8 @@ def makes_by_casualties(tables: CrashTables) -> DataFrame:
 
 def zips_by_alcohol_factor(tables: CrashTables) -> DataFrame:
     """Question 8: the five drivers' zips with most car crashes to which alcohol contributed."""
-    cars = tables.units.where(cond.is_car() & cond.factor_mentions("ALCOHOL"))
-    return standard.leading_zips(tables.persons.where(cond.is_driver()), cars)
+    of_unit = cond.is_car() & cond.factor_mentions("ALCOHOL")
+    return standard.leading_zips(tables, cond.is_driver(), of_unit)
 
 
 def wrecks_without_property_damage(tables: CrashTables) -> DataFrame:

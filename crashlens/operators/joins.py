@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.operators.grouping import union_all
 from crashlens.operators.hot_keys import salts_by_bucket, salts_by_key
 
 
@@ -32,9 +34,38 @@ def lookup_join(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def with_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``."""
-    return lookup_join(rows, other.select(*keys).distinct(), keys, "left_semi")
+@dataclass(frozen=True)
+class KeyedWork:
+    """Removing repeats, grouping and joining on the same ``keys``, in as few shuffles as is safe.
+
+    If no key is hot, a table is shuffled once, by :meth:`gather`, and stays where it is for all
+    three. Otherwise each step has its own shuffle, in which a hot key is combined or split.
+    """
+
+    keys: Sequence[str]
+    has_hot_key: bool = True
+
+    @classmethod
+    def measured(cls, keys: Sequence[str], *tables: DataFrame) -> KeyedWork:
+        """Count the keys of ``tables`` right away, which reads no other column."""
+        every_key = union_all(table.select(*keys) for table in tables)
+        return cls(keys, salts_by_bucket(every_key, keys) is not None)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        return rows if self.has_hot_key else rows.repartition(*self.keys)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Like :func:`lookup_join`."""
+        if self.has_hot_key:
+            return lookup_join(rows, lookup, self.keys, how)
+        return rows.join(lookup, list(self.keys), how)
+
+    def with_match(self, rows: DataFrame, other: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``other``. Repeats of a row may or may not be left out."""
+        keys = other.select(*self.keys)
+        if self.has_hot_key:
+            rows, keys = rows.distinct(), keys.distinct()
+        return self.join(rows, keys, "left_semi")
 
 
 def salted_join(

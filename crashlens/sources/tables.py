@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from crashlens.operators.deduplication import distinct_rows
+from crashlens.operators.deduplication import distinct_rows, fingerprinted
+from crashlens.operators.joins import KeyedWork
 from crashlens.sources import files
-from crashlens.sources.schemas import COLUMNS, ddl
+from crashlens.sources.schemas import COLUMNS, UNIT, ddl
 
 # A file in a table's folder which says that no row is stored twice. Overwriting the table drops it.
 DISTINCT_MARKER = "_DISTINCT"
@@ -82,6 +83,20 @@ class CrashTables:
             return rows.select(*keep) if keep else rows
         return distinct_rows(rows, keep) if keep else rows.distinct()
 
+    def by_unit(self, *names: str) -> KeyedWork:
+        """How to bring these tables together by unit. Their units are counted right away."""
+        return KeyedWork.measured(UNIT, *map(self.stored, names))
+
+    def gathered(
+        self, work: KeyedWork, name: str, *keep: str, where: Column | None = None
+    ) -> DataFrame:
+        """Like :meth:`distinct` with the keys of ``work`` kept too, and ready for that work."""
+        rows = self.stored(name) if where is None else self.stored(name).where(where)
+        columns = [*work.keys, *keep]
+        if self._is_curated(name):
+            return work.gather(rows.select(*columns))
+        return work.gather(fingerprinted(rows, columns)).distinct().select(*columns)
+
     @property
     def persons(self) -> DataFrame:
         return self.distinct("primary_person")

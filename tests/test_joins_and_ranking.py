@@ -70,8 +70,9 @@ def test_spark_can_split_a_hot_key_of_a_lookup_join(as_if_large, configure, fact
 
 def test_matches_and_the_rest_split_the_rows(facts, lookup):
     twice = lookup.union(lookup)
-    matched = joins.with_match(facts, twice, ["key"])
-    assert bag(matched) == bag(facts.where("key < 600"))
+    for has_hot_key in (True, False):
+        matched = joins.KeyedWork(["key"], has_hot_key).with_match(facts, twice)
+        assert bag(matched) == bag(facts.where("key < 600"))
 
 
 @pytest.mark.parametrize("key_count", [650, broadcasts.MAX_BROADCAST_KEYS + 1])

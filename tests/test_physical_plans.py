@@ -6,11 +6,12 @@ import pytest
 
 from crashlens.analyses import standard, strict
 from crashlens.analyses.catalog import ANALYSES, REQUIRED_COLUMNS
+from crashlens.operators.joins import KeyedWork
 from crashlens.plans.curate import seed_store
 from crashlens.sources.deliveries import good_rows, read_delivery_log
-from crashlens.sources.schemas import COLUMNS, ddl
+from crashlens.sources.schemas import COLUMNS, UNIT, ddl
 from crashlens.sources.tables import CrashTables, small_table
-from tests.support import executed_plan
+from tests.support import bag, executed_plan
 
 
 def columns_read(plan):
@@ -46,6 +47,35 @@ def test_scans_are_narrow_and_joins_are_on_keys(tables, answer):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan and "Cartesian" not in plan
 
 
+@pytest.mark.parametrize("number", [3, 4, 6, 7, 8])
+def test_without_a_hot_unit_each_table_is_shuffled_once(tables, number):
+    plan = executed_plan(ANALYSES[f"analysis_{number}"].answer(tables))
+    assert len(re.findall(r"Exchange hashpartitioning\(crash_id#\d+L, unit_nbr", plan)) == 2
+    assert plan.count("Exchange ") == 4
+
+
+def test_the_speeding_tally_shuffles_each_of_its_three_tables_once(tables, monkeypatch):
+    plans = []
+
+    def keep_plan(rows):
+        plans.append(executed_plan(rows))
+        return rows
+
+    monkeypatch.setattr(standard, "materialize", keep_plan)
+    standard.makes_by_speeding(tables)
+    assert [plan.count("Exchange ") for plan in plans] == [4]
+
+
+@pytest.mark.parametrize("number", [3, 4, 6, 7, 8, 10])
+def test_the_plan_for_a_hot_unit_gives_the_same_answer(spark, messy_dir, monkeypatch, number):
+    def answer():
+        return bag(ANALYSES[f"analysis_{number}"].answer(CrashTables.read(spark, messy_dir)))
+
+    usual = answer()
+    monkeypatch.setattr(CrashTables, "by_unit", lambda *_: KeyedWork(UNIT, has_hot_key=True))
+    assert answer() == usual
+
+
 def test_a_curated_table_is_not_deduplicated_again(spark, tables, sample_dir, tmp_path):
     assert "Exchange" in executed_plan(standard.two_wheelers(tables))
     seed_store(spark, sample_dir, str(tmp_path), ["units"])
