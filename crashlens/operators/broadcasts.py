@@ -18,6 +18,9 @@ from crashlens.sources.workspace import materialize
 # The most rows of numeric keys that are broadcast; their hash table takes about 200 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# The most rows of a few numbers each that are broadcast, which is about 30 MB.
+MAX_BROADCAST_ROWS = 250_000
+
 # The most that is broadcast of rows with text, counting that text and this much for each row.
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 150
@@ -33,11 +36,20 @@ def match_counted_keys(rows: DataFrame, keys: DataFrame, key_count: int, how: st
     return lookup_join(rows, keys, keys.columns, how)
 
 
+def counted_join(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a stored table with a few numbers per row. It is counted, and broadcast if small."""
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return lookup_join(rows, stored, keys, how)
+
+
 def rows_not_in(rows: DataFrame, row_count: int, stored: DataFrame) -> DataFrame:
     """The distinct ones of ``row_count`` rows that equal no stored row, nulls being equal.
 
     The stored rows are sifted by the hashes of the new ones where they lie, and only those that
-    pass are shuffled for the exact comparison. Of very many new rows, only the hashes that the store
+    pass are shuffled for the exact comparison. Of very many new rows, only hashes that the store
     has too are used, which takes a shuffle of hashes alone.
     """
     if row_count == 0:

@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
     is_tie = F.col("root") != F.col("parent")
     levels = []
     while True:
-        roots = materialize(_contract(edges, len(levels), batches_per_chunk))
+        roots = materialize(_contract(materialize(edges), len(levels), batches_per_chunk))
         levels.append(roots.where(~is_tie).select("node", "parent"))
         ties = roots.where(is_tie)
         if ties.isEmpty():
@@ -50,11 +50,16 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
 
 def _contract(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
     """Each ``node`` with every ``root`` that some task gave it, and the least as ``parent``."""
+    merge = partial(local_components.local_roots, seed=seed, batches_per_chunk=batches_per_chunk)
+    batch_rows = int(edges.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    if edges.count() <= batch_rows * batches_per_chunk:
+        # They fit one chunk, which settles them in this pass.
+        roots = edges.select("a", "b").coalesce(1).mapInPandas(merge, "node bigint, root bigint")
+        return roots.withColumn("parent", F.col("root"))
     both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
     # Ranges keep a node's edges together, yet spread those of a hub over as many tasks as it needs.
     # With the full sort, a task that runs again cuts the same chunks and gives the same roots.
     neighbourhoods = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
-    merge = partial(local_components.local_roots, seed=seed, batches_per_chunk=batches_per_chunk)
     roots = neighbourhoods.mapInPandas(merge, "node bigint, root bigint")
     # A node has at most one row per chunk here, whatever its degree.
     distinct_roots = roots.repartition("node").distinct()
