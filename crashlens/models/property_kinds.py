@@ -131,7 +131,7 @@ def _opening_names(wordings: DataFrame) -> DataFrame:
     )
     goes_on = F.col("sticks") | (F.col("opens") & (F.col("place") == 0))
     ends = (
-        dictionary_join(uses, bonds.where(F.col("sticks") | F.col("opens")), ["word", "next"], "left")
+        dictionary_join(uses, bonds.where(F.greatest("sticks", "opens")), ["word", "next"], "left")
         .where(~goes_on.eqNullSafe(True))
         .groupBy("key")
         .agg(F.min("place").alias("end"))
@@ -154,7 +154,7 @@ def _share_found(name: str, text: str) -> Column:
 
 
 def _keyed(wordings: DataFrame) -> DataFrame:
-    """A short ``key`` stands for a wording, so that a long one isn't copied to each of its parts."""
+    """A short ``key`` stands for a wording, so that a long one isn't copied to all its parts."""
     return wordings.withColumn("key", F.unhex(F.md5("words")))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.broadcasts import dictionary_join
-from crashlens.operators.grouping import add_up, union_all
+from crashlens.operators.grouping import add_up
 from crashlens.operators.joins import lookup_join, salted_join
 from crashlens.sources.workspace import materialize
 
@@ -87,7 +87,7 @@ def _pairs_among_large(entries: DataFrame) -> DataFrame:
     """Pairs ``a`` < ``b``, among them all that two large baskets hold.
 
     Such a pair lies in the overlap of the two. Each basket takes the cheaper of two exact ways,
-    going by counts: it pairs the items within each of its overlaps, or, if those are many and large,
+    going by counts: it pairs the items within each overlap, or, if those are many and large,
     all its shared items at once. A huge basket with small overlaps is thus never paired as a whole.
     """
     shared = materialize(lookup_join(entries, _recurring(entries, "entry"), ["entry"]))
@@ -112,7 +112,9 @@ def _pairs_among_large(entries: DataFrame) -> DataFrame:
         .join(costs, "basket")
         .where(F.col("in_parts") < F.col("as_whole"))
     )
-    wholes = lookup_join(shared, by_overlaps, ["basket"], "anti").select("basket", "basket", "entry")
+    wholes = lookup_join(shared, by_overlaps, ["basket"], "anti").select(
+        "basket", F.col("basket").alias("partner"), "entry"
+    )
     parts = lookup_join(overlaps, by_overlaps, ["basket"], "semi").select(*overlaps.columns)
     groups, group = materialize(parts.union(wholes)), ["basket", "partner"]
     pairs = salted_join(groups.toDF(*group, "a"), groups.toDF(*group, "b"), group)

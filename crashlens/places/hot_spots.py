@@ -94,7 +94,8 @@ def _neighbours_of(probes: DataFrame, sites: DataFrame) -> DataFrame:
     """Each probe's ``point`` with every ``other`` site in the radius, and the squared distance."""
     point = F.col("point")
     others = sites.select(
-        home_cell(point, RADIUS_METRES).alias("cell"), F.struct(point, "id", "crashes").alias("other")
+        home_cell(point, RADIUS_METRES).alias("cell"),
+        F.struct(point, "id", "crashes").alias("other"),
     )
     return materialize(
         probes.select(point, cells_in_reach(point, RADIUS_METRES).alias("cell"))
@@ -120,16 +121,16 @@ def _clusters_of_tiles(cores: DataFrame) -> DataFrame:
         .groupBy("tile")
         .agg(F.min("id").alias("node"), outline)
     )
-    steps = range(-2, 3)
+    steps, column, row = range(-2, 3), F.col("tile.column"), F.col("tile.row")
     tiles_ahead = [
-        F.struct((F.col("tile.column") + east).alias("column"), (F.col("tile.row") + north).alias("row"))
+        F.struct((column + east).alias("column"), (row + north).alias("row"))
         for east in steps
         for north in steps
         if (east, north) > (0, 0)
     ]
     touch = F.exists(
         "outline",
-        lambda one: F.exists("facing", lambda other: squared_distance(one, other) <= RADIUS_METRES**2),
+        lambda own: F.exists("facing", lambda far: squared_distance(own, far) <= RADIUS_METRES**2),
     )
     edges = (
         tiles.withColumn("tile", F.explode(F.array(*tiles_ahead)))
@@ -137,5 +138,5 @@ def _clusters_of_tiles(cores: DataFrame) -> DataFrame:
         .where(touch)
         .select(F.col("node").alias("a"), "b")
     )
-    labelled = tiles.join(connected_components(materialize(edges)), "node", "left")
+    labelled = tiles.join(connected_components(edges), "node", "left")
     return labelled.select("tile", F.coalesce("component", "node").alias("cluster"))

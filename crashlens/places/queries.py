@@ -19,5 +19,5 @@ def crash_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secondary_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each crash within two hours and two kilometres of earlier ones to the nearest of them."""
+    """Link each crash within two hours and two kilometres of earlier ones to the nearest."""
     return secondary.following_crashes(CrashTables.read(spark, data_dir))

@@ -27,7 +27,8 @@ def monthly_casualties(tables: CrashTables) -> DataFrame:
     dated = per_crash.join(current_reports(tables, "crash_time"), "crash_id", "left")
     counts = dated.select(month, _STATE, F.lit(1).alias("crashes"), "injuries", "deaths")
 
-    by_month = Window.partitionBy(_STATE).orderBy(F.year("crash_month") * 12 + F.month("crash_month"))
+    month_number = F.year("crash_month") * 12 + F.month("crash_month")
+    by_month = Window.partitionBy(_STATE).orderBy(month_number)
     month_before = F.zeroifnull(F.sum("crashes").over(by_month.rangeBetween(-1, -1)))
     last_year = F.sum(F.col("injuries") + F.col("deaths")).over(by_month.rangeBetween(-11, 0))
     is_dated = F.isnotnull("crash_month")

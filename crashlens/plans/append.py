@@ -44,7 +44,7 @@ _LogFile = tuple[str, int, int]
 class Appended:
     """A table around an append. A DataFrame keeps reading the files that it was opened with.
 
-    ``good_lines`` counts the whole log, and ``parsed_lines`` those ``delivered`` since the last run.
+    ``good_lines`` counts the whole log, ``parsed_lines`` those ``delivered`` since the last run.
     """
 
     dataset: str
@@ -126,12 +126,13 @@ class _DeliveryLog:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         listing = spark.read.format("binaryFile").load(table_path(data_dir, DELIVERY_LOG))
-        described = listing.select("_metadata.file_path", "length", F.unix_millis("modificationTime"))
+        modified = F.unix_millis("modificationTime")
+        described = listing.select("_metadata.file_path", "length", modified)
         self.files: list[_LogFile] = list(map(tuple, described.collect()))
         self._lines = read_checked_table(spark, data_dir, DELIVERY_LOG)
 
     def unmerged(self, merged: Mapping[_LogFile, int]) -> tuple[list[_LogFile], DataFrame]:
-        """The other files, and their lines with the ``log_file`` of each. No merged one is opened."""
+        """The other files, and their lines with each one's ``log_file``. No merged one is read."""
         fresh = [file for file in self.files if file not in merged]
         lines = self._lines.withColumn("log_file", F.col("_metadata.file_path"))
         return fresh, lines.where(F.col("log_file").isin([path for path, *_ in fresh]))

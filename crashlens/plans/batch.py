@@ -73,7 +73,7 @@ def run_recorded(spark: SparkSession, settings: Settings) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, settings_file: str, store_dir: str) -> DataFrame:
-    """Replace the four tables of a store with a settings file's inputs, and describe the columns."""
+    """Replace a store's four tables with a settings file's inputs, and describe their columns."""
     settings = read_settings(spark, settings_file)
     load_inputs(spark, settings, store_dir)
     return describe_columns(spark, store_dir, list(settings.inputs))

@@ -90,7 +90,7 @@ def read_csv_table(
         .when(F.isnotnull(F.coalesce(*misread.values())), "not_integer")
     )
     judged = records.withColumn("reason", reason)
-    bad_lines = judged.where(F.isnotnull("reason")).select("file", "line_nbr", "reason", "line_text")
+    bad_lines = judged.dropna(subset="reason").select("file", "line_nbr", "reason", "line_text")
     filled = judged.where(F.trim("line_text") != "")
     if layout.types == "inferred":
         texts = filled.select(*(field.alias(column) for column, field in fields.items()))
@@ -120,7 +120,8 @@ def _record(
 ) -> list[Column | str]:
     """What every reader gives: a record's origin, and its declared ``fields`` in table order."""
     others = F.array(*undeclared).cast("array<string>").alias("undeclared")
-    return ["file", "line_nbr", "line_text", fields.alias("fields"), is_whole.alias("is_whole"), others]
+    origin = ["file", "line_nbr", "line_text"]
+    return [*origin, fields.alias("fields"), is_whole.alias("is_whole"), others]
 
 
 def _delivered_records(spark: SparkSession, paths: Sequence[str], name: str) -> DataFrame:

@@ -53,7 +53,8 @@ class SnapshotTable:
     def snapshots(self) -> dict[int, Layer]:
         """The complete updates, by version."""
         found = {}
-        for marker in files.matching(self.spark, files.join(self.folder, "version-*", COMMIT_MARKER)):
+        markers = files.join(self.folder, "version-*", COMMIT_MARKER)
+        for marker in files.matching(self.spark, markers):
             path = posixpath.dirname(marker)
             last, first = map(int, _LAYER_NAME.match(posixpath.basename(path)).groups("0"))
             found[last] = Layer(first, last, path)
@@ -92,7 +93,7 @@ class SnapshotTable:
             self._written.pop(outdated).remove()
 
     def outdated(self) -> dict[int, Layer]:
-        """The folders that none of the last ``KEPT_SNAPSHOTS`` versions needs. They may be expired."""
+        """The folders that the last ``KEPT_SNAPSHOTS`` versions don't need. They may be expired."""
         snapshots = self.snapshots()
         recent = sorted(snapshots)[-KEPT_SNAPSHOTS:]
         needed = {layer for version in recent for layer in _layers(snapshots, version + 1)}

@@ -77,7 +77,8 @@ class StreamStore:
         """
         for name, rows in tables.items():
             spark, path = rows.sparkSession, table_path(self.folder, name)
-            if has_data_files(spark, self.folder, name) and not files.holds(spark, path, STREAM_LOG):
+            is_foreign = not files.holds(spark, path, STREAM_LOG)
+            if is_foreign and has_data_files(spark, self.folder, name):
                 raise ValueError(f"A stream would hide the rows in {path}; give it its own store")
         return [
             self._start(

@@ -42,7 +42,9 @@ class SurgeTracker:
             _closed_and_latest,
         )
         self.open_runs = SnapshotTable(
-            spark, files.join(folder, "open_runs"), f"{_RUN_COLUMNS}, crash_id bigint, entered bigint"
+            spark,
+            files.join(folder, "open_runs"),
+            f"{_RUN_COLUMNS}, crash_id bigint, entered bigint",
         )
         self._all_reports = all_reports
 

@@ -116,12 +116,13 @@ def test_an_absent_column_stops_just_the_analyses_that_use_it(spark, tmp_path, m
     for name in DATASETS:
         replace_table(read_table(spark, messy_dir, name).drop("prsn_gndr_id"), store, name)
     for job in ("crashes_over_two_males_killed", "top_state_crashes_without_females"):
-        with pytest.raises(MissingColumns, match="primary_person lacks these columns: prsn_gndr_id"):
+        with pytest.raises(MissingColumns, match="primary_person lacks .*: prsn_gndr_id"):
             find_jobs()[job](spark, store)
     found = run_answerable(spark, CrashTables.read(spark, store), str(out))
     failed = [(f"Analysis{n}", "primary_person.prsn_gndr_id", None, None) for n in (1, 5)]
     assert bag(found.where("missing_column IS NOT NULL")) == bag(failed)
-    assert {each.name for each in out.iterdir()} == {f"Analysis{n}" for n in (2, 3, 4, *range(6, 11))}
+    finished = {f"Analysis{n}" for n in range(1, 11) if n not in (1, 5)}
+    assert {each.name for each in out.iterdir()} == finished
 
 
 def test_the_example_settings_are_valid(spark):

@@ -130,7 +130,9 @@ def test_no_task_reads_half_of_a_hot_group(largest_task, hot_dir, job):
     assert 0 < largest_task(job, hot_dir) < GROUP_ROWS / 2
 
 
-def test_a_unit_that_turns_hot_after_a_stream_started_is_split(largest_task, hot_dir, sample_dir, tmp_path):
+def test_a_unit_that_turns_hot_after_a_stream_started_is_split(
+    largest_task, hot_dir, sample_dir, tmp_path
+):
     def job(spark, data_dir):
         with monitors.make_lookup(CrashTables.read(spark, sample_dir)) as with_makes:
             changes = monitors.speeding_changes(read_stream(spark, data_dir, "charges"), with_makes)

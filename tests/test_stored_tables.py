@@ -84,14 +84,15 @@ def test_an_append_completes_an_interrupted_one_and_then_adds_nothing(spark, tmp
 
 @pytest.mark.parametrize("job", [queries.append_delivered_rows, queries.refresh_analyses])
 def test_another_writer_s_store_keeps_all_its_rows(spark, tmp_path, job):
-    data = write_tables(tmp_path / "data", units=[unit(0)], csv_lines=delivery(1, "units", [unit(1)]))
+    lines = delivery(1, "units", [unit(1)])
+    data = write_tables(tmp_path / "data", units=[unit(0)], csv_lines=lines)
     theirs = [unit(crash_id) for crash_id in range(100, 200)]
     store = write_tables(tmp_path / "store", units=theirs)
     job(spark, data, store)
     assert bag(read_table(spark, store, "units")) == bag(frame(spark, "units", [*theirs, unit(1)]))
 
 
-def test_a_table_that_cannot_take_rows_is_named_before_anything_is_written(spark, tmp_path, messy_dir):
+def test_a_table_that_cannot_take_rows_is_named_before_any_write(spark, tmp_path, messy_dir):
     replace_table(frame(spark, "units", [unit(1)]).drop("vin"), str(tmp_path), "units")
     with pytest.raises(ValueError, match="units.parquet lacks these columns: vin"):
         queries.append_delivered_rows(spark, messy_dir, str(tmp_path))

@@ -120,7 +120,8 @@ def test_a_stream_refuses_a_store_whose_rows_it_would_hide(spark, tmp_path):
 
 
 def test_a_failing_second_stream_stops_a_first_that_would_run_for_ever(spark, tmp_path):
-    persons = read_stream(spark, write_tables(tmp_path, primary_person=[person(1)]), "primary_person")
+    data = write_tables(tmp_path, primary_person=[person(1)])
+    persons = read_stream(spark, data, "primary_person")
     failing = persons.selectExpr("IF(crash_id = 0, 0, raise_error('made-up failure')) AS id")
     started = StreamStore(str(tmp_path / "store"), "1 second").append(sound=persons, broken=failing)
     with pytest.raises(StreamingQueryException, match="made-up failure"):
