@@ -78,7 +78,8 @@ def mix_documents(
 
 def _queue_name() -> Column:
     """The source as a join key, which null has too."""
-    return F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("")).alias("queue")
+    named = F.concat(F.lit("+"), F.col("source").cast("string"))
+    return F.coalesce(named, F.lit("")).alias("queue")
 
 
 def _with_targets(docs: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:

@@ -132,6 +132,7 @@ def _banded_matches(first: np.ndarray, second: np.ndarray, below: int, above: in
     best = np.zeros(len(second) + 1, np.int32)
     for place, element in enumerate(first[: len(second) + below]):
         start, stop = max(0, place - below), min(len(second), place + above + 1)
-        row = np.maximum(best[start:stop] + (second[start:stop] == element), best[start + 1 : stop + 1])
-        np.maximum.accumulate(row, out=best[start + 1 : stop + 1])
+        row = best[start + 1 : stop + 1]
+        diagonal = best[start:stop] + (second[start:stop] == element)
+        np.maximum.accumulate(np.maximum(row, diagonal), out=row)
     return int(best.max())

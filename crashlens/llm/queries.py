@@ -52,7 +52,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's toxicity and list its toxic passages. A fifth is held out."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, 5)
-    model = toxicity.fit_toxicity_model(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    labels = read_labels(spark, data_dir, "toxic")
+    model = toxicity.fit_toxicity_model(docs, labels.where(~held_out))
     return _with_verdict(toxicity.score_toxicity(docs, model), held_out, TOXIC_FROM, "passages")
 
 
@@ -87,7 +88,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_amounts(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece lies."""
     vocabulary = Vocabulary.load(PACKING_TOKENIZER, tokenizer_dir, word_local=True)
     docs = read_corpus_table(spark, data_dir, "documents")

@@ -28,7 +28,10 @@ from crashlens.sources.workspace import materialize, scratch_tables
 
 # Equal segments agree in these two hashes, which have about 120 bits between them.
 _SEGMENT = ["anchor", "content"]
-_SEGMENT_SCHEMA = "anchor bigint, content bigint, start int, size int, periodic boolean"
+_SEGMENT_SCHEMA = (
+    "row_id bigint, row_hash bigint, "
+    "anchor bigint, content bigint, start int, size int, periodic boolean"
+)
 _FINDING = [*_SEGMENT, "repeat", "offset", "length"]
 
 # A task gathers whole anchors until it has so many segments, and then sorts those together.
@@ -94,7 +97,7 @@ def without_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()
     pieces = F.transform(
         _between_spans(text),
         lambda piece: F.coalesce(
-            F.try_validate_utf8(piece), F.btrim(F.make_valid_utf8(piece), F.lit("�"))
+            F.try_validate_utf8(piece), F.btrim(F.make_valid_utf8(piece), F.lit("\ufffd"))
         ),
     )
     cleaned = F.when(F.size("spans") > 0, F.array_join(pieces, "")).otherwise(text)
@@ -148,7 +151,7 @@ def _locate(
     texts = docs.select(*row_key(), text_or_empty().cast("binary").alias("text"))
     cut = partial(cut_segments, window=settings.min_length, common=_stock_phrases(texts))
     with scratch_tables(docs.sparkSession, "repeats") as store:
-        segments = store(texts.mapInArrow(cut, f"row_id bigint, row_hash bigint, {_SEGMENT_SCHEMA}"))
+        segments = store(texts.mapInArrow(cut, _SEGMENT_SCHEMA))
         is_mixed = (F.min("content") < F.max("content")) | F.bool_or("periodic")
         anchors = (
             segments.groupBy("anchor")
@@ -162,7 +165,8 @@ def _locate(
             )
         )
         whole = distinct.where(F.col("copies") > 1).select(*_SEGMENT, "content", F.lit(0), "size")
-        parts = _search(store(_spell_out(distinct.where("mixed"), texts, settings)), settings, report)
+        spelled = store(_spell_out(distinct.where("mixed"), texts, settings))
+        parts = _search(spelled, settings, report)
         occurrences = shared.join(store(parts.union(whole).distinct()), _SEGMENT).select(
             *KEY, "anchor", "repeat", (F.col("start") + F.col("offset")).alias("start"), "length"
         )
@@ -177,7 +181,7 @@ def _stock_phrases(texts: DataFrame) -> np.ndarray:
 
 
 def _spell_out(segments: DataFrame, texts: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """The ``bytes`` of distinct segments, and whether their anchor is too ``crowded`` for a task."""
+    """The ``bytes`` of distinct segments, and whether their anchor is too ``crowded``."""
     is_crowded = F.count("*") > settings.max_segments_per_anchor
     anchors = segments.groupBy("anchor").agg(is_crowded.alias("crowded"))
     wanted = (

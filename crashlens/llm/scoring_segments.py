@@ -96,7 +96,10 @@ class ChanceModel:
         if not len(seen):
             return cls(rate=1 / (1 + lengths.sum()))
         exposures = np.array(
-            [np.logaddexp.reduce(np.log1p(lengths) - each * best_scores) for each in _DECAY_CANDIDATES]
+            [
+                np.logaddexp.reduce(np.log1p(lengths) - decay * best_scores)
+                for decay in _DECAY_CANDIDATES
+            ]
         )
         best = np.argmax(np.log(_DECAY_CANDIDATES) - _DECAY_CANDIDATES * seen.mean() - exposures)
         return cls(float(_DECAY_CANDIDATES[best]), float(len(seen) * np.exp(-exposures[best])))

@@ -31,7 +31,8 @@ _SLICE_BYTES = 2**17
 def common_grams(sample: Iterable[bytes]) -> np.ndarray:
     """A table that marks the grams which several different texts of a sample have."""
     per_text = [np.unique(_gram_hashes(np.frombuffer(text, np.uint8))) for text in set(sample)]
-    grams, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *per_text]), return_counts=True)
+    every_gram = np.concatenate([np.empty(0, np.uint64), *per_text])
+    grams, counts = np.unique(every_gram, return_counts=True)
     table = np.zeros(_COMMON_SLOTS, bool)
     table[_slots(grams[counts >= _COMMON_FROM])] = True
     return table
@@ -59,7 +60,7 @@ def cut_segments(
         starts, counts = _runs(anchors, offsets, window)
         flat = data.tobytes()
         sizes = counts + window - 1
-        segments = [flat[start : start + size] for start, size in zip(starts.tolist(), sizes.tolist())]
+        segments = [flat[at : at + size] for at, size in zip(starts.tolist(), sizes.tolist())]
         # The bytes that all windows of a segment share must recur if two of those are equal.
         periodic = [
             each.find(each[-window:window], len(each) - window + 1) >= 0 for each in segments

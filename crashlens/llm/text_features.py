@@ -61,11 +61,12 @@ class TextFeatures:
         ]
 
     def _grams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each order, the slot of the n-gram that ends at each place, and the texts' offsets."""
+        """For each order, the slot of the n-gram that ends at each place, and the offsets."""
         decoded = flat_bytes(self._texts)[0].tobytes().decode()
         characters = np.frombuffer(decoded.encode("utf-32-le"), np.uint32)
+        character_offsets = offsets_of(pc.utf8_length(self._texts).to_numpy())
         for units, offsets, longest in (
-            (characters, offsets_of(pc.utf8_length(self._texts).to_numpy()), LONGEST_CHARACTER_GRAM),
+            (characters, character_offsets, LONGEST_CHARACTER_GRAM),
             (self._word_hashes, self._words.offsets, LONGEST_WORD_GRAM),
         ):
             hashes = np.zeros_like(units)

@@ -57,7 +57,7 @@ ODD_ROWS = [
     (9007, prose("two texts")),
     (None, prose("no id")),
     (None, None),
-    (9008, "\x00nul\x00 😀 ǅİß    x\r\ny\x0b\x0cz\x1c <|endoftext|>  � é 中文 "),
+    (9008, "\x00nul\x00 😀 ǅİß\xa0 \u2028 x\r\ny\x0b\x0cz\x1c <|endoftext|>  \ufffd e\u0301 中文 "),
 ]
 
 

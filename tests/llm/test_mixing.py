@@ -67,7 +67,7 @@ def test_odd_rows_and_a_hot_source_give_the_same_mix_however_partitioned(spark,
 
 def test_every_prefix_of_the_mix_has_the_target_proportions(spark):
     docs = documents(spark, [(n, prose(n, 10), "abcd"[n % 4]) for n in range(400)] + ODD_ROWS)
-    weights = small_table(spark, [("a", 3.0), ("b", 1.0), ("c", 0.0)], "source string, weight double")
+    weights = small_table(spark, [("a", 3), ("b", 1), ("c", 0)], "source string, weight double")
     mixed = mix_documents(docs, weights, MixSettings(budget_share=0.03), "position")
     assert mixed.dtypes == [*docs.dtypes, ("position", "bigint")]
     rows = sorted(mixed.collect(), key=lambda row: row.position)
@@ -88,7 +88,7 @@ def test_nothing_is_taken_of_a_corpus_without_words(spark, rows):
 
 
 def test_running_totals_equal_those_of_one_window(spark):
-    rows = spark.range(500).select("id", (F.col("id") % 3).alias("g"), F.floor(F.sqrt("id")).alias("r"))
+    rows = spark.range(500).selectExpr("id", "id % 3 AS g", "floor(sqrt(id)) AS r")
     plain = F.sum("id").over(Window.partitionBy("g").orderBy("id")) - F.col("id")
     found = with_total_before(rows, F.col("id"), ["g"], ["r", "id"], "before")
     assert bag(found.select("id", "before")) == bag(rows.select("id", plain))

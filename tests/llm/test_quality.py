@@ -86,7 +86,8 @@ def test_the_learned_rule_sorts_unseen_texts(spark):
 
 def test_trusted_texts_alone_reveal_the_prior_and_the_junk(spark):
     trusted = labels(spark, [(n, 1) for n in range(400) if is_good(n)])
-    classifier = fit_quality_classifier(documents(spark, mixed_rows(range(800)) + ODD_ROWS), trusted)
+    docs = documents(spark, mixed_rows(range(800)) + ODD_ROWS)
+    classifier = fit_quality_classifier(docs, trusted)
     assert classifier.prior == pytest.approx(0.75, abs=0.08)
     unseen = mixed_rows(range(800, 900)) + ODD_ROWS
     scores = score_quality(documents(spark, unseen), classifier).collect()
@@ -100,8 +101,9 @@ def test_without_rows_the_models_are_undecided(spark):
     one = documents(spark, [(1, prose(1))])
     model = fit_quality_model(nothing, no_labels)
     classifier = fit_quality_classifier(nothing, no_labels)
-    assert apply_rules(one, model).first().quality == score_quality(one, classifier).first()[1] == 0.5
-    assert apply_rules(nothing, model).collect() == score_quality(nothing, classifier).collect() == []
+    assert apply_rules(one, model).first().quality == 0.5
+    assert score_quality(one, classifier).first().score == 0.5
+    assert apply_rules(nothing, model).isEmpty() and score_quality(nothing, classifier).isEmpty()
 
 
 def test_the_jobs_agree_with_the_labels_of_the_sample(spark, sample_dir):

@@ -92,7 +92,8 @@ def test_groups_list_every_occurrence_and_cover_what_is_removed(spark):
 
 def test_cleaned_rows_keep_their_columns_and_whole_characters(spark):
     passage = prose("passage", 60)
-    docs = documents(spark, [(1, f"one {passage}é two"), (2, f"1:{passage}è 2"), (3, None), (4, "x")])
+    rows = [(1, f"one {passage}é two"), (2, f"1:{passage}è 2"), (3, None), (4, "x")]
+    docs = documents(spark, rows)
     cleaned = without_repeats(docs)
     assert cleaned.dtypes == docs.dtypes
     expected = [(1, "one  two"), (2, "1: 2"), (3, None), (4, "x")]

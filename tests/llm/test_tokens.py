@@ -25,7 +25,7 @@ from tests.support import bag, tuples
 
 BYTE_BPE, WORD_BPE, PIECE_BPE = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0 　́'.,1aAéàΣİ中😀", "  ", "'s", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u2028\u3000\u0301'.,1aAéàΣİ中😀", "  ", "'s", "<|endoftext|>"]
 
 
 @cache
