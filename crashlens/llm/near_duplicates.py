@@ -2,7 +2,7 @@
 
 Exact copies become one node first. Nodes that share a signature form a bucket, and each is aligned
 with the bucket's most typical node, which joins a group of any size in linear work. Only the nodes
-that this leaves apart are compared further, with those that share their rarest shingles. No bucket is
+that this leaves apart are compared further, with those that share their rare shingles. No bucket is
 capped or sampled.
 """
 
@@ -27,10 +27,13 @@ from crashlens.llm.order_minhash import (
     shingle_sequences,
     sketches,
 )
+from crashlens.operators.broadcasts import counted_join
 from crashlens.operators.components import connected_components
 from crashlens.operators.joins import lookup_join
 from crashlens.sources.workspace import materialize, scratch_tables
 
+_Store = Callable[[DataFrame], DataFrame]
+
 _SKETCH_SCHEMA = (
     "doc_id bigint, row_id bigint, row_hash bigint, "
     "digest binary, size bigint, signatures array<bigint>"
@@ -77,23 +80,28 @@ def _classify(docs: DataFrame, settings: SketchSettings) -> DataFrame:
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        members = store(_bucket_members(nodes, settings))
-        wanted = nodes.join(members.select("node").distinct(), "node").select("node", "leader.*")
-        candidates = store(
-            texts.join(wanted.hint("shuffle_hash"), KEY)
-            .dropDuplicates(KEY)
-            .select("node", "text")
+        members = _bucket_members(nodes, settings, store)
+        chosen = counted_join(nodes, store(members.where("is_first").select("node")), ["node"])
+        wanted = store(chosen.select("node", "leader.*").drop("doc_id"))
+        spelled = counted_join(texts, wanted, KEY).select("node", "text")
+        candidates = store(spelled.dropDuplicates(["node"]))
+        components = _components(members, candidates, settings, store)
+        merged = store(
+            counted_join(nodes, components, ["node"])
+            .groupBy("component")
+            .agg(F.min("leader").alias("first_leader"), F.sum("copies").alias("all_copies"))
         )
-        labelled = _with_component(nodes, _components(members, candidates, settings, store))
-        classes = labelled.groupBy("component").agg(
-            F.min("leader").alias("leader"), F.sum("copies").alias("class_size")
+        linked = _with_component(nodes, components)
+        classes = counted_join(linked, merged, ["component"], "left").select(
+            "digest",
+            F.coalesce("first_leader", "leader").alias("leader"),
+            F.coalesce("all_copies", "copies").alias("class_size"),
         )
-        by_digest = lookup_join(labelled.select("digest", "component"), classes, ["component"])
-        rows = lookup_join(sketched.select("doc_id", "digest"), by_digest, ["digest"])
-        return materialize(rows.select("doc_id", "leader", "class_size"))
+        rows = lookup_join(sketched.select("doc_id", "digest"), classes, ["digest"])
+        return materialize(rows.drop("digest"))
 
 
-def _bucket_members(nodes: DataFrame, settings: SketchSettings) -> DataFrame:
+def _bucket_members(nodes: DataFrame, settings: SketchSettings, store: _Store) -> DataFrame:
     """Each ``signature`` with the nodes that are to meet in its bucket.
 
     Near copies agree in several signatures. So every node can stay away from that many of its
@@ -101,102 +109,129 @@ def _bucket_members(nodes: DataFrame, settings: SketchSettings) -> DataFrame:
     empties the buckets that a stock passage fills with otherwise different texts.
     """
     entries = nodes.select("node", "size", F.explode("signatures").alias("signature"))
-    shared = entries.groupBy("signature").count().where(F.col("count") > 1)
+    shared = store(entries.groupBy("signature").count().where(F.col("count") > 1))
     own = Window.partitionBy("node")
-    return (
-        lookup_join(entries, shared, ["signature"])
+    place = F.row_number().over(own.orderBy(F.desc("count"), "signature"))
+    return store(
+        counted_join(entries, shared, ["signature"])
         .withColumn("typicality", F.sum("count").over(own))
-        .withColumn("place", F.row_number().over(own.orderBy(F.desc("count"), "signature")))
-        .where(F.col("place") >= settings.sure_agreements())
-        .select("signature", "node", "size", "typicality")
+        .withColumn("surplus", place - settings.sure_agreements())
+        .where(F.col("surplus") >= 0)
+        .withColumn("is_first", F.col("surplus") == 0)
+        .drop("count", "surplus")
     )
 
 
 def _components(
-    members: DataFrame,
-    texts: DataFrame,
-    settings: SketchSettings,
-    store: Callable[[DataFrame], DataFrame],
+    members: DataFrame, texts: DataFrame, settings: SketchSettings, store: _Store
 ) -> DataFrame:
     """Components that join every two near copies that share a bucket."""
-    pivots = members.groupBy("signature").agg(
-        F.max_by("node", F.struct("typicality", "node")).alias("pivot")
-    )
+    pivot = F.max_by("node", F.struct("typicality", "node")).alias("pivot")
+    pivots = store(members.groupBy("signature").agg(pivot))
     others = store(
-        lookup_join(members, pivots, ["signature"]).where(F.col("node") != F.col("pivot"))
+        counted_join(members, pivots, ["signature"]).where(F.col("node") != F.col("pivot"))
     )
-    links = store(_confirmed(others.select("node", "pivot"), texts, settings))
+    links = _confirmed(others.select("node", "pivot"), texts, settings, store)
     components = connected_components(links)
 
     labelled = store(_with_component(others, components))
-    is_split = F.min("component") < F.max("component")
-    split = labelled.groupBy("signature").agg(is_split.alias("is_split")).where("is_split")
-    unsettled = store(
-        lookup_join(labelled, split, ["signature"]).select("node", "component", "size").distinct()
-    )
+    is_split = (F.min("component") < F.max("component")).alias("is_split")
+    split = store(labelled.groupBy("signature").agg(is_split).where("is_split"))
+    in_split = counted_join(labelled, split, ["signature"])
+    unsettled = store(in_split.select("node", "size").distinct())
     if unsettled.isEmpty():
         return components
-    shingles = texts.join(unsettled, "node", "semi").mapInArrow(
-        partial(_list_shingles, settings=settings), "node bigint, shingle bigint"
-    )
-    rare_parts = store(_rare_parts(store(shingles), unsettled, settings))
-    more_links = store(_confirmed(_stray_pairs(rare_parts, settings), texts, settings))
-    if more_links.isEmpty():
-        return components
-    return connected_components(components.toDF("a", "b").union(more_links))
+    parts = _rare_parts(unsettled, texts, settings, store)
+    for find_pairs in (_likeliest_pairs, _stray_pairs):
+        pairs = find_pairs(store(_with_component(parts, components)), settings, store)
+        links = _confirmed(pairs, texts, settings, store)
+        components = connected_components(links.union(components))
+    return components
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = rows.join(components, "node", "left")
+    labelled = counted_join(rows, components, ["node"], "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _rare_parts(shingles: DataFrame, nodes: DataFrame, settings: SketchSettings) -> DataFrame:
+def _rare_parts(
+    nodes: DataFrame, texts: DataFrame, settings: SketchSettings, store: _Store
+) -> DataFrame:
     """The parts of each node of which a near copy must have one. This loses no pair.
 
     A part is the shingles that the same nodes, its ``holders``, have. Two nodes match at most the
     ``limit`` of their rarest common part: the shingles in it and in all commoner ones.
     """
-    holders = F.bit_xor(F.xxhash64("node")).alias("holders")
-    shared = shingles.groupBy("shingle").agg(F.count("*").alias("held_by"), holders)
+    shingles = store(
+        counted_join(texts, nodes, ["node"], "semi").mapInArrow(
+            partial(_list_shingles, settings=settings), "node bigint, shingle bigint"
+        )
+    )
+    shared = store(
+        shingles.groupBy("shingle")
+        .agg(F.count("*").alias("held_by"), F.bit_xor(F.xxhash64("node")).alias("holders"))
+        .where(F.col("held_by") > 1)
+    )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("held_by"), "holders")
-    return (
-        lookup_join(shingles, shared.where(F.col("held_by") > 1), ["shingle"])
-        .join(nodes, "node")
-        .groupBy(*nodes.columns, "holders", "held_by")
+    parts = (
+        counted_join(shingles, shared, ["shingle"])
+        .repartition("node")
+        .groupBy("node", "holders", "held_by")
         .count()
-        .withColumn("limit", F.sum("count").over(commonest_first))
-        .where(F.col("limit") >= settings.match_share() * (F.col("size") + F.col("limit")))
+        .select("node", "holders", F.sum("count").over(commonest_first).alias("limit"))
     )
+    can_match = F.col("limit") >= settings.match_share() * (F.col("size") + F.col("limit"))
+    return store(counted_join(parts, nodes, ["node"]).where(can_match))
+
 
+def _likeliest_pairs(parts: DataFrame, settings: SketchSettings, store: _Store) -> DataFrame:
+    """Each holder of a part with the one that is easiest to match, unless they are joined already.
 
-def _stray_pairs(parts: DataFrame, settings: SketchSettings) -> DataFrame:
-    """Each holder of a part outside its main component, with the other holders that it may match."""
-    homes = (
+    One link per node then does for groups in which :func:`_stray_pairs` would find every link.
+    """
+    spare = F.col("limit") - settings.match_share() * F.col("size")
+    pivot = F.max(F.struct(spare.alias("spare"), "node", "component")).alias("pivot")
+    return (
+        counted_join(parts, store(parts.groupBy("holders").agg(pivot)), ["holders"])
+        .where(F.col("component") != F.col("pivot.component"))
+        .select("node", "pivot.node")
+    )
+
+
+def _stray_pairs(parts: DataFrame, settings: SketchSettings, store: _Store) -> DataFrame:
+    """Each holder of a part outside its main component, with the others that it may match."""
+    homes = store(
         parts.groupBy("holders", "component")
         .count()
         .groupBy("holders")
         .agg(F.max_by("component", F.struct("count", "component")).alias("home"))
     )
     member = F.struct("node", "component", "size", "limit")
-    strays = lookup_join(parts, homes, ["holders"]).where(F.col("component") != F.col("home"))
+    strays = store(
+        counted_join(parts, homes, ["holders"])
+        .where(F.col("component") != F.col("home"))
+        .select("holders", "home", member.alias("a"))
+    )
     other = F.col("b.component")
     needed = settings.match_share() * (F.col("a.size") + F.col("b.size"))
     return (
-        strays.select("holders", "home", member.alias("a"))
-        .join(parts.select("holders", member.alias("b")), "holders")
+        counted_join(parts.select("holders", member.alias("b")), strays, ["holders"])
         .where((other == F.col("home")) | (F.col("a.component") < other))
         .where(F.least("a.limit", "b.limit") >= needed)
         .select("a.node", "b.node")
     )
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, settings: SketchSettings) -> DataFrame:
+def _confirmed(
+    pairs: DataFrame, texts: DataFrame, settings: SketchSettings, store: _Store
+) -> DataFrame:
     """The pairs of nodes whose texts align, as ``a`` and ``b``. A hot node should come second."""
-    pairs = pairs.toDF("a", "b").distinct()
-    for side in "ab":
-        pairs = pairs.join(texts.toDF(side, f"text_{side}"), side)
-    return pairs.mapInArrow(partial(_align, settings=settings), "a bigint, b bigint")
+    pairs = store(pairs.toDF("a", "b").distinct())
+    if pairs.isEmpty():
+        return pairs
+    firsts = counted_join(texts.toDF("a", "text_a"), pairs, ["a"])
+    spelled = firsts.join(texts.toDF("b", "text_b"), "b")
+    return store(spelled.mapInArrow(partial(_align, settings=settings), "a bigint, b bigint"))
 
 
 def _sketch(
