@@ -82,6 +82,30 @@ def pruned_jaccard(first: Column, second: Column, threshold: float = 0.0) -> Col
     return F.when(F.least(*sizes) >= threshold * F.greatest(*sizes) - _SLACK, similarity)
 
 
+def with_fingerprints(docs: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+    """Add the ``fingerprint`` of each row's ``text``, and compare it with other texts of the row.
+
+    Each column ``x`` of ``others`` gives an ``x_fingerprint`` and its likeness ``near_x``, from 0
+    to 1. Null counts as the empty text, which has a fingerprint too. Every row stays, repeated or
+    not, and so does every column but earlier ones of these names.
+    """
+
+    def describe(own: Column) -> Column:
+        def compare(other: Column) -> Column:
+            near = pruned_jaccard(own, other).alias("near")
+            return F.struct(fingerprint_text(other).alias("text"), near)
+
+        compared = (_once(spot_signatures(F.col(name)), compare).alias(name) for name in others)
+        return F.struct(fingerprint_text(own).alias("fingerprint"), *compared)
+
+    found = F.col("fingerprint")
+    columns = {"fingerprint": found["fingerprint"]}
+    for name in others:
+        columns |= {f"{name}_fingerprint": found[name]["text"], f"near_{name}": found[name]["near"]}
+    described = _once(spot_signatures(text_or_empty()), describe)
+    return docs.withColumn("fingerprint", described).withColumns(columns)
+
+
 def similar_documents(docs: DataFrame, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """Every pair of fingerprints with a Jaccard similarity of at least ``threshold``.
 

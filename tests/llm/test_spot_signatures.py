@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.spot_signatures import (
     COMMON_WORDS,
-    fingerprint_text,
     pruned_jaccard,
     similar_documents,
-    spot_signatures,
+    with_fingerprints,
 )
 from crashlens.sources.tables import small_table
-from tests.llm.corpora import ODD_ROWS, documents, edited, prose
+from tests.llm.corpora import ODD_ROWS, documents, edited, prose, with_clashes
 from tests.support import bag
 
 
@@ -47,9 +46,9 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark):
         ("", None),
         *((text, text and text[: len(text) // 2]) for _, text in ODD_ROWS),
     ]
-    first, second = (spot_signatures(F.col(side)) for side in "ab")
-    found = small_table(spark, pairs, "a string, b string").select(
-        pruned_jaccard(first, second), fingerprint_text(first) == fingerprint_text(second)
+    rows = with_clashes(small_table(spark, pairs, "text string, other string"))
+    found = with_fingerprints(rows.withColumn("fingerprint", F.lit(0)), ["other"]).select(
+        "near_other", F.col("fingerprint") == F.col("other_fingerprint")
     )
     expected = [(jaccard(chains(a), chains(b)), chains(a) == chains(b)) for a, b in pairs]
     assert [tuple(row) for row in found.collect()] == expected
