@@ -20,7 +20,7 @@ from crashlens.llm.corpus import read_corpus_table, read_labels
 from crashlens.llm.queries import END_OF_DOCUMENT_ID, PACKING_TOKENIZER, SOURCE_WEIGHTS
 from crashlens.llm.vocabulary import Vocabulary
 from crashlens.session import build_session
-from crashlens.sources.tables import replace_table
+from crashlens.sources.tables import table_path
 from crashlens.sources.workspace import new_folder
 
 
@@ -86,12 +86,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` of the folder ``sf_dir`` and return the packed pieces.
 
-    Each stage's table is kept in ``output_dir``, by default a new folder in the shared one.
+    Each stage's table is kept in ``output_dir``, by default a new folder in the shared one. A
+    table that is already there is an error, and is never replaced.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = replace_table(stage(spark, docs, sf_dir), output_dir, name)
+        stage(spark, docs, sf_dir).write.parquet(table_path(output_dir, name))
+        docs = read_corpus_table(spark, output_dir, name)
     return docs
 
 
