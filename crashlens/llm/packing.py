@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from crashlens.llm.arrays import text_slices
 from crashlens.llm.corpus import text_or_empty
 from crashlens.llm.running_totals import range_count, range_of_hash, with_total_before
-from crashlens.llm.vocabulary import ENCODING_SLICE_BYTES, ID_BYTES, Encoder, Vocabulary
+from crashlens.llm.vocabulary import (
+    ENCODING_SLICE_BYTES,
+    ID_BYTES,
+    Encoding,
+    Vocabulary,
+    encoding_on_workers,
+)
 from crashlens.sources.tables import small_table
 from crashlens.sources.workspace import materialize
 
@@ -45,7 +51,8 @@ def cut_into_pieces(
     32-bit numbers. A null or empty text is the end id alone. Repeated rows and rows with a null id
     each give their own pieces, and other columns are ignored.
     """
-    cut = partial(_cut, vocabulary=vocabulary, end_id=end_id, capacity=capacity)
+    encode = encoding_on_workers(docs.sparkSession, vocabulary)
+    cut = partial(_cut, encode=encode, end_id=end_id, capacity=capacity)
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty()).mapInArrow(
         cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
     )
@@ -107,8 +114,10 @@ def plan_placements(histogram: Mapping[int, int], capacity: int) -> list[Placeme
     return placements
 
 
-def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Each ``sequence_id`` with its ``ids``, padded to ``capacity``, and its pieces' ``lengths``."""
+def assemble_sequences(
+    placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_LENGTH
+) -> DataFrame:
+    """Each ``sequence_id`` with its padded ``ids`` and the ``lengths`` of its pieces."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padded = F.rpad(joined, capacity * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
@@ -120,13 +129,11 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, capacity: int
+    batches: Iterator[pa.RecordBatch], encode: Encoding, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     for batch in text_slices(batches, slice_bytes=ENCODING_SLICE_BYTES):
-        encoder = encoder or Encoder(vocabulary)
         pieces = []
-        for row, ids in enumerate(encoder.ids(batch["text"]).to_pylist()):
+        for row, ids in enumerate(encode(batch["text"]).to_pylist()):
             ids += end_id.to_bytes(ID_BYTES, "little")
             total = len(ids) // ID_BYTES
             for start in range(0, total, capacity):

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.arrays import text_slices
 from crashlens.llm.corpus import text_or_empty
-from crashlens.llm.vocabulary import ENCODING_SLICE_BYTES, ID_BYTES, Encoder, Vocabulary
+from crashlens.llm.vocabulary import (
+    ENCODING_SLICE_BYTES,
+    ID_BYTES,
+    Encoding,
+    Vocabulary,
+    encoding_on_workers,
+)
 from crashlens.operators.broadcasts import MAX_BROADCAST_KEYS
 from crashlens.operators.joins import lookup_join
 from crashlens.sources import files
@@ -35,13 +41,15 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache_dir: str) -> Dat
     """
     spark = docs.sparkSession
     partition = files.join(cache_dir, f"tokenizer={vocabulary.version_digest()}")
-    texts = docs.select("doc_id", text_or_empty()).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    digest = F.unhex(F.sha2("text", 256))
+    texts = docs.select("doc_id", text_or_empty()).withColumn("digest", digest)
     digests = materialize(
         texts.select("doc_id", "digest", F.octet_length("text").cast("bigint").alias("n_bytes"))
     )
     misses = _distinct_misses(texts.drop("doc_id"), digests, partition)
     if misses is not None:
-        counts = misses.mapInArrow(partial(_count, vocabulary=vocabulary), CACHE_SCHEMA)
+        encode = encoding_on_workers(spark, vocabulary)
+        counts = misses.mapInArrow(partial(_count, encode=encode), CACHE_SCHEMA)
         counts.write.mode("append").parquet(partition)
     counted = lookup_join(digests, _stored_counts(spark, partition), ["digest"], "left")
     return counted.select("doc_id", "n_bytes", "n_tokens")
@@ -69,9 +77,7 @@ def _distinct_misses(texts: DataFrame, digests: DataFrame, partition: str) -> Da
     return texts.dropDuplicates(["digest"]).join(missing, "digest", "semi")
 
 
-def _count(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    encoder = None
+def _count(batches: Iterator[pa.RecordBatch], encode: Encoding) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, slice_bytes=ENCODING_SLICE_BYTES):
-        encoder = encoder or Encoder(vocabulary)
-        counts = pc.divide(pc.binary_length(encoder.ids(batch["text"])), ID_BYTES)
+        counts = pc.divide(pc.binary_length(encode(batch["text"])), ID_BYTES)
         yield pa.record_batch({"digest": batch["digest"], "n_tokens": counts})

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-from array import array
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from importlib.metadata import version
 from pathlib import Path
 
@@ -15,18 +14,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from pyspark.sql import SparkSession
 
 from crashlens.llm.arrays import flat_bytes
 
 # Ids are handed on as little-endian unsigned 32-bit numbers, end to end.
 ID_BYTES = 4
+_ID_TYPE = "<u4"
 
-# A task remembers the ids of this many words, which takes about 70 MB. Others are encoded anew.
-REMEMBERED_WORDS = 400_000
-LONGEST_REMEMBERED_WORD = 64
+# A worker remembers words and their ids up to this size. Further ones are encoded again and again.
+REMEMBERED_BYTES = 2**26
+
+_PLAIN_WORD = r"\A[ \n]\pL+[[:punct:]]*\z"
+_MARKER = " 0"
+_WORDS_PER_CALL = 500
 
 # Larger slices than usual, as a word is looked up once per slice.
-ENCODING_SLICE_BYTES = 2**21
+ENCODING_SLICE_BYTES = 2**22
+
+Encoding = Callable[[pa.Array], pa.Array]
 
 
 @dataclass(frozen=True)
@@ -35,7 +41,7 @@ class Vocabulary:
 
     ``word_local`` states that the tokenizer never looks across the point where white space follows
     a word, as holds for the usual byte-level and word-end BPE. Each different word is then encoded
-    once per task, which gives the same ids several times faster.
+    once per worker, which gives the same ids several times faster.
     """
 
     library: str
@@ -58,32 +64,74 @@ class Vocabulary:
 
 
 class Encoder:
-    """A task's tokenizer. It adds no special tokens, and neither truncates nor pads."""
+    """A tokenizer that adds no special tokens, and neither truncates nor pads."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._encode = _library_encoder(vocabulary)
         self._word_local = vocabulary.word_local
-        self._known: dict[str, bytes] = {}
+        self._encode = _library_encoder(vocabulary)
+        self._words = pa.chunked_array([], pa.large_string())
+        self._word_ids = pa.array([], pa.large_binary())
 
     def ids(self, texts: pa.Array) -> pa.Array:
         """The ids of each non-null text, as a binary value."""
         if not self._word_local:
-            return pa.array(map(self._packed_ids, texts.to_pylist()), pa.large_binary())
+            return self._encode_each(texts.to_pylist())
         words, offsets = _cut_after_words(texts)
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        known = self._known.get
-        ids = pa.array([known(word) or self._learn(word) for word in distinct], pa.large_binary())
-        per_text = pa.LargeListArray.from_arrays(offsets, ids.take(words.indices))
-        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary()))
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.LargeListArray.from_arrays(offsets, ids), pa.scalar(b"", ids.type))
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
+        unknown = np.delete(np.arange(len(distinct)), places[known])
+        new_words = distinct.take(unknown)
+        new_ids = self._encode_together(new_words)
+        ids = pa.concat_arrays([self._word_ids.take(known), new_ids])
+        if self._words.nbytes + self._word_ids.nbytes < REMEMBERED_BYTES:
+            self._words = pa.chunked_array([*self._words.chunks, new_words])
+            self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([places[known], unknown])))
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        packed = (np.array(self._encode(text), _ID_TYPE).tobytes() for text in texts)
+        return pa.array(packed, pa.large_binary())
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """Like :meth:`_encode_each`, but plain words share their calls to the library."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain).to_pylist()
+        parts = [self._encode_each(words.filter(~is_plain).to_pylist())]
+        for start in range(0, len(plain), _WORDS_PER_CALL):
+            parts.append(self._encode_marked(plain[start : start + _WORDS_PER_CALL]))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_marked(self, words: list[str]) -> pa.Array:
+        """Encode words with a marker between them, and cut at its id unless a word has that too."""
+        *lead, marker = self._encode(_MARKER)
+        ids = np.array(self._encode(_MARKER.join(["", *words, ""])), _ID_TYPE)
+        marks = np.flatnonzero(ids == marker)
+        if lead or len(marks) != len(words) + 1:
+            return self._encode_each(words)
+        offsets = pa.py_buffer((marks - np.arange(len(marks))) * ID_BYTES)
+        data = pa.py_buffer(np.delete(ids, marks))
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, offsets, data])
+
+
+def encoding_on_workers(spark: SparkSession, vocabulary: Vocabulary) -> Encoding:
+    """:meth:`Encoder.ids` for use in tasks.
+
+    A Python worker keeps a broadcast value from task to task. The encoder is left with that value,
+    so it is built once per worker and keeps the words that it has learned.
+    """
+    shared = spark.sparkContext.broadcast({"vocabulary": astuple(vocabulary)})
 
-    def _packed_ids(self, text: str) -> bytes:
-        return array("I", self._encode(text)).tobytes()
+    def ids(texts: pa.Array) -> pa.Array:
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(Vocabulary(*kept["vocabulary"]))
+        return kept["encoder"].ids(texts)
 
-    def _learn(self, word: str) -> bytes:
-        ids = self._packed_ids(word)
-        if len(self._known) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
-            self._known[word] = ids
-        return ids
+    return ids
 
 
 def _library_encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
@@ -92,7 +140,7 @@ def _library_encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
     tokenizer = tokenizers.Tokenizer.from_buffer(vocabulary.content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
