@@ -30,15 +30,20 @@ MAX_TRAINING_ROWS = 8000
 
 # The first model only has to rank texts, for which any prior will do.
 _NEUTRAL_PRIOR = 0.5
-_PRIOR_RANGE = (0.01, 0.99)
+_PRIOR_RANGE = (0.01, 1.0)
+
+# Too high a prior lets the model call everything good, while too low a one only scales its
+# probabilities down. So it is trained with this share of the estimate, and they are scaled back.
+_PRIOR_CAUTION = 0.85
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A model whose margins are log-odds of quality, and the good share found in the corpus."""
+    """A model, the good share found in the corpus, and what the model gives a surely good text."""
 
     model: LinearModel
     prior: float
+    ceiling: float
 
 
 def fit_quality_classifier(
@@ -55,8 +60,8 @@ def fit_quality_classifier(
         training, held_back = split_sample(sample)
         ranker = fit_linear_model(training, partial(risk_gradient, prior=_NEUTRAL_PRIOR))
         prior = estimate_prior(*sample_margins(held_back, ranker))
-        model = fit_linear_model(sample, partial(risk_gradient, prior=prior))
-    return QualityClassifier(model, prior)
+        model = fit_linear_model(sample, partial(risk_gradient, prior=_PRIOR_CAUTION * prior))
+    return QualityClassifier(model, prior, _PRIOR_CAUTION if model.weights.any() else 1.0)
 
 
 def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
@@ -66,7 +71,8 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
     null ids each keep their row, other columns are ignored, and no rows give no rows.
     """
     margins = with_margins(docs.select("doc_id", text_or_empty()), classifier.model)
-    return margins.select("doc_id", (1 / (1 + F.exp(-F.col("margin")))).alias("score"))
+    probability = 1 / (1 + F.exp(-F.col("margin"))) / classifier.ceiling
+    return margins.select("doc_id", F.least(probability, F.lit(1.0)).alias("score"))
 
 
 def estimate_prior(margins: np.ndarray, is_trusted: np.ndarray) -> float:
@@ -89,7 +95,7 @@ def estimate_prior(margins: np.ndarray, is_trusted: np.ndarray) -> float:
 def risk_gradient(margins: np.ndarray, is_trusted: np.ndarray, prior: float) -> np.ndarray:
     """The derivative of the non-negative logistic risk by each margin of a batch.
 
-    Where the estimated risk on bad text is negative, the step only raises that back.
+    Where the estimated risk on bad text is negative, the step raises it instead of lowering it.
     """
     trusted, unlabelled = is_trusted == 1, is_trusted == 0
     if not (trusted.any() and unlabelled.any()):
@@ -97,5 +103,5 @@ def risk_gradient(margins: np.ndarray, is_trusted: np.ndarray, prior: float) ->
     as_good = prior * trusted / trusted.sum()
     as_bad = unlabelled / unlabelled.sum() - as_good
     if as_bad @ np.logaddexp(0, margins) < 0:
-        return -as_bad * sigmoid(margins)
+        as_bad = -as_bad
     return as_bad * sigmoid(margins) - as_good * sigmoid(-margins)
