@@ -67,6 +67,7 @@ def mix_documents(
 ) -> DataFrame:
     """The mix of :func:`mix_amounts` itself: each row, with all its columns, as often as taken.
 
+    Rows that agree in id, text and source count as repeats, and one of them stands for all.
     ``position_column`` adds, or replaces, a column with the words that precede the row in the mix.
     """
     schedule = _schedule(_with_targets(docs, weights, settings), settings)
