@@ -16,14 +16,15 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from crashlens.llm.arrays import flat_bytes
+from crashlens.llm.arrays import flat_bytes, hash_strings
 
 # Ids are handed on as little-endian unsigned 32-bit numbers, end to end.
 ID_BYTES = 4
 _ID_TYPE = "<u4"
 
 # A worker remembers words and their ids up to this size. Further ones are encoded again and again.
-REMEMBERED_BYTES = 2**26
+REMEMBERED_BYTES = 48 * 2**20
+_WORD_SLOTS = 2**23
 
 _PLAIN_WORD = r"\A[ \n]\pL+[[:punct:]]*\z"
 _MARKER = " 0"
@@ -39,9 +40,9 @@ Encoding = Callable[[pa.Array], pa.Array]
 class Vocabulary:
     """The content of a tokenizer file, which travels with the job.
 
-    ``word_local`` states that the tokenizer never looks across the point where white space follows
-    a word, as holds for the usual byte-level and word-end BPE. Each different word is then encoded
-    once per worker, which gives the same ids several times faster.
+    ``word_local`` states that the tokenizer never looks from a word into the white space, comma or
+    full stop after it, as holds for the usual byte-level and word-end BPE. Each different word is
+    then encoded about once per worker, which gives the same ids several times faster.
     """
 
     library: str
@@ -69,8 +70,9 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._word_local = vocabulary.word_local
         self._encode = _library_encoder(vocabulary)
-        self._words = pa.chunked_array([], pa.large_string())
-        self._word_ids = pa.array([], pa.large_binary())
+        self._words = pa.array([""], pa.large_string())
+        self._word_ids = pa.array([b""], pa.large_binary())
+        self._places = np.zeros(_WORD_SLOTS, np.int32)
 
     def ids(self, texts: pa.Array) -> pa.Array:
         """The ids of each non-null text, as a binary value."""
@@ -81,16 +83,18 @@ class Encoder:
         return pc.binary_join(pa.LargeListArray.from_arrays(offsets, ids), pa.scalar(b"", ids.type))
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(places >= 0)
-        unknown = np.delete(np.arange(len(distinct)), places[known])
-        new_words = distinct.take(unknown)
-        new_ids = self._encode_together(new_words)
-        ids = pa.concat_arrays([self._word_ids.take(known), new_ids])
-        if self._words.nbytes + self._word_ids.nbytes < REMEMBERED_BYTES:
-            self._words = pa.chunked_array([*self._words.chunks, new_words])
-            self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
-        return ids.take(np.argsort(np.concatenate([places[known], unknown])))
+        """The ids of distinct words. A slot leads to one remembered word, which is compared."""
+        slots = (hash_strings(distinct) % _WORD_SLOTS).astype(np.int64)
+        places = self._places[slots]
+        is_new = pc.not_equal(self._words.take(places), distinct).to_numpy(zero_copy_only=False)
+        new_words = distinct.filter(is_new)
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_together(new_words)])
+        places[is_new] = np.arange(len(self._words), len(word_ids))
+        if self._words.nbytes + word_ids.nbytes < REMEMBERED_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
+            is_free = self._places[slots] == 0
+            self._places[slots[is_free]] = places[is_free]
+        return word_ids.take(places)
 
     def _encode_each(self, texts: list[str]) -> pa.Array:
         packed = (np.array(self._encode(text), _ID_TYPE).tobytes() for text in texts)
@@ -144,15 +148,18 @@ def _library_encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before each space or line feed that surely follows something else than white space.
+    """Cut texts where a word surely ends.
 
-    That is sure after printable ASCII and after U+00C0 to U+07FF, whose first bytes are C3 to DF.
+    That is before a comma or full stop after an ASCII letter, and before a space or line feed after
+    printable ASCII or after U+00C0 to U+07FF, whose first bytes are C3 to DF.
     """
     data, offsets = flat_bytes(texts)
-    gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    last, lead = data[gaps - 1], data[gaps - 2]
+    lead, last, this = data[:-2], data[1:-1], data[2:]
+    after_print = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    after_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps] = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    is_cut[2:-1] = after_print & ((this == ord(" ")) | (this == ord("\n")))
+    is_cut[2:-1] |= after_letter & ((this == ord(",")) | (this == ord(".")))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
