@@ -10,9 +10,10 @@ calibrated into the document's probability.
 from __future__ import annotations
 
 import string
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -55,13 +56,21 @@ _PASSAGES = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64(), "score"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``counts`` has, for each slot, the clean and the toxic training texts with a token in it."""
+    """Token counts, the toxic share of all, and what turns segment scores into probabilities."""
 
-    counts: np.ndarray
+    packed_counts: bytes
     toxic_share: float
     chance: ChanceModel = ChanceModel()
     calibration: Calibration = _NEVER
 
+    @cached_property
+    def counts(self) -> np.ndarray:
+        """For each slot, the clean and the toxic training texts with a token in it.
+
+        Most are zero, so they travel compressed and each task unpacks them.
+        """
+        return np.frombuffer(zlib.decompress(self.packed_counts), np.int32).reshape(-1, 2)
+
     def token_scores(self, texts: pa.Array, labels: np.ndarray | None = None) -> list[np.ndarray]:
         """A score for each word of each text.
 
@@ -150,7 +159,7 @@ def _count_tokens(sample: DataFrame) -> ToxicityModel:
     totals = partial_counts.groupBy("cell").agg(F.sum("texts").alias("texts")).toArrow()
     counts = np.zeros((2 * _SLOTS, 2), np.int32)
     counts.flat[totals["cell"].to_numpy()] = totals["texts"].to_numpy()
-    return ToxicityModel(counts, (counts[:, 1].sum() + 1) / (counts.sum() + 2))
+    return ToxicityModel(zlib.compress(counts, 1), (counts[:, 1].sum() + 1) / (counts.sum() + 2))
 
 
 def _assess(sample: DataFrame, model: ToxicityModel) -> dict[str, np.ndarray]:
