@@ -9,7 +9,7 @@ within the article's own element is kept unless its markup speaks against it.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import compress, islice, pairwise
 from typing import NamedTuple
 
@@ -34,25 +34,40 @@ _ARTICLE_SHARE = 0.25
 
 
 class _Measured(NamedTuple):
-    """A block, its words' spreads, and its words counted as fractions of the pages they are on."""
+    """A block with its words' spreads among the pages at hand, and their harmonic mean.
+
+    ``holders`` counts the pages of the whole site that have the very same block.
+    """
 
     block: Block
     spreads: np.ndarray
-    own_words: float
+    spread: float
+    holders: int
+
+    @property
+    def site_spread(self) -> float:
+        return max(self.spread, self.holders)
 
     @property
-    def spread(self) -> float:
-        return len(self.spreads) / self.own_words
+    def own_words(self) -> float:
+        """The words, each counted as a fraction of the pages that it is on."""
+        return len(self.spreads) / self.site_spread
+
 
+def main_texts(
+    pages: Sequence[Sequence[Block]], min_run: int, holders: Callable[[str], int] = lambda text: 1
+) -> list[str]:
+    """The main text of each of a site's pages. Pages with the same text count as one.
 
-def main_texts(pages: Sequence[Sequence[Block]], min_run: int) -> list[str]:
-    """The main text of each of a site's pages. Pages with the same text count as one."""
+    If the site has further pages, ``holders`` says on how many of all a block's text stands.
+    """
     streams = [tuple(block.text for block in page) for page in pages]
     distinct = list(dict.fromkeys(streams))
     spreads, offsets = word_spreads(distinct, min_run)
     per_block = zip(
         (spreads[start:stop] for start, stop in pairwise(offsets.tolist())),
-        run_sums(1 / spreads, offsets, np.float64).tolist(),
+        (np.diff(offsets) / run_sums(1 / spreads, offsets, np.float64)).tolist(),
+        (holders(text) for stream in distinct for text in stream),
     )
     measures = {stream: list(islice(per_block, len(stream))) for stream in distinct}
     return [
@@ -124,7 +139,7 @@ def _weightiest(blocks: list[_Measured]) -> _Measured:
 
 
 def _is_template(block: _Measured, body: _Measured) -> bool:
-    return block.spread >= TEMPLATE_SPREAD * body.spread
+    return max(block.spread / body.spread, block.site_spread / body.site_spread) >= TEMPLATE_SPREAD
 
 
 def _article_element(content: list[_Measured]) -> tuple[int, _Measured | None]:

@@ -3,7 +3,8 @@
 Pages are reduced to their visible blocks where they lie, so markup and scripts aren't shuffled.
 Then a host's pages meet in one suffix array; see :mod:`crashlens.llm.boilerplate`. A large host is
 dealt out by hash into shards of bounded size. Every page is in a shard, and since a shard is a
-random draw of some hundred pages, it shows the host's template as the whole host would.
+random draw of some hundred pages, it shows the host's template as the whole host would. Blocks are
+also counted over all shards of a host, which shows those too rare for any shard to have two.
 """
 
 from __future__ import annotations
@@ -13,10 +14,9 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +25,12 @@ from crashlens.llm.boilerplate import main_texts
 from crashlens.llm.corpus import text_or_empty
 from crashlens.llm.html_blocks import Block, read_blocks
 from crashlens.operators.broadcasts import dictionary_join
+from crashlens.operators.joins import lookup_join
 
 _HOST_PATTERN = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 
+_PARSED_SCHEMA = "shard bigint, large_host bigint, page_id bigint, url string, blocks binary"
+
 
 @dataclass(frozen=True)
 class ExtractionSettings:
@@ -58,15 +61,35 @@ def extract_main_text(
     large = hosted.groupBy("host").agg(F.ceil(load).alias("shards")).where(F.col("shards") > 1)
     part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
     sharded = dictionary_join(hosted, large, ["host"], "left").select(
-        F.xxhash64("host", part).alias("shard"), "page_id", "url", "html"
+        F.xxhash64("host", part).alias("shard"),
+        F.when(F.isnotnull("shards"), F.xxhash64("host")).alias("large_host"),
+        "page_id",
+        "url",
+        "html",
     )
+    # Every reader of this shuffle takes all its columns, so Spark parses and writes it once.
+    parsed = sharded.mapInArrow(_parse, _PARSED_SCHEMA).repartition("shard")
     extract = partial(_extract, min_run=settings.min_run)
     return (
-        sharded.mapInArrow(_parse, "shard bigint, page_id bigint, url string, blocks binary")
-        .repartition("shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(extract, "page_id bigint, url string, text string")
+        parsed.groupBy("shard")
+        .cogroup(_shared_blocks(parsed).groupBy("shard"))
+        .applyInArrow(extract, "page_id bigint, url string, text string")
+    )
+
+
+def _shared_blocks(parsed: DataFrame) -> DataFrame:
+    """For each ``shard`` of a large host, each ``block`` that has several ``holders`` there."""
+    listed = parsed.mapInArrow(_list_blocks, "shard bigint, blocks array<bigint>")
+    each_block = F.explode(F.array_distinct("blocks")).alias("block")
+    shared = (
+        listed.select("blocks")
+        .distinct()
+        .select(each_block)
+        .groupBy("block")
+        .agg(F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
     )
+    return lookup_join(listed.select("shard", each_block).distinct(), shared, ["block"])
 
 
 def _host(url: Column) -> Column:
@@ -81,15 +104,31 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("html").append_column("blocks", blocks)
 
 
-def _extract(batches: Iterator[pa.RecordBatch], min_run: int) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for _, shard in groupby(rows, itemgetter(0)):
-        _, ids, urls, packed = zip(*shard)
-        pages = [list(map(Block._make, json.loads(zlib.decompress(each)))) for each in packed]
-        yield pa.record_batch(
-            {
-                "page_id": pa.array(ids, pa.int64()),
-                "url": pa.array(urls, pa.string()),
-                "text": main_texts(pages, min_run),
-            }
-        )
+def _unpack(packed: bytes) -> list[Block]:
+    return list(map(Block._make, json.loads(zlib.decompress(packed))))
+
+
+def _block_key(host: int, text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), seed=host % 2**64) - 2**63
+
+
+def _list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, "blocks"):
+        batch = batch.filter(batch["large_host"].is_valid())
+        keys = [
+            [_block_key(host, block.text) for block in _unpack(packed)]
+            for host, packed in zip(batch["large_host"].to_pylist(), batch["blocks"].to_pylist())
+        ]
+        yield batch.select(["shard"]).append_column("blocks", pa.array(keys, pa.list_(pa.int64())))
+
+
+def _extract(shard: pa.Table, shared: pa.Table, min_run: int) -> pa.Table:
+    pages = list(map(_unpack, shard["blocks"].to_pylist()))
+    counts = dict(zip(shared["block"].to_pylist(), shared["holders"].to_pylist()))
+    host = shard["large_host"][0].as_py()
+
+    def holders(text: str) -> int:
+        return counts.get(_block_key(host, text), 1) if counts else 1
+
+    texts = pa.array(main_texts(pages, min_run, holders), pa.string())
+    return shard.select(["page_id", "url"]).append_column("text", texts)

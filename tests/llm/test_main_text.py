@@ -105,6 +105,28 @@ def test_templates_go_on_every_host_and_in_every_shard_of_a_hot_one(spark):
     assert bag(found) == bag(expected + [(i, url, text or "") for i, url, text in odd])
 
 
+@pytest.mark.parametrize("shard_pages", [1, 10, 400])
+def test_an_advert_on_two_pages_of_a_host_goes_however_the_host_is_split(spark, shard_pages):
+    def page(number):
+        return unmarked_page(0, prose(number, 30)) + f"<div>{prose(f'ad {number // 2}', 20)}</div>"
+
+    rows = [(number, f"https://large.example/{number}", page(number)) for number in range(60)]
+    # Copies of a page are one holder, and a page of another host is none.
+    rows += [(0, f"https://large.example/copy-{copy}", page(0)) for copy in range(30)]
+    rows += [(1, f"https://other.example/{copy}", prose(1, 30)) for copy in range(2)]
+    found = extract_main_text(pages(spark, rows), ExtractionSettings(shard_pages=shard_pages))
+    assert bag(found) == bag([(number, url, prose(number, 30)) for number, url, _ in rows])
+
+
+def test_pages_are_parsed_and_shuffled_once(spark, capsys):
+    rows = [(n, f"https://large.example/{n}", unmarked_page(0, prose(n, 30))) for n in range(20)]
+    found = extract_main_text(pages(spark, rows), ExtractionSettings(shard_pages=5))
+    found.collect()
+    found.explain()
+    final_plan, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert final_plan.count("MapInArrow _parse") == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
