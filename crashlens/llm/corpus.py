@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,14 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD_PATTERN)).cast("bigint")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once.
+
+    Inside a lambda, Spark would compute it for every element, and copy a binary column as often.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def row_key(*more: str) -> list[Column]:
     """Two never-null columns that lead back to a document even if ids are null or used twice.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.arrays import offsets_of
-from crashlens.llm.corpus import KEY, row_key, text_or_empty
+from crashlens.llm.corpus import KEY, once, row_key, text_or_empty
 from crashlens.llm.segments import GRAM_BYTES, common_grams, content_hashes, cut_segments
 from crashlens.llm.suffix_arrays import enhanced_suffix_arrays, maximal_repeats
 from crashlens.operators.joins import lookup_join
@@ -117,11 +117,14 @@ def _between_spans(text: Column) -> Column:
     """The pieces of a text before, between and after its ``spans``. They may split characters."""
     starts = F.array_append("spans.start", F.octet_length(text))
 
-    def piece(start: Column, number: Column) -> Column:
-        begin = F.zeroifnull(F.get("spans", number - 1)["stop"])
-        return F.substring(text.cast("binary"), begin + 1, start - begin).cast("string")
+    def pieces(data: Column) -> Column:
+        def piece(start: Column, number: Column) -> Column:
+            begin = F.zeroifnull(F.get("spans", number - 1)["stop"])
+            return F.substring(data, begin + 1, start - begin).cast("string")
 
-    return F.transform(starts, piece)
+        return F.transform(starts, piece)
+
+    return once(text.cast("binary"), pieces)
 
 
 def _merge_spans(occurrences: DataFrame) -> DataFrame:
@@ -190,13 +193,16 @@ def _spell_out(segments: DataFrame, texts: DataFrame, settings: RepeatSettings)
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct(*_SEGMENT, "crowded", "start", "size")).alias("wanted"))
     )
-    spelled = F.transform(
-        "wanted",
-        lambda each: each.withField("bytes", F.substring("text", each["start"] + 1, each["size"])),
-    )
+
+    def with_bytes(data: Column) -> Column:
+        def spell(each: Column) -> Column:
+            return each.withField("bytes", F.substring(data, each["start"] + 1, each["size"]))
+
+        return F.transform("wanted", spell)
+
     return (
         texts.join(wanted.hint("shuffle_hash"), KEY)
-        .select(*KEY, spelled.alias("segments"))
+        .select(*KEY, once(F.col("text"), with_bytes).alias("segments"))
         .dropDuplicates(KEY)
         .select(F.inline("segments"))
     )

@@ -8,12 +8,12 @@ adverts add little to a fingerprint.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.corpus import text_or_empty
+from crashlens.llm.corpus import once, text_or_empty
 from crashlens.operators.joins import lookup_join
 from crashlens.sources.workspace import materialize
 
@@ -45,7 +45,7 @@ def spot_signatures(
 
     def from_words(words: Column) -> Column:
         places = F.transform(words, lambda word, at: F.when(~word.isin(*anchors), at))
-        return _once(F.array_compact(places), lambda content: from_content(words, content))
+        return once(F.array_compact(places), lambda content: from_content(words, content))
 
     def from_content(words: Column, content: Column) -> Column:
         def chain(at: Column, number: Column) -> Column:
@@ -64,7 +64,7 @@ def spot_signatures(
         )
 
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.sort_array(F.array_distinct(_once(words, from_words)))
+    return F.sort_array(F.array_distinct(once(words, from_words)))
 
 
 def fingerprint_text(signatures: Column) -> Column:
@@ -75,7 +75,7 @@ def fingerprint_text(signatures: Column) -> Column:
 def pruned_jaccard(first: Column, second: Column, threshold: float = 0.0) -> Column:
     """The Jaccard similarity of two sets; null, unseen, if their sizes rule ``threshold`` out."""
     sizes = F.size(first), F.size(second)
-    similarity = _once(
+    similarity = once(
         F.size(F.array_intersect(first, second)),
         lambda shared: shared / (sizes[0] + sizes[1] - shared),
     )
@@ -95,14 +95,14 @@ def with_fingerprints(docs: DataFrame, others: Sequence[str] = ()) -> DataFrame:
             near = pruned_jaccard(own, other).alias("near")
             return F.struct(fingerprint_text(other).alias("text"), near)
 
-        compared = (_once(spot_signatures(F.col(name)), compare).alias(name) for name in others)
+        compared = (once(spot_signatures(F.col(name)), compare).alias(name) for name in others)
         return F.struct(fingerprint_text(own).alias("fingerprint"), *compared)
 
     found = F.col("fingerprint")
     columns = {"fingerprint": found["fingerprint"]}
     for name in others:
         columns |= {f"{name}_fingerprint": found[name]["text"], f"near_{name}": found[name]["near"]}
-    described = _once(spot_signatures(text_or_empty()), describe)
+    described = once(spot_signatures(text_or_empty()), describe)
     return docs.withColumn("fingerprint", described).withColumns(columns)
 
 
@@ -170,8 +170,3 @@ def _candidate_pairs(classes: DataFrame, threshold: float) -> DataFrame:
         .select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b"))
         .distinct()
     )
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, which Spark doesn't see to inside lambdas."""
-    return F.transform(F.array(value), use)[0]

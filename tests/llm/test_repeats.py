@@ -65,6 +65,14 @@ def test_exactly_the_repeated_bytes_go(spark, chosen):
     assert bag(actual) == bag(list(removed_by_brute_force(rows, chosen.min_length)))
 
 
+def test_very_long_near_copies_lose_each_of_their_many_passages(spark):
+    long = prose("long", 120_000)
+    rows = [(1, long), (2, edited(long, *range(0, 120_000, 60)))]
+    found = remove_repeats(documents(spark, rows)).collect()
+    actual = [(r.doc_id, r.n_bytes, tuple(map(tuple, r.spans)), bytes(r.kept)) for r in found]
+    assert bag(actual) == bag(list(removed_by_brute_force(rows, 200)))
+
+
 def test_the_job_equals_brute_force_on_the_sample(spark, sample_dir):
     rows = tuples(read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text"))
     assert bag(queries.repeated_passages(spark, sample_dir)) == bag(
