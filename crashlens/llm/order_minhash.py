@@ -9,6 +9,7 @@ similarity if what they share is in the same order, and less if it isn't.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -22,6 +23,10 @@ from crashlens.llm.arrays import preceding, scramble, split_words
 _RANKS_AT_A_TIME = 2**21
 _NARROWEST_BAND = 32
 
+# What it costs to visit one match, and to start a row of the band, in cells of such a row.
+_MATCH_COST = 64
+_ROW_COST = 512
+
 
 @dataclass(frozen=True)
 class SketchSettings:
@@ -128,7 +133,30 @@ def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _banded_matches(first: np.ndarray, second: np.ndarray, below: int, above: int) -> int:
-    """The most matches of an alignment that pairs place i only with i - below to i + above."""
+    """The most matches of an alignment that pairs place i only with i - below to i + above.
+
+    Shingles seldom recur, so only the band's matching cells are visited, and a wide band costs no
+    more than a narrow one; see Hunt and Szymanski, "A Fast Algorithm for Computing Longest Common
+    Subsequences" (1977). Where many cells match, it is cheaper to fill them all.
+    """
+    width = len(second) + 1
+    codes = np.unique(np.concatenate([first, second]), return_inverse=True)[1] * width
+    keys = np.sort(codes[len(first) :] + np.arange(len(second)))
+    edges = np.clip(np.arange(len(first)) + [[-below], [above + 1]], 0, len(second))
+    starts, stops = np.searchsorted(keys, codes[: len(first)] + edges)
+    if _MATCH_COST * np.sum(stops - starts) > len(first) * (_ROW_COST + below + above):
+        return _fill_band(first, second, below, above)
+    partners = (keys % width).tolist()
+    # For each number of matches, the earliest place in the second text at which they can end.
+    ends: list[int] = []
+    for start, stop in zip(starts.tolist(), stops.tolist()):
+        for partner in reversed(partners[start:stop]):
+            matched = bisect_left(ends, partner)
+            ends[matched : matched + 1] = [partner]
+    return len(ends)
+
+
+def _fill_band(first: np.ndarray, second: np.ndarray, below: int, above: int) -> int:
     best = np.zeros(len(second) + 1, np.int32)
     for place, element in enumerate(first[: len(second) + below]):
         start, stop = max(0, place - below), min(len(second), place + above + 1)

@@ -112,3 +112,21 @@ def test_the_band_widens_as_far_as_needed():
     sequence = np.arange(3000)
     assert aligns(sequence, np.roll(sequence, 400), 2600)
     assert not aligns(sequence, np.roll(sequence, 400), 2601)
+
+
+@pytest.mark.parametrize("alphabet", [2, 3, 40, 1000])
+def test_alignment_is_exact_whether_few_or_many_cells_match(alphabet):
+    chance = np.random.default_rng(alphabet)
+    first, second = (chance.integers(alphabet, size=size, dtype=np.uint64) for size in (300, 380))
+    row = [0] * (len(second) + 1)
+    for element in first:
+        above = row.copy()
+        for at, other in enumerate(second):
+            row[at + 1] = above[at] + 1 if element == other else max(above[at + 1], row[at])
+    assert aligns(first, second, row[-1]) and not aligns(first, second, row[-1] + 1)
+
+
+def test_a_very_long_text_aligns_with_a_copy_whose_last_chapter_comes_first():
+    book = np.arange(200_000, dtype=np.uint64)
+    reordered = np.roll(book, 15_000)
+    assert aligns(book, reordered, 185_000) and not aligns(book, reordered, 185_001)
