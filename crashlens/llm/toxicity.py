@@ -37,11 +37,11 @@ MAX_TRAINING_ROWS = 40_000
 
 STEM_CHARACTERS = 5
 
-# The weight of a prior, in texts.
-PRIOR_TEXTS = 3.0
+# The weight of a prior, in texts. Less lets a word that two toxic texts share by chance look toxic.
+PRIOR_TEXTS = 8.0
 
 # What every token costs, so that a run of faintly suspicious words doesn't add up to a passage.
-TOKEN_COST = 1.5
+TOKEN_COST = 1.25
 
 # A passage is significant if fewer than this many as strong are expected by chance.
 SIGNIFICANCE = 0.1
