@@ -1,7 +1,7 @@
 """Finding the join keys that hold too many rows for one task, and how far to split them.
 
-Both functions count right away and return an expression for the number of salts that a row's key
-needs, which is 1 for most keys. They return None if no key is hot.
+The two ``salts`` functions count right away and return an expression for the number of salts that a
+row's key needs, which is 1 for most keys. They return None if no key is hot.
 """
 
 from __future__ import annotations
@@ -20,6 +20,15 @@ LOAD_BUCKETS = 4096
 MIN_ROWS_PER_SALT = 500
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate, from file sizes, is within its limit for broadcasts.
+
+    This runs no job. Rows of unknown size are not small.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def salts_by_bucket(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """The salts after one cheap pass. A quiet key in the bucket of a hot one is split with it."""
     hot, _ = _hot_buckets(rows, keys)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.grouping import union_all
-from crashlens.operators.hot_keys import salts_by_bucket, salts_by_key
+from crashlens.operators.hot_keys import is_small, salts_by_bucket, salts_by_key
 
 
 def lookup_join(
@@ -47,7 +47,12 @@ class KeyedWork:
 
     @classmethod
     def measured(cls, keys: Sequence[str], *tables: DataFrame) -> KeyedWork:
-        """Count the keys of ``tables`` right away, which reads no other column."""
+        """Count the keys of ``tables`` right away, which reads no other column.
+
+        Tables that Spark would broadcast fit into one task whole, so they aren't counted.
+        """
+        if all(map(is_small, tables)):
+            return cls(keys, has_hot_key=False)
         every_key = union_all(table.select(*keys) for table in tables)
         return cls(keys, salts_by_bucket(every_key, keys) is not None)
 

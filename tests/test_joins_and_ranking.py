@@ -68,6 +68,14 @@ def test_spark_can_split_a_hot_key_of_a_lookup_join(as_if_large, configure, fact
     assert "skew=true" in executed_plan(joins.lookup_join(facts, grouped, ["key"]))
 
 
+@pytest.mark.parametrize(("limit", "has_hot_key"), [("10m", False), ("1k", True), ("-1", True)])
+def test_keys_are_counted_only_in_tables_too_large_for_one_task(
+    configure, facts, lookup, limit, has_hot_key
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    assert joins.KeyedWork.measured(["key"], facts, lookup.limit(1)).has_hot_key == has_hot_key
+
+
 def test_matches_and_the_rest_split_the_rows(facts, lookup):
     twice = lookup.union(lookup)
     for has_hot_key in (True, False):
