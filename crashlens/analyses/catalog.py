@@ -56,12 +56,16 @@ _NEEDS = {
 
 @dataclass(frozen=True)
 class Analysis:
-    """A standard analysis. ``headline`` words its answer from the saved rows and their count."""
+    """A standard analysis. ``headline`` words its answer from the saved rows and their count.
+
+    An answer that ``is_scan`` just lists rows of one table, so it is long and cheap to compute.
+    """
 
     number: int
     compute: Callable[[CrashTables], DataFrame]
     header: str
     headline: Callable[[DataFrame, int], str] | None = None
+    is_scan: bool = False
 
     @property
     def needs(self) -> dict[str, tuple[str, ...]]:
@@ -107,7 +111,7 @@ ANALYSES: dict[str, Analysis] = {
     analysis.name: analysis
     for analysis in (
         Analysis(1, standard.male_fatality_crashes, "CRASH_ID,NO_OF_MALES_KILLED", _crash_count),
-        Analysis(2, standard.two_wheelers, "VIN", _vehicle_count),
+        Analysis(2, standard.two_wheelers, "VIN", _vehicle_count, is_scan=True),
         Analysis(3, standard.makes_by_airbag_deaths, "VEH_MAKE_ID,COUNT_VEHICLES"),
         Analysis(4, standard.licensed_hit_and_runs, "NO_OF_VEHICLES"),
         Analysis(5, standard.state_by_crashes_with_males, "VEH_LIC_STATE_ID,crash_count", _state),

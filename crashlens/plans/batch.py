@@ -109,7 +109,9 @@ def run_analyses(
     """
 
     def compute(name: str) -> DataFrame:
-        return materialize(find_analysis(name).answer(tables))
+        analysis = find_analysis(name)
+        answer = analysis.answer(tables)
+        return answer if analysis.is_scan else materialize(answer)
 
     # Nothing after an unknown name would be saved, so it isn't computed either.
     known = list(takewhile(lambda name: name in ANALYSES, names))
