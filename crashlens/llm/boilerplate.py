@@ -4,6 +4,9 @@ The pages' tokens form one stream. Its suffix array gives each word a spread: on
 pages a long run through that word occurs. What is spread wider than a page's own article is
 template. Markup then settles what repetition can't show, such as reader comments. Unique text
 within the article's own element is kept unless its markup speaks against it.
+
+A larger site is taken in parts. Their counts of runs add up to those of the site, and given these
+sums, a part gives the same texts as all pages together would.
 """
 
 from __future__ import annotations
@@ -16,9 +19,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from crashlens.llm.arrays import offsets_of, owners, places, run_sums, split_words
+from crashlens.llm.arrays import offsets_of, owners, places, run_sums, scramble, split_words
 from crashlens.llm.html_blocks import PROSE_TAGS, Block
 from crashlens.llm.suffix_arrays import token_suffix_array
+from crashlens.llm.tallies import Tally
 
 # A block is template if it is on so many times as many pages as the page's own article.
 TEMPLATE_SPREAD = 1.5
@@ -32,76 +36,115 @@ SITE_WIDE_PAGES = 6
 # of the page's own text. Around the longest paragraph, twice the share is asked for.
 _ARTICLE_SHARE = 0.25
 
+# The factors of two independent hashes of a run.
+_DRAW_FACTOR, _KEY_FACTOR = np.uint64(0xD1342543DE82EF95), np.uint64(0xC2B2AE3D27D4EB4F)
 
-class _Measured(NamedTuple):
-    """A block with its words' spreads among the pages at hand, and their harmonic mean.
+# Both hashes of the run of no words. Every page has it, so its count is the number of pages.
+_EMPTY_RUN = np.zeros(1, np.uint64)
 
-    ``holders`` counts the pages of the whole site that have the very same block.
-    """
+
+class _Measured(NamedTuple):
+    """A block with its words' spreads over the site, and their harmonic mean."""
 
     block: Block
     spreads: np.ndarray
     spread: float
-    holders: int
-
-    @property
-    def site_spread(self) -> float:
-        return max(self.spread, self.holders)
 
     @property
     def own_words(self) -> float:
         """The words, each counted as a fraction of the pages that it is on."""
-        return len(self.spreads) / self.site_spread
+        return len(self.spreads) / self.spread
+
+
+class _Stream:
+    """The words of some pages' blocks as ``tokens``, and the ``starts`` of the runs among them.
+
+    A run is ``min_run`` words within a block, or a whole block that is shorter. To that end such
+    blocks are padded.
+    """
+
+    def __init__(self, pages: Sequence[Sequence[str]], min_run: int):
+        words = split_words(pa.array([text for page in pages for text in page], pa.large_string()))
+        bounds = offsets_of(np.maximum(np.diff(words.offsets), min_run))
+        block = owners(bounds)
+        self.words, self.min_run = words, min_run
+        self.positions = bounds[owners(words.offsets)] + places(words.offsets)
+        self.tokens = np.zeros(bounds[-1], np.int32)
+        self.tokens[self.positions] = words.ids + 1
+        self.page = owners(offsets_of([len(each) for each in pages]))[block]
+        self.is_start = np.arange(bounds[-1]) + min_run <= bounds[block + 1]
+        self.starts = np.flatnonzero(self.is_start)
+
+    def run_hashes(self, factor: np.uint64) -> np.ndarray:
+        """A hash of the run at each of ``starts``, the same in every stream."""
+        tokens = np.zeros(len(self.tokens) + self.min_run, np.uint64)
+        tokens[self.positions] = self.words.hashes()
+        hashes = np.zeros(len(self.tokens), np.uint64)
+        for step in range(self.min_run):
+            hashes *= factor
+            hashes += tokens[step : step + len(hashes)]
+        return scramble(hashes[self.starts])
 
 
 def main_texts(
-    pages: Sequence[Sequence[Block]], min_run: int, holders: Callable[[str], int] = lambda text: 1
+    pages: Sequence[Sequence[Block]], min_run: int, site: Tally | None = None
 ) -> list[str]:
     """The main text of each of a site's pages. Pages with the same text count as one.
 
-    If the site has further pages, ``holders`` says on how many of all a block's text stands.
+    If the site has further pages, ``site`` holds the sums of :func:`count_runs` over all of them.
+    It may lack runs that no further page has.
     """
     streams = [tuple(block.text for block in page) for page in pages]
     distinct = list(dict.fromkeys(streams))
-    spreads, offsets = word_spreads(distinct, min_run)
+    site_pages = max(len(distinct), 0 if site is None else site.counts_of(_EMPTY_RUN).item())
+    spreads, offsets = word_spreads(distinct, min_run, site)
     per_block = zip(
         (spreads[start:stop] for start, stop in pairwise(offsets.tolist())),
         (np.diff(offsets) / run_sums(1 / spreads, offsets, np.float64)).tolist(),
-        (holders(text) for stream in distinct for text in stream),
     )
     measures = {stream: list(islice(per_block, len(stream))) for stream in distinct}
     return [
-        _main_text([_Measured(b, *m) for b, m in zip(page, measures[stream])], len(distinct))
+        _main_text([_Measured(b, *m) for b, m in zip(page, measures[stream])], site_pages)
         for page, stream in zip(pages, streams)
     ]
 
 
-def word_spreads(pages: Sequence[Sequence[str]], min_run: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, the most pages that share a run through it, and each block's offset.
-
-    A run is ``min_run`` words within a block, or a whole block that is shorter. To that end such
-    blocks are padded in the stream.
-    """
-    words = split_words(pa.array([text for page in pages for text in page], pa.large_string()))
-    bounds = offsets_of(np.maximum(np.diff(words.offsets), min_run))
-    positions = bounds[owners(words.offsets)] + places(words.offsets)
-    stream = np.zeros(bounds[-1], np.int32)
-    stream[positions] = words.ids + 1
-    block = owners(bounds)
-    page = owners(offsets_of([len(each) for each in pages]))
-
-    suffixes, intervals = token_suffix_array(stream, min_run)
-    is_repeated = np.bincount(intervals)[intervals] > 1
+def count_runs(
+    pages: Sequence[Sequence[str]], min_run: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two hashes of each different run, a draw and a key, and how many of ``pages`` have it."""
+    stream = _Stream(pages, min_run)
+    keys, runs = np.unique(stream.run_hashes(_KEY_FACTOR), return_inverse=True)
+    draws = np.zeros_like(keys)
+    draws[runs] = stream.run_hashes(_DRAW_FACTOR)
+    counts = _pages_per_run(runs, stream.page[stream.starts], len(pages))
+    return np.append(_EMPTY_RUN, draws), np.append(_EMPTY_RUN, keys), np.append(len(pages), counts)
+
+
+def word_spreads(
+    pages: Sequence[Sequence[str]], min_run: int, site: Tally | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the most pages that share a run through it, and each block's offset."""
+    stream = _Stream(pages, min_run)
+    suffixes, intervals = token_suffix_array(stream.tokens, min_run)
+    is_repeated = (np.bincount(intervals)[intervals] > 1) & stream.is_start[suffixes]
     suffixes, intervals = suffixes[is_repeated], intervals[is_repeated]
-    stays_in_block = suffixes + min_run <= bounds[block[suffixes] + 1]
-    suffixes, intervals = suffixes[stays_in_block], intervals[stays_in_block]
-    holders = np.unique(intervals * len(pages) + page[block[suffixes]]) // len(pages)
-    run_spreads = np.bincount(holders)[intervals]
+    run_spreads = np.ones(len(stream.tokens), np.int64)
+    run_spreads[suffixes] = _pages_per_run(intervals, stream.page[suffixes], len(pages))[intervals]
+    if site is not None:
+        site_wide = site.counts_of(stream.run_hashes(_KEY_FACTOR))
+        run_spreads[stream.starts] = np.maximum(run_spreads[stream.starts], site_wide)
+
+    spreads = run_spreads.copy()
+    for step in range(1, min_run):
+        np.maximum(spreads[step:], run_spreads[:-step], out=spreads[step:])
+    return spreads[stream.positions], stream.words.offsets
+
 
-    spreads = np.ones(len(stream), np.int32)
-    for step in range(min_run):
-        spreads[suffixes + step] = np.maximum(spreads[suffixes + step], run_spreads)
-    return spreads[positions], words.offsets
+def _pages_per_run(runs: np.ndarray, pages: np.ndarray, page_count: int) -> np.ndarray:
+    """From the numbers of the run and the page of each occurrence, each run's different pages."""
+    pairs = np.sort(runs * page_count + pages)
+    return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // page_count)
 
 
 def _main_text(page: list[_Measured], site_pages: int) -> str:
@@ -139,7 +182,7 @@ def _weightiest(blocks: list[_Measured]) -> _Measured:
 
 
 def _is_template(block: _Measured, body: _Measured) -> bool:
-    return max(block.spread / body.spread, block.site_spread / body.site_spread) >= TEMPLATE_SPREAD
+    return block.spread / body.spread >= TEMPLATE_SPREAD
 
 
 def _article_element(content: list[_Measured]) -> tuple[int, _Measured | None]:

@@ -2,34 +2,40 @@
 
 Pages are reduced to their visible blocks where they lie, so markup and scripts aren't shuffled.
 Then a host's pages meet in one suffix array; see :mod:`crashlens.llm.boilerplate`. A large host is
-dealt out by hash into shards of bounded size. Every page is in a shard, and since a shard is a
-random draw of some hundred pages, it shows the host's template as the whole host would. Blocks are
-also counted over all shards of a host, which shows those too rare for any shard to have two.
+dealt out by hash into shards of bounded size. Its different pages, and those that have each run of
+words, are counted over all its shards, so no text depends on how the host is split.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.arrays import text_slices
-from crashlens.llm.boilerplate import main_texts
+from crashlens.llm.boilerplate import count_runs, main_texts
 from crashlens.llm.corpus import text_or_empty
 from crashlens.llm.html_blocks import Block, read_blocks
+from crashlens.llm.tallies import TALLY_SCHEMA, Tally, sum_tallies, tally_rows
 from crashlens.operators.broadcasts import dictionary_join
-from crashlens.operators.joins import lookup_join
 
 _HOST_PATTERN = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 
-_PARSED_SCHEMA = "shard bigint, large_host bigint, page_id bigint, url string, blocks binary"
+_PARSED_SCHEMA = (
+    "shard bigint, host bigint, shards bigint, page_id bigint, url string, "
+    "text_key binary, blocks binary"
+)
+
+# This leaves 28 bits of a hash. They pack into two bytes, and few in a bucket agree by chance.
+_SHORT_HASH_SHIFT = np.uint64(36)
 
 
 @dataclass(frozen=True)
@@ -59,10 +65,12 @@ def extract_main_text(
         F.count("*") / settings.shard_pages, F.sum(F.octet_length("html")) / settings.shard_bytes
     )
     large = hosted.groupBy("host").agg(F.ceil(load).alias("shards")).where(F.col("shards") > 1)
-    part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
+    shards = F.coalesce("shards", F.lit(1))
+    part = F.pmod(F.xxhash64("page_id", "url", "html"), shards)
     sharded = dictionary_join(hosted, large, ["host"], "left").select(
         F.xxhash64("host", part).alias("shard"),
-        F.when(F.isnotnull("shards"), F.xxhash64("host")).alias("large_host"),
+        F.xxhash64("host").alias("host"),
+        shards.alias("shards"),
         "page_id",
         "url",
         "html",
@@ -70,26 +78,35 @@ def extract_main_text(
     # Every reader of this shuffle takes all its columns, so Spark parses and writes it once.
     parsed = sharded.mapInArrow(_parse, _PARSED_SCHEMA).repartition("shard")
     extract = partial(_extract, min_run=settings.min_run)
-    return (
-        parsed.groupBy("shard")
-        .cogroup(_shared_blocks(parsed).groupBy("shard"))
-        .applyInArrow(extract, "page_id bigint, url string, text string")
-    )
+    counts = _host_counts(parsed, settings.min_run)
+    return _per_shard(parsed, counts, extract, "page_id bigint, url string, text string")
 
 
-def _shared_blocks(parsed: DataFrame) -> DataFrame:
-    """For each ``shard`` of a large host, each ``block`` that has several ``holders`` there."""
-    listed = parsed.mapInArrow(_list_blocks, "shard bigint, blocks array<bigint>")
-    each_block = F.explode(F.array_distinct("blocks")).alias("block")
-    shared = (
-        listed.select("blocks")
-        .distinct()
-        .select(each_block)
-        .groupBy("block")
-        .agg(F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
-    return lookup_join(listed.select("shard", each_block).distinct(), shared, ["block"])
+def _host_counts(parsed: DataFrame, min_run: int) -> DataFrame:
+    """For each ``shard`` of a large host, the host's ``tally`` of the runs that other shards have.
+
+    Most runs are on one page. So all are first summed by a short hash, which can only overstate
+    their counts, and just those that then seem shared are summed by their whole keys.
+    """
+    copies = _copies(parsed)
+    rough = _per_shard(parsed, copies, partial(_tally_all, min_run=min_run), TALLY_SCHEMA)
+    notes = sum_tallies(rough).unionByName(copies, allowMissingColumns=True)
+    exact = _per_shard(parsed, notes, partial(_tally_shared, min_run=min_run), TALLY_SCHEMA)
+    return sum_tallies(exact)
+
+
+def _copies(parsed: DataFrame) -> DataFrame:
+    """For each ``shard``, the ``text_key`` of its pages that another one has too and will count."""
+    listed = parsed.mapInArrow(_list_pages, "host bigint, shard bigint, text_key binary").distinct()
+    first = F.min("shard").over(Window.partitionBy("host", "text_key"))
+    is_copy = F.col("shard") != first
+    return listed.withColumn("is_copy", is_copy).where("is_copy").select("shard", "text_key")
+
+
+def _per_shard(
+    parsed: DataFrame, notes: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    return parsed.groupBy("shard").cogroup(notes.groupBy("shard")).applyInArrow(step, schema)
 
 
 def _host(url: Column) -> Column:
@@ -99,36 +116,56 @@ def _host(url: Column) -> Column:
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each page by its blocks, compressed, which shrinks the shuffle by a third."""
     for batch in text_slices(batches, "html"):
-        pages = map(read_blocks, batch["html"].to_pylist())
+        pages = list(map(read_blocks, batch["html"].to_pylist()))
+        texts = ("\n".join(block.text for block in page) for page in pages)
+        keys = [xxhash.xxh3_128_digest(text.encode()) for text in texts]
         blocks = [zlib.compress(json.dumps(page, ensure_ascii=False).encode()) for page in pages]
-        yield batch.drop_columns("html").append_column("blocks", blocks)
+        keyed = batch.drop_columns("html").append_column("text_key", keys)
+        yield keyed.append_column("blocks", blocks)
 
 
 def _unpack(packed: bytes) -> list[Block]:
     return list(map(Block._make, json.loads(zlib.decompress(packed))))
 
 
-def _block_key(host: int, text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode(), seed=host % 2**64) - 2**63
+def _list_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.select(["host", "shard", "text_key"]).filter(batch["shards"].to_numpy() > 1)
 
 
-def _list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "blocks"):
-        batch = batch.filter(batch["large_host"].is_valid())
-        keys = [
-            [_block_key(host, block.text) for block in _unpack(packed)]
-            for host, packed in zip(batch["large_host"].to_pylist(), batch["blocks"].to_pylist())
-        ]
-        yield batch.select(["shard"]).append_column("blocks", pa.array(keys, pa.list_(pa.int64())))
+def _shard_counts(
+    shard: pa.Table, notes: pa.Table, min_run: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What a shard adds to its host's :func:`count_runs`. A host in one shard needs no sums.
 
+    The runs of copies add 0. They are listed so that the shard is told their sums.
+    """
+    pages = {}
+    if shard["shards"][0].as_py() > 1:
+        pages = dict(zip(shard["text_key"].to_pylist(), shard["blocks"].to_pylist()))
+    counted_elsewhere = set(notes["text_key"].to_pylist())
+    own, copies = [], []
+    for key, packed in pages.items():
+        texts = [block.text for block in _unpack(packed)]
+        (copies if key in counted_elsewhere else own).append(texts)
+    draws, keys, counts = count_runs(copies, min_run)
+    return tuple(map(np.append, count_runs(own, min_run), (draws, keys, np.zeros_like(counts))))
 
-def _extract(shard: pa.Table, shared: pa.Table, min_run: int) -> pa.Table:
-    pages = list(map(_unpack, shard["blocks"].to_pylist()))
-    counts = dict(zip(shared["block"].to_pylist(), shared["holders"].to_pylist()))
-    host = shard["large_host"][0].as_py()
 
-    def holders(text: str) -> int:
-        return counts.get(_block_key(host, text), 1) if counts else 1
+def _tally_all(shard: pa.Table, notes: pa.Table, min_run: int) -> pa.Table:
+    draws, _, counts = _shard_counts(shard, notes, min_run)
+    return tally_rows(shard, draws, draws >> _SHORT_HASH_SHIFT, counts)
 
-    texts = pa.array(main_texts(pages, min_run, holders), pa.string())
+
+def _tally_shared(shard: pa.Table, notes: pa.Table, min_run: int) -> pa.Table:
+    draws, keys, counts = _shard_counts(shard, notes, min_run)
+    # A shard may count all the pages that have a run, while a copy in another one needs the sum.
+    shared = (counts > 1) | (Tally.received(notes).counts_of(draws >> _SHORT_HASH_SHIFT) > 0)
+    return tally_rows(shard, draws[shared], keys[shared], counts[shared])
+
+
+def _extract(shard: pa.Table, counts: pa.Table, min_run: int) -> pa.Table:
+    pages = list(map(_unpack, shard["blocks"].to_pylist()))
+    site = Tally.received(counts) if counts.num_rows else None
+    texts = pa.array(main_texts(pages, min_run, site), pa.string())
     return shard.select(["page_id", "url"]).append_column("text", texts)

@@ -1,6 +1,7 @@
 """Main text extraction on made-up sites, whose articles are known."""
 
 import html
+import random
 import re
 
 import pytest
@@ -118,6 +119,53 @@ def test_an_advert_on_two_pages_of_a_host_goes_however_the_host_is_split(spark,
     assert bag(found) == bag([(number, url, prose(number, 30)) for number, url, _ in rows])
 
 
+@pytest.mark.parametrize("shard_pages", [1, 10, 400])
+def test_notices_in_articles_go_however_a_host_with_many_copies_is_split(spark, shard_pages):
+    notice, tail, quote = prose("notice", 12), prose("tail", 12), prose("quote", 20)
+
+    def article(number):
+        # The quote is on 8 of 12 different pages, too few for a notice, though on most rows.
+        return [f"{prose(number, 40)} {number}.", *[quote] * (number < 8)]
+
+    def page(number):
+        first, *rest = article(number)
+        return f"<article><p>{'<p>'.join([f'{first} {tail}', *rest, notice])}</article>"
+
+    numbers = [*range(12), *[0] * 900]
+    rows = [(n, f"https://large.example/{at}", page(n)) for at, n in enumerate(numbers)]
+    lone = (12, "https://other.example", notice)
+    split = ExtractionSettings(shard_pages=shard_pages)
+    found = extract_main_text(pages(spark, [*rows, lone]), split)
+    assert bag(found) == bag([*((n, url, " ".join(article(n))) for n, url, _ in rows), lone])
+
+
+def test_a_shard_of_copies_alone_learns_what_their_originals_share(spark):
+    # Among so many hosts, some have both pages in one shard and just one of them in another.
+    keys = [(host, copy) for host in range(30) for copy in range(8)]
+    articles = [(n, f"https://site{host}.example", prose(n % 2, 60)) for host, n in keys]
+    rows = [(number, url, unmarked_page(0, text)) for number, url, text in articles]
+    found = extract_main_text(pages(spark, rows), ExtractionSettings(shard_pages=2))
+    assert bag(found) == bag(articles)
+
+
+@pytest.mark.parametrize("sizes", [{"shard_pages": 3}, {"shard_bytes": 4000}], ids=str)
+def test_split_hosts_give_the_texts_of_whole_ones(spark, sizes):
+    chance = random.Random(3)
+
+    def block():
+        parts = [prose(chance.randrange(pool), chance.choice([3, 9, 14])) for pool in (3, 20, 500)]
+        tag = chance.choice(["p", "div", "h2"])
+        return f"<{tag}>{' '.join(chance.sample(parts, chance.randint(1, 3)))}</{tag}>"
+
+    rows, expected = [], []
+    for url in ("https://one.example", "https://two.example"):
+        bodies = ["".join(block() for _ in range(chance.randrange(14))) for _ in range(40)]
+        site = [f"<script>{'x' * n * 20}</script>{chance.choice(bodies)}" for n in range(60)]
+        rows += [(number, url, page) for number, page in enumerate(site)]
+        expected += [(number, url, text) for number, text in enumerate(extract(*site))]
+    assert bag(extract_main_text(pages(spark, rows), ExtractionSettings(**sizes))) == bag(expected)
+
+
 def test_pages_are_parsed_and_shuffled_once(spark, capsys):
     rows = [(n, f"https://large.example/{n}", unmarked_page(0, prose(n, 30))) for n in range(20)]
     found = extract_main_text(pages(spark, rows), ExtractionSettings(shard_pages=5))
