@@ -8,10 +8,12 @@ al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,8 @@ def fit_quality_classifier(
 ) -> QualityClassifier:
     """Learn from the documents whose ``doc_id`` is in ``trusted``, and from all as unlabelled.
 
-    At most ``max_rows`` of each kind are drawn. Without a trusted text, every score is one half.
+    At most ``max_rows`` of each kind are drawn to fit the weights; the prior is estimated from all
+    documents. Without a trusted text, every score is one half.
     """
     positives = labelled_texts(docs, trusted.select("doc_id", F.lit(1).alias("label")), max_rows)
     unlabelled = labelled_texts(docs, docs.select("doc_id", F.lit(0).alias("label")), max_rows)
@@ -59,7 +62,7 @@ def fit_quality_classifier(
         sample = store(positives.union(unlabelled))
         training, held_back = split_sample(sample)
         ranker = fit_linear_model(training, partial(risk_gradient, prior=_NEUTRAL_PRIOR))
-        prior = estimate_prior(*sample_margins(held_back, ranker))
+        prior = estimate_prior(docs, training, held_back, ranker)
         model = fit_linear_model(sample, partial(risk_gradient, prior=_PRIOR_CAUTION * prior))
     return QualityClassifier(model, prior, _PRIOR_CAUTION if model.weights.any() else 1.0)
 
@@ -75,19 +78,32 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
     return margins.select("doc_id", F.least(probability, F.lit(1.0)).alias("score"))
 
 
-def estimate_prior(margins: np.ndarray, is_trusted: np.ndarray) -> float:
-    """The good share of the unlabelled texts, from margins that a model gave to unseen texts.
+def estimate_prior(
+    docs: DataFrame, training: DataFrame, held_back: DataFrame, ranker: LinearModel
+) -> float:
+    """The good share of the distinct texts of ``docs``, by a ``ranker`` fitted on ``training``.
 
     Above a high enough margin all texts are good, so the unlabelled share there is the prior times
     the trusted share. The margin with the least upper confidence bound on that ratio is taken; see
     Garg et al., "Mixture Proportion Estimation and PU Learning" (2021).
+
+    The margins of fitted texts are biased and aren't used. Those fitted as unlabelled are a random
+    draw, and can be left out. Leaving out those fitted only as trusted would lower the good share,
+    so they count as spread like the trusted texts in ``held_back``.
     """
-    trusted, unlabelled = np.sort(margins[is_trusted == 1]), np.sort(margins[is_trusted == 0])
-    if not (len(trusted) and len(unlabelled)):
+    trusted, _ = sample_margins(held_back.where(F.col("label") == 1), ranker)
+    if not len(trusted):
+        return _NEUTRAL_PRIOR
+    histogram = _histogram(_unseen_margins(docs, training, ranker), trusted)
+    if not histogram.any():
         return _NEUTRAL_PRIOR
+    fitted_as = training.groupBy("text").agg(F.min("label").alias("label"))
+    known_good = fitted_as.where(F.col("label") == 1).count()
+    unlabelled = histogram.sum() + known_good
     trusted_above = 1 - np.searchsorted(trusted, trusted) / len(trusted)
-    unlabelled_above = 1 - np.searchsorted(unlabelled, trusted) / len(unlabelled)
-    doubt = len(trusted) ** -0.5 + len(unlabelled) ** -0.5
+    unseen_above = histogram.sum() - np.cumsum(histogram[:-1])
+    unlabelled_above = (unseen_above + known_good * trusted_above) / unlabelled
+    doubt = len(trusted) ** -0.5 + unlabelled**-0.5
     best = np.argmin((unlabelled_above + doubt) / trusted_above)
     return float(np.clip(unlabelled_above[best] / trusted_above[best], *_PRIOR_RANGE))
 
@@ -105,3 +121,26 @@ def risk_gradient(margins: np.ndarray, is_trusted: np.ndarray, prior: float) ->
     if as_bad @ np.logaddexp(0, margins) < 0:
         as_bad = -as_bad
     return as_bad * sigmoid(margins) - as_good * sigmoid(-margins)
+
+
+def _unseen_margins(docs: DataFrame, training: DataFrame, ranker: LinearModel) -> DataFrame:
+    """The ``margin`` of each distinct text that isn't in ``training``. No text is shuffled."""
+    key = F.unhex(F.md5("text")).alias("key")
+    keyed = docs.select(text_or_empty()).select(key, "text")
+    unseen = keyed.join(F.broadcast(training.select(key)), "key", "left_anti")
+    return with_margins(unseen, ranker).groupBy("key").agg(F.min("margin").alias("margin"))
+
+
+def _histogram(margins: DataFrame, bounds: np.ndarray) -> np.ndarray:
+    """How many rows have a ``margin`` that reaches none of the ascending ``bounds``, one, etc."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reached = np.searchsorted(bounds, batch["margin"].to_numpy(), side="right")
+            yield pa.record_batch(list(np.unique(reached, return_counts=True)), ["bin", "texts"])
+
+    counts = margins.select("margin").mapInArrow(count, "bin bigint, texts bigint")
+    sums = counts.groupBy("bin").agg(F.sum("texts").alias("texts")).toArrow()
+    histogram = np.zeros(len(bounds) + 1, np.int64)
+    histogram[sums["bin"].to_numpy()] = sums["texts"].to_numpy()
+    return histogram

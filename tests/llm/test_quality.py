@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from crashlens.llm import queries
 from crashlens.llm.corpus import read_labels
@@ -96,6 +97,18 @@ def test_trusted_texts_alone_reveal_the_prior_and_the_junk(spark):
     assert all((row.score >= 0.7) == is_good(row.doc_id) for row in scores[:100])
 
 
+def test_the_prior_counts_every_distinct_text_and_not_only_those_drawn(spark):
+    ids = [row.id for row in spark.range(2000).orderBy(F.xxhash64("id")).collect()]
+    # Of the 400 texts that are drawn 300 are good, and of all 1,200 different ones 600.
+    good, junk = ([n for n in range(400, 2400) if is_good(n) == kind] for kind in (True, False))
+    numbers = [*range(400), *good[:300], *junk[:500]]
+    texts = [text for _, text in mixed_rows(numbers)]
+    docs = documents(spark, list(zip(ids, texts + [texts[-1]] * 800)))
+    trusted = labels(spark, [(doc_id, 1) for doc_id, n in zip(ids, numbers) if is_good(n)][200:])
+    classifier = fit_quality_classifier(docs, trusted, max_rows=400)
+    assert classifier.prior == pytest.approx(0.5, abs=0.08)
+
+
 def test_without_rows_the_models_are_undecided(spark):
     nothing, no_labels = documents(spark, []), labels(spark, [])
     one = documents(spark, [(1, prose(1))])
