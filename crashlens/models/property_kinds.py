@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.text import plain_words, trigrams
 from crashlens.operators.broadcasts import dictionary_join
 from crashlens.operators.joins import lookup_join
+from crashlens.operators.ranking import with_place
 from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import materialize
 
@@ -32,6 +33,10 @@ MIN_MATCH = 0.6
 
 # A name is a slip of one that is this many times as common, if it is part of it or two edits away.
 SLIP_RARITY = 8
+SLIP_EDITS = 2
+
+# An edit spoils at most three trigrams.
+_SPOILED_TRIGRAMS = 3 * SLIP_EDITS
 
 NO_PROPERTY = "(no property)"
 OTHER_PROPERTY = "(other)"
@@ -60,25 +65,19 @@ def entries_with_kind(tables: CrashTables) -> DataFrame:
 def discover_kinds(wordings: DataFrame) -> DataFrame:
     """The ``name``, ``topic_nbr`` and ``topic`` of each kind, from ``words`` and their ``entries``.
 
-    Each name is compared with the commonest name that has each of its trigrams, so the work is
-    linear. Denials such as "no damage" compete like kinds, and so gather their own typing slips.
+    A name is a kind unless it is a form of any commoner name, or on a tie of a shorter one. Denials
+    such as "no damage" compete like kinds, and so gather their own typing slips.
     """
     names = materialize(_opening_names(wordings).where(F.col("entries") >= MIN_KIND_ENTRIES))
-    spelled = names.withColumn("trigram", F.explode(trigrams("name")))
-    standing = F.struct("entries", -F.length("name"), "name")
-    leaders = spelled.groupBy("trigram").agg(F.max(standing).alias("rival"))
-    rivals = lookup_join(spelled, leaders, ["trigram"]).drop("trigram").distinct()
-    kinds = names.join(rivals.where(_is_form_of_rival()), "name", "left_anti")
+    forms = _possible_rivals(names).where(_is_form_of_rival()).select("name").distinct()
+    kinds = materialize(names.join(forms, "name", "left_anti"))
 
     denies = _says_nothing("name") | F.col("name").rlike("^no( |$)")
-    number = F.row_number().over(Window.partitionBy(denies).orderBy(F.desc("entries"), "name"))
-    return materialize(
-        kinds.select(
-            "name",
-            F.when(denies, 0).otherwise(number).alias("topic_nbr"),
-            F.when(denies, NO_PROPERTY).otherwise(F.col("name")).alias("topic"),
-        )
+    things = with_place(kinds.where(~denies), "entries", tie="name").select(
+        "name", F.col("place").cast("int").alias("topic_nbr"), F.col("name").alias("topic")
     )
+    denials = kinds.where(denies).select("name", F.lit(0), F.lit(NO_PROPERTY))
+    return materialize(things.union(denials))
 
 
 def best_kinds(wordings: DataFrame, kinds: DataFrame) -> DataFrame:
@@ -87,14 +86,7 @@ def best_kinds(wordings: DataFrame, kinds: DataFrame) -> DataFrame:
     A thing wins over a denial, as in "GATE - NO DAMAGE". A kind is looked up by just so many of its
     rarest trigrams that no matching text can lack them all.
     """
-    spelled = kinds.withColumn("trigram", F.explode(trigrams("name")))
-    commonest_first = Window.partitionBy("name").orderBy(F.desc("count"), "trigram")
-    index = (
-        lookup_join(spelled, spelled.groupBy("trigram").count(), ["trigram"])
-        .withColumn("share", F.cume_dist().over(commonest_first))
-        .where(F.col("share") >= MIN_MATCH)
-        .select("trigram", *kinds.columns)
-    )
+    index = _spelled(kinds).where(F.col("share") >= MIN_MATCH).select("trigram", *kinds.columns)
     keyed = _keyed(wordings)
     probes = keyed.select("key", F.explode(trigrams("words")).alias("trigram"))
     candidates = dictionary_join(probes, index, ["trigram"]).drop("trigram").distinct()
@@ -140,13 +132,68 @@ def _opening_names(wordings: DataFrame) -> DataFrame:
     return texts.join(ends, "key").groupBy(name).agg(F.sum("entries").alias("entries"))
 
 
+def _spelled(names: DataFrame) -> DataFrame:
+    """Each ``trigram`` of each name, with its ``rarity`` there, which is 1 for the rarest.
+
+    ``share`` is the part of the name's trigrams that it and the commoner ones make up.
+    """
+    spelled = names.withColumn("trigram", F.explode(trigrams("name")))
+    by_name = Window.partitionBy("name")
+    return (
+        lookup_join(spelled, spelled.groupBy("trigram").count(), ["trigram"])
+        .withColumn("share", F.cume_dist().over(by_name.orderBy(F.desc("count"), "trigram")))
+        .withColumn("rarity", F.row_number().over(by_name.orderBy("count", F.desc("trigram"))))
+    )
+
+
+def _possible_rivals(names: DataFrame) -> DataFrame:
+    """Each ``name`` and its ``entries`` with every ``rival`` above it that it might be a form of.
+
+    Whichever of the two is to be found in the other is looked up by so many of its rarest trigrams
+    that the other can't lack them all. Only short names can lose every trigram to a slip, and those
+    are equal once the edited letters are left out.
+    """
+    standing = F.struct("entries", (-F.length("name")).alias("brevity"), "name")
+
+    def meet(forms: DataFrame, rivals: DataFrame, key: str) -> DataFrame:
+        rivals = rivals.select(key, standing.alias("rival"))
+        return lookup_join(forms.select(key, "name", "entries"), rivals, [key]).drop(key)
+
+    spelled = materialize(_spelled(names))
+    short = names.where(F.length("name") <= _SPOILED_TRIGRAMS)
+    remnants = short.withColumn("remnant", F.explode(_remnants("name")))
+    tells_name = F.col("share") >= MIN_MATCH
+    tells_slip = tells_name | (F.col("rarity") <= _SPOILED_TRIGRAMS + 1)
+    may_have_slips = F.col("entries") >= SLIP_RARITY * MIN_KIND_ENTRIES
+    return (
+        meet(spelled, spelled.where(tells_name), "trigram")
+        .union(meet(spelled.where(tells_slip), spelled.where(may_have_slips), "trigram"))
+        .union(meet(remnants, remnants.where(may_have_slips), "remnant"))
+        .where(standing < F.col("rival"))
+        .distinct()
+    )
+
+
+def _remnants(name: str) -> Column:
+    """The name, and all that is left of it without up to ``SLIP_EDITS`` of its characters."""
+
+    def shortened(text: Column) -> Column:
+        cuts = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.transform(cuts, lambda at: F.overlay(text, F.lit(""), at, 1))
+
+    remnants = F.array(name)
+    for _ in range(SLIP_EDITS):
+        remnants = F.array_distinct(F.flatten(F.transform(remnants, shortened)))
+    return remnants
+
+
 def _is_form_of_rival() -> Column:
     is_slip = (F.col("entries") * SLIP_RARITY <= F.col("rival.entries")) & (
         (_share_found("name", "rival.name") >= MIN_MATCH)
-        | (F.levenshtein("name", "rival.name", 2) >= 0)
+        | (F.levenshtein("name", "rival.name", SLIP_EDITS) >= 0)
     )
     names_rival = _share_found("rival.name", "name") >= MIN_MATCH
-    return (F.col("name") != F.col("rival.name")) & (names_rival | is_slip)
+    return names_rival | is_slip
 
 
 def _share_found(name: str, text: str) -> Column:

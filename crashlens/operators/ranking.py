@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.joins import lookup_join
+from crashlens.sources.workspace import materialize
 
 
 def top_k(rows: DataFrame, score: str, k: int, tie: str) -> DataFrame:
@@ -46,6 +47,23 @@ def with_dense_rank(rows: DataFrame, count: str) -> DataFrame:
     return lookup_join(rows, rows.select(count).distinct().withColumn("rank", rank), [count])
 
 
+def with_place(rows: DataFrame, score: str, tie: str) -> DataFrame:
+    """Every row, numbered from 1 in ``place``; ties as in :func:`top_k`.
+
+    The rows are cut into ranges and stored right away. Each range is numbered by itself, and only
+    the sizes of the ranges meet in one task.
+    """
+    order = F.desc(score), F.col(tie)
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    starts = ranged.groupBy("_range").count().select("_range", before.alias("_before"))
+    place = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = ranged.join(F.broadcast(starts), "_range").withColumn("place", place)
+    return numbered.drop("_range", "_before")
+
+
 def leading_values(
     rows: DataFrame, column: str, k: int, count_as: str, weight: str | None = None
 ) -> DataFrame:

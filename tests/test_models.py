@@ -1,6 +1,7 @@
 """The models on examples that they weren't trained on, and on data too poor to learn from."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -311,6 +312,44 @@ def test_a_recurring_slip_in_a_denial_is_not_a_kind_of_property(spark):
     assert bag(topics) == {(0, "(no property)"): 32, (1, "gate"): 2}
 
 
+def kinds_among(spark, entries):
+    wordings = small_table(spark, list(entries.items()), "words string, entries bigint")
+    return sorted(tuples(property_kinds.discover_kinds(wordings).select("topic_nbr", "name")))
+
+
+def test_a_slip_meets_its_kind_although_commoner_names_have_all_their_trigrams(spark):
+    # Made-up names, with a deliberate typing slip.
+    entries = {"guardhouse": 90, "boardroom": 80, "handrails": 70, "guardrail": 40, "guardrale": 9}
+    assert kinds_among(spark, entries) == list(enumerate(entries, 1))[:4]
+
+
+def test_kinds_and_their_numbers_equal_those_from_comparing_all_pairs(spark, as_if_large):
+    chance = random.Random(2)
+    names = ["".join(chance.choices("abcdefgh", k=chance.randint(2, 12))) for _ in range(400)]
+    entries = {name: chance.choice([2, 2, 2, 3, 5, 16, 50]) for name in names}
+
+    def found(name, text):
+        own, other = ({f" {x} "[at : at + 3] for at in range(len(x))} for x in (name, text))
+        return len(own & other) / len(own) >= 0.6
+
+    def edits(one, other):
+        row = list(range(len(other) + 1))
+        for letter in one:
+            above, row = row, [row[0] + 1]
+            for at, each in enumerate(other):
+                row.append(min(row[-1] + 1, above[at + 1] + 1, above[at] + (letter != each)))
+        return row[-1]
+
+    def is_form(name, rival):
+        is_rare = 8 * entries[name] <= entries[rival]
+        return found(rival, name) or (is_rare and (found(name, rival) or edits(name, rival) <= 2))
+
+    rising = sorted(entries, key=lambda name: (entries[name], -len(name), name))
+    kinds = [x for at, x in enumerate(rising, 1) if not any(is_form(x, y) for y in rising[at:])]
+    kinds.sort(key=lambda name: (-entries[name], name))
+    assert kinds_among(spark, entries) == list(enumerate(kinds, 1))
+
+
 def test_nearly_all_real_entries_fall_under_a_few_kinds(spark, sample_dir):
     entries = tuples(queries.damaged_property_topics(spark, sample_dir))
     distinct = sql_rows(sample_dir, "SELECT DISTINCT * FROM damages")
