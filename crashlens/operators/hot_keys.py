@@ -35,7 +35,7 @@ def salts_by_bucket(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if not hot:
         return None
     salts = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
-    return F.coalesce(F.try_element_at(salts, _bucket(keys)), F.lit(1))
+    return F.coalesce(F.try_element_at(salts, bucket_of(keys)), F.lit(1))
 
 
 def salts_by_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -43,7 +43,7 @@ def salts_by_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     hot, rows_per_salt = _hot_buckets(rows, keys)
     if not hot:
         return None
-    counts = rows.where(_bucket(keys).isin(*hot)).groupBy(*keys).count()
+    counts = rows.where(bucket_of(keys).isin(*hot)).groupBy(*keys).count()
     key_type = counts.select(*keys).schema.toNullable()
 
     def has_key(values: list) -> Column:
@@ -57,13 +57,23 @@ def salts_by_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(*cases, F.lit(1)) if cases else None
 
 
+def bucket_loads(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The number of rows in each bucket that has any."""
+    return dict(rows.groupBy(bucket_of(keys)).count().collect())
+
+
+def hot_load(row_count: int, partitions: int) -> float:
+    """The load above which a bucket is hot, if ``row_count`` rows go to so many partitions."""
+    # With at most half as many pieces as buckets, the copies at most double the other side.
+    pieces = min(4 * partitions, LOAD_BUCKETS // 2)
+    return max(row_count / pieces, MIN_ROWS_PER_SALT)
+
+
 def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> tuple[dict[int, int], float]:
     """The salts of each bucket that needs several, and the rows that one salt stands for."""
-    load = dict(rows.groupBy(_bucket(keys)).count().collect())
+    load = bucket_loads(rows, keys)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # With at most half as many pieces as buckets, the copies at most double the other side.
-    pieces = min(4 * partitions, LOAD_BUCKETS // 2)
-    rows_per_salt = max(sum(load.values()) / pieces, MIN_ROWS_PER_SALT)
+    rows_per_salt = hot_load(sum(load.values()), partitions)
     hot = {
         bucket: math.ceil(count / rows_per_salt)
         for bucket, count in sorted(load.items())
@@ -72,5 +82,6 @@ def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> tuple[dict[int, int],
     return hot, rows_per_salt
 
 
-def _bucket(keys: Sequence[str]) -> Column:
+def bucket_of(keys: Sequence[str]) -> Column:
+    """The bucket in which a row's key is counted."""
     return F.pmod(F.xxhash64(*keys), F.lit(LOAD_BUCKETS)).cast("int")

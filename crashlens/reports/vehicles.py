@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions import conditions as cond
 from crashlens.functions.aggregates import commonest, share, total
+from crashlens.operators.deduplication import FINGERPRINT, fingerprinted
 from crashlens.operators.grouping import merge_flags
+from crashlens.operators.partitioning import PART, Spread
 from crashlens.operators.ranking import rank_band
 from crashlens.sources.schemas import UNIT
 from crashlens.sources.tables import CrashTables
@@ -80,16 +82,56 @@ def casualties_with_subtotals(tables: CrashTables) -> DataFrame:
 
     ``total_level`` adds 4, 2 and 1 for each of those columns, in turn, that is summed over. It
     tells a subtotal from a group whose value is null.
+
+    Only the finest cells are cubed, never the units: at each level a crash is credited to just one
+    of its cells in a subtotal, so that crashes add up like the other figures.
     """
+    cells = _credit_crashes(_cells_by_crash(tables))
+    figures = [name for name in cells.columns if name not in ("crash_id", *CUBE_COLUMNS)]
+    sums = [total(name).alias(name) for name in figures]
+    by_level = F.array(*(f"crashes_{level}" for level in range(2 ** len(CUBE_COLUMNS))))
     return (
-        tables.distinct("units", "crash_id", *CUBE_COLUMNS, "tot_injry_cnt", "death_cnt")
+        cells.groupBy(*CUBE_COLUMNS)
+        .agg(*sums)
         .cube(*CUBE_COLUMNS)
+        .agg(F.grouping_id().cast("int").alias("total_level"), *sums)
+        .withColumn("crashes", F.get(by_level, "total_level"))
+        .select("total_level", *CUBE_COLUMNS, "unit_rows", "crashes", "injuries", "deaths")
+    )
+
+
+def _cells_by_crash(tables: CrashTables) -> DataFrame:
+    """Sums by crash, state, style and make, partitioned by crash. A hot one has several rows."""
+    keys = ["crash_id", *CUBE_COLUMNS]
+    units = fingerprinted(tables.stored("units"), [*keys, "tot_injry_cnt", "death_cnt"])
+    spread = Spread.measured(units, keys)
+    return (
+        spread.deal(units, FINGERPRINT)
+        .distinct()
+        .groupBy(*keys, PART)
         .agg(
-            F.grouping_id().cast("int").alias("total_level"),
             F.count("*").alias("unit_rows"),
-            F.count_distinct("crash_id").alias("crashes"),
-            total("tot_injry_cnt").alias("injuries"),
-            total("death_cnt").alias("deaths"),
+            F.sum("tot_injry_cnt").alias("injuries"),
+            F.sum("death_cnt").alias("deaths"),
         )
-        .select("total_level", *CUBE_COLUMNS, "unit_rows", "crashes", "injuries", "deaths")
+        .drop(PART)
+        .repartition(spread.partitions, "crash_id")
     )
+
+
+def _credit_crashes(cells: DataFrame) -> DataFrame:
+    """Add ``crashes_0`` to ``crashes_7``: 1 on a crash's first row in a subtotal of that level."""
+    # Every subset of the three columns opens one of their rotations, so three sorts serve all.
+    for start in range(len(CUBE_COLUMNS)):
+        order = [*CUBE_COLUMNS[start:], *CUBE_COLUMNS[:start]]
+        window = Window.partitionBy("crash_id").orderBy(*order)
+        level, is_first = 2 ** len(CUBE_COLUMNS) - 1, F.isnull(F.lag("crash_id").over(window))
+        credits = {f"crashes_{level}": is_first}
+        for column in order:
+            level -= 2 ** CUBE_COLUMNS[::-1].index(column)
+            is_first |= ~F.lag(column).over(window).eqNullSafe(F.col(column))
+            credits[f"crashes_{level}"] = is_first
+        cells = cells.withColumns(
+            {name: flag.cast("int") for name, flag in credits.items() if name not in cells.columns}
+        )
+    return cells
