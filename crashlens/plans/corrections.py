@@ -9,6 +9,7 @@ from crashlens.functions.conditions import has_unit_nbr
 from crashlens.functions.csv_fields import split_fields
 from crashlens.operators.broadcasts import match_counted_keys
 from crashlens.operators.grouping import union_all
+from crashlens.operators.sieves import hashes_of, repeated_hashes, sift
 from crashlens.sources import deliveries, files
 from crashlens.sources.schemas import COLUMNS, UNIT, ddl
 from crashlens.sources.snapshots import SnapshotTable
@@ -28,10 +29,10 @@ def corrected_units(spark: SparkSession, store_dir: str) -> SnapshotTable:
 
 
 def current_units(table: SnapshotTable, tables: CrashTables) -> DataFrame:
-    """The table's rows. Before its first update, those are the distinct units of ``tables``."""
+    """The table's rows. Before its first update, the units of ``tables``, repeats included."""
     if table.snapshots():
         return table.read()
-    return tables.units.withColumn("origin", F.lit(None).cast(_ORIGIN_TYPE))
+    return tables.stored("units").withColumn("origin", F.lit(None).cast(_ORIGIN_TYPE))
 
 
 def latest_corrections(lines: DataFrame) -> DataFrame:
@@ -53,10 +54,13 @@ def apply_corrections(table: SnapshotTable, stored: DataFrame, corrections: Data
 
     A correction older than the one in place is ignored, so files may be applied in any order and
     more than once. Once the table exists, only corrections that are new to it are written. Returns
-    all its rows with the ``outcome`` of this run: replaced, inserted or kept. Unless the
-    corrections are very many, the stored units aren't shuffled.
+    all its rows with the ``outcome`` of this run: replaced, inserted or kept. Stored units
+    that are neither corrected nor recorded twice stay out of the shuffles.
     """
-    count = corrections.count()
+    count, is_new = corrections.count(), not table.snapshots()
+    if is_new:
+        contested = repeated_hashes(stored, UNIT).union(hashes_of(corrections, UNIT))
+        stored, uncontested = sift(stored, UNIT, contested)
     # One row per unit, as a corrected unit has a single row and the others have no origin.
     in_place = (
         match_counted_keys(stored, corrections.select(*UNIT), count, "left_semi")
@@ -69,11 +73,20 @@ def apply_corrections(table: SnapshotTable, stored: DataFrame, corrections: Data
         .fillna({"outcome": "inserted"})
     )
     changes = winners.where(~F.col("origin").eqNullSafe(F.col("applied"))).select(*_STORED_COLUMNS)
-    if not table.snapshots():
-        table.publish(_newest_per_unit([stored, changes]))
+    corrected = winners.select(*UNIT)
+    if is_new:
+        remaining = match_counted_keys(stored.distinct(), corrected, count, "left_anti")
+        table.publish(union_all([uncontested, remaining, changes]))
     elif not changes.isEmpty():
         table.amend(changes)
-    untouched = match_counted_keys(table.read(), winners.select(*UNIT), count, "left_anti")
+    # Every winner now has an origin, so only the corrections of earlier runs need a join.
+    rows = table.read()
+    untouched = rows.where(F.isnull("origin"))
+    if not is_new:
+        earlier = rows.where(F.isnotnull("origin"))
+        untouched = union_all(
+            [untouched, match_counted_keys(earlier, corrected, count, "left_anti")]
+        )
     outcomes = union_all([winners, untouched.withColumn("outcome", F.lit("kept"))])
     return outcomes.select(*COLUMNS["units"], "outcome")
 
