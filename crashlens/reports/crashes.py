@@ -6,15 +6,17 @@ distinct codes per crash before anything is joined on the crash id alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import conditions as cond
-from crashlens.functions.aggregates import any_row
+from crashlens.functions.aggregates import any_row, total
+from crashlens.operators.deduplication import FINGERPRINT, fingerprinted
 from crashlens.operators.grouping import union_all
 from crashlens.operators.joins import salted_join
+from crashlens.operators.partitioning import PART, Spread
 from crashlens.operators.ranking import top_k_per_group
-from crashlens.sources.schemas import CRASH, UNIT
+from crashlens.sources.schemas import CRASH, DATASETS, UNIT
 from crashlens.sources.tables import CrashTables
 
 PROPERTY_PLACES = 5
@@ -22,32 +24,53 @@ PROPERTY_PLACES = 5
 
 def summary(tables: CrashTables) -> DataFrame:
     """One row per crash in any of the four tables, with its counts and flags, none of them null."""
-    persons = tables.distinct(
-        "primary_person",
-        "crash_id",
-        cond.is_killed().alias("is_killed"),
-        cond.is_casualty().alias("is_casualty"),
-        cond.tested_positive().alias("alcohol"),
-    )
-    charges = tables.distinct("charges", "crash_id", cond.is_speeding().alias("speeding"))
+
+    def source(name: str) -> Column:
+        return F.lit(DATASETS.index(name))
+
+    def rows_of(name: str, *flags: Column) -> DataFrame:
+        keep = ["crash_id", source(name).alias("source"), *flags]
+        return fingerprinted(tables.stored(name), keep)
+
     records = union_all(
         [
-            tables.units.groupBy(*UNIT).agg(F.bool_or(cond.fled()).alias("fled")),
-            persons.withColumn("is_person", F.lit(True)),
-            charges.withColumn("is_charge", F.lit(True)),
-            tables.distinct("damages", "crash_id").withColumn("is_damage", F.lit(True)),
+            tables.stored("units").select(*UNIT, cond.fled().alias("fled")),
+            rows_of(
+                "primary_person",
+                cond.is_killed().alias("is_killed"),
+                cond.is_casualty().alias("is_casualty"),
+                cond.tested_positive().alias("alcohol"),
+            ),
+            rows_of("charges", cond.is_speeding().alias("speeding")),
+            rows_of("damages"),
         ]
     )
-    return records.groupBy("crash_id").agg(
-        F.count("unit_nbr").alias("unit_count"),
-        F.count("is_person").alias("person_rows"),
-        F.count_if("is_killed").alias("killed"),
-        F.count_if("is_casualty").alias("casualties"),
-        F.count("is_charge").alias("charge_rows"),
-        F.count("is_damage").alias("damage_rows"),
-        any_row("alcohol").alias("any_alcohol"),
-        any_row("speeding").alias("any_speeding"),
-        any_row("fled").alias("any_hit_and_run"),
+    counts = {
+        "unit_count": F.count("unit_nbr"),
+        "person_rows": F.count_if(F.col("source") == source("primary_person")),
+        "killed": F.count_if("is_killed"),
+        "casualties": F.count_if("is_casualty"),
+        "charge_rows": F.count_if(F.col("source") == source("charges")),
+        "damage_rows": F.count_if(F.col("source") == source("damages")),
+    }
+    flags = {
+        "any_alcohol": any_row("alcohol"),
+        "any_speeding": any_row("speeding"),
+        "any_hit_and_run": any_row("fled"),
+    }
+    spread = Spread.measured(records, CRASH)
+    subtotals = (
+        spread.deal(records, ["unit_nbr", *FINGERPRINT])
+        # One row for all versions of a unit, and one for each distinct row of the other tables.
+        .groupBy(PART, *records.drop("fled").columns)
+        .agg(F.bool_or("fled").alias("fled"))
+        .groupBy(PART, "crash_id")
+        .agg(*(value.alias(name) for name, value in (counts | flags).items()))
+    )
+    return (
+        subtotals.repartition(spread.partitions, "crash_id")
+        .groupBy("crash_id")
+        .agg(*(total(c).alias(c) for c in counts), *(any_row(c).alias(c) for c in flags))
     )
 
 

@@ -32,3 +32,7 @@ def test_the_casualty_cube_gives_no_task_more_than_its_share(largest_read, monke
     if all_hot:
         monkeypatch.setattr(partitioning, "hot_load", lambda *_: 0)
     assert largest_read(reports.casualty_cube) < 1.5 * ROWS_PER_TASK
+
+
+def test_the_crash_summary_gives_no_task_more_than_its_share(largest_read):
+    assert largest_read(reports.crash_summary) < 1.5 * ROWS_PER_TASK
