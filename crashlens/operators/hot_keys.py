@@ -26,7 +26,12 @@ def is_small(rows: DataFrame) -> bool:
     This runs no job. Rows of unknown size are not small.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of ``rows``, from file sizes."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def salts_by_bucket(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -82,7 +82,7 @@ def load_tables(spark: SparkSession, settings_file: str, store_dir: str) -> Data
 def load_inputs(spark: SparkSession, settings: Settings, staging_dir: str) -> CrashTables:
     """Store the four inputs as Parquet without repeated rows.
 
-    The text is thus parsed, and whole rows are shuffled, once rather than once per analysis.
+    The text is thus parsed, and repeats are looked for, once rather than once per analysis.
     A missing input fails the run before any work is done.
     """
     if not files.exists(spark, settings.input_path):
@@ -185,11 +185,14 @@ def _stage_csv(
     spark: SparkSession, paths: Sequence[str], name: str, staging_dir: str, settings: Settings
 ) -> None:
     keep = settings.keep_bad_lines or settings.csv.types == "inferred"
-    table = read_csv_table(spark, paths, name, settings.csv, REQUIRED_COLUMNS[name], keep)
-    replace_curated_table(table.rows, staging_dir, name)
-    bad_lines, audit = observed(table.bad_lines, F.count("*").alias("lines"))
     folder = files.join(settings.output_path, BAD_LINES_FOLDER)
-    replace_table(bad_lines, folder, name)
+    with scratch_folder(spark, "records") as records_dir:
+        store = partial(replace_table, data_dir=records_dir, name=name)
+        required = REQUIRED_COLUMNS[name]
+        table = read_csv_table(spark, paths, name, settings.csv, required, keep, store)
+        replace_curated_table(table.rows, staging_dir, name)
+        bad_lines, audit = observed(table.bad_lines, F.count("*").alias("lines"))
+        replace_table(bad_lines, folder, name)
     if count := audit.get["lines"]:
         fate = "kept" if keep else "left out, as keep_bad_lines isn't set"
         log.warning("%s: %d bad lines were %s; %s lists them", name, count, fate, folder)

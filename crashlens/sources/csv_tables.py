@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import csv_fields
 from crashlens.operators.grouping import union_all
+from crashlens.operators.sieves import without_repeats
 from crashlens.sources.csv_files import RESULT_FORMAT
 from crashlens.sources.deliveries import is_data_line, numbered_lines
-from crashlens.sources.schemas import COLUMNS
+from crashlens.sources.schemas import COLUMNS, TELLING_COLUMNS
 from crashlens.sources.tables import require_columns
 from crashlens.sources.workspace import materialize
 
@@ -60,6 +61,7 @@ def read_csv_table(
     layout: CsvLayout = CsvLayout(),
     required: Iterable[str] = ("crash_id",),
     keep_bad_lines: bool = False,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> CsvTable:
     """Read a crash table's files into its declared columns. An empty field is null.
 
@@ -69,44 +71,52 @@ def read_csv_table(
 
     Where columns go by the header, undeclared ones tell rows apart and are then dropped, and
     declared ones that are absent are null unless they are ``required``.
+
+    The files are parsed once, right away, and ``store`` keeps the records for both results.
     """
     declared = COLUMNS[name]
     if layout.columns == "header":
         records = _records_by_header(spark, paths, name, layout.dialect, list(required))
     elif layout.dialect == "rfc4180":
-        records = materialize(_parsed_records(spark, paths, name, layout.dialect, list(declared)))
+        records = _parsed_records(spark, paths, name, layout.dialect, list(declared))
     else:
         records = _delivered_records(spark, paths, name)
 
-    fields = {column: F.get("fields", place) for place, column in enumerate(declared)}
-    misread = {
+    is_inferred = layout.types == "inferred"
+    records = store(records if is_inferred else _with_declared_types(records, name))
+    is_good = F.isnull("bad_line.reason")
+    bad_lines = records.where(~is_good).select("bad_line.*")
+    is_filled = is_good | (F.trim("bad_line.line_text") != "")
+    rows = records.where(is_filled if keep_bad_lines or is_inferred else is_good).drop("bad_line")
+    if is_inferred:
+        rows = _with_inferred_types(rows.select(*declared))
+    distinct = without_repeats(rows, TELLING_COLUMNS.get(name, ()))
+    return CsvTable(distinct.select(*declared), bad_lines)
+
+
+def _misread(name: str, fields: Mapping[str, Column]) -> dict[str, Column]:
+    """For each integer column, its text where that isn't an integer of the column's type."""
+    return {
         column: F.when(~csv_fields.is_integer(fields[column], sql_type), fields[column])
-        for column, sql_type in declared.items()
+        for column, sql_type in COLUMNS[name].items()
         if sql_type != "string"
     }
-    reason = (
-        F.when(~F.col("is_whole"), "field_count")
-        .when(F.isnull(fields["crash_id"]), "no_crash_id")
-        .when(F.isnotnull(F.coalesce(*misread.values())), "not_integer")
-    )
-    judged = records.withColumn("reason", reason)
-    bad_lines = judged.dropna(subset="reason").select("file", "line_nbr", "reason", "line_text")
-    filled = judged.where(F.trim("line_text") != "")
-    if layout.types == "inferred":
-        texts = filled.select(*(field.alias(column) for column, field in fields.items()))
-        return CsvTable(_with_inferred_types(texts).distinct(), bad_lines)
 
+
+def _with_declared_types(records: DataFrame, name: str) -> DataFrame:
+    fields = {column: F.col(column) for column in COLUMNS[name]}
+    misread = {
+        column: F.when(F.isnotnull("bad_line"), text)
+        for column, text in _misread(name, fields).items()
+    }
     values = fields | {
-        column: F.when(F.isnull(text), fields[column].try_cast(declared[column]))
+        column: F.when(F.isnull(text), fields[column].try_cast(COLUMNS[name][column]))
         for column, text in misread.items()
     }
-    typed = (filled if keep_bad_lines else judged.where(F.isnull("reason"))).select(
-        *(value.alias(column) for column, value in values.items()),
-        # Text that isn't a number becomes null, but must still tell rows apart.
-        F.array(*misread.values()),
-        "undeclared",
-    )
-    return CsvTable(typed.distinct().select(*declared), bad_lines)
+    # Text that isn't a number becomes null, but must still tell rows apart.
+    lost = F.when(F.isnotnull(F.coalesce(*misread.values())), F.array(*misread.values()))
+    typed = (value.alias(column) for column, value in values.items())
+    return records.select(*typed, lost.alias("misread"), "undeclared", "bad_line")
 
 
 def _with_inferred_types(texts: DataFrame) -> DataFrame:
@@ -116,22 +126,40 @@ def _with_inferred_types(texts: DataFrame) -> DataFrame:
 
 
 def _record(
-    fields: Column, is_whole: Column, undeclared: Sequence[Column] = ()
-) -> list[Column | str]:
-    """What every reader gives: a record's origin, and its declared ``fields`` in table order."""
-    others = F.array(*undeclared).cast("array<string>").alias("undeclared")
-    origin = ["file", "line_nbr", "line_text"]
-    return [*origin, fields.alias("fields"), is_whole.alias("is_whole"), others]
+    name: str,
+    fields: Mapping[str, Column],
+    is_whole: Column,
+    line_text: Column,
+    undeclared: Sequence[Column] = (),
+) -> list[Column]:
+    """What every reader gives: a record's ``fields`` as text and, only if it is bad, its line."""
+    reason = (
+        F.when(~is_whole, "field_count")
+        .when(F.isnull(fields["crash_id"]), "no_crash_id")
+        .when(F.isnotnull(F.coalesce(*_misread(name, fields).values())), "not_integer")
+    )
+    line = F.struct("file", "line_nbr", reason.alias("reason"), line_text.alias("line_text"))
+    return [
+        *(field.alias(column) for column, field in fields.items()),
+        F.array(*undeclared).cast("array<string>").alias("undeclared"),
+        F.when(F.isnotnull(reason), line).alias("bad_line"),
+    ]
 
 
 def _delivered_records(spark: SparkSession, paths: Sequence[str], name: str) -> DataFrame:
-    line, width = F.col("line_text"), len(COLUMNS[name])
-    fields = F.transform(
-        F.slice(csv_fields.split_fields(line), 1, width),
-        lambda field: csv_fields.field_value(field, "string"),
+    line, declared = F.col("line_text"), COLUMNS[name]
+    values = {
+        column: csv_fields.field_value(F.get("fields", place), "string")
+        for place, column in enumerate(declared)
+    }
+    is_whole = csv_fields.has_field_count(line, len(declared))
+    return (
+        numbered_lines(spark, paths)
+        .where(is_data_line())
+        .withColumn("fields", csv_fields.split_fields(line))
+        .withColumns(values)
+        .select(*_record(name, {column: F.col(column) for column in declared}, is_whole, line))
     )
-    records = _record(fields, csv_fields.has_field_count(line, width))
-    return materialize(numbered_lines(spark, paths).where(is_data_line()).select(*records))
 
 
 def _parsed_records(
@@ -153,14 +181,13 @@ def _parsed_records(
     if only_files:
         parsed = parsed.where(F.col("_metadata.file_path").isin(*only_files))
     named = dict(zip(header, places))
-    fields = F.array(*(named.get(column, F.lit(None)) for column in COLUMNS[name]))
+    absent = F.lit(None).cast("string")
+    fields = {c: F.col(named[c]) if c in named else absent for c in COLUMNS[name]}
     undeclared = [F.col(named[column]) for column in sorted(named.keys() - COLUMNS[name])]
-    origin = {
-        "file": F.col("_metadata.file_path"),
-        "line_nbr": F.lit(None).cast("int"),
-        "line_text": F.coalesce("misfit", F.to_csv(F.struct(*places), RESULT_FORMAT)),
-    }
-    return parsed.withColumns(origin).select(*_record(fields, F.isnull("misfit"), undeclared))
+    origin = {"file": F.col("_metadata.file_path"), "line_nbr": F.lit(None).cast("int")}
+    line_text = F.coalesce("misfit", F.to_csv(F.struct(*places), RESULT_FORMAT))
+    record = _record(name, fields, F.isnull("misfit"), line_text, undeclared)
+    return parsed.withColumns(origin).select(*record)
 
 
 def _records_by_header(
@@ -183,4 +210,4 @@ def _records_by_header(
         _parsed_records(spark, paths, name, dialect, list(header), group)
         for header, group in groups.items()
     ]
-    return materialize(union_all(parts)) if parts else _delivered_records(spark, paths, name)
+    return union_all(parts) if parts else _delivered_records(spark, paths, name)

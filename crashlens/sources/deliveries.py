@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions import csv_fields
+from crashlens.operators.broadcasts import dictionary_join
+from crashlens.operators.hot_keys import estimated_bytes
 from crashlens.sources.schemas import COLUMNS, DATASETS, DELIVERY_LOG
 from crashlens.sources.tables import CrashTables
 from crashlens.sources.workspace import materialize
@@ -19,6 +21,8 @@ from crashlens.sources.workspace import materialize
 QUARANTINE = "quarantine"
 QUARANTINE_COLUMNS = ("file_id", "line_nbr", "dataset", "reason", "line_text")
 
+TEXT_BYTES_PER_TASK = 32 * 2**20
+
 
 def read_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines of a data folder."""
@@ -39,25 +43,30 @@ def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each ``line_text`` with its ``line_nbr``, its ``file`` and when that was ``modified``.
 
     A large file is read in blocks by several tasks. Only the line count of each block is needed to
-    number the lines, so no file passes through one task.
+    number the lines, so no file passes through one task. Small files share a task by their bytes;
+    left alone, Spark would start one for every 32 files in each later step.
     """
+    text = spark.read.text(list(paths), recursiveFileLookup=True)
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(text) // TEXT_BYTES_PER_TASK)
     lines = materialize(
-        spark.read.text(list(paths), recursiveFileLookup=True).select(
+        text.select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_modification_time").alias("modified"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
-        )
+        ).coalesce(tasks)
     )
     last_line_nbr = F.sum("size").over(Window.partitionBy("file").orderBy("block"))
     offsets = (
         lines.groupBy("file", "block")
         .agg(F.max("position").alias("last_position"), F.count("*").alias("size"))
         .withColumn("offset", last_line_nbr - F.col("last_position"))
+        .select("file", "block", "offset")
     )
     line_nbr = (F.col("position") + F.col("offset")).cast("int").alias("line_nbr")
-    return lines.join(offsets, ["file", "block"]).select("file", "modified", line_nbr, "line_text")
+    placed = dictionary_join(lines, offsets, ["file", "block"])
+    return placed.select("file", "modified", line_nbr, "line_text")
 
 
 def is_header() -> Column:

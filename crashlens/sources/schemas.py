@@ -10,6 +10,9 @@ CRASH = ("crash_id",)
 UNIT = ("crash_id", "unit_nbr")
 PERSON = ("crash_id", "unit_nbr", "prsn_nbr")
 
+# For the wide tables, a few columns in which most rows differ.
+TELLING_COLUMNS = {"primary_person": PERSON, "units": UNIT}
+
 COLUMNS: dict[str, dict[str, str]] = {
     "primary_person": {
         "crash_id": "bigint",

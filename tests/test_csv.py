@@ -156,3 +156,14 @@ def test_lines_of_a_file_read_in_blocks_keep_their_numbers(spark, configure, tmp
     found = sorted(by_file.values(), key=lambda lines: lines[1])
     assert found == [dict(enumerate(lines, start=1)) for lines in contents]
     assert log.dtypes == frame(spark, "csv_lines", []).dtypes
+
+
+def test_many_small_files_share_a_few_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.openCostInBytes": "128m"})
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(3 * cores):
+        (tmp_path / f"{number}.csv").write_text(f"HEADER\n{number}\n")
+    lines = deliveries.numbered_lines(spark, [str(tmp_path)]).select("line_nbr", "line_text")
+    expected = [line for number in range(3 * cores) for line in ((1, "HEADER"), (2, str(number)))]
+    assert bag(lines) == bag(expected)
+    assert lines.rdd.getNumPartitions() <= cores
