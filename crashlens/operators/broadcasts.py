@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.aggregates import total
 from crashlens.operators.grouping import count_each
 from crashlens.operators.joins import lookup_join, salted_join
+from crashlens.operators.sieves import hashes_of, sift
 from crashlens.sources.workspace import materialize
 
 # The most rows of numeric keys that are broadcast; their hash table takes about 200 MB.
@@ -49,18 +50,17 @@ def rows_not_in(rows: DataFrame, row_count: int, stored: DataFrame) -> DataFrame
     """The distinct ones of ``row_count`` rows that equal no stored row, nulls being equal.
 
     The stored rows are sifted by the hashes of the new ones where they lie, and only those that
-    pass are shuffled for the exact comparison. Of very many new rows, only hashes that the store
-    has too are used, which takes a shuffle of hashes alone.
+    pass are shuffled for the exact comparison. Of very many new rows, a Bloom filter is broadcast
+    in place of the hashes.
     """
     if row_count == 0:
         return rows
-    row_hash = F.xxhash64(*rows.columns).alias("_row_hash")
-    hashes, hash_count = rows.select(row_hash), row_count
-    if hash_count > MAX_BROADCAST_KEYS:
-        hashes = materialize(hashes.distinct().intersect(stored.select(row_hash).distinct()))
-        hash_count = hashes.count()
-    if hash_count <= MAX_BROADCAST_KEYS:
-        stored = stored.select("*", row_hash).join(F.broadcast(hashes), "_row_hash", "left_semi")
+    if row_count <= MAX_BROADCAST_KEYS:
+        row_hash = F.xxhash64(*rows.columns).alias("_row_hash")
+        hashes = F.broadcast(rows.select(row_hash))
+        stored = stored.select("*", row_hash).join(hashes, "_row_hash", "left_semi")
+    else:
+        stored, _ = sift(stored, rows.columns, hashes_of(rows, rows.columns))
     seen = count_each(rows.columns, _new=rows, _stored=stored)
     return seen.where(F.col("_stored") == 0).select(*rows.columns)
 

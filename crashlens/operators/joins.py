@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.grouping import union_all
-from crashlens.operators.hot_keys import is_small, salts_by_bucket, salts_by_key
+from crashlens.operators.hot_keys import (
+    bucket_loads,
+    hot_load,
+    is_small,
+    salts_by_bucket,
+    salts_by_key,
+)
+from crashlens.operators.partitioning import partitions_for
 
 
 def lookup_join(
@@ -40,10 +47,12 @@ class KeyedWork:
 
     If no key is hot, a table is shuffled once, by :meth:`gather`, and stays where it is for all
     three. Otherwise each step has its own shuffle, in which a hot key is combined or split.
+    Once the rows were counted, there are enough ``partitions`` for each to fit a small hash table.
     """
 
     keys: Sequence[str]
     has_hot_key: bool = True
+    partitions: int | None = None
 
     @classmethod
     def measured(cls, keys: Sequence[str], *tables: DataFrame) -> KeyedWork:
@@ -54,23 +63,31 @@ class KeyedWork:
         if all(map(is_small, tables)):
             return cls(keys, has_hot_key=False)
         every_key = union_all(table.select(*keys) for table in tables)
-        return cls(keys, salts_by_bucket(every_key, keys) is not None)
+        loads, spark = bucket_loads(every_key, keys).values(), every_key.sparkSession
+        limit = hot_load(sum(loads), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return cls(keys, max(loads, default=0) > limit, partitions_for(spark, sum(loads)))
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        return rows if self.has_hot_key else rows.repartition(*self.keys)
+        if self.has_hot_key:
+            return rows
+        if self.partitions:
+            return rows.repartition(self.partitions, *self.keys)
+        return rows.repartition(*self.keys)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Like :func:`lookup_join`."""
+        """Like :func:`lookup_join`, for two sides that were gathered."""
         if self.has_hot_key:
             return lookup_join(rows, lookup, self.keys, how)
+        if self.partitions:
+            lookup = lookup.hint("shuffle_hash")
         return rows.join(lookup, list(self.keys), how)
 
     def with_match(self, rows: DataFrame, other: DataFrame) -> DataFrame:
         """The rows whose key occurs in ``other``. Repeats of a row may or may not be left out."""
         keys = other.select(*self.keys)
         if self.has_hot_key:
-            rows, keys = rows.distinct(), keys.distinct()
-        return self.join(rows, keys, "left_semi")
+            return lookup_join(rows.distinct(), keys.distinct(), self.keys, "left_semi")
+        return rows.join(keys, list(self.keys), "left_semi")
 
 
 def salted_join(

@@ -72,7 +72,7 @@ def seed_store(spark: SparkSession, data_dir: str, store_dir: str, names: Sequen
         else:
             _require_appendable(spark, store_dir, name)
     tables = CrashTables.read(spark, data_dir)
-    run_together(spark, [partial(_seed, tables.distinct(name), store_dir, name) for name in due])
+    run_together(spark, [partial(_seed, tables, store_dir, name) for name in due])
 
 
 def require_apart(spark: SparkSession, data_dir: str, store_dir: str) -> None:
@@ -89,7 +89,8 @@ def _require_appendable(spark: SparkSession, store_dir: str, name: str) -> None:
         raise ValueError(f"Rows can't be added to {path}: its columns aren't as declared")
 
 
-def _seed(rows: DataFrame, store_dir: str, name: str) -> None:
+def _seed(tables: CrashTables, store_dir: str, name: str) -> None:
+    rows = tables.for_storing(name)
     spark = rows.sparkSession
     mark_table(spark, store_dir, name, SEEDED_MARKER)
     if has_data_files(spark, store_dir, name):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache, partial
 
@@ -12,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from crashlens.operators.deduplication import distinct_rows, fingerprinted
 from crashlens.operators.joins import KeyedWork
+from crashlens.operators.sieves import without_repeats
 from crashlens.sources import files
-from crashlens.sources.schemas import COLUMNS, UNIT, ddl
+from crashlens.sources.schemas import COLUMNS, TELLING_COLUMNS, UNIT, ddl
 
 # A file in a table's folder which says that no row is stored twice. Overwriting the table drops it.
 DISTINCT_MARKER = "_DISTINCT"
@@ -50,6 +52,8 @@ class CrashTables:
         self._load = cache(load)
         self._is_curated = cache(is_curated)
         self._required = required or {}
+        self._unit_work: dict[tuple[str, ...], KeyedWork] = {}
+        self._counting = threading.Lock()
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> CrashTables:
@@ -64,7 +68,9 @@ class CrashTables:
 
     def needing(self, required: Mapping[str, Iterable[str]]) -> CrashTables:
         """The same tables for work that needs only these columns of each."""
-        return CrashTables(self._load, self._is_curated, required)
+        tables = CrashTables(self._load, self._is_curated, required)
+        tables._unit_work, tables._counting = self._unit_work, self._counting
+        return tables
 
     def stored(self, name: str) -> DataFrame:
         """A table as it is stored, for work that repeated rows can't disturb."""
@@ -83,9 +89,20 @@ class CrashTables:
             return rows.select(*keep) if keep else rows
         return distinct_rows(rows, keep) if keep else rows.distinct()
 
+    def for_storing(self, name: str) -> DataFrame:
+        """A table's distinct whole rows. Repeats are sought right away, to shuffle only those."""
+        rows = self.stored(name)
+        if self._is_curated(name):
+            return rows
+        return without_repeats(rows, TELLING_COLUMNS.get(name, ()))
+
     def by_unit(self, *names: str) -> KeyedWork:
-        """How to bring these tables together by unit. Their units are counted right away."""
-        return KeyedWork.measured(UNIT, *map(self.stored, names))
+        """How to bring these tables together by unit. The first call counts their units."""
+        tables = list(map(self.stored, names))
+        with self._counting:
+            if names not in self._unit_work:
+                self._unit_work[names] = KeyedWork.measured(UNIT, *tables)
+            return self._unit_work[names]
 
     def gathered(
         self, work: KeyedWork, name: str, *keep: str, where: Column | None = None

@@ -104,3 +104,11 @@ def test_an_analysis_needs_no_more_than_the_columns_it_names(spark, analysis):
     answer = analysis.answer(CrashTables.of(**narrow))
     assert answer.columns == analysis.header.lower().split(",")
     assert all(set(rows.columns) <= set(REQUIRED_COLUMNS[name]) for name, rows in narrow.items())
+
+
+def test_analyses_of_the_same_tables_count_their_units_once(tables, monkeypatch):
+    counted = []
+    monkeypatch.setattr(KeyedWork, "measured", lambda *_: counted.append(1) or KeyedWork(UNIT))
+    for number in (3, 4, 6, 7, 8):
+        ANALYSES[f"analysis_{number}"].answer(tables)
+    assert len(counted) == 1

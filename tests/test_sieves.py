@@ -4,8 +4,9 @@ import hashlib
 
 import pytest
 
-from crashlens.operators import sieves
-from crashlens.plans import queries
+from crashlens.operators import broadcasts, sieves
+from crashlens.plans import curate, queries
+from crashlens.sources.tables import read_table
 from tests.support import bag, delivery, frame, unit, write_tables
 from tests.task_metrics import task_metric
 
@@ -44,3 +45,18 @@ def test_corrections_do_not_shuffle_the_untouched_units(spark, tmp_path, shuffle
     kept = [(row["vin"], "kept") for row in UNITS[1:]]
     assert rows == bag([(None, "replaced"), (None, "inserted"), *kept])
     assert size < TEXT_BYTES / 3
+
+
+def test_seeding_a_store_shuffles_only_the_repeated_rows(spark, tmp_path, shuffled):
+    data, store = write_tables(tmp_path / "data", units=UNITS + UNITS[:2]), str(tmp_path / "store")
+    _, size = shuffled(lambda: curate.seed_store(spark, data, store, ["units"]))
+    assert bag(read_table(spark, store, "units")) == bag(frame(spark, "units", UNITS))
+    assert size < TEXT_BYTES / 3
+
+
+def test_very_many_known_rows_do_not_shuffle_the_store(spark, monkeypatch, shuffled):
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_KEYS", 10)
+    delivered, stored = frame(spark, "units", [*UNITS[:49], unit(-1)]), frame(spark, "units", UNITS)
+    fresh, size = shuffled(lambda: bag(broadcasts.rows_not_in(delivered, 50, stored)))
+    assert fresh == bag(frame(spark, "units", [unit(-1)]))
+    assert size < TEXT_BYTES / 3
