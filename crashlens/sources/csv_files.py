@@ -18,9 +18,9 @@ RESULT_FORMAT = {
 _UNUSED_TEXT = "\ufdd0"
 
 
-def write_csv_folder(rows: DataFrame, folder: str) -> None:
+def write_csv_folder(rows: DataFrame, folder: str, compression: str | None = None) -> None:
     """Overwrite ``folder`` with one CSV file per partition. An empty result leaves the header."""
-    rows.write.mode("overwrite").options(**RESULT_FORMAT).csv(folder)
+    rows.write.mode("overwrite").options(**RESULT_FORMAT).csv(folder, compression=compression)
 
 
 def read_csv_folder(

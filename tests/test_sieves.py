@@ -6,6 +6,8 @@ import pytest
 
 from crashlens.operators import broadcasts, sieves
 from crashlens.plans import curate, queries
+from crashlens.sources.csv_files import write_csv_folder
+from crashlens.sources.csv_tables import CsvLayout, read_csv_table
 from crashlens.sources.tables import read_table
 from tests.support import bag, delivery, frame, unit, write_tables
 from tests.task_metrics import task_metric
@@ -60,3 +62,12 @@ def test_very_many_known_rows_do_not_shuffle_the_store(spark, monkeypatch, shuff
     fresh, size = shuffled(lambda: bag(broadcasts.rows_not_in(delivered, 50, stored)))
     assert fresh == bag(frame(spark, "units", [unit(-1)]))
     assert size < TEXT_BYTES / 3
+
+
+@pytest.mark.parametrize("compression", [None, "gzip"])
+def test_loading_csv_files_shuffles_only_the_repeated_rows(spark, tmp_path, shuffled, compression):
+    write_csv_folder(frame(spark, "units", UNITS + UNITS[:2]), str(tmp_path), compression)
+    layout = CsvLayout(dialect="rfc4180")
+    rows, size = shuffled(lambda: bag(read_csv_table(spark, [str(tmp_path)], "units", layout).rows))
+    assert rows == bag(frame(spark, "units", UNITS))
+    assert size < TEXT_BYTES / 3
